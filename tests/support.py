@@ -1,5 +1,6 @@
 """Helpers shared by the tests: writing small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -7,10 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trialtide import sql_models
 from trialtide.sources.schemas import RAW_SCHEMAS
+from trialtide.sources.small import literal_table
+from trialtide.sources.store import Store
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -43,6 +46,15 @@ def raw_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def read_export(store: Store, name: str) -> list[dict[str, str]]:
+    """The records of a CSV export, its files taken in name order."""
+    records = []
+    for path in sorted(Path(store.current(f"csv/{name}").path.removeprefix("file:")).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the raw tables."""
     connection = duckdb.connect()
@@ -60,6 +72,18 @@ def model_rows(data_dir: str, name: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, schema: str) -> list:
+    """The expression's value for each row of the schema; a row of one column may be given bare."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in values]
+    return [row[0] for row in literal_table(spark, rows, schema).select(expression).collect()]
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it stands after running the frame."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _order(row: Sequence) -> list:
     return [repr(round(value, 6) + 0.0 if isinstance(value, float) else value) for value in row]
 

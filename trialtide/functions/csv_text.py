@@ -1,7 +1,7 @@
 """CSV records held in a text column.
 
 `from_csv` needs a fixed layout and repairs broken quoting silently. Hand-kept files have neither
-property, so records are checked and split with two regular expressions instead. Their
+property, so records are checked and split with regular expressions instead. Their
 quantifiers are possessive: matching takes linear time and no stack, however long a field is.
 """
 
@@ -12,13 +12,21 @@ from trialtide.functions.logic import ColumnOrName, as_column
 
 MISSING = "NA"
 
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_QUOTED}|[^",]*+'
+_FIELD_IN_FILE = rf'{_QUOTED}|[^",\r\n]*+'
 
 # Rewrites that turn a column label into words joined by underscores, in order.
 NAME_REWRITES = (("(?<=[a-z])(?=[A-Z])", "_"), ("[^A-Za-z0-9]+", "_"), ("^_|_$", ""))
 UNNAMED = "x"
 
 
+def split_file(text: ColumnOrName) -> Column:
+    """A file's records without their line ends. Where quoting is broken, a line is a record."""
+    record = rf"(?:{_FIELD_IN_FILE})(?:,(?:{_FIELD_IN_FILE}))*+|[^\r\n]*+"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({record})(?:\r\n?|\n|\z)"), 1)
+
+
 def split_record(text: ColumnOrName) -> Column:
     """The record's fields as written, quotes included; null if its quoting is broken."""
     closed = F.concat(text, F.lit(","))

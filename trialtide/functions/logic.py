@@ -68,11 +68,3 @@ def recode(column: ColumnOrName, labels: Mapping[Any, Any]) -> Column:
     """Map codes to labels; a code that is not listed gives null."""
     column = as_column(column)
     return F.coalesce(*(F.when(column == code, label) for code, label in labels.items()))
-
-
-def sort_key(*columns: ColumnOrName) -> Column:
-    """One comparable value that orders rows by the columns in turn, rising, with nulls last."""
-    parts = []
-    for number, column in enumerate(map(as_column, columns)):
-        parts += [column.isNull().alias(f"missing_{number}"), column.alias(f"value_{number}")]
-    return F.struct(*parts)

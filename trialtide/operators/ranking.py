@@ -22,6 +22,8 @@ from trialtide.functions.text import prefix_pad
 from trialtide.operators.joins import lookup
 from trialtide.sources.scratch import materialize
 
+Order = Sequence[ColumnOrName]
+
 MAX_GROUP_ROWS_SETTING = "spark.trialtide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
@@ -30,37 +32,30 @@ _SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def _keep_one(
-    pick: Callable[..., Column], df: DataFrame, keys: Names, order_by: ColumnOrName
-) -> DataFrame:
-    keys = as_names(keys)
-    values = (pick(name, order_by).alias(name) for name in df.columns if name not in keys)
-    return df.groupBy(keys).agg(*values)
-
+def top_per_group(df: DataFrame, keys: Names, order_by: Order, k: int, name: str = "rank") -> DataFrame:
+    """Each key's first `k` rows with their rank.
 
-def keep_first(df: DataFrame, keys: Names, order_by: ColumnOrName) -> DataFrame:
-    """Each key's row with the lowest `order_by`, found map-side before the shuffle.
-
-    `order_by` must be non-null and differ between a key's distinct rows. Use a struct, or
-    `sort_key`, to order by several columns.
+    This is safe for a hot key. Spark plans a rank filter as a partial `WindowGroupLimit`, so each
+    map task sends at most `k` rows per key into the shuffle, much like a partial aggregate.
     """
-    return _keep_one(F.min_by, df, keys, order_by)
+    rank = F.row_number().over(Window.partitionBy(as_names(keys)).orderBy(*order_by))
+    return df.withColumn(name, rank).where(f"{name} <= {k}")
 
 
-def keep_last(df: DataFrame, keys: Names, order_by: ColumnOrName) -> DataFrame:
-    """Each key's row with the highest `order_by`. Within a struct, null counts as lowest."""
-    return _keep_one(F.max_by, df, keys, order_by)
+def keep_first(df: DataFrame, keys: Names, *order_by: ColumnOrName) -> DataFrame:
+    """Each key's first whole row in the given order, reduced map-side before the shuffle.
 
+    `dropDuplicates` would keep an arbitrary row. Rows that tie in the order must be copies.
+    """
+    return top_per_group(df, keys, order_by, 1, "_rank").drop("_rank")
 
-def top_per_group(
-    df: DataFrame, keys: Names, order_by: Sequence[ColumnOrName], k: int, name: str = "rank"
-) -> DataFrame:
-    """Each key's first `k` rows with their rank. Spark applies the limit before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(as_names(keys)).orderBy(*order_by))
-    return df.withColumn(name, rank).where(F.col(name) <= k)
+
+def keep_last(df: DataFrame, keys: Names, *order_by: str) -> DataFrame:
+    """Each key's row that is highest in the given columns, null counting as lowest."""
+    return keep_first(df, keys, *map(F.desc_nulls_last, order_by))
 
 
-def with_position(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(df: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in a total order.
 
     Each task numbers one range of the order and adds the size of the ranges before it. The ranges
@@ -76,7 +71,7 @@ def with_position(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) ->
 
 
 def assign_ids(
-    df: DataFrame, order_by: Sequence[ColumnOrName], prefix: str, width: int, after: int = 0
+    df: DataFrame, order_by: Order, prefix: str, width: int, after: int = 0
 ) -> DataFrame:
     """Add consecutive ids such as `tri00001` as `id`, starting just past the number `after`."""
     numbered = with_position(df, order_by, "id")
@@ -97,7 +92,7 @@ class OrderedGroups:
     order_by: list[ColumnOrName]
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Names, order_by: Sequence[ColumnOrName]) -> OrderedGroups:
+    def of(cls, df: DataFrame, keys: Names, order_by: Order) -> OrderedGroups:
         """Measure the groups and slice the large ones. The order must be total within a group."""
         keys = as_names(keys)
         limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -167,7 +162,7 @@ class OrderedGroups:
 
 
 def number_within(
-    df: DataFrame, keys: Names, order_by: Sequence[ColumnOrName], name: str
+    df: DataFrame, keys: Names, order_by: Order, name: str
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps."""
     return OrderedGroups.of(df, keys, order_by).running_total(F.lit(1), name).frame()

@@ -106,7 +106,7 @@ def trial_characteristics(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Summarise enrollment, phase, registry and country, overall and by result status."""
-    return characteristics_table(Study.open(spark, data_dir, protocol))
+    return characteristics_table(Study.for_totals(spark, data_dir, protocol))
 
 
 def trial_characteristics_sheet(

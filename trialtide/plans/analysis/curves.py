@@ -62,7 +62,7 @@ def publication_curves(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Estimate the share of trials published by each day after completion, with 95% bands."""
-    return route_curves(Study.open(spark, data_dir, protocol).times)
+    return route_curves(Study.for_totals(spark, data_dir, protocol).times)
 
 
 def publication_risk_table(
@@ -72,14 +72,14 @@ def publication_risk_table(
     days: Sequence[int] = RISK_TABLE_DAYS,
 ) -> DataFrame:
     """Give the numbers at risk, published and censored that are printed under the curves."""
-    return route_risk_table(Study.open(spark, data_dir, protocol).times, days)
+    return route_risk_table(Study.for_totals(spark, data_dir, protocol).times, days)
 
 
 def stratified_publication_curves(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Compare the publication curve across phases, registries and countries."""
-    curves = stratum_curves(Study.open(spark, data_dir, protocol))
+    curves = stratum_curves(Study.for_totals(spark, data_dir, protocol))
     return curves.selectExpr(*_STRATUM, *_STEP, "1 - survival AS incidence")
 
 
@@ -87,7 +87,7 @@ def median_time_to_publication(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL, horizon: int = 120
 ) -> DataFrame:
     """Condense each stratum's curve to quartile, median and mean unpublished days to a horizon."""
-    curves = stratum_curves(Study.open(spark, data_dir, protocol))
+    curves = stratum_curves(Study.for_totals(spark, data_dir, protocol))
     return curve_summary(curves, _STRATUM, horizon).withColumnRenamed("n", "n_trials")
 
 
@@ -95,7 +95,7 @@ def logrank_by_registration(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Test per route whether trials registered after their start publish at another pace."""
-    subjects = by_route(Study.open(spark, data_dir, protocol).times, "retrospective_registration")
+    subjects = by_route(Study.for_totals(spark, data_dir, protocol).times, "retrospective_registration")
     tests = logrank_test(subjects, "retrospective_registration", "route")
     sums = ["n", "observed", "expected", "variance"]
     return for_every_route(tests, zero=sums).withColumnRenamed("n", "n_trials")
@@ -109,6 +109,6 @@ def first_route_incidence(
         route: F.expr(f"date_publication_{route} = date_publication_any") for route in ROUTE_TYPES
     }
     came_first["unclassified"] = F.col("event")
-    subjects = any_route(Study.open(spark, data_dir, protocol).times)
+    subjects = any_route(Study.for_totals(spark, data_dir, protocol).times)
     subjects = subjects.withColumn("route", first_match(came_first))
     return competing_incidence(subjects, "route", list(came_first))

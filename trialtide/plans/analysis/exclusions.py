@@ -83,11 +83,10 @@ def secondary_registry_completion(
     This reads the scrapes, so `data_dir` must hold the raw tables.
     """
     scrapes = RawTables(spark, data_dir).read("registry_scrapes")
-    in_force = keep_last(
-        scrapes.where(F.to_date("scraped_at") <= protocol.completed_by),
-        "trial_id",
-        F.struct("scraped_at", "scrape_no"),
-    ).withColumnRenamed("relevant_comp_date", "rcd_secondary")
+    by_cutoff = scrapes.where(F.col("scraped_at").cast("date") <= protocol.completed_by)
+    in_force = keep_last(by_cutoff, "trial_id", "scraped_at", "scrape_no").withColumnRenamed(
+        "relevant_comp_date", "rcd_secondary"
+    )
     secondary = late_registrations(Study.open(spark, data_dir, protocol)).where("is_secondary")
     return lookup(secondary, in_force, {"trial_id": without_eu_prefix("trn")}).select(
         "trn",

@@ -38,14 +38,14 @@ def reporting_rate(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Give the headline figure: how many cohort trials had a full result by the cutoff."""
-    return overall_rate(Study.open(spark, data_dir, protocol))
+    return overall_rate(Study.for_totals(spark, data_dir, protocol))
 
 
 def reporting_rate_by_registry(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Compare reporting across registries; a cross-registered trial counts in each of them."""
-    return registry_rates(Study.open(spark, data_dir, protocol))
+    return registry_rates(Study.for_totals(spark, data_dir, protocol))
 
 
 def reporting_rate_by_country(
@@ -57,7 +57,7 @@ def reporting_rate_by_country(
     """
     listed = F.transform(F.split("countries", ","), lambda name: F.trim(name))
     credits = (
-        Study.open(spark, data_dir, protocol)
+        Study.for_totals(spark, data_dir, protocol)
         .outcomes.withColumn("names", F.array_except(listed, F.lit(["", NO_COUNTRY])))
         .selectExpr("has_results", "greatest(size(names), 1) AS k", "explode_outer(names) AS country")
     )

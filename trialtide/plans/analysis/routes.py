@@ -73,7 +73,7 @@ def results_by_route(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Count included results per route, in all and by country or timing of registration."""
-    return route_counts(Study.open(spark, data_dir, protocol))
+    return route_counts(Study.for_totals(spark, data_dir, protocol))
 
 
 def trial_route_sets(
@@ -91,11 +91,11 @@ def route_combinations(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Count trials by their exact combination of routes: the data of an UpSet plot."""
-    return combination_counts(route_sets(Study.open(spark, data_dir, protocol)))
+    return combination_counts(route_sets(Study.for_totals(spark, data_dir, protocol)))
 
 
 def route_venn_regions(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Give the size and share of every region of the three routes' Venn diagram."""
-    return region_counts(route_sets(Study.open(spark, data_dir, protocol)))
+    return region_counts(route_sets(Study.for_totals(spark, data_dir, protocol)))

@@ -30,7 +30,7 @@ def screening_counts(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Give the boxes of the flow diagram: a count per screening step and outcome that occurs."""
-    return outcome_counts(trial_funnel(Study.open(spark, data_dir, protocol)).counts)
+    return outcome_counts(trial_funnel(Study.for_totals(spark, data_dir, protocol)).counts)
 
 
 def analysis_cohort(

@@ -40,9 +40,7 @@ def searcher_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = _finished_searches(spark, data_dir).where(
         "searcher IS NOT NULL AND trial_id IS NOT NULL AND results_found IN ('Yes', 'No')"
     )
-    latest = keep_last(
-        answered, ["searcher", "trial_id"], F.struct("end_date", "file_name", "record_no")
-    )
+    latest = keep_last(answered, ["searcher", "trial_id"], "end_date", "file_name", "record_no")
     answers = add_group_stats(
         materialize(latest.selectExpr("searcher", "trial_id", "results_found = 'Yes' AS said_yes")),
         "trial_id",

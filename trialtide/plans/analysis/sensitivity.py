@@ -116,14 +116,14 @@ def sensitivity_latest_completion(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Recompute the rate among trials that are complete in time by their latest known date."""
-    return latest_completion_rates(Study.open(spark, data_dir, protocol))
+    return latest_completion_rates(Study.for_totals(spark, data_dir, protocol))
 
 
 def sensitivity_reporting_rates(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Show the rate for fully completed trials, with interim results and with more follow-up."""
-    return scenario_rates(Study.open(spark, data_dir, protocol))
+    return scenario_rates(Study.for_totals(spark, data_dir, protocol))
 
 
 def reporting_rate_cutoff_grid(
@@ -138,7 +138,7 @@ def reporting_rate_cutoff_grid(
     Trials are counted once, by the first cutoff of either kind that they meet. Only that small
     table of counts is then spread over the pairs of cutoffs.
     """
-    study = Study.open(spark, data_dir, protocol)
+    study = Study.for_totals(spark, data_dir, protocol)
     first_results = study.results_where(is_main_type()).groupBy("id").agg(
         F.min("date_publication").alias("first_result")
     )

@@ -91,6 +91,11 @@ class Study:
         """The study of the raw tables, or of the finished build, in a folder."""
         return cls(open_database(spark, data_dir, protocol), protocol)
 
+    @classmethod
+    def for_totals(cls, spark: SparkSession, data_dir: str, protocol: Protocol) -> Study:
+        """As `open`, for an analysis that shows no trial id and need not wait for them."""
+        return cls(open_database(spark, data_dir, protocol, with_ids=False), protocol)
+
     def pin(self) -> None:
         """Compute `outcomes` and `times` once, ahead of many analyses that read them."""
         self.outcomes, self.times = run_together(

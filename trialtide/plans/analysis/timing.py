@@ -127,28 +127,28 @@ def early_publication_counts(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Count the trials with a negative time to publication, which the main curves leave out."""
-    return negative_time_counts(Study.open(spark, data_dir, protocol).times)
+    return negative_time_counts(Study.for_totals(spark, data_dir, protocol).times)
 
 
 def route_lag_summary(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Summarise the days to a preprint, to an article and from one to the other."""
-    return lag_summary(Study.open(spark, data_dir, protocol).times)
+    return lag_summary(Study.for_totals(spark, data_dir, protocol).times)
 
 
 def registry_results_report(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Word when trials posted results in a registry, and where those trials are registered."""
-    return registry_sentence(Study.open(spark, data_dir, protocol))
+    return registry_sentence(Study.for_totals(spark, data_dir, protocol))
 
 
 def registry_speed_ranking(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Rank source registries by the mean days that their published trials took, fastest first."""
-    published = Study.open(spark, data_dir, protocol).times.where(
+    published = Study.for_totals(spark, data_dir, protocol).times.where(
         "publication_any AND time_publication_any >= 0"
     )
     ranking = order_levels_by(published, "source_register", "time_publication_any")

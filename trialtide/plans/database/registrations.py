@@ -51,7 +51,7 @@ def tidy_registrations(trials: DataFrame, registries: RegistryDirectory) -> Data
 
 def merge_registrations(numbers: DataFrame, links: DataFrame) -> DataFrame:
     """Keep each number once, from its first entry, and move it to that trial's primary."""
-    firsts = keep_first(numbers, "trn", F.struct(*_ENTRY_ORDER))
+    firsts = keep_first(numbers, "trn", *_ENTRY_ORDER)
     return remap_keys(firsts, links, "id", "dupe_primary").selectExpr(
         "trn",
         "id",

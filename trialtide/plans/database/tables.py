@@ -28,6 +28,7 @@ FREE_TEXT_COLUMNS = ("public_title", "comments")
 TRIAL_COLUMNS = {
     "id": "string",
     **{k: v for k, v in RAW_SCHEMAS["ictrp_trials"].items() if k != "cross_registrations"},
+    "withdrawn_in_export": "boolean",
     "trial_status": "string",
     "pcd": "date",
     "scd_auto": "date",
@@ -62,7 +63,8 @@ class DerivedDatabase:
 
     The two tables that everything else reads several times, the cleaned trials and the duplicate
     links, are written to the shared folder once. Titles and comments make up most of a trial's
-    bytes and are left out unless `with_text` is set.
+    bytes and are left out unless `with_text` is set. Without `with_ids`, trials are not numbered
+    and their `id` is good only for joining.
     """
 
     def __init__(
@@ -70,10 +72,12 @@ class DerivedDatabase:
         spark: SparkSession,
         data_dir: str,
         protocol: Protocol = DEFAULT_PROTOCOL,
+        with_ids: bool = True,
         with_text: bool = False,
     ) -> None:
         self.raw = RawTables(spark, data_dir)
         self._protocol = protocol
+        self._with_ids = with_ids
         self._left_out = () if with_text else FREE_TEXT_COLUMNS
 
     @cached_property
@@ -84,7 +88,7 @@ class DerivedDatabase:
     def integrate(self) -> DataFrame:
         """The plan that joins the three trial sources."""
         export, scrapes = self.raw.read("ictrp_trials"), self.raw.read("registry_scrapes")
-        return attach_sources(export, scrapes, self.raw.latest("manual_trials"))
+        return attach_sources(export, scrapes, self.raw.latest("manual_trials"), self._with_ids)
 
     def clean(self) -> DataFrame:
         """The plan of the cleaned trials, with all source columns."""
@@ -149,9 +153,11 @@ class StoredDatabase:
 Database = DerivedDatabase | StoredDatabase
 
 
-def open_database(spark: SparkSession, data_dir: str, protocol: Protocol) -> Database:
+def open_database(
+    spark: SparkSession, data_dir: str, protocol: Protocol, with_ids: bool = True
+) -> Database:
     """The database built in `data_dir` if there is one, else that of the raw tables there."""
     store = Store(spark, data_dir)
     if store.versions(BUILD_SUMMARY):
         return StoredDatabase(store, protocol)
-    return DerivedDatabase(spark, data_dir, protocol)
+    return DerivedDatabase(spark, data_dir, protocol, with_ids)

@@ -63,8 +63,14 @@ def trial_ids(export: DataFrame) -> DataFrame:
     return first_records(numbered).drop("row_no")
 
 
-def attach_sources(export: DataFrame, scrapes: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Give each trial its `id`, its first scrape and its hand review."""
+def attach_sources(
+    export: DataFrame, scrapes: DataFrame, reviews: DataFrame, numbered: bool = True
+) -> DataFrame:
+    """Give each trial its `id`, its first scrape and its hand review.
+
+    Database ids take a global sort. A job that shows none can switch `numbered` off, and the
+    `trialid` then serves as the id.
+    """
     verdicts = (
         first_records(reviews)
         .drop("row_no", "snapshot_date", "source_register")
@@ -80,11 +86,16 @@ def attach_sources(export: DataFrame, scrapes: DataFrame, reviews: DataFrame) ->
         "potential_other_results",
         "true AS registry_scraped",
     )
-    # All three sides are already partitioned by trialid, so these joins add no shuffle.
-    records = first_records(export).join(trial_ids(export), "trialid")
-    reviewed = records.join(verdicts, "trialid", "left")
+    # Reading the title here spares the jobs that need nothing else of it from shuffling it.
+    records = first_records(export.withColumn("withdrawn_in_export", is_withdrawn_in_export()))
+    # All sides are already partitioned by trialid, so these joins add no shuffle.
+    if numbered:
+        identified = records.join(trial_ids(export), "trialid")
+    else:
+        identified = records.withColumn("id", F.col("trialid"))
+    reviewed = identified.join(verdicts, "trialid", "left")
     trials = lookup(reviewed, pages, {"trial_id": scrape_key("trialid")})
-    return trials.select("id", *export.columns, *pages.columns[1:], *verdicts.columns[1:])
+    return trials.selectExpr("id", *records.columns, *pages.columns[1:], *verdicts.columns[1:])
 
 
 def is_intervention() -> Column:
@@ -105,10 +116,11 @@ def shows_results() -> Column:
 
 def eligibility_flags(trials: DataFrame, protocol: Protocol) -> DataFrame:
     """Add the automated and manual screening flags. Logic is three-valued; no row is removed."""
+    is_withdrawn_on_page = is_in("trial_status", [WITHDRAWN_STATUS])
     criteria = {
         "is_intervention": is_intervention(),
         "is_reg_2020": F.col("date_registration") >= protocol.registered_from,
-        "is_not_withdrawn": ~(is_withdrawn_in_export() | is_in("trial_status", [WITHDRAWN_STATUS])),
+        "is_not_withdrawn": ~(F.col("withdrawn_in_export") | is_withdrawn_on_page),
         "is_rcd_cutoff_1": is_true(F.col("rcd_auto") <= protocol.completed_by),
         "has_auto_reg_results_cutoff_1": shows_results(),
         "is_clinical_trial_manual": F.col("clinical_trial"),

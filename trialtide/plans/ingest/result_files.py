@@ -8,7 +8,7 @@ from trialtide.functions.logic import any_of, first_match
 from trialtide.functions.parsing import parse_date, parse_digits
 from trialtide.operators.joins import lookup
 from trialtide.session import run_together
-from trialtide.sources.csv_files import is_snapshot_of
+from trialtide.sources.csv_files import snapshot_pattern
 from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import FINDING_FIELDS
 from trialtide.sources.scratch import materialize
@@ -74,7 +74,7 @@ def read_latest_snapshots(
     Drafts and undated files never count. Folders without any dated sheet are reported.
     """
     records = RawTables(spark, data_dir).read("result_csv_records")
-    snapshot = F.when(is_snapshot_of("file_name", SHEET_NAME), F.col("file_name"))
+    snapshot = F.when(F.col("file_name").rlike(snapshot_pattern(SHEET_NAME)), F.col("file_name"))
     folders = materialize(
         records.select("folder", "file_name")
         .distinct()

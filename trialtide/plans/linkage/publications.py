@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.functions.identifiers import doi_key, lenient_trn
-from trialtide.functions.logic import first_match, sort_key
+from trialtide.functions.logic import first_match
 from trialtide.functions.parsing import parse_partial_date
 from trialtide.functions.text import null_if_empty
 from trialtide.operators.graph import connected_components
@@ -79,7 +79,7 @@ def _versions(entries: DataFrame) -> DataFrame:
 def _candidate_pairs(versions: DataFrame) -> dict[str, DataFrame]:
     """For each kind of evidence, at most one article `match` per preprint `doc`."""
     preprints, articles = versions.where("kind = 'preprint'"), versions.where("kind = 'article'")
-    earliest = keep_first(articles, "cord_id", sort_key("date", "doc"))
+    earliest = keep_first(articles, "cord_id", F.asc_nulls_last("date"), "doc")
     per_trial = versions.dropna(subset="trial").groupBy("trial").agg(
         F.count("*").alias("n"),
         F.expr("max(if(kind = 'preprint', struct(doc, date), NULL)) AS preprint"),

@@ -44,7 +44,7 @@ def reporting_odds_model(
 
     Ratios and errors are null if the data do not determine them.
     """
-    trials = _with_covariates(Study.open(spark, data_dir, protocol).outcomes)
+    trials = _with_covariates(Study.for_totals(spark, data_dir, protocol).outcomes)
     terms = ["intercept", *COVARIATES]
     fit = logistic_regression(trials.withColumn("intercept", F.lit(1.0)), terms, "has_results")
     return _ratios(spark, fit, terms, "odds_ratio").drop("n_events")
@@ -57,7 +57,7 @@ def publication_hazard_model(
 
     Ratios and errors are null if the data do not determine them.
     """
-    subjects = any_route(Study.open(spark, data_dir, protocol).times).where("time >= 0")
+    subjects = any_route(Study.for_totals(spark, data_dir, protocol).times).where("time >= 0")
     fit = cox_regression(_with_covariates(subjects), list(COVARIATES))
     return _ratios(spark, fit, COVARIATES, "hazard_ratio")
 
@@ -69,7 +69,7 @@ def forecast_reporting(
 
     A route with too few publications gets no projection.
     """
-    fits = weibull_fits(by_route(Study.open(spark, data_dir, protocol).times), "route")
+    fits = weibull_fits(by_route(Study.for_totals(spark, data_dir, protocol).times), "route")
     has_enough = F.col("n_events") >= MIN_EVENTS_TO_FORECAST
     return (
         for_every_route(fits, zero=["n", "n_events"])
@@ -92,5 +92,5 @@ def bootstrap_incidence_band(
     seed: int = 0,
 ) -> DataFrame:
     """Give 95% bootstrap intervals for the share of trials published within so many days."""
-    subjects = any_route(Study.open(spark, data_dir, protocol).times)
+    subjects = any_route(Study.for_totals(spark, data_dir, protocol).times)
     return bootstrap_incidence(subjects, days, n_resamples, seed)

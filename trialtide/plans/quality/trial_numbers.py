@@ -45,7 +45,7 @@ def trial_number_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scrapes, reviews and results that find no trial, and flag known other numbers."""
-    database = DerivedDatabase(spark, data_dir)
+    database = DerivedDatabase(spark, data_dir, with_ids=False)
     raw, trials = database.raw, database.cleaned_trials
     scraped = raw.read("registry_scrapes").select("scrape_no", "trial_id").distinct()
     sources = {
@@ -93,8 +93,10 @@ def check_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = database.raw.read("ictrp_trials").selectExpr(*owner, "cross_registrations AS entry")
     listed = explode_delimited(lists, "entry", LIST_SEPARATOR, NO_CROSS_REGISTRATION)
     entries = {
-        "manual_trials": typed.withColumns({"place": F.col("slot"), "trn": normalize_trn("entry")}),
-        "ictrp_trials": listed.withColumns({"place": F.col("position"), "trn": F.col("entry")}),
+        "manual_trials": typed.select(
+            *owner, F.col("slot").alias("place"), "entry", normalize_trn("entry").alias("trn")
+        ),
+        "ictrp_trials": listed.selectExpr(*owner, "position AS place", "entry", "entry AS trn"),
     }
     problems = {
         "no_number": F.expr("coalesce(trn, '') = ''"),

@@ -2,14 +2,13 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialtide.functions.csv_text import MISSING
-from trialtide.functions.logic import ColumnOrName, as_column
+from trialtide.functions.csv_text import MISSING, split_file
 from trialtide.functions.text import as_text
-from trialtide.sources.files import escape_glob
+from trialtide.sources.files import escape_glob, glob
 
 _DIALECT = {"header": True, "escape": '"', "nullValue": MISSING, "encoding": "UTF-8"}
 
@@ -30,24 +29,40 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return reader.schema(schema).csv(escape_glob(path))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True
+) -> DataFrame:
     """Read hand-kept CSV files, trimming fields. Without a schema every column is text.
 
-    Quoted fields may hold line breaks, so the unit of parallelism is the file.
+    Quoted fields may hold line breaks, so the unit of parallelism is the file. A file whose header
+    differs from the schema, or from the other files, is an error.
     """
-    return spark.read.options(**_DIALECT, **_trimming(True), multiLine=True).csv(path, schema)
+    reader = spark.read.options(**_DIALECT, **_trimming(True), multiLine=True)
+    return reader.csv(path, schema, header=header, enforceSchema=not header)
+
+
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any layout as unparsed rows of `folder, file_name, record_no, csv_text`."""
+    # Spark gives the path as a URI, in which a plus sign is no space.
+    parts = F.expr("split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')")
+    records = spark.read.text(path, wholetext=True).select(
+        F.element_at(parts, -2).alias("folder"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.posexplode(split_file("value")).alias("place", "csv_text"),
+    )
+    return records.selectExpr("folder", "file_name", "place + 1L AS record_no", "csv_text")
 
 
-def is_snapshot_of(file_name: ColumnOrName, name: str) -> Column:
-    """Whether a file is a dated copy of a sheet, such as `2020-12-14_<name>`."""
-    return as_column(file_name).rlike(rf"^20[0-9-]+_{re.escape(name)}")
+def snapshot_pattern(name: str) -> str:
+    """The pattern for the names of a sheet's dated copies, such as `2020-12-14_<name>`."""
+    return rf"^20[0-9-]+_{re.escape(name)}"
 
 
 def latest_snapshot_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The newest dated copy of a sheet in a folder, found without opening any file."""
-    listing = spark.read.format("binaryFile").load(escape_glob(folder))
-    snapshots = listing.where(is_snapshot_of(F.substring_index("path", "/", -1), name))
-    return snapshots.agg(F.max("path")).first()[0]
+    """The newest dated copy of a sheet in a folder. A copy may be a file or a folder of parts."""
+    dated = re.compile(snapshot_pattern(name))
+    paths = glob(spark, folder, "20*")
+    return max((path for path in paths if dated.match(path.rpartition("/")[2])), default=None)
 
 
 def scan_latest_snapshot(

@@ -64,15 +64,17 @@ class KeyedTable:
         whole = (place for place, version in enumerate(versions) if version.label == _WHOLE_TABLE)
         return versions[max(whole, default=0) :]
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._keys, *self._order)
+
     def _merged(self, versions: Sequence[Version]) -> DataFrame:
         rows = _read(self._store, versions, self._schema)
-        if len(versions) < 2:
-            return rows
-        return keep_last(rows, self._keys, F.struct(*self._order)).select(rows.columns)
+        return self._newest(rows) if len(versions) > 1 else rows
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Insert or update one row per key and return those rows. Repeating a batch is harmless."""
-        stored = self._store.save(self._name, rows.withColumn(_BATCH, F.lit(batch_no).cast("long")))
+        """Insert or update the batch's keys and return their rows. Repeating it is harmless."""
+        numbered = rows.withColumn(_BATCH, F.lit(batch_no).cast("long"))
+        stored = self._store.save(self._name, self._newest(numbered))
         if len(versions := self._live_versions()) > self._max_batches:
             self._store.save(self._name, self._merged(versions), _WHOLE_TABLE)
         return stored.drop(_BATCH)

@@ -90,7 +90,7 @@ def stream_reporting_rate(
     The cohort is stored on the first run and stays fixed, so that the rates are comparable.
     """
     store = Store(spark, out_dir)
-    plans = {"cohort_numbers": lambda: _cohort_numbers(Study.open(spark, data_dir, protocol))}
+    plans = {"cohort_numbers": lambda: _cohort_numbers(Study.for_totals(spark, data_dir, protocol))}
     (numbers,) = store.stage_all(plans, "fixed").values()
     cohort_size = numbers.where("NOT is_dupe").count()
 
@@ -98,7 +98,7 @@ def stream_reporting_rate(
         counts = trial_counts.join(numbers, "trialid", "left").groupBy("snapshot_date").agg(
             F.sum("n_rows").alias("n_rows"),
             sum_if(F.isnotnull("id"), "n_results").alias("n_results"),
-            F.count_distinct("id").alias("n_trials_with_results"),
+            F.expr("count(DISTINCT if(n_results > 0, id, NULL)) AS n_trials_with_results"),
         )
         return counts.withColumn("rate", F.try_divide("n_trials_with_results", F.lit(cohort_size)))
 
