@@ -16,9 +16,15 @@ EU_NUMBER = r"EUCTR20\d{2}\W*0\d{5}\W*\d{2}"
 EU_COUNTRY_CODE = r"-[A-Z]{2}"
 
 
+def _is_eu_number(number: Column) -> Column:
+    # The plain search spares most numbers the regular expression.
+    return number.contains(EU_PREFIX) & number.rlike(EU_NUMBER)
+
+
 def with_eu_prefix(number: ColumnOrName) -> Column:
     """Give a bare EU number, which starts with its year, the registry's prefix."""
-    return F.regexp_replace(number, r"\A20", EU_PREFIX + "20")
+    number = as_column(number)
+    return F.when(number.startswith("20"), F.concat(F.lit(EU_PREFIX), number)).otherwise(number)
 
 
 def without_eu_prefix(number: ColumnOrName) -> Column:
@@ -30,7 +36,7 @@ def normalize_trn(number: ColumnOrName) -> Column:
     """The one spelling of a number: EU numbers have the prefix and no country code."""
     number = as_column(number)
     countryless = replace_first(number, EU_COUNTRY_CODE)
-    return with_eu_prefix(F.when(number.rlike(EU_NUMBER), countryless).otherwise(number))
+    return with_eu_prefix(F.when(_is_eu_number(number), countryless).otherwise(number))
 
 
 def lenient_trn(number: ColumnOrName) -> Column:
@@ -46,7 +52,7 @@ def scrape_key(trialid: ColumnOrName) -> Column:
     """
     trialid = as_column(trialid)
     bare = F.regexp_substr(trialid, F.lit(rf"(?s)(?<={EU_PREFIX}).+(?=-\w\w)"))
-    return F.when(trialid.rlike(EU_NUMBER), bare).otherwise(trialid)
+    return F.when(_is_eu_number(trialid), bare).otherwise(trialid)
 
 
 def doi_key(doi: ColumnOrName) -> Column:

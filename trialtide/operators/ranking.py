@@ -27,6 +27,7 @@ Order = Sequence[ColumnOrName]
 MAX_GROUP_ROWS_SETTING = "spark.trialtide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+_ROWS_PROBED_PER_LIMIT = 200
 _SLICE = "_slice"
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -78,6 +79,18 @@ def assign_ids(
     return numbered.withColumn("id", prefix_pad(F.col("id") + after, prefix, width))
 
 
+def _large_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with about the session's limit of rows or more.
+
+    Sizes are estimated, so that only few keys are shuffled. They choose how a group is processed
+    and never what comes out.
+    """
+    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    share = min(1.0, _ROWS_PROBED_PER_LIMIT / limit)
+    sizes = df.select(keys).sample(share, seed=0).groupBy(keys).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > limit * share).select(keys)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups that may be too large for one task.
@@ -95,9 +108,7 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Names, order_by: Order) -> OrderedGroups:
         """Measure the groups and slice the large ones. The order must be total within a group."""
         keys = as_names(keys)
-        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = df.groupBy(keys).agg(F.count("*").alias("_size"))
-        large = sizes.where(F.col("_size") > limit).select(keys)
+        large = _large_groups(df, keys)
         if not large.isEmpty():
             large = materialize(large)
             hot, rest = (lookup(df, large, keys, how, True) for how in ("semi", "anti"))

@@ -17,6 +17,7 @@ from trialtide.plans.database.tables import BUILD_SUMMARY, DerivedDatabase, publ
 from trialtide.plans.database.trials import quarantine_records
 from trialtide.plans.database.wide_sheet import wide_sheet
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 INPUTS = (
@@ -68,9 +69,10 @@ class Build:
 
     def store_reporting_tables(self) -> None:
         """Clean and deduplicate the trials, the registrations and the results."""
-        (cleaned,) = self._run(clean_trials=self.sources.clean)
+        registries = self.sources.registries
+        (cleaned,) = self._run(clean_trials=lambda: self.sources.cleaned_trials)
         numbers, results = self._run(
-            clean_registrations=lambda: tidy_registrations(cleaned, self.sources.registries),
+            clean_registrations=lambda: registries.classify(tidy_registrations(cleaned), "trn"),
             clean_results=lambda: self.sources.results_of(cleaned),
         )
         (trials,) = self._run(
@@ -79,7 +81,7 @@ class Build:
         links = trials.where("is_dupe")
         self._run(
             deduplicate_registrations=lambda: number_by_preference(
-                merge_registrations(numbers, links)
+                materialize(merge_registrations(numbers, links, registries))
             ),
             deduplicate_results=lambda: remap_keys(results, links, "id", "dupe_primary"),
         )
@@ -87,8 +89,9 @@ class Build:
     def store_sheets(self) -> None:
         """Derive the duplicate audit and the wide sheet."""
         reporting = [self.tables[CSV_EXPORTS[name]] for name in ("trials", "registrations", "results")]
+        numbers = self.tables["clean_registrations"]
         self._run(
-            duplicate_trial_audit=lambda: rank_duplicates(self.tables["clean_registrations"]),
+            duplicate_trial_audit=lambda: rank_duplicates(numbers, self.sources.registries),
             trials_with_results_wide=lambda: wide_sheet(*reporting),
         )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trialtide.operators.checks import find_duplicates
 from trialtide.operators.ranking import number_within
+from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.sources.scratch import materialize
 
 
@@ -21,14 +22,17 @@ def shared_numbers(numbers: DataFrame) -> DataFrame:
     return find_duplicates(numbers, "trn", F.min(precedence()).alias("winner"))
 
 
-def rank_duplicates(numbers: DataFrame) -> DataFrame:
+def rank_duplicates(numbers: DataFrame, registries: RegistryDirectory) -> DataFrame:
     """For each shared number, its trials in order of precedence."""
-    ranked = number_within(materialize(shared_numbers(numbers)), "trn", [precedence()], "rank")
-    return ranked.selectExpr(
+    shared = shared_numbers(numbers).select(
+        "trn", "id", "trialid", "winner", precedence().alias("precedence")
+    )
+    ranked = number_within(materialize(shared), "trn", ["precedence"], "rank")
+    return registries.classify_ranked(ranked, "trialid").selectExpr(
         "trn",
         "id",
         "trialid",
-        "trialid_registry",
+        "registry AS trialid_registry",
         "rank",
         "rank > 1 AS is_dupe",
         "if(rank > 1, winner.id, NULL) AS dupe_primary",
@@ -36,13 +40,13 @@ def rank_duplicates(numbers: DataFrame) -> DataFrame:
 
 
 def primary_links(numbers: DataFrame) -> DataFrame:
-    """One row of `id, dupe_primary` per duplicate. Of several winners, the first one counts."""
+    """One row of `id, trialid, dupe_primary` per duplicate. Of several winners the first counts."""
     losses = shared_numbers(numbers).where("id != winner.id")
-    return losses.groupBy("id").agg(F.min("winner")["id"].alias("dupe_primary"))
+    return losses.groupBy("id", "trialid").agg(F.min("winner")["id"].alias("dupe_primary"))
 
 
 def flag_duplicates(trials: DataFrame, links: DataFrame) -> DataFrame:
     """Add `is_dupe` and `dupe_primary`. No trial is removed or multiplied."""
-    return trials.join(links, "id", "left").selectExpr(
+    return trials.join(links.select("id", "dupe_primary"), "id", "left").selectExpr(
         *trials.columns, "dupe_primary IS NOT NULL AS is_dupe", "dupe_primary"
     )

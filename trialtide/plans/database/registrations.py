@@ -15,11 +15,11 @@ EXPORT_SOURCE = "ictrp"
 LIST_SEPARATOR = "; "
 
 # What duplicate resolution needs to know about a number's trial. Carrying it along saves a join.
-_TRIAL_COLUMNS = ("id", "row_no", "trialid", "trialid_registry", "trialid_preference")
+_TRIAL_COLUMNS = ("id", "row_no", "trialid", "trialid_preference")
 _ENTRY_ORDER = ("is_listed", "row_no", "n_trn")
 
 
-def tidy_registrations(trials: DataFrame, registries: RegistryDirectory) -> DataFrame:
+def tidy_registrations(trials: DataFrame) -> DataFrame:
     """Each trial's distinct numbers: its own, those found by hand, then those the export lists.
 
     The first two kinds are normalised and listed ones are taken as written. All of a trial's
@@ -32,7 +32,7 @@ def tidy_registrations(trials: DataFrame, registries: RegistryDirectory) -> Data
     given = F.concat("_entered", F.coalesce(listed, F.array()))
     distinct = F.array_except(given, F.array(F.lit(None), F.lit("")))
 
-    numbers = (
+    return (
         trials.withColumn("_entered", entered)
         .select("*", F.posexplode(distinct).alias("_index", "trn"))
         .withColumn("_slot", F.array_position("_entered", F.col("trn")).cast("int"))
@@ -46,20 +46,14 @@ def tidy_registrations(trials: DataFrame, registries: RegistryDirectory) -> Data
             "trn",
         )
     )
-    return registries.classify(numbers, "trn")
 
 
-def merge_registrations(numbers: DataFrame, links: DataFrame) -> DataFrame:
+def merge_registrations(
+    numbers: DataFrame, links: DataFrame, registries: RegistryDirectory
+) -> DataFrame:
     """Keep each number once, from its first entry, and move it to that trial's primary."""
-    firsts = keep_first(numbers, "trn", *_ENTRY_ORDER)
-    return remap_keys(firsts, links, "id", "dupe_primary").selectExpr(
-        "trn",
-        "id",
-        "source",
-        "if(preference IS NOT NULL, registry, NULL) AS registry",
-        "preference",
-        *_ENTRY_ORDER,
-    )
+    firsts = keep_first(numbers.selectExpr("trn", "id", "source", *_ENTRY_ORDER), "trn", *_ENTRY_ORDER)
+    return registries.classify_ranked(remap_keys(firsts, links, "id", "dupe_primary"), "trn")
 
 
 def number_by_preference(merged: DataFrame) -> DataFrame:

@@ -26,7 +26,12 @@ class RegistryDirectory:
     def classify(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
         """Add `registry` and `preference` of the number's longest known prefix, else nulls."""
         with_entry = self._joined if self._inline is None else self._matched
-        return with_entry(df, number).select(*df.columns, "_entry.*")
+        return with_entry(df, number).selectExpr("* EXCEPT (_entry)", "_entry.*")
+
+    def classify_ranked(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
+        """As `classify`, but a registry without a preference counts as unknown."""
+        ranked = F.expr("if(preference IS NOT NULL, registry, NULL)")
+        return self.classify(df, number).withColumn("registry", ranked)
 
     def _matched(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
         entries = {prefix: entry.asDict() for prefix, entry in self._inline}

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialtide.plans.database.duplicates import rank_duplicates
-from trialtide.plans.database.registrations import tidy_registrations
 from trialtide.plans.database.tables import DerivedDatabase
-from trialtide.plans.database.trials import quarantine_records, trial_ids
+from trialtide.plans.database.trials import quarantine_records
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.store import Store
 
@@ -41,7 +40,7 @@ def integrate_trials(
     """
     database = DerivedDatabase(spark, data_dir)
     quarantine_records(database.raw.read("ictrp_trials"), Store(spark, out_dir), strict)
-    return database.integrate().select(
+    return database.cleaned_trials.select(
         *_IDENTITY, *_SCRAPED, "potential_other_results", "registry_scraped", *_REVIEWED
     )
 
@@ -53,7 +52,7 @@ def clean_trials(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Store every trial with all source columns and its eligibility flags; return the flags."""
-    cleaned = DerivedDatabase(spark, data_dir, protocol).clean()
+    cleaned = DerivedDatabase(spark, data_dir, protocol).cleaned_trials
     return Store(spark, out_dir).save("clean_trials", cleaned).select(*_IDENTITY, *_SCREENING)
 
 
@@ -62,7 +61,7 @@ def clean_registrations(
 ) -> DataFrame:
     """Store each trial's own, hand-found and listed registration numbers with their registries."""
     database = DerivedDatabase(spark, data_dir)
-    numbers = tidy_registrations(database.clean(), database.registries)
+    numbers = database.registries.classify(database.numbers, "trn")
     return Store(spark, out_dir).save(
         "clean_registrations", numbers.select("id", "n_trn", "source", "trn", "registry")
     )
@@ -76,15 +75,15 @@ def clean_results(
 ) -> DataFrame:
     """Store the hand-found and the verified publications as one table, tied to trial ids."""
     database = DerivedDatabase(spark, data_dir, protocol)
-    results = database.results_of(trial_ids(database.raw.read("ictrp_trials")))
-    return Store(spark, out_dir).save("clean_results", results)
+    return Store(spark, out_dir).save("clean_results", database.results_of(database.ids))
 
 
 def duplicate_trial_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """List the trials behind every shared registration number, ranked, and export that as CSV."""
-    audit = rank_duplicates(DerivedDatabase(spark, data_dir).numbers)
+    database = DerivedDatabase(spark, data_dir)
+    audit = rank_duplicates(database.numbers, database.registries)
     return Store(spark, out_dir).deliver("duplicate_trial_audit", audit)
 
 
@@ -95,7 +94,7 @@ def deduplicate_trials(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Store all trials with each duplicate flagged and its primary named; return the flags."""
-    trials = DerivedDatabase(spark, data_dir, protocol, with_text=True).trials
+    trials = DerivedDatabase(spark, data_dir, protocol).trials
     return Store(spark, out_dir).save("deduplicate_trials", trials).select(*TRIAL_FLAGS)
 
 

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialtide.operators.columns import columns_starting_with
 from trialtide.plans.database.duplicates import flag_duplicates, primary_links
@@ -13,7 +14,13 @@ from trialtide.plans.database.registrations import (
 )
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.plans.database.results import RESULT_COLUMNS, combine_results
-from trialtide.plans.database.trials import attach_sources, eligibility_flags, with_own_registry
+from trialtide.plans.database.trials import (
+    attach_scrapes,
+    eligibility_flags,
+    reviewed_trials,
+    trial_ids,
+    with_preference,
+)
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
@@ -23,8 +30,6 @@ from trialtide.sources.store import Store
 # The table that a build stores last. Its label names the versions that belong together.
 BUILD_SUMMARY = "stage_counts"
 
-FREE_TEXT_COLUMNS = ("public_title", "comments")
-
 TRIAL_COLUMNS = {
     "id": "string",
     **{k: v for k, v in RAW_SCHEMAS["ictrp_trials"].items() if k != "cross_registrations"},
@@ -61,10 +66,12 @@ def published_trials(cleaned: DataFrame, links: DataFrame) -> DataFrame:
 class DerivedDatabase:
     """Derives from the raw sources only what a job asks for.
 
-    The two tables that everything else reads several times, the cleaned trials and the duplicate
-    links, are written to the shared folder once. Titles and comments make up most of a trial's
-    bytes and are left out unless `with_text` is set. Without `with_ids`, trials are not numbered
-    and their `id` is good only for joining.
+    Two narrow tables that are read again and again, the registration numbers and the duplicate
+    links, are written to the shared folder once. Everything else stays a plan, so that each job's
+    filters and columns reach the scans.
+
+    Database ids take a global sort. A job that shows none can switch `with_ids` off, and `id` is
+    then good only for joining.
     """
 
     def __init__(
@@ -73,45 +80,45 @@ class DerivedDatabase:
         data_dir: str,
         protocol: Protocol = DEFAULT_PROTOCOL,
         with_ids: bool = True,
-        with_text: bool = False,
     ) -> None:
         self.raw = RawTables(spark, data_dir)
         self._protocol = protocol
         self._with_ids = with_ids
-        self._left_out = () if with_text else FREE_TEXT_COLUMNS
 
     @cached_property
     def registries(self) -> RegistryDirectory:
         """The registries by number prefix."""
         return RegistryDirectory(self.raw.read("registry_prefixes"))
 
-    def integrate(self) -> DataFrame:
-        """The plan that joins the three trial sources."""
-        export, scrapes = self.raw.read("ictrp_trials"), self.raw.read("registry_scrapes")
-        return attach_sources(export, scrapes, self.raw.latest("manual_trials"), self._with_ids)
-
-    def clean(self) -> DataFrame:
-        """The plan of the cleaned trials, with all source columns."""
-        return with_own_registry(eligibility_flags(self.integrate(), self._protocol), self.registries)
+    @cached_property
+    def ids(self) -> DataFrame:
+        """Every trial's `trialid` and `id`."""
+        export = self.raw.read("ictrp_trials")
+        if self._with_ids:
+            return trial_ids(export)
+        return export.select("trialid").dropna().distinct().withColumn("id", F.col("trialid"))
 
-    def results_of(self, trial_ids: DataFrame) -> DataFrame:
-        """The plan of all results, given the `id` that each `trialid` stands for."""
-        manual, verified = self.raw.latest("manual_results"), self.raw.latest("verified_results")
-        return combine_results(manual, verified, trial_ids, self._protocol)
+    @cached_property
+    def reviewed(self) -> DataFrame:
+        """The trials as far as the export and the hand review describe them."""
+        export, reviews = self.raw.read("ictrp_trials"), self.raw.latest("manual_trials")
+        reviewed = reviewed_trials(export, self.ids if self._with_ids else None, reviews)
+        return with_preference(reviewed, self.registries)
 
     @cached_property
     def cleaned_trials(self) -> DataFrame:
-        """The trials before duplicates are resolved."""
-        return materialize(self.clean().drop(*self._left_out))
+        """The trials with all source columns and their flags, before duplicates are resolved."""
+        integrated = attach_scrapes(self.reviewed, self.raw.read("registry_scrapes"))
+        return eligibility_flags(integrated, self._protocol)
 
     @cached_property
     def numbers(self) -> DataFrame:
         """The registrations before duplicates are resolved."""
-        return tidy_registrations(self.cleaned_trials, self.registries)
+        return materialize(tidy_registrations(self.reviewed))
 
     @cached_property
     def links(self) -> DataFrame:
-        """Each duplicate's `id` and `dupe_primary`."""
+        """Each duplicate and its `dupe_primary`."""
         return materialize(primary_links(self.numbers))
 
     @cached_property
@@ -122,17 +129,27 @@ class DerivedDatabase:
     @cached_property
     def registrations(self) -> DataFrame:
         """Every number once, under its primary trial. Not numbered, which saves a sort."""
-        return merge_registrations(self.numbers, self.links).select("trn", "id", "registry")
+        return self._merged_registrations.select("trn", "id", "registry")
 
     @cached_property
     def numbered_registrations(self) -> DataFrame:
         """The registrations with their `source` and their place `n_trn` within the trial."""
-        return number_by_preference(materialize(merge_registrations(self.numbers, self.links)))
+        return number_by_preference(materialize(self._merged_registrations))
+
+    @property
+    def _merged_registrations(self) -> DataFrame:
+        return merge_registrations(self.numbers, self.links, self.registries)
 
     @cached_property
     def results(self) -> DataFrame:
         """All results. They are tied straight to the primary trial, in one join instead of two."""
-        return self.results_of(self.trials.selectExpr("trialid", "coalesce(dupe_primary, id) AS id"))
+        linked = self.ids.join(self.links.drop("id"), "trialid", "left")
+        return self.results_of(linked.withColumn("id", F.coalesce("dupe_primary", "id")))
+
+    def results_of(self, ids: DataFrame) -> DataFrame:
+        """All results, given the `id` that each `trialid` stands for."""
+        manual, verified = self.raw.latest("manual_results"), self.raw.latest("verified_results")
+        return combine_results(manual, verified, ids, self._protocol)
 
 
 class StoredDatabase:

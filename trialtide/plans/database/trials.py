@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.identifiers import scrape_key
 from trialtide.functions.logic import is_in, is_true
-from trialtide.functions.text import contains_any
+from trialtide.functions.text import contains_any, prefix_pad
 from trialtide.operators.checks import find_duplicates, require_none
 from trialtide.operators.columns import derive_columns
 from trialtide.operators.joins import lookup
-from trialtide.operators.ranking import assign_ids, keep_first
+from trialtide.operators.ranking import keep_first, with_position
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.protocol import (
     INTERVENTION_TYPES,
@@ -59,23 +59,32 @@ def trial_ids(export: DataFrame) -> DataFrame:
     Ids count every record, rejected or not, so that repairing a record moves no other id. Only
     two columns go through the sort that assigns them.
     """
-    numbered = assign_ids(export.select("row_no", "trialid"), ["row_no"], ID_PREFIX, ID_DIGITS)
-    return first_records(numbered).drop("row_no")
+    placed = with_position(export.select("row_no", "trialid"), ["row_no"], "position")
+    first = prefix_pad(F.min("position"), ID_PREFIX, ID_DIGITS)
+    return placed.dropna(subset="trialid").groupBy("trialid").agg(first.alias("id"))
 
 
-def attach_sources(
-    export: DataFrame, scrapes: DataFrame, reviews: DataFrame, numbered: bool = True
-) -> DataFrame:
-    """Give each trial its `id`, its first scrape and its hand review.
+def reviewed_trials(export: DataFrame, ids: DataFrame | None, reviews: DataFrame) -> DataFrame:
+    """Each trial's first export record with its `id` and its hand review.
 
-    Database ids take a global sort. A job that shows none can switch `numbered` off, and the
-    `trialid` then serves as the id.
+    Without `ids`, the `trialid` serves as the id.
     """
+    # Reading the title here spares the jobs that need nothing else of it from shuffling it.
+    records = first_records(export.withColumn("withdrawn_in_export", is_withdrawn_in_export()))
     verdicts = (
         first_records(reviews)
         .drop("row_no", "snapshot_date", "source_register")
         .withColumnsRenamed({"scd": "scd_manual", "rcd": "rcd_manual"})
     )
+    # Every side is already partitioned by trialid, so these joins add no shuffle.
+    trials = records.join(verdicts, "trialid", "left")
+    if ids is None:
+        return trials.selectExpr("trialid AS id", "*")
+    return trials.join(ids, "trialid", "left").selectExpr("id", *trials.columns)
+
+
+def attach_scrapes(trials: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Add what the first scrape of each trial's registry page showed."""
     pages = keep_first(scrapes, "trial_id", "scrape_no").selectExpr(
         "trial_id",
         "trial_status",
@@ -86,16 +95,8 @@ def attach_sources(
         "potential_other_results",
         "true AS registry_scraped",
     )
-    # Reading the title here spares the jobs that need nothing else of it from shuffling it.
-    records = first_records(export.withColumn("withdrawn_in_export", is_withdrawn_in_export()))
-    # All sides are already partitioned by trialid, so these joins add no shuffle.
-    if numbered:
-        identified = records.join(trial_ids(export), "trialid")
-    else:
-        identified = records.withColumn("id", F.col("trialid"))
-    reviewed = identified.join(verdicts, "trialid", "left")
-    trials = lookup(reviewed, pages, {"trial_id": scrape_key("trialid")})
-    return trials.selectExpr("id", *records.columns, *pages.columns[1:], *verdicts.columns[1:])
+    keyed = trials.withColumn("_page", scrape_key("trialid"))
+    return lookup(keyed, pages, {"trial_id": "_page"}).drop("_page")
 
 
 def is_intervention() -> Column:
@@ -141,10 +142,7 @@ def eligibility_flags(trials: DataFrame, protocol: Protocol) -> DataFrame:
     return derive_columns(trials, criteria, automated, populations)
 
 
-def with_own_registry(trials: DataFrame, registries: RegistryDirectory) -> DataFrame:
-    """Add the registry and the preference of each trial's own number; both null if unranked."""
-    return registries.classify(trials, "trialid").selectExpr(
-        *trials.columns,
-        "if(preference IS NOT NULL, registry, NULL) AS trialid_registry",
-        "preference AS trialid_preference",
-    )
+def with_preference(trials: DataFrame, registries: RegistryDirectory) -> DataFrame:
+    """Add `trialid_preference`: that of the registry which issued the trial's own number."""
+    classified = registries.classify(trials, "trialid").drop("registry")
+    return classified.withColumnRenamed("preference", "trialid_preference")

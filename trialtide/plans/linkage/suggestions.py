@@ -97,7 +97,7 @@ def suggest_cross_registrations(
     database = DerivedDatabase(spark, data_dir)
 
     def cluster_trials() -> DataFrame:
-        trials = database.cleaned_trials.select("id", "row_no")
+        trials = database.reviewed.select("id", "row_no")
         return materialize(with_cluster_primary(trials, database.numbers))
 
     pairs, clusters = run_together(

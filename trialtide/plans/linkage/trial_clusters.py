@@ -21,8 +21,8 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the trials that any chain of shared numbers connects, and pick one primary each."""
     database = DerivedDatabase(spark, data_dir)
     # Crediting each number to one of its trials lets a plain sum count a cluster's numbers.
-    credited = database.numbers.groupBy("trn").agg(F.min("row_no").alias("row_no"))
-    trials = database.cleaned_trials.join(credited.groupBy("row_no").count(), "row_no", "left")
+    credited = database.numbers.groupBy("trn").agg(F.min("id").alias("id"))
+    trials = database.ids.join(credited.groupBy("id").count(), "id", "left")
     return add_group_stats(
         materialize(with_cluster_primary(trials.select("id", "count"), database.numbers)),
         "cluster_primary",

@@ -44,7 +44,7 @@ def check_deduplication(
 
 def same_title_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List distinct trials that have the same title: likely one study, with no shared number."""
-    trials = DerivedDatabase(spark, data_dir, with_text=True).trials.where("NOT is_dupe")
+    trials = DerivedDatabase(spark, data_dir).trials.where("NOT is_dupe")
     titled = trials.select("id", "trialid", "row_no", plain_words("public_title").alias("title_key"))
     first = F.min_by("id", "row_no").alias("first_id")
     alike = find_duplicates(materialize(titled).dropna(subset="title_key"), "title_key", first)

@@ -46,7 +46,7 @@ def trial_number_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scrapes, reviews and results that find no trial, and flag known other numbers."""
     database = DerivedDatabase(spark, data_dir, with_ids=False)
-    raw, trials = database.raw, database.cleaned_trials
+    raw, trials = database.raw, database.ids
     scraped = raw.read("registry_scrapes").select("scrape_no", "trial_id").distinct()
     sources = {
         "registry_scrapes": (scraped.withColumnRenamed("trial_id", "trialid"), scrape_key("trialid")),

@@ -42,7 +42,7 @@ def apply_completion_corrections(
     if store.versions(DATES_TABLE):
         dates = store.load(DATES_TABLE)
     else:
-        scraped = database.integrate().selectExpr("id", "trialid", "rcd_auto AS rcd", "scd_auto AS scd")
+        scraped = database.cleaned_trials.selectExpr("id", "trialid", "rcd_auto AS rcd", "scd_auto AS scd")
         dates = store.save(DATES_TABLE, scraped)
 
     corrections = database.raw.latest("manual_trials").dropna(subset="rcd")

@@ -20,18 +20,22 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = escape_glob(str(folder))
+        self._tables: dict[str, DataFrame] = {}
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
-        return self.spark.read.schema(ddl(RAW_SCHEMAS[name])).parquet(self._path(name))
+        """All rows of a table. Its files are listed once, so every use sees the same ones."""
+        if name not in self._tables:
+            reader = self.spark.read.schema(ddl(RAW_SCHEMAS[name]))
+            self._tables[name] = reader.parquet(self._path(name))
+        return self._tables[name]
 
     def latest(self, name: str) -> DataFrame:
         """The rows of a hand-kept sheet's newest snapshot. The date filter reaches the scan."""
-        newest = self.read(name).agg(F.max("snapshot_date")).scalar()
-        return self.read(name).where(F.col("snapshot_date") == newest)
+        sheet = self.read(name)
+        return sheet.where(F.col("snapshot_date") == sheet.agg(F.max("snapshot_date")).scalar())
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving files."""
