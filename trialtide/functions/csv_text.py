@@ -31,15 +31,21 @@ def split_record(text: ColumnOrName) -> Column:
     """The record's fields as written, quotes included; null if its quoting is broken."""
     closed = F.concat(text, F.lit(","))
     fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), fields)
+    unquoted = F.when(~as_column(text).contains('"'), F.split(text, ","))
+    return unquoted.when(closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), fields)
+
+
+def trimmed_value(text: ColumnOrName) -> Column:
+    """Unquoted text without outer spaces and tabs; null if that leaves nothing or NA."""
+    value = F.btrim(text, F.lit(" \t"))
+    return F.when(~value.isin("", MISSING), value)
 
 
 def field_value(field: ColumnOrName) -> Column:
-    """A written field without quotes or outer spaces and tabs; null if it is empty or NA."""
+    """The `trimmed_value` of a field as written."""
     field = as_column(field)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.btrim(F.when(field.startswith('"'), inner).otherwise(field), F.lit(" \t"))
-    return F.when(~value.isin("", MISSING), value)
+    return trimmed_value(F.when(field.startswith('"'), inner).otherwise(field))
 
 
 def _clean_name(field: Column) -> Column:

@@ -43,11 +43,6 @@ def is_in(column: ColumnOrName, values: Iterable[Any]) -> Column:
     return is_true(as_column(column).isin(list(values)))
 
 
-def all_of(*flags: ColumnOrName) -> Column:
-    """Three-valued AND of the flags."""
-    return reduce(operator.and_, map(as_column, flags))
-
-
 def any_of(*flags: ColumnOrName) -> Column:
     """Three-valued OR of the flags."""
     return reduce(operator.or_, map(as_column, flags))

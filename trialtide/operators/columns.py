@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
@@ -29,12 +29,11 @@ def exclude_rows(df: DataFrame, is_bad: Column, drop_unknown: bool = True) -> Da
     return df.where(~is_bad if drop_unknown else ~is_true(is_bad))
 
 
-def snake_case_names(labels: Iterable[str | None]) -> list[str]:
-    """Labels as distinct snake_case names; repeats get _2, _3 and so on."""
+def clean_names(df: DataFrame) -> DataFrame:
+    """Give every column a distinct snake_case name; repeats get _2, _3 and so on."""
     names: list[str] = []
     uses: Counter[str] = Counter()
-    for label in labels:
-        stem = label or ""
+    for stem in df.columns:
         for pattern, replacement in NAME_REWRITES:
             stem = re.sub(pattern, replacement, stem)
         name = stem = stem.lower() or UNNAMED
@@ -42,12 +41,7 @@ def snake_case_names(labels: Iterable[str | None]) -> list[str]:
             uses[stem] += 1
             name = f"{stem}_{uses[stem] + 1}"
         names.append(name)
-    return names
-
-
-def clean_names(df: DataFrame) -> DataFrame:
-    """Give every column a distinct snake_case name."""
-    return df.toDF(*snake_case_names(df.columns))
+    return df.toDF(*names)
 
 
 def relocate_by_suffix(df: DataFrame) -> DataFrame:

@@ -36,9 +36,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Names, suffixes: tuple[str, str]) -> DataFrame:
+def left_join(
+    left: DataFrame, right: DataFrame, on: JoinKeys, suffixes: tuple[str, str]
+) -> DataFrame:
     """Left join that tells clashing columns apart by a suffix for each side."""
-    clashes = (set(left.columns) & set(right.columns)) - set(as_names(on))
+    clashes = (set(left.columns) & set(right.columns)) - set(_key_pairs(on))
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import if_else, recode
+from trialtide.operators.ranking import rank_by_preference, rows_at_group_max
 from trialtide.operators.reshape import stack
 from trialtide.operators.sets import set_combinations, venn_regions
 from trialtide.plans.analysis.characteristics import country_group
 from trialtide.plans.analysis.study import Study, is_full_result_by
+from trialtide.plans.database.results import ROUTE_TYPES, is_main_type
 from trialtide.protocol import ARTICLE, DEFAULT_PROTOCOL, PREPRINT, REGISTRY_SUMMARY, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 # What the routes are called when results are counted, and when sets of trials are drawn.
@@ -99,3 +102,17 @@ def route_venn_regions(
 ) -> DataFrame:
     """Give the size and share of every region of the three routes' Venn diagram."""
     return region_counts(route_sets(Study.for_totals(spark, data_dir, protocol)))
+
+
+def latest_trial_results(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """List each trial's most recent full results, with the one to cite at rank 1.
+
+    No cutoff applies. Among results of the same day, an article comes before a preprint and a
+    preprint before a registry summary.
+    """
+    results = Study.open(spark, data_dir, protocol).results_where(is_main_type())
+    full = materialize(results.select("id", "row_no", "pub_type", "doi", "date_publication"))
+    latest = materialize(rows_at_group_max(full, "id", "date_publication", skip_nulls=True))
+    return rank_by_preference(latest, "id", "pub_type", list(ROUTE_TYPES.values()), "row_no")

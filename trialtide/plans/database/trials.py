@@ -8,7 +8,7 @@ from trialtide.functions.logic import is_in, is_true
 from trialtide.functions.text import contains_any, prefix_pad
 from trialtide.operators.checks import find_duplicates, require_none
 from trialtide.operators.columns import derive_columns
-from trialtide.operators.joins import lookup
+from trialtide.operators.joins import left_join
 from trialtide.operators.ranking import keep_first, with_position
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.protocol import (
@@ -71,11 +71,7 @@ def reviewed_trials(export: DataFrame, ids: DataFrame | None, reviews: DataFrame
     """
     # Reading the title here spares the jobs that need nothing else of it from shuffling it.
     records = first_records(export.withColumn("withdrawn_in_export", is_withdrawn_in_export()))
-    verdicts = (
-        first_records(reviews)
-        .drop("row_no", "snapshot_date", "source_register")
-        .withColumnsRenamed({"scd": "scd_manual", "rcd": "rcd_manual"})
-    )
+    verdicts = first_records(reviews).drop("row_no", "snapshot_date", "source_register")
     # Every side is already partitioned by trialid, so these joins add no shuffle.
     trials = records.join(verdicts, "trialid", "left")
     if ids is None:
@@ -84,19 +80,22 @@ def reviewed_trials(export: DataFrame, ids: DataFrame | None, reviews: DataFrame
 
 
 def attach_scrapes(trials: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """Add what the first scrape of each trial's registry page showed."""
+    """Add what the first scrape of each reviewed trial's registry page showed.
+
+    Both sources give completion dates; hand-checked ones end in `_manual`, scraped in `_auto`.
+    """
     pages = keep_first(scrapes, "trial_id", "scrape_no").selectExpr(
         "trial_id",
         "trial_status",
         "pcd",
-        "scd AS scd_auto",
-        "relevant_comp_date AS rcd_auto",
+        "scd",
+        "relevant_comp_date AS rcd",
         "tabular_results",
         "potential_other_results",
         "true AS registry_scraped",
     )
     keyed = trials.withColumn("_page", scrape_key("trialid"))
-    return lookup(keyed, pages, {"trial_id": "_page"}).drop("_page")
+    return left_join(keyed, pages, {"trial_id": "_page"}, ("_manual", "_auto")).drop("_page")
 
 
 def is_intervention() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.operators.columns import infer_types, snake_case_names
+from trialtide.operators.columns import clean_names, infer_types
 from trialtide.operators.ranking import with_position
 from trialtide.plans.ingest.search_form import HEADER_RECORDS, LABEL_RECORD
 from trialtide.sources.csv_files import scan_csv, scan_records
@@ -53,4 +53,4 @@ def scan_form_export(spark: SparkSession, path: str) -> DataFrame:
     records = scan_csv(spark, path, header=False)
     labels = records.take(HEADER_RECORDS)[LABEL_RECORD - 1]
     responses = records.where(F.monotonically_increasing_id() >= HEADER_RECORDS)
-    return infer_types(responses.toDF(*snake_case_names(labels)))
+    return infer_types(clean_names(responses.toDF(*(label or "" for label in labels))))

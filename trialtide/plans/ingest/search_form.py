@@ -16,6 +16,7 @@ from trialtide.functions.parsing import (
 )
 from trialtide.operators.joins import lookup
 from trialtide.sources.raw import RawTables
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 LABEL_RECORD = 2
@@ -39,7 +40,8 @@ class SearchForm:
 
     def __init__(self, records: DataFrame) -> None:
         self._bodies = records.where(F.col("record_no") > HEADER_RECORDS)
-        self._layouts = (
+        # Left as a plan, the name cleaning is copied into filters that run on every record.
+        self._layouts = materialize(
             records.where(F.col("record_no") == LABEL_RECORD)
             .select("file_name", header_names(split_record("csv_text")).alias("names"))
             .withColumn("names", number_repeats("names"))

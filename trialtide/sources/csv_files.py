@@ -1,44 +1,52 @@
 """CSV files in the dialect of statistics packages: a header, NA for null and doubled quotes."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialtide.functions.csv_text import MISSING, split_file
-from trialtide.functions.text import as_text
+from trialtide.functions.csv_text import MISSING, split_file, trimmed_value
+from trialtide.functions.text import as_text, column_of
 from trialtide.sources.files import escape_glob, glob
 
-_DIALECT = {"header": True, "escape": '"', "nullValue": MISSING, "encoding": "UTF-8"}
-
-
-def _trimming(trim: bool) -> dict[str, bool]:
-    return {"ignoreLeadingWhiteSpace": trim, "ignoreTrailingWhiteSpace": trim}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "nullValue": MISSING,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Nothing is trimmed, and a sorted frame stays sorted."""
     text = df.select(*(as_text(field).alias(field.name) for field in df.schema))
-    text.write.options(**_DIALECT, **_trimming(False), emptyValue="", lineSep="\n").csv(path)
+    text.write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, character for character."""
-    reader = spark.read.options(**_DIALECT, **_trimming(False), multiLine=True, lineSep="\n")
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
     return reader.schema(schema).csv(escape_glob(path))
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, header: bool = True
 ) -> DataFrame:
-    """Read hand-kept CSV files, trimming fields. Without a schema every column is text.
+    """Read hand-kept CSV files with trimmed fields. Columns not named in `types` stay text.
 
-    Quoted fields may hold line breaks, so the unit of parallelism is the file. A file whose header
-    differs from the schema, or from the other files, is an error.
+    A value that does not fit its type becomes null, and files whose headers differ are an error.
+    Quoted fields may hold line breaks, so the unit of parallelism is the file.
     """
-    reader = spark.read.options(**_DIALECT, **_trimming(True), multiLine=True)
-    return reader.csv(path, schema, header=header, enforceSchema=not header)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    texts = reader.csv(path, header=header)
+    types = dict(texts.dtypes) | dict(types or {})
+    return texts.select(
+        *(trimmed_value(column_of(f)).try_cast(types[f.name]).alias(f.name) for f in texts.schema)
+    )
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
@@ -66,10 +74,10 @@ def latest_snapshot_path(spark: SparkSession, folder: str, name: str) -> str | N
 
 
 def scan_latest_snapshot(
-    spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
+    spark: SparkSession, folder: str, name: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the newest dated copy of a sheet in a folder."""
     path = latest_snapshot_path(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"{folder} holds no dated copy of {name}")
-    return scan_csv(spark, escape_glob(path), schema)
+    return scan_csv(spark, escape_glob(path), types)
