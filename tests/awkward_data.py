@@ -74,7 +74,14 @@ class _Tables:
     def trial(self, row_no):
         listed = "; ".join(self.number(0, hot=0.4) for _ in range(self.random.randint(1, 7)))
         titles = [f"Drug {n} in Town" for n in range(60)]
-        titles += ["DRUG 1 -- in town.", "Cancelled drug", "Retracted due to x", "Émile", "?!", *TEXTS]
+        titles += [
+            "DRUG 1 -- in town.",
+            "Cancelled drug",
+            "Retracted due to x",
+            "Émile",
+            "?!",
+            *TEXTS,
+        ]
         return {
             "row_no": row_no,
             "trialid": self.number(),
@@ -84,7 +91,9 @@ class _Tables:
             "public_title": self.one(titles, 0.03),
             "recruitment_status": self.one(["Recruiting"] * 15 + ["Withdrawn"]),
             "cross_registrations": self.one(["None"] * 25 + [listed, listed + "; ", self.number()]),
-            "target_enrollment": self.one(["10", "25", " 7 ", "1,200", "1e2", "-3", "2.5", "NaN", ""]),
+            "target_enrollment": self.one(
+                ["10", "25", " 7 ", "1,200", "1e2", "-3", "2.5", "NaN", ""]
+            ),
             "phase": self.one(["Phase 2", "Phase 3", "phase 3", "Ω"]),
             "countries": self.one(
                 ["Aland", "Bland"] * 9
@@ -170,7 +179,16 @@ class _Tables:
     def result_records(self):
         dates = ["2020-05-17"] * 9 + ["\t2020-06-01 ", "2020-13-01", "2020-05"]
         pmids = ["12"] * 9 + ["-1", "1" * 19, "٣"]
-        fields = [self.numbers[:9], *[TEXTS[:9]] * 4, pmids, TEXTS[:2], TEXTS[:2], dates, dates, TEXTS]
+        fields = [
+            self.numbers[:9],
+            *[TEXTS[:9]] * 4,
+            pmids,
+            TEXTS[:2],
+            TEXTS[:2],
+            dates,
+            dates,
+            TEXTS,
+        ]
         files = {
             ("one", "2020-10-01_manual-results.csv"): 30,
             ("one", "2020-11-01_manual-results.csv.bak"): 60,
@@ -205,7 +223,12 @@ class _Tables:
             for name, labels in layouts.items()
             for no in (1, *range(3, 70))
         ]
-        headers = {"a.csv": layouts["a.csv"], "b.csv": layouts["b.csv"], "c.csv": ['"'], "d.csv": "x"}
+        headers = {
+            "a.csv": layouts["a.csv"],
+            "b.csv": layouts["b.csv"],
+            "c.csv": ['"'],
+            "d.csv": "x",
+        }
         return rows + [
             {"file_name": name, "record_no": 2, "csv_text": ",".join(labels)}
             for name, labels in headers.items()
@@ -225,5 +248,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "verified_results": [make.verified(no) for no in make.ordinals(200)],
         "result_csv_records": make.result_records(),
         "survey_csv_records": make.form_records(),
-        "registry_prefixes": [dict(zip(("trn_prefix", "registry", "preference"), p)) for p in PREFIXES],
+        "registry_prefixes": [
+            dict(zip(("trn_prefix", "registry", "preference"), p)) for p in PREFIXES
+        ],
     }

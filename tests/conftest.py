@@ -96,7 +96,9 @@ def configure(spark):
 @pytest.fixture
 def tiny_tasks(configure):
     """Make a handful of rows count as a hot group, and spread them over several partitions."""
-    configure({MAX_GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {MAX_GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
 
 
 @pytest.fixture(scope="session")

@@ -30,7 +30,10 @@ def test_unjudged_rows_can_be_kept(table):
 
 
 def test_one_unfit_value_changes_the_inferred_type(table):
-    rows = [("true", "1", "1", "2020-01-31", "2020-01-31"), (None, "0", "0.5", None, "2020-01-31 10:00:00")]
+    rows = [
+        ("true", "1", "1", "2020-01-31", "2020-01-31"),
+        (None, "0", "0.5", None, "2020-01-31 10:00:00"),
+    ]
     typed = columns.infer_types(table(rows, "a string, b string, c string, d string, `e.f` string"))
     assert [kind for _, kind in typed.dtypes] == ["boolean", "bigint", "double", "date", "string"]
     assert typed.first() == (True, 1, 1.0, date(2020, 1, 31), "2020-01-31")

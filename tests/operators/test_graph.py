@@ -36,7 +36,9 @@ def test_unlinked_nodes_have_no_root(table):
 @pytest.mark.parametrize("length", [0, 1, 70])
 def test_chains_are_followed_to_their_end(table, length):
     links = table([(n + 1, n) for n in range(length)], "node int, parent int")
-    assert_rows(follow_to_roots(links, "node", "parent"), [(n + 1, 0, n + 1) for n in range(length)])
+    assert_rows(
+        follow_to_roots(links, "node", "parent"), [(n + 1, 0, n + 1) for n in range(length)]
+    )
 
 
 def test_a_circle_is_an_error(table):

@@ -28,7 +28,9 @@ def test_first_rows_are_picked_before_the_shuffle(spark):
 
 def test_a_null_makes_the_maximum_unknown(scores):
     assert_rows(ranking.rows_at_group_max(scores, "k", "score").select("no"), zip([5, 6]))
-    assert_rows(ranking.rows_at_group_max(scores, "k", "score", True).select("no"), zip([1, 3, 5, 6]))
+    assert_rows(
+        ranking.rows_at_group_max(scores, "k", "score", True).select("no"), zip([1, 3, 5, 6])
+    )
 
 
 def test_unlisted_values_rank_last(scores):
@@ -70,7 +72,9 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark, tiny_tasks):
 
 
 def test_sample_has_the_exact_size_whatever_the_partitioning(spark, tiny_tasks):
-    units = spark.range(161).selectExpr("id", "CASE WHEN id < 100 THEN 1 WHEN id < 160 THEN 2 END AS s")
+    units = spark.range(161).selectExpr(
+        "id", "CASE WHEN id < 100 THEN 1 WHEN id < 160 THEN 2 END AS s"
+    )
 
     def draw(df, seed):
         return stratified_sample(df, "s", "id", 0.07, seed)

@@ -2,7 +2,12 @@ import math
 import random
 
 from tests.support import assert_rows
-from trialtide.operators.similarity import neighbouring_pairs, top_matches, word_profiles, word_weights
+from trialtide.operators.similarity import (
+    neighbouring_pairs,
+    top_matches,
+    word_profiles,
+    word_weights,
+)
 
 TEXTS = "doc int, text string"
 
@@ -12,7 +17,9 @@ def test_top_matches_equal_scoring_every_pair(table):
     vocabulary = [f"w{n}" for n in range(25) for _ in range(25 // (n + 1))]
     queries, candidates = (
         table(
-            enumerate([None, "?!", *(" ".join(draw.sample(vocabulary, n % 7 + 1)) for n in range(60))]),
+            enumerate(
+                [None, "?!", *(" ".join(draw.sample(vocabulary, n % 7 + 1)) for n in range(60))]
+            ),
             TEXTS,
         )
         for _ in range(2)

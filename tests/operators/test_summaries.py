@@ -37,7 +37,11 @@ def test_venn_regions_partition_the_union(table, rows):
 
 def test_quartiles_are_exact_when_a_group_spans_tasks(table, tiny_tasks):
     draw = np.random.default_rng(0)
-    groups = {"one": [3.0], None: [0.0, 19, 30, 55], "many": draw.normal(size=400).round(1).tolist()}
+    groups = {
+        "one": [3.0],
+        None: [0.0, 19, 30, 55],
+        "many": draw.normal(size=400).round(1).tolist(),
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     assert_rows(
         quartile_summary(table(rows, "k string, v double"), "v", "k"),
@@ -69,4 +73,6 @@ def test_rare_levels_are_lumped_and_pins_override_frequency(table):
 
 def test_levels_can_follow_a_mean(table):
     df = table([("a", 9), ("a", 1), ("b", 4), ("c", None)], "c string, v int")
-    assert_rows(order_levels_by(df, "c", "v"), [("b", 1, 4.0, 1), ("a", 2, 5.0, 2), ("c", 0, None, 3)])
+    assert_rows(
+        order_levels_by(df, "c", "v"), [("b", 1, 4.0, 1), ("a", 2, 5.0, 2), ("c", 0, None, 3)]
+    )

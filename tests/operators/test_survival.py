@@ -42,7 +42,9 @@ def test_curve_and_band_match_the_published_ones(remission):
 
 def test_logrank_matches_the_published_statistic(remission):
     row = survival.logrank_test(remission, "placebo").first()
-    assert (row.observed, row.expected, row.chi_square) == pytest.approx((21, 10.75, 16.79), abs=5e-3)
+    assert (row.observed, row.expected, row.chi_square) == pytest.approx(
+        (21, 10.75, 16.79), abs=5e-3
+    )
 
 
 def test_cox_matches_the_published_fit(remission):
@@ -109,10 +111,14 @@ def test_bootstrap_of_nobody_is_zero(table):
 @pytest.mark.parametrize("max_local_patterns", [0, 1000], ids=["in Spark", "local"])
 def test_turnbull_equals_kaplan_meier_under_right_censoring(remission, max_local_patterns):
     treated = remission.where("NOT placebo")
-    intervals = treated.selectExpr("time - int(event) AS after_day", "if(event, time, NULL) AS by_day")
+    intervals = treated.selectExpr(
+        "time - int(event) AS after_day", "if(event, time, NULL) AS by_day"
+    )
     found = {row.by_day: row.incidence for row in turnbull(intervals, max_local_patterns).collect()}
     steps = survival.kaplan_meier(treated).where("n_event > 0").collect()
-    assert found == pytest.approx({row.time: 1 - row.survival for row in steps} | {None: 1}, abs=1e-5)
+    assert found == pytest.approx(
+        {row.time: 1 - row.survival for row in steps} | {None: 1}, abs=1e-5
+    )
 
 
 def test_turnbull_of_one_subject_or_none(table):

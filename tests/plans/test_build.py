@@ -8,11 +8,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, assert_matches_sql, assert_rows, model_rows, read_export, write_raw
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    model_rows,
+    read_export,
+    write_raw,
+)
+from trialtide.operators.checks import DataQualityError
 from trialtide.plans.analysis.rates import reporting_rate
 from trialtide.plans.analysis.report import CSV_TABLES, study_report_numbers
 from trialtide.plans.database.build import CSV_EXPORTS, STAGES, Build, build_study_database
-from trialtide.operators.checks import DataQualityError
 from trialtide.protocol import DEFAULT_PROTOCOL
 from trialtide.sources.raw import SchemaError
 from trialtide.sources.store import Store

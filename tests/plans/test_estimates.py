@@ -34,10 +34,14 @@ def test_distinct_counts_add_up_without_the_earlier_snapshots(spark, data_dir, s
         groups["type_month", row["pub_type"], month].append(row)
         groups["type", row["pub_type"], None].append(row)
         groups["all", None, None].append(row)
-    assert {row[:3]: row.n_rows for row in found} == {key: len(rows) for key, rows in groups.items()}
+    assert {row[:3]: row.n_rows for row in found} == {
+        key: len(rows) for key, rows in groups.items()
+    }
     for row in found:
         members = groups[row[:3]]
-        assert_near(row.approx_dois, len({m["doi"].strip(" ").lower() for m in members if m["doi"]}))
+        assert_near(
+            row.approx_dois, len({m["doi"].strip(" ").lower() for m in members if m["doi"]})
+        )
         assert_near(row.approx_trials, len({m["trialid"] for m in members} - {None}))
 
 

@@ -46,7 +46,9 @@ def assert_is_maximum(log_likelihood, estimate, errors=None, step=1e-4):
     moves = step * np.eye(len(estimate))
 
     def slope(at):
-        return np.array([log_likelihood(at + d) - log_likelihood(at - d) for d in moves]) / (2 * step)
+        return np.array(
+            [log_likelihood(at + d) - log_likelihood(at - d) for d in moves]
+        ) / (2 * step)
 
     curvature = np.array([slope(estimate - d) - slope(estimate + d) for d in moves]) / (2 * step)
     assert np.abs(np.linalg.solve(curvature, slope(estimate))).max() < 1e-6
@@ -133,7 +135,9 @@ def test_posting_curve_is_the_maximum_likelihood_one(spark, data_dir):
     bounds = []
     for rows in scrapes.values():
         if origin := rows[0]["relevant_comp_date"]:
-            seen = [((row["scraped_at"].date() - origin).days, row["tabular_results"]) for row in rows]
+            seen = [
+                ((row["scraped_at"].date() - origin).days, row["tabular_results"]) for row in rows
+            ]
             by = min((day for day, shown in seen if shown), default=np.inf)
             bounds.append((max((day for day, _ in seen if day < by), default=-np.inf), by))
     after, by = np.array(bounds).T
@@ -151,12 +155,16 @@ def test_posting_curve_is_the_maximum_likelihood_one(spark, data_dir):
     assert [row.incidence for row in rows] == pytest.approx(mass.cumsum())
 
 
-def test_screening_model_ranks_held_out_trials_without_seeing_them(spark, sample_dir, store, tmp_path):
+def test_screening_model_ranks_held_out_trials_without_seeing_them(
+    spark, sample_dir, store, tmp_path
+):
     rows = classifiers.predict_manual_screening(spark, sample_dir, store.root).collect()
     records = {row["trialid"]: row["row_no"] for row in model_rows(sample_dir, "trial_records")}
     held_out = {row.trialid: row for row in rows if row.split == "test"}
     assert sorted(row.trialid for row in rows) == sorted(records)
-    assert set(held_out) == {r.trialid for r in rows if r.label is not None and records[r.trialid] % 5 == 0}
+    assert set(held_out) == {
+        r.trialid for r in rows if r.label is not None and records[r.trialid] % 5 == 0
+    }
     yes, no = ([r.score for r in held_out.values() if r.label is label] for label in (True, False))
     auc = np.greater.outer(yes, no).mean()
     assert auc >= 0.75
@@ -180,14 +188,20 @@ def test_type_model_labels_held_out_results_without_seeing_them(spark, sample_di
     held_out = {row.row_no: row for row in rows if row.split == "test"}
     assert np.mean([row.pub_type == row.predicted_type for row in held_out.values()]) >= 0.7
     assert store.versions(classifiers.PUBLICATION_TYPE_MODEL)
-    assert sum(row.n_labelled for row in store.load("reports/publication_type").collect()) == len(held_out)
+    assert sum(
+        row.n_labelled for row in store.load("reports/publication_type").collect()
+    ) == len(held_out)
 
     relabelled = [
         row | {"pub_type": "unheard_of"} if row["row_no"] in held_out else row
         for row in raw_rows(sample_dir, "verified_results")
     ]
-    again = classifiers.classify_publication_type(spark, write_raw(tmp_path, verified_results=relabelled))
-    assert_rows(again.select("row_no", "predicted_type"), [(r.row_no, r.predicted_type) for r in rows])
+    again = classifiers.classify_publication_type(
+        spark, write_raw(tmp_path, verified_results=relabelled)
+    )
+    assert_rows(
+        again.select("row_no", "predicted_type"), [(r.row_no, r.predicted_type) for r in rows]
+    )
 
 
 def test_classifiers_answer_for_every_awkward_row(spark, awkward_dir):
@@ -195,4 +209,6 @@ def test_classifiers_answer_for_every_awkward_row(spark, awkward_dir):
     assert all(0 <= row.score <= 1 for row in scores)
     rows = classifiers.classify_publication_type(spark, awkward_dir).collect()
     assert len(rows) == len(model_rows(awkward_dir, "latest_verified"))
-    assert {row.predicted_type for row in rows} <= {row.pub_type for row in rows if row.split == "train"}
+    assert {row.predicted_type for row in rows} <= {
+        row.pub_type for row in rows if row.split == "train"
+    }

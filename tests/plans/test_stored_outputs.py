@@ -37,7 +37,9 @@ DAY = date(2020, 5, 1)
 
 def test_rejected_records_are_quarantined_and_keep_their_number(spark, store, tmp_path):
     records = [("A", "one"), (None, "two"), ("A", "one"), ("A", "other"), ("B", None)]
-    rows = [{"row_no": 10 * n, "trialid": key, "phase": phase} for n, (key, phase) in enumerate(records)]
+    rows = [
+        {"row_no": 10 * n, "trialid": key, "phase": phase} for n, (key, phase) in enumerate(records)
+    ]
     trials = integrate_trials(spark, write_raw(tmp_path, ictrp_trials=rows), store.root)
     assert_rows(trials.select("id", "trialid"), [("tri00001", "A"), ("tri00005", "B")])
     assert_rows(
@@ -47,7 +49,12 @@ def test_rejected_records_are_quarantined_and_keep_their_number(spark, store, tm
 
 
 @pytest.mark.parametrize(
-    "job", [integrate_trials, check_repeated_records, check_deduplication, apply_completion_corrections]
+    "job", [
+        integrate_trials,
+        check_repeated_records,
+        check_deduplication,
+        apply_completion_corrections,
+    ]
 )
 def test_strict_mode_fails_on_faulty_data_only(spark, awkward_dir, tmp_path, job):
     job(spark, write_raw(tmp_path, ictrp_trials=[{"row_no": 1, "trialid": "A"}]), strict=True)
@@ -59,7 +66,9 @@ def test_a_large_prefix_table_is_joined_with_the_same_result(spark, awkward_dir)
     raw = RawTables(spark, awkward_dir)
     prefixes, trials = raw.read("registry_prefixes"), raw.read("ictrp_trials").select("trialid")
     inline = RegistryDirectory(prefixes).classify(trials, "trialid")
-    assert_rows(RegistryDirectory(prefixes, max_inline=2).classify(trials, "trialid"), inline.collect())
+    assert_rows(
+        RegistryDirectory(prefixes, max_inline=2).classify(trials, "trialid"), inline.collect()
+    )
 
 
 def test_funnels_deliver_their_survivors(spark, sample_build, store):
@@ -80,7 +89,9 @@ def test_secondary_registrations_are_reported(spark, sample_build, store):
 
 
 def test_every_result_record_is_stored_or_quarantined(spark, awkward_dir, store):
-    statuses = Counter(row.status for row in read_result_files(spark, awkward_dir, store.root).collect())
+    statuses = Counter(
+        row.status for row in read_result_files(spark, awkward_dir, store.root).collect()
+    )
     assert store.load("result_records").count() == statuses["ok"] + statuses["bad_value"]
     with_text = store.load("quarantine/result_records").dropna()
     assert with_text.count() == statuses["malformed"] + statuses["bad_value"]
@@ -125,7 +136,9 @@ def test_corrections_can_be_applied_again(spark, store, tmp_path):
     assert_rows(refused, [("repeated_trialid", 2), ("unknown_trialid", 2)])
 
 
-def test_snapshots_merge_alike_late_or_after_a_stop(spark, awkward_dir, store, tmp_path, stop_before):
+def test_snapshots_merge_alike_late_or_after_a_stop(
+    spark, awkward_dir, store, tmp_path, stop_before
+):
     rows = raw_rows(awkward_dir, "manual_trials")
     oldest = min(row["snapshot_date"] for row in rows)
     data_dir = write_raw(tmp_path, manual_trials=[r for r in rows if r["snapshot_date"] > oldest])

@@ -60,7 +60,9 @@ def test_known_cross_registrations_are_found_again(spark, sample_dir, store):
         assert row.is_known == (study[row.id_a] == study[row.id_b])
     recall = len(twins & {study[row.id_a] for row in rows if row.is_known}) / len(twins)
     assert recall >= 0.8 and sum(row.is_known for row in rows) >= 0.4 * len(rows)
-    assert store.load("reports/cross_registration_suggestions").first().recall == pytest.approx(recall)
+    assert store.load(
+        "reports/cross_registration_suggestions"
+    ).first().recall == pytest.approx(recall)
 
 
 def test_preprints_pair_by_the_strongest_evidence(spark, tmp_path):

@@ -20,7 +20,21 @@ def test_written_form(table, tmp_path):
 
 
 def test_any_text_survives_a_round_trip(spark, table, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " x ", '"', '",', "\\", 'a\\"b', "#x", "\x00", "😀", None, "x" * 10**5]
+    texts = [
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        " x ",
+        '"',
+        '",',
+        "\\",
+        'a\\"b',
+        "#x",
+        "\x00",
+        "😀",
+        None,
+        "x" * 10**5,
+    ]
     df = table(zip(texts, texts), "first string, last string")
     csv_files.write_csv(df, str(tmp_path / "out"))
     assert_rows(csv_files.read_written_csv(spark, str(tmp_path / "out"), df.schema), df.collect())

@@ -1,5 +1,6 @@
 """Streams give the batch answer however the rows arrive and wherever a run stops."""
 
+import os
 import random
 
 import pytest
@@ -22,7 +23,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_stop_between(spark, awkward_dir, store, tmp_path, stop_before, name):
+def test_shuffled_batches_with_a_stop_between(
+    spark, awkward_dir, store, tmp_path, stop_before, name
+):
     streamed, kept, required = STREAMS[name]
     tables = {table: raw_rows(awkward_dir, table) for table in RAW_SCHEMAS}
     for table in streamed:
@@ -38,7 +41,8 @@ def test_shuffled_batches_with_a_stop_between(spark, awkward_dir, store, tmp_pat
         run()
     assert not spark.streams.active
     for table in streamed:
-        add_file(tmp_path, table, tables[table][2::3])
+        # The last file keeps a time stamp from long ago, as a copy from an archive would.
+        os.utime(add_file(tmp_path, table, tables[table][2::3]), (10**9, 10**9))
     for _ in range(2):
         assert_matches_sql(run(), awkward_dir, name)
 

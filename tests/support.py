@@ -25,13 +25,14 @@ _ARROW_TYPES = {
 }
 
 
-def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
+def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> Path:
     """Land one more file of a raw table. Columns that a row leaves out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in RAW_SCHEMAS[table].items()})
     parts = folder / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(parts.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), parts / name)
+    path = parts / f"part-{len(list(parts.iterdir())):05d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    return path
 
 
 def write_raw(folder: Path, **tables: Iterable[Mapping]) -> str:

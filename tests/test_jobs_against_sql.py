@@ -28,7 +28,9 @@ _NUMBER_WITHIN_GROUPS = [
 
 def _can_read_a_build(name):
     module = JOBS[name].__module__
-    return (".analysis." in module or module.endswith(".reporting")) and name not in _NEED_RAW_TABLES
+    return (
+        ".analysis." in module or module.endswith(".reporting")
+    ) and name not in _NEED_RAW_TABLES
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)

@@ -18,7 +18,9 @@ def _options(job: Job) -> dict[str, object]:
     defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
     if "protocol" in defaults:
         defaults |= asdict(defaults.pop("protocol"))
-    return {name: value for name, value in defaults.items() if value is not None or name == "out_dir"}
+    return {
+        name: value for name, value in defaults.items() if value is not None or name == "out_dir"
+    }
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:

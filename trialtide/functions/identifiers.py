@@ -1,7 +1,7 @@
 """Canonical forms of trial registration numbers and publication identifiers.
 
 An EU number has three spellings: `EUCTR2020-012345-67-DE` for one country's record,
-`EUCTR2020-012345-67` in cross-references and `2020-012345-67` on the registry's own pages.
+`EUCTR2020-012345-67` where another record cites it and `2020-012345-67` on the registry's pages.
 """
 
 from pyspark.sql import Column

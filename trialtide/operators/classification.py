@@ -38,7 +38,9 @@ def tokens(texts: Sequence[str], values: Mapping[str, Column]) -> Column:
 
 
 def _with_features(df: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="tokens", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_N_FEATURES, binary=True, inputCol="tokens", outputCol="features"
+    )
     return hashing.transform(df)
 
 
@@ -95,7 +97,8 @@ class TokenClassifier:
     def with_chance(self, df: DataFrame, of_class: str, name: str) -> DataFrame:
         """Add the chance of one class; one half if there were no training rows."""
         if not self.model or of_class not in self.classes:
-            return df.withColumn(name, F.lit(float(of_class in self.classes) if self.classes else 0.5))
+            fixed = float(of_class in self.classes) if self.classes else 0.5
+            return df.withColumn(name, F.lit(fixed))
         chance = vector_to_array(F.col("probability"))[self.classes.index(of_class)]
         return self._scored(df).select(*df.columns, chance.alias(name))
 

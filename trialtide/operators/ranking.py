@@ -33,7 +33,9 @@ _SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def top_per_group(df: DataFrame, keys: Names, order_by: Order, k: int, name: str = "rank") -> DataFrame:
+def top_per_group(
+    df: DataFrame, keys: Names, order_by: Order, k: int, name: str = "rank"
+) -> DataFrame:
     """Each key's first `k` rows with their rank.
 
     This is safe for a hot key. Spark plans a rank filter as a partial `WindowGroupLimit`, so each
@@ -112,8 +114,9 @@ class OrderedGroups:
         if not large.isEmpty():
             large = materialize(large)
             hot, rest = (lookup(df, large, keys, how, True) for how in ("semi", "anti"))
-            hot = hot.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
-            df = materialize(hot).unionByName(rest, allowMissingColumns=True)
+            ranges = hot.repartitionByRange(*keys, *order_by)
+            slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+            df = slices.unionByName(rest, allowMissingColumns=True)
         return cls(df, keys, list(order_by))
 
     def frame(self) -> DataFrame:

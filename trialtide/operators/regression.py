@@ -121,7 +121,9 @@ def harmonic_sums(offset: float, n: int) -> tuple[float, float, float]:
     )
 
 
-def _count_patterns(df: DataFrame, columns: Sequence[str], event: str) -> tuple[DataFrame, int, int]:
+def _count_patterns(
+    df: DataFrame, columns: Sequence[str], event: str
+) -> tuple[DataFrame, int, int]:
     counts = df.groupBy(*columns).agg(F.count("*").alias("_n"), F.count_if(event).alias("_events"))
     patterns = materialize(counts)
     n, n_events = patterns.agg(F.sum("_n"), F.sum("_events")).first()

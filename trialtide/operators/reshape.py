@@ -65,7 +65,10 @@ def unpivot_column_groups(df: DataFrame, ids: Names, prefix: str, default_field:
             slots[int(found[2])][found[1] or default_field] = name
     fields = list(dict.fromkeys(field for names in slots.values() for field in names))
     rows = (
-        {"slot": slot, **{field: F.col(names[field]) if field in names else None for field in fields}}
+        {
+            "slot": slot,
+            **{field: F.col(names[field]) if field in names else None for field in fields},
+        }
         for slot, names in slots.items()
     )
     return stack(df, rows, keep=ids).dropna(how="all", subset=fields)

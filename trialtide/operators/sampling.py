@@ -10,7 +10,9 @@ from trialtide.operators.joins import lookup
 from trialtide.operators.ranking import number_within
 
 
-def stratified_sample(df: DataFrame, strata: Names, unit: str, share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, strata: Names, unit: str, share: float, seed: int
+) -> DataFrame:
     """Draw `n_sampled` = ceil(share * `n_stratum`) rows per stratum, without replacement.
 
     Rows are drawn in the order of a seeded hash of the unique `unit` column, so the draw does not

@@ -44,7 +44,9 @@ def _signatures(profiles: DataFrame, n_key_words: int, size: int | None = None)
     available = F.least(F.size("words"), F.lit(n_key_words))
     subsets = F.sequence(F.lit(1), F.pow(F.lit(2), available).cast("int") - 1)
     if size:
-        subsets = F.filter(subsets, lambda bits: F.bit_count(bits) == F.least(available, F.lit(size)))
+        subsets = F.filter(
+            subsets, lambda bits: F.bit_count(bits) == F.least(available, F.lit(size))
+        )
 
     def chosen(field: str) -> list[Column]:
         return [
@@ -99,13 +101,17 @@ def top_matches(
 def neighbouring_pairs(profiles: DataFrame, order_by: Names, n_key_words: int = 3) -> DataFrame:
     """Pairs `doc_a < doc_b` worth comparing, by sorted neighbourhood (Hernandez and Stolfo 1995).
 
-    Docs that share two key words form a block. A block is sorted so that equal texts are
-    adjacent, and each doc is paired with the one before it. That chains all copies of a text
-    together with one pair per copy.
+    Docs that share two key words form a block. A block is sorted so that docs with the same key
+    words, and among them equal texts, are adjacent, and each doc is paired with the one before
+    it. That chains all copies of a text together, however many, with one pair per copy.
     """
-    keyed = profiles.select("doc", *as_names(order_by), "words", F.xxhash64("words").alias("_text"))
-    blocks = _signatures(keyed, n_key_words, size=2)
-    groups = OrderedGroups.of(blocks, "signature", ["_text", *as_names(order_by), "doc"])
+    likeness = {
+        "_key_words": F.xxhash64(F.slice("words", 1, n_key_words)),
+        "_all_words": F.xxhash64("words"),
+    }
+    order = [*likeness, *as_names(order_by), "doc"]
+    keyed = profiles.withColumns(likeness).select("words", *order)
+    groups = OrderedGroups.of(_signatures(keyed, n_key_words, size=2), "signature", order)
     return (
         groups.previous("doc", "_before")
         .frame()

@@ -154,7 +154,7 @@ def logrank_test(subjects: DataFrame, exposed: str, by: Names = ()) -> DataFrame
         sum_or_zero(F.expr("events * share")).alias("expected"),
         sum_or_zero(variance).alias("variance"),
     )
-    return sums.withColumn("chi_square", F.expr("try_divide(pow(observed - expected, 2), variance)"))
+    return sums.selectExpr("*", "try_divide(pow(observed - expected, 2), variance) AS chi_square")
 
 
 def competing_incidence(subjects: DataFrame, cause: str, causes: Sequence[str]) -> DataFrame:

@@ -95,8 +95,9 @@ def logrank_by_registration(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Test per route whether trials registered after their start publish at another pace."""
-    subjects = by_route(Study.for_totals(spark, data_dir, protocol).times, "retrospective_registration")
-    tests = logrank_test(subjects, "retrospective_registration", "route")
+    times = Study.for_totals(spark, data_dir, protocol).times
+    exposed = "retrospective_registration"
+    tests = logrank_test(by_route(times, exposed), exposed, "route")
     sums = ["n", "observed", "expected", "variance"]
     return for_every_route(tests, zero=sums).withColumnRenamed("n", "n_trials")
 

@@ -14,7 +14,11 @@ def overall_rate(study: Study) -> DataFrame:
     """One row: the cohort's size, its results, the trials that have one, and their share."""
     rate = rate_by_group(study.outcomes, [], "has_results", sum_or_zero("n_results").alias("total"))
     return rate.withColumn("rate_label", percent_label("n_flagged", "n")).selectExpr(
-        "n AS n_trials", "total AS n_results", "n_flagged AS n_trials_with_results", "rate", "rate_label"
+        "n AS n_trials",
+        "total AS n_results",
+        "n_flagged AS n_trials_with_results",
+        "rate",
+        "rate_label",
     )
 
 
@@ -59,7 +63,9 @@ def reporting_rate_by_country(
     credits = (
         Study.for_totals(spark, data_dir, protocol)
         .outcomes.withColumn("names", F.array_except(listed, F.lit(["", NO_COUNTRY])))
-        .selectExpr("has_results", "greatest(size(names), 1) AS k", "explode_outer(names) AS country")
+        .selectExpr(
+            "has_results", "greatest(size(names), 1) AS k", "explode_outer(names) AS country"
+        )
     )
     return rate_by_group(
         credits,

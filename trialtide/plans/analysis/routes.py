@@ -20,7 +20,11 @@ RESULT_LABELS = {
     ARTICLE: "Full Journal Article",
     REGISTRY_SUMMARY: "Registry Results",
 }
-SET_LABELS = {PREPRINT: "Preprint", ARTICLE: "Journal Article", REGISTRY_SUMMARY: "Registry Results"}
+SET_LABELS = {
+    PREPRINT: "Preprint",
+    ARTICLE: "Journal Article",
+    REGISTRY_SUMMARY: "Registry Results",
+}
 
 
 def _trial_routes(study: Study, labels: dict[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.functions.logic import constant, first_match, is_true
+from trialtide.functions.logic import first_match, is_true
 from trialtide.functions.numbers import sum_if
 from trialtide.operators.joins import complete
 from trialtide.operators.reshape import summary_rows
@@ -154,8 +154,8 @@ def reporting_rate_cutoff_grid(
     is_complete = F.expr("completed <= completion_cutoff")
     is_published = is_complete & F.expr("published <= publication_cutoff")
     counts = (
-        tally.withColumn("completion_cutoff", F.explode(constant(completion_cutoffs, "array<date>")))
-        .withColumn("publication_cutoff", F.explode(constant(publication_cutoffs, "array<date>")))
+        tally.withColumn("completion_cutoff", F.explode(F.lit(list(completion_cutoffs))))
+        .withColumn("publication_cutoff", F.explode(F.lit(list(publication_cutoffs))))
         .groupBy("completion_cutoff", "publication_cutoff")
         .agg(
             sum_if(is_complete, "count").alias("n_trials"),

@@ -7,7 +7,9 @@ FROM (
     SELECT
         *,
         coalesce(
-            printf('%.0f (%.0f, %.0f)', round_even(median, 0), round_even(q1, 0), round_even(q3, 0)),
+            printf(
+                '%.0f (%.0f, %.0f)', round_even(median, 0), round_even(q1, 0), round_even(q3, 0)
+            ),
             printf('%d (%.0f%%)', n, round_even(pct, 0))
         ) AS cell
     FROM trial_characteristics

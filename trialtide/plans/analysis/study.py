@@ -155,7 +155,10 @@ class Study:
             F.max("date_completion").alias("published_completion"),
         )
         return counted.withColumns(
-            {"has_results": F.col("n_results").isNotNull(), "n_results": fill_missing("n_results", 0)}
+            {
+                "has_results": F.col("n_results").isNotNull(),
+                "n_results": fill_missing("n_results", 0),
+            }
         )
 
     @cached_property
@@ -176,6 +179,9 @@ class Study:
                 "date_publication", {f"date_publication_{r}": test for r, test in routes.items()}
             ),
         ).withColumns(
-            {"date_completion": F.coalesce("date_completion", "rcd_auto"), "date_cutoff": F.lit(cutoff)}
+            {
+                "date_completion": F.coalesce("date_completion", "rcd_auto"),
+                "date_cutoff": F.lit(cutoff),
+            }
         )
         return time_to_event(dated, "date_completion", [f"publication_{r}" for r in routes], cutoff)

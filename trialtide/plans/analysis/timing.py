@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from trialtide.functions.numbers import percentage
 from trialtide.functions.text import spell_list
 from trialtide.operators.categories import order_levels_by
-from trialtide.operators.joins import complete
+from trialtide.operators.joins import complete, lookup
 from trialtide.operators.reshape import stack
 from trialtide.plans.analysis.study import ROUTES, WITH_INTERIM, Study, by_route, for_every_route
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 from trialtide.sources.store import Store
 
@@ -85,19 +86,14 @@ def lag_summary(times: DataFrame) -> DataFrame:
 
 def registry_sentence(study: Study) -> DataFrame:
     """The trials that posted results in a registry, with their days and registries as prose."""
+    trials = study.times.where("publication_summary")
+    posted = materialize(trials.selectExpr("id", "time_publication_summary AS days"))
+    registries = lookup(study.database.registrations, posted, "id", "semi")
     # Each set is bounded: by the calendar, or by the directory of registries.
-    registries = study.database.registrations.groupBy("id").agg(
-        F.collect_set("registry").alias("registries")
-    )
-    return (
-        study.times.where("publication_summary")
-        .join(registries, "id", "left")
-        .select("time_publication_summary", F.posexplode_outer("registries").alias("place", "name"))
-        .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS n_trials"),
-            spell_list(F.sort_array(F.collect_set("time_publication_summary"))).alias("days_text"),
-            spell_list(F.sort_array(F.collect_set("name"))).alias("registries_text"),
-        )
+    return posted.unionByName(registries, allowMissingColumns=True).agg(
+        F.count("days").alias("n_trials"),
+        spell_list(F.sort_array(F.collect_set("days"))).alias("days_text"),
+        spell_list(F.sort_array(F.collect_set("registry"))).alias("registries_text"),
     )
 
 

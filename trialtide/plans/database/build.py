@@ -65,7 +65,9 @@ class Build:
     def check_records(self, strict: bool) -> None:
         """Quarantine the export's rejected records or, if `strict`, fail on them."""
         if strict or not self.store.is_current("quarantine/ictrp_trials", self.label):
-            quarantine_records(self.sources.raw.read("ictrp_trials"), self.store, strict, self.label)
+            quarantine_records(
+                self.sources.raw.read("ictrp_trials"), self.store, strict, self.label
+            )
 
     def store_reporting_tables(self) -> None:
         """Clean and deduplicate the trials, the registrations and the results."""
@@ -88,7 +90,9 @@ class Build:
 
     def store_sheets(self) -> None:
         """Derive the duplicate audit and the wide sheet."""
-        reporting = [self.tables[CSV_EXPORTS[name]] for name in ("trials", "registrations", "results")]
+        reporting = [
+            self.tables[CSV_EXPORTS[name]] for name in ("trials", "registrations", "results")
+        ]
         numbers = self.tables["clean_registrations"]
         self._run(
             duplicate_trial_audit=lambda: rank_duplicates(numbers, self.sources.registries),

@@ -55,7 +55,11 @@ def export_reporting_tables(
         lambda: export("registrations", database.numbered_registrations),
         lambda: export("results", database.results),
     )
-    files = {"trials": trials.select(*TRIAL_FLAGS), "registrations": registrations, "results": results}
+    files = {
+        "trials": trials.select(*TRIAL_FLAGS),
+        "registrations": registrations,
+        "results": results,
+    }
     return union_labelled({name: _measure(text) for name, text in files.items()}, "table_name")
 
 

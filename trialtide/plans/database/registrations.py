@@ -52,11 +52,15 @@ def merge_registrations(
     numbers: DataFrame, links: DataFrame, registries: RegistryDirectory
 ) -> DataFrame:
     """Keep each number once, from its first entry, and move it to that trial's primary."""
-    firsts = keep_first(numbers.selectExpr("trn", "id", "source", *_ENTRY_ORDER), "trn", *_ENTRY_ORDER)
+    firsts = keep_first(
+        numbers.selectExpr("trn", "id", "source", *_ENTRY_ORDER), "trn", *_ENTRY_ORDER
+    )
     return registries.classify_ranked(remap_keys(firsts, links, "id", "dupe_primary"), "trn")
 
 
 def number_by_preference(merged: DataFrame) -> DataFrame:
     """Number each trial's merged registrations from 1, the most preferred registry first."""
-    numbered = number_within(merged, "id", [F.asc_nulls_last("preference"), *_ENTRY_ORDER], "_place")
+    numbered = number_within(
+        merged, "id", [F.asc_nulls_last("preference"), *_ENTRY_ORDER], "_place"
+    )
     return numbered.selectExpr("trn", "id", "_place AS n_trn", "source", "registry")

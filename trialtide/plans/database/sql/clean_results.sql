@@ -9,7 +9,8 @@ FROM kept
 LEFT JOIN integrate_trials USING (trialid)
 UNION ALL
 SELECT
-    'verified', row_no, NULL, 'no TRN found', 'results_check', pub_type, NULL, doi, pmid, cord_id, url,
+    'verified', row_no, NULL, 'no TRN found',
+    'results_check', pub_type, NULL, doi, pmid, cord_id, url,
     try_cast(
         CASE
             WHEN regexp_full_match(date_publication, '\d{4}-\d\d-\d\d') THEN date_publication

@@ -11,12 +11,7 @@ from trialtide.operators.columns import derive_columns
 from trialtide.operators.joins import left_join
 from trialtide.operators.ranking import keep_first, with_position
 from trialtide.plans.database.registries import RegistryDirectory
-from trialtide.protocol import (
-    INTERVENTION_TYPES,
-    WITHDRAWN_STATUS,
-    WITHDRAWN_TITLE_MARKS,
-    Protocol,
-)
+from trialtide.protocol import INTERVENTION_TYPES, WITHDRAWN_STATUS, WITHDRAWN_TITLE_MARKS, Protocol
 from trialtide.sources.store import Store
 
 ID_PREFIX = "tri"
@@ -128,7 +123,9 @@ def eligibility_flags(trials: DataFrame, protocol: Protocol) -> DataFrame:
         "is_not_withdrawn_manual": ~F.col("withdrawn"),
         "is_rcd_cutoff_1_manual": F.col("rcd_manual") <= protocol.completed_by,
     }
-    automated = {"is_eligible_study": F.expr("is_intervention AND is_reg_2020 AND is_not_withdrawn")}
+    automated = {
+        "is_eligible_study": F.expr("is_intervention AND is_reg_2020 AND is_not_withdrawn")
+    }
     populations = {
         "is_searched_cutoff_1": F.expr(
             "is_eligible_study AND (is_rcd_cutoff_1 OR has_auto_reg_results_cutoff_1)"

@@ -17,7 +17,11 @@ from trialtide.sources.store import Store
 SHEET_NAME = "manual-results.csv"
 
 _RECORD_KEY = ("folder", "file_name", "record_no")
-_TYPED_FIELDS = {"pmid": parse_digits, "date_publication": parse_date, "date_completion": parse_date}
+_TYPED_FIELDS = {
+    "pmid": parse_digits,
+    "date_publication": parse_date,
+    "date_completion": parse_date,
+}
 
 
 def parse_findings(records: DataFrame) -> DataFrame:
@@ -44,7 +48,10 @@ def parse_findings(records: DataFrame) -> DataFrame:
     return texts.select(
         *_RECORD_KEY,
         status.alias("status"),
-        *(F.col(f"_{name}").alias(name) if name in _TYPED_FIELDS else name for name in FINDING_FIELDS),
+        *(
+            F.col(f"_{name}").alias(name) if name in _TYPED_FIELDS else name
+            for name in FINDING_FIELDS
+        ),
         F.when(status != "ok", F.col("csv_text")).alias("csv_text"),
     )
 

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.functions.csv_text import field_value, header_names, number_repeats, split_record
-from trialtide.functions.parsing import (
-    inferred_type,
-    parse_boolean,
-    parse_decimal,
-    parse_timestamp,
-)
+from trialtide.functions.parsing import inferred_type, parse_boolean, parse_decimal, parse_timestamp
 from trialtide.operators.joins import lookup
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize

@@ -11,10 +11,12 @@ WITH labels AS (
 stems AS (
     SELECT
         *,
-        coalesce(nullif(trim(lower(regexp_replace(label, '[^A-Za-z0-9]+', '_', 'g')), '_'), ''), 'x')
-            AS stem,
+        trim(lower(regexp_replace(label, '[^A-Za-z0-9]+', '_', 'g')), '_') AS words,
+        coalesce(nullif(words, ''), 'x') AS stem,
         row_number() OVER (PARTITION BY file_name, stem ORDER BY position) AS occurrence
     FROM labels
 )
-SELECT file_name, width, position, if(occurrence = 1, stem, stem || '_' || occurrence) AS column_name
+SELECT
+    file_name, width, position,
+    if(occurrence = 1, stem, stem || '_' || occurrence) AS column_name
 FROM stems

@@ -46,7 +46,7 @@ def with_publication_id(entries: DataFrame, identifiers: Mapping[str, Column]) -
 
 
 def publication_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each publication one id across both sources, through any shared DOI, PMID or corpus id."""
+    """Give each publication one id across both sources, by any shared DOI, PMID or corpus id."""
     identifiers = {**_version_identifiers(), "cord_id": null_if_empty("cord_id")}
     entries = with_publication_id(_entries(RawTables(spark, data_dir)), identifiers)
     named = materialize(entries.select("origin", "row_no", "publication_id"))
@@ -88,7 +88,9 @@ def _candidate_pairs(versions: DataFrame) -> dict[str, DataFrame]:
     sole_pairs = per_trial.where("n = 2 AND preprint.date <= article.date")
     titled = (side.dropna(subset="text") for side in (preprints, articles))
     return {
-        "cord_id": lookup(preprints, earliest.selectExpr("cord_id", "doc AS match"), "cord_id", "inner"),
+        "cord_id": lookup(
+            preprints, earliest.selectExpr("cord_id", "doc AS match"), "cord_id", "inner"
+        ),
         "title": top_matches(*titled, k=1).where(F.col("score") >= MIN_TITLE_SCORE),
         "trial": sole_pairs.selectExpr("preprint.doc", "article.doc AS match"),
     }
@@ -101,7 +103,9 @@ def link_preprints_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     the only preprint and the only, later, article of their trial. Other preprints give no row.
     """
     versions = materialize(_versions(_entries(RawTables(spark, data_dir))))
-    candidates = {name: df.select("doc", "match") for name, df in _candidate_pairs(versions).items()}
+    candidates = {
+        name: df.select("doc", "match") for name, df in _candidate_pairs(versions).items()
+    }
     strength = F.array_position(F.lit(list(EVIDENCE)), F.col("evidence"))
     pairs = keep_first(union_labelled(candidates, "evidence"), "doc", strength)
     for side, key in (("preprint", "doc"), ("article", "match")):

@@ -62,7 +62,8 @@ def _record_similarity() -> Column:
         "countries": F.expr("double(arrays_overlap(a.countries, b.countries))"),
         "date": F.expr("exp(-abs(datediff(a.date_registration, b.date_registration)) / 365)"),
     }
-    return F.round(sum(FIELD_WEIGHTS[name] * fill_missing(agreement[name], 0.5) for name in agreement), 6)
+    parts = (FIELD_WEIGHTS[name] * fill_missing(value, 0.5) for name, value in agreement.items())
+    return F.round(sum(parts), 6)
 
 
 def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
@@ -81,7 +82,9 @@ def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
     profiles = materialize(words.join(described.drop("text"), "doc"))
     pairs = neighbouring_pairs(profiles, ["enrollment", "date_registration"])
     for side in ("a", "b"):
-        pairs = lookup(pairs, profiles.select("doc", F.struct("*").alias(side)), {"doc": f"doc_{side}"})
+        pairs = lookup(
+            pairs, profiles.select("doc", F.struct("*").alias(side)), {"doc": f"doc_{side}"}
+        )
     scored = pairs.select("doc_a", "doc_b", _record_similarity().alias("score"))
     return materialize(scored).where(F.col("score") >= min_score)
 

@@ -62,18 +62,22 @@ def score_records(model: TokenClassifier, records: DataFrame) -> DataFrame:
 def predict_manual_screening(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score every trial by its chance of passing hand screening; store the model and its quality."""
+    """Score each trial's chance of passing hand screening; store the model and its quality."""
     raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
     labels = first_records(raw.latest("manual_trials")).selectExpr(
         "trialid", "clinical_trial AND covid AS label"
     )
     records = first_records(raw.read("ictrp_trials")).join(labels, "trialid", "left")
-    examples = materialize(records.select("trialid", _split("label", "row_no"), "label", record_tokens()))
+    examples = materialize(
+        records.select("trialid", _split("label", "row_no"), "label", record_tokens())
+    )
     model = TokenClassifier.fit(examples.where("split = 'train'"), "label")
     store.publish(SCREENING_MODEL, model.save)
 
     scored = materialize(score_records(model, examples).drop("tokens"))
-    store.report("manual_screening", area_under_roc(scored.where("split = 'test'"), "label", "score"))
+    store.report(
+        "manual_screening", area_under_roc(scored.where("split = 'test'"), "label", "score")
+    )
     return scored
 
 
@@ -84,11 +88,14 @@ def classify_publication_type(
 
     Entries with one DOI are held out together, so that none is tested on its own copy.
     """
-    publications, store = RawTables(spark, data_dir).latest("verified_results"), Store(spark, out_dir)
+    store = Store(spark, out_dir)
+    publications = RawTables(spark, data_dir).latest("verified_results")
     firsts = publications.groupBy("doi").agg(F.min("row_no").alias("first_row_no"))
     split = _split("pub_type", F.coalesce("first_row_no", "row_no"))
     examples = materialize(
-        lookup(publications, firsts, "doi").select("row_no", split, "pub_type", publication_tokens())
+        lookup(publications, firsts, "doi").select(
+            "row_no", split, "pub_type", publication_tokens()
+        )
     )
     model = TokenClassifier.fit(examples.where("split = 'train'"), "pub_type")
     store.publish(PUBLICATION_TYPE_MODEL, model.save)

@@ -12,7 +12,9 @@ def posting_intervals(scrapes: DataFrame) -> DataFrame:
 
     Days count from the completion date of the record's first usable scrape.
     """
-    usable = scrapes.where("trial_id IS NOT NULL AND scraped_at IS NOT NULL AND tabular_results IN (0, 1)")
+    usable = scrapes.where(
+        "trial_id IS NOT NULL AND scraped_at IS NOT NULL AND tabular_results IN (0, 1)"
+    )
     day = F.to_date("scraped_at")
     # The set holds calendar days, so it stays small however often a page is scraped.
     records = usable.groupBy("trial_id").agg(
@@ -20,7 +22,9 @@ def posting_intervals(scrapes: DataFrame) -> DataFrame:
         F.min(F.when(F.col("tabular_results") == 1, day)).alias("posted"),
         F.collect_set(F.when(F.col("tabular_results") == 0, day)).alias("days_without"),
     )
-    before_posting = F.filter("days_without", lambda day: F.isnull("posted") | (day < F.col("posted")))
+    before_posting = F.filter(
+        "days_without", lambda day: F.isnull("posted") | (day < F.col("posted"))
+    )
     return records.dropna(subset="origin").select(
         "trial_id",
         F.datediff(F.array_max(before_posting), "origin").alias("after_day"),

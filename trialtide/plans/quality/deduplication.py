@@ -21,7 +21,9 @@ def check_deduplication(
     With `strict`, any such finding is an error.
     """
     database = DerivedDatabase(spark, data_dir, protocol)
-    shared = materialize(shared_numbers(database.numbers).selectExpr("trn", "id", "winner.id AS winner"))
+    shared = materialize(
+        shared_numbers(database.numbers).selectExpr("trn", "id", "winner.id AS winner")
+    )
     links = database.links
 
     def with_several(df: DataFrame, subject: str, value: str) -> DataFrame:
@@ -45,7 +47,9 @@ def check_deduplication(
 def same_title_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List distinct trials that have the same title: likely one study, with no shared number."""
     trials = DerivedDatabase(spark, data_dir).trials.where("NOT is_dupe")
-    titled = trials.select("id", "trialid", "row_no", plain_words("public_title").alias("title_key"))
+    titled = trials.select(
+        "id", "trialid", "row_no", plain_words("public_title").alias("title_key")
+    )
     first = F.min_by("id", "row_no").alias("first_id")
     alike = find_duplicates(materialize(titled).dropna(subset="title_key"), "title_key", first)
     return alike.selectExpr("id", "trialid", "title_key", "dupe_count AS n_trials", "first_id")

@@ -24,7 +24,9 @@ def check_repeated_records(spark: SparkSession, data_dir: str, strict: bool = Fa
     first = F.min("row_no").alias("first_row_no")
     same_key = materialize(find_duplicates(export, ["trialid", "source_register"], first))
     # Equal rows have equal keys, so only these few rows are shuffled with all their text.
-    same_row = find_duplicates(same_key.select(export.columns), export.drop("row_no").columns, first)
+    same_row = find_duplicates(
+        same_key.select(export.columns), export.drop("row_no").columns, first
+    )
     repeats = union_labelled({"whole_row": same_row, "trial_key": same_key}, "rule").select(
         "rule", "row_no", "trialid", "dupe_count", "first_row_no"
     )
@@ -35,10 +37,10 @@ def check_repeated_records(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def repeated_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find DOIs that were entered more than once, and flag those whose entries disagree."""
-    entries = RawTables(spark, data_dir).latest("manual_results").withColumn("doi_key", doi_key("doi"))
+    entries = RawTables(spark, data_dir).latest("manual_results")
     facts = F.struct("pub_type", "date_publication", "date_completion")
     return find_duplicates(
-        entries.dropna(subset="doi_key"),
+        entries.withColumn("doi_key", doi_key("doi")).dropna(subset="doi_key"),
         "doi_key",
         count_values("trialid").alias("n_trials"),
         (F.min(facts) != F.max(facts)).alias("has_conflict"),

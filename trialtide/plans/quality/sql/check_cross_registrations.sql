@@ -13,7 +13,9 @@ entries AS (
     LEFT JOIN normal_forms ON raw_number = entry
     WHERE coalesce(entry, registry, source) IS NOT NULL
     UNION ALL
-    SELECT 'ictrp_trials', row_no, trialid, generate_subscripts(items, 1), unnest(items), unnest(items)
+    SELECT
+        'ictrp_trials', row_no, trialid,
+        generate_subscripts(items, 1), unnest(items), unnest(items)
     FROM (SELECT *, string_split(cross_registrations, '; ') AS items FROM ictrp_trials)
     WHERE cross_registrations <> 'None'
 )

@@ -4,7 +4,8 @@ WITH orphans AS (
 lookup_keys AS (
     SELECT
         trn,
-        translate(trim(trn, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidy,
+        translate(trim(trn, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS tidy,
         regexp_replace(
             CASE
                 WHEN regexp_matches(tidy, 'EUCTR20\d{2}\W*0\d{5}\W*\d{2}')

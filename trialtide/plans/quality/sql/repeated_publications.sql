@@ -2,8 +2,8 @@ SELECT
     row_no, doi_key, trialid,
     count(*) OVER same_doi AS dupe_count,
     count(DISTINCT [trialid]) OVER same_doi AS n_trials,
-    count(DISTINCT [pub_type, date_publication::VARCHAR, date_completion::VARCHAR]) OVER same_doi > 1
-        AS has_conflict,
+    count(DISTINCT [pub_type, date_publication::VARCHAR, date_completion::VARCHAR])
+        OVER same_doi > 1 AS has_conflict,
     row_no = min(row_no) OVER same_doi AS is_first
 FROM (
     SELECT

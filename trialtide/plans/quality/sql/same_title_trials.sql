@@ -5,7 +5,8 @@ SELECT
 FROM (
     SELECT
         r.*,
-        translate(public_title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS title,
+        translate(public_title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS title,
         trim(regexp_replace(title, '[^\p{L}0-9]+', ' ', 'g'), ' ') AS title_key
     FROM trial_records r
     JOIN deduplicate_trials t ON t.id = r.id AND NOT t.is_dupe

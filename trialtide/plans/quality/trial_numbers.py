@@ -49,7 +49,9 @@ def unmatched_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, trials = database.raw, database.ids
     scraped = raw.read("registry_scrapes").select("scrape_no", "trial_id").distinct()
     sources = {
-        "registry_scrapes": (scraped.withColumnRenamed("trial_id", "trialid"), scrape_key("trialid")),
+        "registry_scrapes": (
+            scraped.withColumnRenamed("trial_id", "trialid"), scrape_key("trialid")
+        ),
         "manual_trials": (raw.latest("manual_trials"), F.col("trialid")),
         "manual_results": (raw.latest("manual_results"), F.col("trialid")),
     }
@@ -89,7 +91,9 @@ def check_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = DerivedDatabase(spark, data_dir)
     owner = ["row_no", "trialid"]
-    typed = unpivot_column_groups(database.raw.latest("manual_trials"), owner, "cross_reg_", "entry")
+    typed = unpivot_column_groups(
+        database.raw.latest("manual_trials"), owner, "cross_reg_", "entry"
+    )
     lists = database.raw.read("ictrp_trials").selectExpr(*owner, "cross_registrations AS entry")
     listed = explode_delimited(lists, "entry", LIST_SEPARATOR, NO_CROSS_REGISTRATION)
     entries = {

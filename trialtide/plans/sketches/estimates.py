@@ -75,11 +75,11 @@ def approx_lag_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per snapshot how many trials have either, and both, of every two result types."""
-    results = RawTables(spark, data_dir).read("manual_results").dropna(subset=["pub_type", "trialid"])
+    results = RawTables(spark, data_dir).read("manual_results")
     sets = materialize(
-        results.groupBy("snapshot_date", "pub_type").agg(
-            F.theta_sketch_agg("trialid", SKETCH_BITS).alias("trials")
-        )
+        results.dropna(subset=["pub_type", "trialid"])
+        .groupBy("snapshot_date", "pub_type")
+        .agg(F.theta_sketch_agg("trialid", SKETCH_BITS).alias("trials"))
     )
     first, second = (sets.toDF("snapshot_date", f"type_{side}", side) for side in ("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))

@@ -24,7 +24,9 @@ def vet_corrections(corrections: DataFrame, dates: DataFrame) -> DataFrame:
 
 def apply_corrections(dates: DataFrame, vetted: DataFrame) -> DataFrame:
     """The dates after the usable corrections, with each trial's `outcome`."""
-    usable = vetted.where("reason IS NULL").selectExpr("trialid", "rcd", "scd", "'updated' AS outcome")
+    usable = vetted.where("reason IS NULL").selectExpr(
+        "trialid", "rcd", "scd", "'updated' AS outcome"
+    )
     ambiguous = vetted.where("reason = 'repeated_trialid'").select("trialid").distinct()
     updated = update_rows(dates.withColumn("outcome", F.lit("untouched")), usable, "trialid")
     return update_rows(updated, ambiguous.withColumn("outcome", F.lit("ambiguous")), "trialid")
@@ -42,11 +44,15 @@ def apply_completion_corrections(
     if store.versions(DATES_TABLE):
         dates = store.load(DATES_TABLE)
     else:
-        scraped = database.cleaned_trials.selectExpr("id", "trialid", "rcd_auto AS rcd", "scd_auto AS scd")
+        scraped = database.cleaned_trials.selectExpr(
+            "id", "trialid", "rcd_auto AS rcd", "scd_auto AS scd"
+        )
         dates = store.save(DATES_TABLE, scraped)
 
     corrections = database.raw.latest("manual_trials").dropna(subset="rcd")
-    vetted = materialize(vet_corrections(corrections.select("row_no", "trialid", "rcd", "scd"), dates))
+    vetted = materialize(
+        vet_corrections(corrections.select("row_no", "trialid", "rcd", "scd"), dates)
+    )
     refused = vetted.dropna(subset="reason")
     if strict:
         require_none(refused, "Some completion corrections cannot be applied")

@@ -68,7 +68,10 @@ def merge_snapshot(standing: DataFrame | None, snapshot: DataFrame, newest: date
 
 
 def _rejected_reviews(snapshot: DataFrame) -> DataFrame:
-    reasons = {"missing_trialid": F.isnull("trialid"), "repeated_trialid": F.expr("row_no > _first")}
+    reasons = {
+        "missing_trialid": F.isnull("trialid"),
+        "repeated_trialid": F.expr("row_no > _first"),
+    }
     rows = add_group_stats(snapshot, "trialid", F.min("row_no").alias("_first"))
     return rows.withColumn("reason", first_match(reasons)).dropna(subset="reason").drop("_first")
 
@@ -88,7 +91,9 @@ def upsert_manual_reviews(
         snapshot = sheet.where(F.col("snapshot_date") == day)
         store.quarantine(f"{STANDING_TABLE}/{day}", _rejected_reviews(snapshot))
         merged.add(day)
-        standing = store.save(STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), str(day))
+        standing = store.save(
+            STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), str(day)
+        )
     return merge_snapshot(None, sheet, date.min) if standing is None else standing
 
 

@@ -15,19 +15,22 @@ def status_versions(scrapes: DataFrame) -> DataFrame:
     states = scrapes.dropna(subset=["trial_id", "scraped_at"]).selectExpr(
         "trial_id", *order, "struct(trial_status, relevant_comp_date) AS state"
     )
+    starts_version = F.expr("NOT state <=> before")
     runs = (
         OrderedGroups.of(materialize(states.distinct()), "trial_id", order)
         .previous("state", "before")
         .following("scraped_at", "next_scraped_at")
-        .running_total(F.expr("int(NOT state <=> before)"), "version")
+        .running_total(starts_version.cast("int"), "version")
         .frame()
+        .groupBy("trial_id", "version", "state.trial_status", "state.relevant_comp_date")
     )
+    is_superseded = F.count("next_scraped_at") == F.count("*")
     slip = F.expr("bigint(datediff(state.relevant_comp_date, before.relevant_comp_date))")
-    return runs.groupBy("trial_id", "version", "state.trial_status", "state.relevant_comp_date").agg(
+    return runs.agg(
         F.min("scraped_at").alias("valid_from"),
-        F.when(F.count("next_scraped_at") == F.count("*"), F.max("next_scraped_at")).alias("valid_to"),
+        F.when(is_superseded, F.max("next_scraped_at")).alias("valid_to"),
         F.count("*").alias("n_scrapes"),
-        F.max(F.when(F.expr("NOT state <=> before"), slip)).alias("slip_days"),
+        F.max(F.when(starts_version, slip)).alias("slip_days"),
     )
 
 

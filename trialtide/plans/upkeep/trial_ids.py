@@ -23,7 +23,7 @@ def id_table(store: Store) -> AppendTable:
 def register_trials(ids: AppendTable, export: DataFrame, load_no: int) -> None:
     """Give the export's unknown trials the next free ids, in their order of arrival."""
     known = ids.read()
-    arrivals = export.dropna(subset="trialid").groupBy("trialid").agg(F.min("row_no").alias("row_no"))
+    arrivals = export.groupBy("trialid").agg(F.min("row_no").alias("row_no")).dropna()
     unknown = arrivals.join(known, "trialid", "anti")
     numbered = assign_ids(unknown, ["row_no"], ID_PREFIX, ID_DIGITS, after=known.count())
     ids.append(numbered.select("trialid", "id", F.lit(load_no).alias("round_no")))

@@ -15,7 +15,9 @@ _WHOLE_TABLE = "whole"
 
 
 def _read(store: Store, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
-    return store.read(*versions, schema=schema) if versions else literal_table(store.spark, [], schema)
+    if not versions:
+        return literal_table(store.spark, [], schema)
+    return store.read(*versions, schema=schema)
 
 
 class AppendTable:

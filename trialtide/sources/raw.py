@@ -39,10 +39,11 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving files."""
-        reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name]))
+        # By default Spark skips a file whose time stamp is a week behind the newest one seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).options(**options)
         # The file source takes a single file only if it is named by a pattern.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless every table has its declared columns, which reads would turn into nulls."""

@@ -23,8 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/trialtide-scratch-{uuid4().hex}"
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/trialtide-scratch-{uuid4().hex}"
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -35,6 +35,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets each reader prune columns and tells the planner its
     true size.
     """
-    path = f"{_scratch_folder(df.sparkSession)}/{uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(files.escape_glob(path))
+    return spark.read.schema(df.schema).parquet(files.escape_glob(path))

@@ -123,4 +123,6 @@ class Store:
     def export_all(self, tables: Mapping[str, DataFrame], label: str) -> None:
         """Export tables side by side, except those already finished under the label."""
         missing = [name for name in tables if not self.is_current(f"csv/{name}", label)]
-        run_together(self.spark, *(partial(self.export, name, tables[name], label) for name in missing))
+        run_together(
+            self.spark, *(partial(self.export, name, tables[name], label) for name in missing)
+        )

@@ -33,5 +33,7 @@ def query(name: str) -> str:
         model = unseen.pop()
         graph[model] = _inputs(model)
         unseen += [table for table in graph[model] if table not in graph]
-    steps = (f"{model} AS (\n{_models()[model]})" for model in TopologicalSorter(graph).static_order())
+    steps = (
+        f"{model} AS (\n{_models()[model]})" for model in TopologicalSorter(graph).static_order()
+    )
     return "WITH {}\nSELECT * FROM {}".format(",\n".join(steps), name)

@@ -31,6 +31,15 @@ def _pairs(verified: DataFrame, manual: DataFrame, window_days: int) -> DataFram
     )
 
 
+def _within_reach(old: DataFrame, new: DataFrame, window_days: int) -> DataFrame:
+    """The old entries whose snapshots are near enough to match a new one. The scan skips others."""
+    first, last = new.agg(
+        F.date_sub(F.min("snapshot_date"), window_days),
+        F.date_add(F.max("snapshot_date"), window_days),
+    ).first()
+    return old.where(F.col("snapshot_date").between(first, last))
+
+
 def stream_verified_matches(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +67,8 @@ def stream_verified_matches(
     matches = AppendTable(store, "verified_matches", _pairs(entries, entries, window_days).schema)
 
     def sink(batch: DataFrame, batch_no: int) -> None:
-        old, new = arrived.read(before=batch_no), arrived.append(batch, batch_no)
+        new = arrived.append(batch, batch_no)
+        old = _within_reach(arrived.read(before=batch_no), new, window_days)
         pairs = _pairs(new, old.union(new), window_days).union(_pairs(old, new, window_days))
         matches.append(pairs, batch_no)
 

@@ -28,7 +28,7 @@ def stream_new_results(
         .stream("manual_results", files_per_batch)
         .groupBy(finding)
         .agg(
-            F.min(F.struct("snapshot_date", "row_no", "pub_type", "date_publication")).alias("first"),
+            F.expr("min(struct(snapshot_date, row_no, pub_type, date_publication)) AS first"),
             F.max("snapshot_date").alias("last_snapshot"),
         )
         .selectExpr(
@@ -74,7 +74,9 @@ def stream_first_publications(
 
 def _cohort_numbers(study: Study) -> DataFrame:
     """Each `trialid` whose results count for the cohort, and the `id` they count for."""
-    owners = study.database.trials.selectExpr("trialid", "coalesce(dupe_primary, id) AS id", "is_dupe")
+    owners = study.database.trials.selectExpr(
+        "trialid", "coalesce(dupe_primary, id) AS id", "is_dupe"
+    )
     return lookup(owners, study.cohort.select("id"), "id", "semi")
 
 

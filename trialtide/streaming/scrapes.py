@@ -76,7 +76,9 @@ def stream_daily_scrapes(
     )
     counts_of = partial(_daily_counts, RegistryDirectory(raw.read("registry_prefixes")))
     seen = KeyedTable(store, "distinct_scrapes", scrapes.schema, ["scrape_day", "scrape_no"])
-    counts = KeyedTable(store, "daily_scrapes", counts_of(seen.read()).schema, ["scrape_day", "registry"])
+    counts = KeyedTable(
+        store, "daily_scrapes", counts_of(seen.read()).schema, ["scrape_day", "registry"]
+    )
     sink = daily_rollup_sink(seen, counts, "scrape_day", counts_of)
     rejected = quarantine_flow(store, "daily_scrapes", feed.where("scraped_at IS NULL"))
     catch_up(store, {"daily_scrapes": (scrapes, sink), **rejected})

@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT DISTINCT ON (scrape_no) *
     FROM registry_scrapes
-    LEFT JOIN registry_prefixes ON starts_with(regexp_replace(trial_id, '^20', 'EUCTR20'), trn_prefix)
+    LEFT JOIN registry_prefixes
+        ON starts_with(regexp_replace(trial_id, '^20', 'EUCTR20'), trn_prefix)
     ORDER BY length(trn_prefix) DESC
 )
 WHERE scraped_at IS NOT NULL

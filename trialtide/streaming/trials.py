@@ -46,8 +46,8 @@ def stream_trial_screening(
 
     def sink(batch: DataFrame, batch_no: int) -> None:
         decision = F.expr("if(decision = 'queued' AND is_reviewed, 'reviewed', decision)")
-        decided = flag_exists(batch, reviews, "trialid", "is_reviewed").withColumn("decision", decision)
-        table.upsert(decided.drop("is_reviewed"), batch_no)
+        checked = flag_exists(batch, reviews, "trialid", "is_reviewed")
+        table.upsert(checked.withColumn("decision", decision).drop("is_reviewed"), batch_no)
 
     rejected = quarantine_flow(store, "screening_decisions", records.where("trialid IS NULL"))
     catch_up(store, {"screening_decisions": (screened, sink), **rejected})
