@@ -1,5 +1,8 @@
 """Every job that SQL can state gives the rows of its SQL model."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -24,31 +27,61 @@ _NUMBER_WITHIN_GROUPS = [
     "trial_characteristics",
     "trials_with_results_wide",
 ]
+# Jobs whose rows are fixed in advance, where no SQL model says so.
+_ROWS_WITHOUT_DATA = {
+    "approx_distinct_publications": 1,
+    "bootstrap_incidence_band": 4,
+    "export_reporting_tables": 40,
+    "forecast_reporting": 4,
+    "publication_hazard_model": 4,
+    "reporting_odds_model": 5,
+}
 
 
 def _can_read_a_build(name):
-    module = JOBS[name].__module__
-    return (
-        ".analysis." in module or module.endswith(".reporting")
-    ) and name not in _NEED_RAW_TABLES
+    modules = ("trialtide.plans.analysis", "trialtide.plans.models.reporting")
+    return JOBS[name].__module__.startswith(modules) and name not in _NEED_RAW_TABLES
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The outcome of each selected `(data, name)`, run side by side to save waiting.
+
+    Analyses derive the awkward data from its raw tables and read the other sets from a build.
+    """
+
+    def input_folder(data, name):
+        kind = "build" if data != "awkward" and _can_read_a_build(name) else "dir"
+        return request.getfixturevalue(f"{data}_{kind}")
 
+    def run(name, folder):
+        result = JOBS[name](spark, folder)
+        return SimpleNamespace(columns=result.columns, collect=result.collect().copy)
 
+    selected = [
+        item.callspec.params for item in request.session.items if "runs" in item.fixturenames
+    ]
+    folders = {(case["data"], case["name"]): input_folder(**case) for case in selected}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, case[1], folder) for case, folder in folders.items()}
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_data(spark, sample_dir, sample_build, name):
-    data_dir = sample_build if _can_read_a_build(name) else sample_dir
-    assert_matches_sql(JOBS[name](spark, data_dir), sample_dir, name)
+def test_job_matches_its_sql(request, runs, data, name):
+    assert_matches_sql(runs[data, name].result(), request.getfixturevalue(f"{data}_dir"), name)
 
 
-@pytest.mark.parametrize("name", _NUMBER_WITHIN_GROUPS)
-def test_with_groups_split_over_tasks(spark, awkward_dir, tiny_tasks, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_no_data(runs, empty_dir, data, name):
+    result = runs[data, name].result()
+    if name in STATED_IN_SQL and name not in _ROWS_WITHOUT_DATA:
+        assert_matches_sql(result, empty_dir, name)
+    else:
+        assert len(result.collect()) == _ROWS_WITHOUT_DATA.get(name, 0)
 
 
-@pytest.mark.parametrize("name", list(filter(_can_read_a_build, STATED_IN_SQL)))
-def test_on_an_empty_cohort(spark, empty_dir, empty_build, name):
-    assert_matches_sql(JOBS[name](spark, empty_build), empty_dir, name)
+@pytest.mark.parametrize("name", _NUMBER_WITHIN_GROUPS)
+def test_job_with_groups_split_over_tasks(spark, awkward_dir, tiny_tasks, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)

@@ -10,6 +10,7 @@ from trialtide.operators.sets import set_combinations, venn_regions
 from trialtide.plans.analysis.characteristics import country_group
 from trialtide.plans.analysis.study import Study, is_full_result_by
 from trialtide.plans.database.results import ROUTE_TYPES, is_main_type
+from trialtide.plans.database.tables import open_database
 from trialtide.protocol import ARTICLE, DEFAULT_PROTOCOL, PREPRINT, REGISTRY_SUMMARY, Protocol
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
@@ -30,7 +31,7 @@ SET_LABELS = {
 def _trial_routes(study: Study, labels: dict[str, str]) -> DataFrame:
     """The cohort's trials once per `route` they used, with `n_results`. Other types give null."""
     counts = (
-        study.results_where(is_full_result_by(study.protocol.published_by))
+        study.results.where(is_full_result_by(study.protocol.published_by))
         .groupBy("id", recode("pub_type", labels).alias("route"))
         .agg(F.count("*").alias("n_results"))
     )
@@ -116,7 +117,8 @@ def latest_trial_results(
     No cutoff applies. Among results of the same day, an article comes before a preprint and a
     preprint before a registry summary.
     """
-    results = Study.open(spark, data_dir, protocol).results_where(is_main_type())
-    full = materialize(results.select("id", "row_no", "pub_type", "doi", "date_publication"))
+    results = open_database(spark, data_dir, protocol).results.where("id IS NOT NULL")
+    shown = results.select("id", "row_no", "pub_type", "doi", "date_publication")
+    full = materialize(shown.where(is_main_type()))
     latest = materialize(rows_at_group_max(full, "id", "date_publication", skip_nulls=True))
     return rank_by_preference(latest, "id", "pub_type", list(ROUTE_TYPES.values()), "row_no")

@@ -12,8 +12,14 @@ from trialtide.functions.logic import first_match, is_true
 from trialtide.functions.numbers import sum_if
 from trialtide.operators.joins import complete
 from trialtide.operators.reshape import summary_rows
-from trialtide.plans.analysis.study import Study, is_full_result_by, is_published_by
+from trialtide.plans.analysis.study import (
+    SCREENING_FLAGS,
+    Study,
+    is_full_result_by,
+    is_published_by,
+)
 from trialtide.plans.database.results import is_main_or_interim_type, is_main_type
+from trialtide.plans.database.tables import open_database
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.small import literal_table
 
@@ -138,18 +144,19 @@ def reporting_rate_cutoff_grid(
     Trials are counted once, by the first cutoff of either kind that they meet. Only that small
     table of counts is then spread over the pairs of cutoffs.
     """
-    study = Study.for_totals(spark, data_dir, protocol)
-    first_results = study.results_where(is_main_type()).groupBy("id").agg(
-        F.min("date_publication").alias("first_result")
-    )
-    eligible = study.database.trials.where(
-        "is_eligible_study AND is_clinical_trial_manual AND is_covid_manual"
-        " AND is_not_withdrawn_manual AND NOT is_dupe"
+    database = open_database(spark, data_dir, protocol, with_ids=False)
+    undated_criteria = " AND ".join(flag for flag in SCREENING_FLAGS if flag != "is_rcd_cutoff_1")
+    eligible = database.primary_trials(undated_criteria, "rcd_auto")
+    full_results = database.results_for(eligible).where(is_main_type())
+    firsts = full_results.groupBy("id").agg(F.min("date_publication").alias("first_result"))
+    tally = (
+        eligible.join(firsts, "id", "left")
+        .groupBy(
+            _next_cutoff(F.col("rcd_auto"), completion_cutoffs).alias("completed"),
+            _next_cutoff(F.col("first_result"), publication_cutoffs).alias("published"),
+        )
+        .count()
     )
-    tally = eligible.join(first_results, "id", "left").groupBy(
-        _next_cutoff(F.col("rcd_auto"), completion_cutoffs).alias("completed"),
-        _next_cutoff(F.col("first_result"), publication_cutoffs).alias("published"),
-    ).count()
 
     is_complete = F.expr("completed <= completion_cutoff")
     is_published = is_complete & F.expr("published <= publication_cutoff")

@@ -33,6 +33,17 @@ SCREENING_FLAGS = (
     "is_covid_manual",
     "is_not_withdrawn_manual",
 )
+_COHORT_COLUMNS = (
+    "source_register",
+    "date_registration",
+    "phase",
+    "countries",
+    "retrospective_registration",
+    "target_enrollment",
+    "rcd_auto",
+    "scd_auto",
+    "rcd_manual",
+)
 
 
 def screening_criteria() -> Criteria:
@@ -107,19 +118,8 @@ class Study:
     @cached_property
     def cohort(self) -> DataFrame:
         """The completed, eligible, hand-confirmed trials that are no duplicates."""
-        return self.database.trials.where(is_in_cohort()).select(
-            "id",
-            "trialid",
-            "source_register",
-            "date_registration",
-            "phase",
-            "countries",
-            "retrospective_registration",
-            parse_number("target_enrollment").alias("target_enrollment"),
-            "rcd_auto",
-            "scd_auto",
-            "rcd_manual",
-        )
+        trials = self.database.primary_trials("is_analysis_pop_cutoff_1", *_COHORT_COLUMNS)
+        return trials.withColumn("target_enrollment", parse_number("target_enrollment"))
 
     @cached_property
     def flagged_results(self) -> DataFrame:
@@ -134,16 +134,17 @@ class Study:
         }
         return lookup(self.database.results, trials, "id").withColumns(flags).drop("_in_cohort")
 
-    def results_where(self, condition: Column) -> DataFrame:
-        """The results that belong to some trial and meet the condition."""
-        return self.database.results.where(F.col("id").isNotNull() & condition)
+    @cached_property
+    def results(self) -> DataFrame:
+        """The results to join to the cohort: all of its trials', and perhaps others."""
+        return self.database.results_for(self.cohort)
 
     def cohort_with(self, condition: Column, *aggregates: Column) -> DataFrame:
         """The cohort with aggregates of each trial's results that meet the condition.
 
         Results are reduced to one row per trial first, so a much-published trial skews no join.
         """
-        per_trial = self.results_where(condition).groupBy("id").agg(*aggregates)
+        per_trial = self.results.where(condition).groupBy("id").agg(*aggregates)
         return self.cohort.join(per_trial, "id", "left")
 
     @cached_property

@@ -22,6 +22,7 @@ from trialtide.plans.database.trials import (
     with_preference,
 )
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.session import run_together
 from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 from trialtide.sources.scratch import materialize
@@ -151,6 +152,23 @@ class DerivedDatabase:
         manual, verified = self.raw.latest("manual_results"), self.raw.latest("verified_results")
         return combine_results(manual, verified, ids, self._protocol)
 
+    def primary_trials(self, condition: str, *columns: str) -> DataFrame:
+        """`id`, `trialid` and the columns of the non-duplicate trials that meet a SQL condition.
+
+        Screening does not depend on the duplicate links, so the two are computed side by side.
+        """
+        chosen = self.cleaned_trials.where(condition).selectExpr("id", "trialid", *columns)
+        stored, links = run_together(
+            self.raw.spark, lambda: materialize(chosen), lambda: self.links
+        )
+        return stored.join(links, "id", "anti")
+
+    def results_for(self, primary_trials: DataFrame) -> DataFrame:
+        """All results of the given trials and perhaps of others, without looking up every trial."""
+        moved = self.links.selectExpr("trialid", "dupe_primary")
+        owners = primary_trials.select("trialid", "id").union(moved)
+        return self.results_of(owners).where("id IS NOT NULL")
+
 
 class StoredDatabase:
     """The tables of the last finished build in a folder, screened under the given protocol."""
@@ -162,10 +180,20 @@ class StoredDatabase:
             return store.read(store.current(name, label), schema=ddl(columns))
 
         self.trials = eligibility_flags(load("deduplicate_trials", TRIAL_COLUMNS), protocol)
+        self.links = self.trials.where("is_dupe").select("id", "trialid", "dupe_primary")
         self.registrations = load("deduplicate_registrations", REGISTRATION_COLUMNS)
         self.numbered_registrations = self.registrations
         self.results = load("deduplicate_results", RESULT_COLUMNS)
 
+    def primary_trials(self, condition: str, *columns: str) -> DataFrame:
+        """`id`, `trialid` and the columns of the non-duplicate trials that meet a SQL condition."""
+        chosen = self.trials.where("NOT is_dupe").where(condition)
+        return chosen.selectExpr("id", "trialid", *columns)
+
+    def results_for(self, primary_trials: DataFrame) -> DataFrame:
+        """All results of the given trials and of others; stored results need no lookup."""
+        return self.results.where("id IS NOT NULL")
+
 
 Database = DerivedDatabase | StoredDatabase
 

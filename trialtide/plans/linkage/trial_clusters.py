@@ -35,4 +35,4 @@ def resolve_primary_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each duplicate's primary until reaching a trial that is no duplicate itself."""
     links = DerivedDatabase(spark, data_dir).links
     roots = follow_to_roots(links, "id", "dupe_primary").withColumnRenamed("root", "root_id")
-    return links.join(roots, "id")
+    return links.select("id", "dupe_primary").join(roots, "id")

@@ -46,10 +46,11 @@ def check_deduplication(
 
 def same_title_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List distinct trials that have the same title: likely one study, with no shared number."""
-    trials = DerivedDatabase(spark, data_dir).trials.where("NOT is_dupe")
-    titled = trials.select(
-        "id", "trialid", "row_no", plain_words("public_title").alias("title_key")
+    database = DerivedDatabase(spark, data_dir)
+    keyed = database.reviewed.withColumn("title_key", plain_words("public_title"))
+    distinct = keyed.select("id", "trialid", "row_no", "title_key").join(
+        database.links, "id", "anti"
     )
     first = F.min_by("id", "row_no").alias("first_id")
-    alike = find_duplicates(materialize(titled).dropna(subset="title_key"), "title_key", first)
+    alike = find_duplicates(materialize(distinct).dropna(subset="title_key"), "title_key", first)
     return alike.selectExpr("id", "trialid", "title_key", "dupe_count AS n_trials", "first_id")

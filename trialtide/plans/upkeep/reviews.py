@@ -94,7 +94,7 @@ def upsert_manual_reviews(
         standing = store.save(
             STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), str(day)
         )
-    return merge_snapshot(None, sheet, date.min) if standing is None else standing
+    return merge_snapshot(None, sheet, date.max) if standing is None else standing
 
 
 def second_review_sample(

@@ -74,10 +74,9 @@ def stream_first_publications(
 
 def _cohort_numbers(study: Study) -> DataFrame:
     """Each `trialid` whose results count for the cohort, and the `id` they count for."""
-    owners = study.database.trials.selectExpr(
-        "trialid", "coalesce(dupe_primary, id) AS id", "is_dupe"
-    )
-    return lookup(owners, study.cohort.select("id"), "id", "semi")
+    own = study.cohort.selectExpr("trialid", "id", "false AS is_dupe")
+    moved = study.database.links.selectExpr("trialid", "dupe_primary AS id", "true AS is_dupe")
+    return own.union(lookup(moved, own.select("id"), "id", "semi"))
 
 
 def stream_reporting_rate(
