@@ -42,3 +42,10 @@ def test_copies_are_chained_not_paired_with_each_other(table, tiny_tasks):
     texts = table(enumerate(["Same old title"] * 200 + ["Another", "ANOTHER!", "Alone"]), TEXTS)
     pairs = neighbouring_pairs(word_profiles(texts, word_weights(texts)), [])
     assert_rows(pairs, [(n, n + 1) for n in [*range(199), 200]])
+
+
+def test_profiles_do_not_depend_on_which_words_are_broadcast(table):
+    texts = table(enumerate(f"the trial {n % 7} of x{n}" for n in range(50)), TEXTS)
+    few = word_weights(texts, max_common=6)
+    assert few.where("is_common").count() == 3
+    assert_rows(word_profiles(texts, few), word_profiles(texts, word_weights(texts)).collect())

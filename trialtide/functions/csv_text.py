@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import ColumnOrName, as_column
+from trialtide.functions.text import ascii_lower
 
 MISSING = "NA"
 
@@ -52,7 +53,7 @@ def _clean_name(field: Column) -> Column:
     name = field_value(field)
     for pattern, replacement in NAME_REWRITES:
         name = F.regexp_replace(name, pattern, replacement)
-    return F.when(name != "", F.lower(name)).otherwise(UNNAMED)
+    return F.when(name != "", ascii_lower(name)).otherwise(UNNAMED)
 
 
 def header_names(fields: ColumnOrName) -> Column:

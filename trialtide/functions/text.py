@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
-from trialtide.functions.logic import ColumnOrName, any_of, as_column
+from trialtide.functions.logic import ColumnOrName, any_of, as_column, if_else
 
 
 def contains_any(column: ColumnOrName, parts: Iterable[str]) -> Column:
@@ -75,8 +75,9 @@ def column_of(field: StructField) -> Column:
 
 def as_text(field: StructField) -> Column:
     """A column as reports show it: booleans as TRUE or FALSE and dates as yyyy-MM-dd."""
-    text = column_of(field).cast("string")
-    return F.upper(text) if isinstance(field.dataType, BooleanType) else text
+    if isinstance(field.dataType, BooleanType):
+        return if_else(column_of(field), "TRUE", "FALSE")
+    return column_of(field).cast("string")
 
 
 def spell_list(items: Column, separator: str = ", ", last: str = " and ") -> Column:

@@ -12,31 +12,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import ColumnOrName, Names, as_column, as_names
-from trialtide.functions.text import plain_words
+from trialtide.functions.numbers import sum_or_zero
 from trialtide.operators.joins import lookup
 from trialtide.operators.ranking import OrderedGroups, top_per_group
 from trialtide.sources.scratch import materialize
 
+MAX_COMMON_WORDS = 1_000_000
+
 _WEIGHT_UNITS = 1000
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    words = F.explode(F.array_distinct(F.split(plain_words("text"), " ")))
-    return texts.select("doc", words.alias("word")).withColumn("word", F.xxhash64("word"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}0-9]+"), 0))
+    return texts.withColumn("word", F.explode(words)).selectExpr("doc", "xxhash64(word) AS word")
+
 
+def word_weights(texts: DataFrame, max_common: int = MAX_COMMON_WORDS) -> DataFrame:
+    """The `weight` of every hashed `word` in rows of a unique `doc` and its `text`.
 
-def word_weights(texts: DataFrame) -> DataFrame:
-    """The `weight` of every hashed `word` in rows of a unique `doc` and its `text`."""
-    n_texts = texts.agg(F.count("*")).scalar()
-    weight = F.pow(F.log1p(n_texts / F.col("count")), 2) * _WEIGHT_UNITS
-    return _words(texts).groupBy("word").count().select("word", F.ceil(weight).alias("weight"))
+    A word `is_common` if it has at least one in `max_common` of all uses, which no more than
+    `max_common` words can.
+    """
+    uses = materialize(_words(texts).groupBy("word").count())
+    n_uses = uses.agg(sum_or_zero("count")).first()[0]
+    weight = F.pow(F.log1p(texts.count() / F.col("count")), 2) * _WEIGHT_UNITS
+    is_common = F.col("count") >= n_uses / max_common
+    return uses.select("word", F.ceil(weight).alias("weight"), is_common.alias("is_common"))
 
 
 def word_profiles(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each doc's weighted `words`, heaviest first, and their `total` weight."""
-    words = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
-    weighted = lookup(_words(texts), weights, "word", "inner")
-    return weighted.groupBy("doc").agg(words.alias("words"), F.sum("weight").alias("total"))
+    """Each doc's weighted `words`, heaviest first, and their `total` weight.
+
+    Common words are the hot keys and most of the rows. They are weighed where the text is read,
+    and only the others are shuffled to their weights.
+    """
+    common, words = F.broadcast(weights.where("is_common")), _words(texts)
+    rare = words.join(common, "word", "anti").join(weights.where("NOT is_common"), "word")
+    ordered = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+    return (
+        words.join(common, "word")
+        .unionByName(rare)
+        .groupBy("doc")
+        .agg(ordered.alias("words"), F.sum("weight").alias("total"))
+    )
 
 
 def _signatures(profiles: DataFrame, n_key_words: int, size: int | None = None) -> DataFrame:
@@ -84,7 +102,7 @@ def top_matches(
     score highest. Keeping `k` of them per signature therefore finds the exact top `k`, however
     many candidates have that signature.
     """
-    weights = materialize(word_weights(candidates))
+    weights = word_weights(candidates)
     offered = _signatures(word_profiles(candidates, weights), n_key_words)
     best = top_per_group(offered, "signature", ["total", "doc"], k).selectExpr(
         "signature", "doc AS match", "total AS match_total"

@@ -13,21 +13,22 @@ from trialtide.plans.database.duplicates import precedence
 from trialtide.plans.database.results import NO_TRN
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.raw import RawTables
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 
-def result_funnel(study: Study) -> Funnel:
+def result_funnel(flagged_results: DataFrame, protocol: Protocol) -> Funnel:
     """The reasons for leaving a full result out, in turn. The survivors have none of them."""
     reasons = {
         "is_pub_main": F.col("is_pub_main"),
         "not_in_pp_analysis": ~F.col("is_included"),
         "has_trn": F.col("trn") != NO_TRN,
         "has_cd": F.col("rcd_auto").isNotNull(),
-        "has_cd_pp": F.col("rcd_auto") <= study.protocol.completed_by,
+        "has_cd_pp": F.col("rcd_auto") <= protocol.completed_by,
         "has_pub_date": F.col("date_publication").isNotNull(),
         "has_pub_date_pp": F.col("is_pub_date_cutoff_1"),
     }
-    return attrition_funnel(study.flagged_results, reasons, "all_results")
+    return attrition_funnel(flagged_results, reasons, "all_results")
 
 
 def late_registrations(study: Study) -> DataFrame:
@@ -53,7 +54,9 @@ def screen_excluded_results(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Count why results were left out, and store the unexplained ones for a check by hand."""
-    unexplained, counts = result_funnel(Study.open(spark, data_dir, protocol))
+    results = Study.open(spark, data_dir, protocol).flagged_results
+    unneeded = ("search_type", "search_engine", "cord_id", "url", "comments")
+    unexplained, counts = result_funnel(materialize(results.drop(*unneeded)), protocol)
     Store(spark, out_dir).save("unexplained_results", unexplained)
     return counts
 

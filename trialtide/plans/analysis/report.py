@@ -48,6 +48,7 @@ QUOTED_NUMBERS = {
 
 def _analyses(study: Study) -> Plans:
     """The tables that are computed from the database."""
+    results = study.flagged_results
     return {
         "trial_characteristics": partial(characteristics_table, study),
         "trial_funnel": lambda: trial_funnel(study).counts,
@@ -67,7 +68,7 @@ def _analyses(study: Study) -> Plans:
         "registry_results": partial(timing.registry_sentence, study),
         "latest_completion_rates": partial(sensitivity.latest_completion_rates, study),
         "scenario_rates": partial(sensitivity.scenario_rates, study),
-        "result_funnel": lambda: exclusions.result_funnel(study).counts,
+        "result_funnel": lambda: exclusions.result_funnel(results, study.protocol).counts,
         "completion_excluded_registrations": partial(exclusions.late_registrations, study),
     }
 

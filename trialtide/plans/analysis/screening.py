@@ -1,16 +1,21 @@
 """Which trials and which results enter the analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialtide.operators.funnel import Criteria, Funnel, attrition_funnel, outcome_counts
 from trialtide.plans.analysis.study import Study, screening_criteria
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 
 def trial_funnel(study: Study, criteria: Criteria | None = None) -> Funnel:
     """All trials passed through ordered criteria, by default those of the study."""
-    return attrition_funnel(study.database.trials, criteria or screening_criteria(), "ictrp_all")
+    criteria = criteria or screening_criteria()
+    verdicts = (holds.alias(name) for name, holds in criteria.items())
+    tested = materialize(study.database.trials.select("id", "trialid", *verdicts))
+    return attrition_funnel(tested, {name: F.col(name) for name in criteria}, "ictrp_all")
 
 
 def screen_trials(
@@ -20,7 +25,7 @@ def screen_trials(
     protocol: Protocol = DEFAULT_PROTOCOL,
     criteria: Criteria | None = None,
 ) -> DataFrame:
-    """Count the trials kept and lost at each inclusion criterion, and store the survivors."""
+    """Count the trials kept and lost at each inclusion criterion, and store who is left."""
     survivors, counts = trial_funnel(Study.open(spark, data_dir, protocol), criteria)
     Store(spark, out_dir).save("screened_trials", survivors)
     return counts.withColumnsRenamed({"n_passed": "n_included", "n_failed": "n_excluded"})

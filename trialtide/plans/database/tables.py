@@ -67,8 +67,8 @@ def published_trials(cleaned: DataFrame, links: DataFrame) -> DataFrame:
 class DerivedDatabase:
     """Derives from the raw sources only what a job asks for.
 
-    Two narrow tables that are read again and again, the registration numbers and the duplicate
-    links, are written to the shared folder once. Everything else stays a plan, so that each job's
+    Narrow tables that are read again and again, such as the registration numbers and the duplicate
+    links, are written to the shared folder once. The wide ones stay plans, so that each job's
     filters and columns reach the scans.
 
     Database ids take a global sort. A job that shows none can switch `with_ids` off, and `id` is

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from trialtide.functions.identifiers import scrape_key
 from trialtide.functions.logic import is_in, is_true
 from trialtide.functions.text import contains_any, prefix_pad
-from trialtide.operators.checks import find_duplicates, require_none
+from trialtide.operators.checks import require_none
 from trialtide.operators.columns import derive_columns
-from trialtide.operators.joins import left_join
+from trialtide.operators.joins import add_group_stats, left_join, lookup
 from trialtide.operators.ranking import keep_first, with_position
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.protocol import INTERVENTION_TYPES, WITHDRAWN_STATUS, WITHDRAWN_TITLE_MARKS, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 ID_PREFIX = "tri"
@@ -25,9 +26,11 @@ def first_records(sheet: DataFrame) -> DataFrame:
 
 def rejected_records(export: DataFrame) -> DataFrame:
     """The export's records that give no trial, each with the `reason`."""
+    # Finding the repeated keys first keeps the text of all other records out of the shuffle.
+    repeated = materialize(export.groupBy("trialid").count().where("count > 1"))
     content = F.struct(*export.drop("row_no").columns)
-    repeats = find_duplicates(
-        export.dropna(subset="trialid"),
+    repeats = add_group_stats(
+        lookup(export, repeated, "trialid", "semi"),
         "trialid",
         F.min("row_no").alias("_first_row_no"),
         F.min_by(content, "row_no").alias("_first"),

@@ -78,7 +78,7 @@ def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
             "date_registration",
         )
     )
-    words = word_profiles(described, materialize(word_weights(described)))
+    words = word_profiles(described, word_weights(described))
     profiles = materialize(words.join(described.drop("text"), "doc"))
     pairs = neighbouring_pairs(profiles, ["enrollment", "date_registration"])
     for side in ("a", "b"):
