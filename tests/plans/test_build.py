@@ -48,6 +48,8 @@ def test_a_stopped_build_resumes_without_repeating_a_stage(spark, awkward_dir, s
     with stop_before("deduplicate_trials"):
         build_study_database(spark, awkward_dir, store.root)
     assert store.versions("clean_results") and not store.versions("deduplicate_trials")
+    with pytest.raises(FileNotFoundError, match="finished build"):
+        reporting_rate(spark, store.root)
 
     for _ in range(2):
         counts = build_study_database(spark, awkward_dir, store.root)

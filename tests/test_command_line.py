@@ -14,3 +14,9 @@ def test_options_reach_the_job(spark, sample_build, capsys):
     main(["publication_risk_table", sample_build, "--days", "7", "--completed-by", "2000-01-01"])
     printed = capsys.readouterr().out.replace(" ", "").splitlines()
     assert "|any|7|0|0|0|" in printed
+
+
+def test_a_result_can_be_written_as_csv(spark, sample_build, tmp_path):
+    main(["reporting_rate", sample_build, "--csv", str(tmp_path / "rate")])
+    (file,) = (tmp_path / "rate").glob("*.csv")
+    assert file.read_text().startswith("n_trials,n_results,")

@@ -1,5 +1,6 @@
 """Every job that SQL can state gives the rows of its SQL model."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -56,6 +57,8 @@ def runs(request, spark):
 
     def run(name, folder):
         result = JOBS[name](spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
         return SimpleNamespace(columns=result.columns, collect=result.collect().copy)
 
     selected = [

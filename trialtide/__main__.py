@@ -10,6 +10,9 @@ from datetime import date
 from trialtide.catalog import Job, jobs
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.session import create_session
+from trialtide.sources.csv_files import write_csv
+
+_CELL_WIDTH = 60
 
 
 def _options(job: Job) -> dict[str, object]:
@@ -48,24 +51,30 @@ def _parser(catalog: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--csv", help="write the whole result to this new folder instead")
         for option, default in _options(job).items():
             _add_option(command, option, default)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job and print the first rows of its result."""
+    """Run the named job and print or write its result."""
     catalog = jobs()
     arguments = vars(_parser(catalog).parse_args(argv))
     arguments = {k: tuple(v) if isinstance(v, list) else v for k, v in arguments.items()}
-    job, n_shown = catalog[arguments.pop("job")], arguments.pop("show")
+    job = catalog[arguments.pop("job")]
+    n_shown, csv_dir = arguments.pop("show"), arguments.pop("csv")
     if "protocol" in inspect.signature(job).parameters:
         choices = {name: arguments.pop(name) for name in asdict(DEFAULT_PROTOCOL)}
         arguments["protocol"] = Protocol(**choices)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("trialtide").setLevel(logging.INFO)
-    job(create_session(), **arguments).show(n_shown)
+    result = job(create_session(), **arguments)
+    if csv_dir:
+        write_csv(result, csv_dir)
+    else:
+        result.show(n_shown, truncate=_CELL_WIDTH)
 
 
 if __name__ == "__main__":

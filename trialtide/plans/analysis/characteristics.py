@@ -123,4 +123,5 @@ def trial_characteristics_sheet(
     cells = trial_characteristics(spark, data_dir, protocol).withColumn("cell", cell)
     line = ["variable", "level", "level_order"]
     sheet = pivot_wider(cells, line, "stratum", [OVERALL, *STRATA], "cell")
-    return sheet.toDF(*line, "overall", "with_results", "without_results")
+    named = sheet.toDF(*line, "overall", "with_results", "without_results")
+    return named.orderBy("variable", "level_order")

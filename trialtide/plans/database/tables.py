@@ -205,4 +205,6 @@ def open_database(
     store = Store(spark, data_dir)
     if store.versions(BUILD_SUMMARY):
         return StoredDatabase(store, protocol)
+    if not RawTables(spark, data_dir).has("ictrp_trials"):
+        raise FileNotFoundError(f"{data_dir} holds neither the raw tables nor a finished build")
     return DerivedDatabase(spark, data_dir, protocol, with_ids)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.sources.files import escape_glob
+from trialtide.sources.files import escape_glob, glob
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 
 
@@ -19,11 +19,15 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = escape_glob(str(folder))
+        self.folder = str(folder)
         self._tables: dict[str, DataFrame] = {}
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{escape_glob(self.folder)}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return bool(glob(self.spark, self.folder, f"{name}.parquet"))
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table. Its files are listed once, so every use sees the same ones."""
@@ -43,7 +47,7 @@ class RawTables:
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).options(**options)
         # The file source takes a single file only if it is named by a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless every table has its declared columns, which reads would turn into nulls."""

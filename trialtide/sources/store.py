@@ -46,7 +46,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or f"{shared_folder(spark)}/trialtide-output-{uuid4().hex}"
+        root = root or f"{shared_folder(spark)}/trialtide-output-{uuid4().hex}"
+        self.root = str(root).rstrip("/")
 
     def versions(self, name: str) -> list[Version]:
         """The finished versions of a table, oldest first."""
