@@ -26,7 +26,8 @@ def lookup(
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A plain join to an aggregate
     on the same key meets neither condition, and the hot key lands in one task. A null-safe
-    comparison shuffles on expressions of its own, which meets both.
+    comparison shuffles on expressions of its own, which meets both. Two lookups in a row on the
+    same key would share that shuffle, so materialize the first or combine their tables.
     """
     pairs = _key_pairs(on)
     hidden = {name: f"_key_{name}" for name in pairs}

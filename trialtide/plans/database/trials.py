@@ -30,7 +30,7 @@ def rejected_records(export: DataFrame) -> DataFrame:
     repeated = materialize(export.groupBy("trialid").count().where("count > 1"))
     content = F.struct(*export.drop("row_no").columns)
     repeats = add_group_stats(
-        lookup(export, repeated, "trialid", "semi"),
+        materialize(lookup(export, repeated, "trialid", "semi")),
         "trialid",
         F.min("row_no").alias("_first_row_no"),
         F.min_by(content, "row_no").alias("_first"),

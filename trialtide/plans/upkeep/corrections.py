@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import first_match
 from trialtide.operators.checks import require_none
-from trialtide.operators.joins import add_group_stats, flag_exists, update_rows
+from trialtide.operators.joins import flag_exists, lookup, update_rows
 from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
@@ -15,11 +15,10 @@ DATES_TABLE = "completion_dates"
 
 def vet_corrections(corrections: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the `reason` why a correction cannot be applied; null if it can."""
-    counted = add_group_stats(corrections, "trialid", F.count("*").alias("_n"))
-    reasons = {"unknown_trialid": ~F.col("_is_known"), "repeated_trialid": F.col("_n") > 1}
-    return flag_exists(counted, dates, "trialid", "_is_known").select(
-        *corrections.columns, first_match(reasons).alias("reason")
-    )
+    keys = flag_exists(corrections.groupBy("trialid").count(), dates, "trialid", "is_known")
+    reasons = {"unknown_trialid": ~F.col("is_known"), "repeated_trialid": F.col("count") > 1}
+    refused = keys.select("trialid", first_match(reasons).alias("reason")).dropna(subset="reason")
+    return lookup(corrections, materialize(refused), "trialid", null_matches=True)
 
 
 def apply_corrections(dates: DataFrame, vetted: DataFrame) -> DataFrame:
