@@ -104,7 +104,8 @@ def study_report_numbers(
     """
     store = Store(spark, out_dir)
     build = Build(data_dir, store, protocol)
-    build.store_reporting_tables()
+    build.clean()
+    build.deduplicate()
     study = Study(StoredDatabase(store, protocol, build.label), protocol)
 
     report = Store(spark, f"{store.root}/report")

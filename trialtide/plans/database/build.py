@@ -17,6 +17,7 @@ from trialtide.plans.database.tables import BUILD_SUMMARY, DerivedDatabase, publ
 from trialtide.plans.database.trials import quarantine_records
 from trialtide.plans.database.wide_sheet import wide_sheet
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.session import run_together
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
@@ -38,10 +39,9 @@ STAGES = (
     "deduplicate_results",
     "trials_with_results_wide",
 )
+REPORTING_TABLES = ("trials", "registrations", "results")
 CSV_EXPORTS = {
-    "trials": "deduplicate_trials",
-    "registrations": "deduplicate_registrations",
-    "results": "deduplicate_results",
+    **{name: f"deduplicate_{name}" for name in REPORTING_TABLES},
     "duplicate_trial_audit": "duplicate_trial_audit",
     "trials_with_results_wide": "trials_with_results_wide",
 }
@@ -69,35 +69,37 @@ class Build:
                 self.sources.raw.read("ictrp_trials"), self.store, strict, self.label
             )
 
-    def store_reporting_tables(self) -> None:
-        """Clean and deduplicate the trials, the registrations and the results."""
+    def clean(self) -> None:
+        """Store the cleaned trials, then their registrations and results."""
         registries = self.sources.registries
         (cleaned,) = self._run(clean_trials=lambda: self.sources.cleaned_trials)
-        numbers, results = self._run(
+        self._run(
             clean_registrations=lambda: registries.classify(tidy_registrations(cleaned), "trn"),
             clean_results=lambda: self.sources.results_of(cleaned),
         )
+
+    def audit(self) -> None:
+        """Store the ranked trials of every shared registration number."""
+        numbers = self.tables["clean_registrations"]
+        self._run(duplicate_trial_audit=lambda: rank_duplicates(numbers, self.sources.registries))
+
+    def deduplicate(self) -> None:
+        """Store the trials with duplicates flagged, then move registrations and results."""
+        cleaned, numbers, results = (self.tables[f"clean_{name}"] for name in REPORTING_TABLES)
         (trials,) = self._run(
             deduplicate_trials=lambda: published_trials(cleaned, primary_links(numbers))
         )
         links = trials.where("is_dupe")
+        merged = merge_registrations(numbers, links, self.sources.registries)
         self._run(
-            deduplicate_registrations=lambda: number_by_preference(
-                materialize(merge_registrations(numbers, links, registries))
-            ),
+            deduplicate_registrations=lambda: number_by_preference(materialize(merged)),
             deduplicate_results=lambda: remap_keys(results, links, "id", "dupe_primary"),
         )
 
-    def store_sheets(self) -> None:
-        """Derive the duplicate audit and the wide sheet."""
-        reporting = [
-            self.tables[CSV_EXPORTS[name]] for name in ("trials", "registrations", "results")
-        ]
-        numbers = self.tables["clean_registrations"]
-        self._run(
-            duplicate_trial_audit=lambda: rank_duplicates(numbers, self.sources.registries),
-            trials_with_results_wide=lambda: wide_sheet(*reporting),
-        )
+    def widen(self) -> None:
+        """Store the flat sheet of all trials with a result."""
+        reporting = [self.tables[f"deduplicate_{name}"] for name in REPORTING_TABLES]
+        self._run(trials_with_results_wide=lambda: wide_sheet(*reporting))
 
     def export(self) -> None:
         """Write the CSV exports that are not finished yet."""
@@ -140,7 +142,8 @@ def build_study_database(
     """
     build = Build(data_dir, Store(spark, out_dir), protocol)
     build.check_records(strict)
-    build.store_reporting_tables()
-    build.store_sheets()
+    build.clean()
+    run_together(spark, build.audit, build.deduplicate)
+    build.widen()
     build.export()
     return build.finish()
