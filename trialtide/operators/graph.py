@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trialtide.functions.logic import Names
 from trialtide.operators.checks import find_duplicates, require_none
 from trialtide.operators.joins import lookup, remap_keys
-from trialtide.sources.scratch import materialize
+from trialtide.sources.scratch import materialize, release
 
 
 def connected_components(memberships: DataFrame, node: str, keys: Names) -> DataFrame:
@@ -25,7 +25,11 @@ def connected_components(memberships: DataFrame, node: str, keys: Names) -> Data
     nodes = memberships.dropna(subset=keys).withColumnRenamed(node, "high")
     shared = find_duplicates(nodes, keys, F.min("high").alias("low"))
     edges = materialize(shared.where("high != low").select("high", "low"))
+    return components_of_edges(edges, node)
 
+
+def components_of_edges(edges: DataFrame, node: str) -> DataFrame:
+    """The same for a stored table of edges, each from a `high` node to a `low` one."""
     # Most groups are already stars. Merging each node into its lowest neighbour settles those,
     # and the loop sees only the few edges that still connect different merged nodes.
     parents = _lowest_neighbours(edges)
@@ -56,7 +60,8 @@ def _collapse_to_stars(edges: DataFrame) -> DataFrame:
         lifted = lifted.select("high", F.col("low_parent").alias("low"))
         gathered = _with_parent(lifted, _lowest_neighbours(lifted), "high")
         moved = F.expr("if(low = high_parent, high, low)")
-        edges = materialize(_edges_between(gathered, moved, F.col("high_parent")))
+        previous, edges = edges, materialize(_edges_between(gathered, moved, F.col("high_parent")))
+        release(previous)
     return edges
 
 

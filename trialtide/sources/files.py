@@ -4,6 +4,7 @@ They go through Hadoop's client, so a path means the same here as it does to `sp
 """
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if the file exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the library itself made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, location = _resolve(spark, path)

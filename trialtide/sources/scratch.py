@@ -3,6 +3,7 @@
 import tempfile
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from trialtide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -29,13 +32,27 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. The copy lasts until the application ends.
+    """Compute a frame once and cut its lineage. The copy lasts until it is released.
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns and tells the planner its
     true size.
     """
     spark = df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(files.escape_glob(path))
+    table = spark.read.schema(df.schema).parquet(files.escape_glob(path))
+    _WRITTEN[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from `materialize` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _WRITTEN.pop(table, None):
+            files.remove(table.sparkSession, path)
