@@ -1,51 +1,40 @@
 import math
 import random
+from collections import Counter
+
+import pytest
 
 from tests.support import assert_rows
-from trialtide.operators.similarity import (
-    neighbouring_pairs,
-    top_matches,
-    word_profiles,
-    word_weights,
-)
+from trialtide.operators.joins import TILE_ROWS_SETTING
+from trialtide.operators.similarity import top_matches
 
 TEXTS = "doc int, text string"
 
 
-def test_top_matches_equal_scoring_every_pair(table):
+@pytest.mark.parametrize("min_score", [0.3, 0.8])
+def test_top_matches_equal_the_full_cosine_of_every_pair(table, configure, min_score):
+    configure({TILE_ROWS_SETTING: "5"})
     draw = random.Random(0)
-    vocabulary = [f"w{n}" for n in range(25) for _ in range(25 // (n + 1))]
+    vocabulary = [f"w{n}" for n in range(80) for _ in range(20 // (n + 1) + 1)]
+    stems = [draw.sample(vocabulary, 28) for _ in range(15)]
     queries, candidates = (
-        table(
-            enumerate(
-                [None, "?!", *(" ".join(draw.sample(vocabulary, n % 7 + 1)) for n in range(60))]
-            ),
-            TEXTS,
-        )
+        [frozenset(draw.choice(stems) + draw.sample(vocabulary, n % 6)) for n in range(60)]
         for _ in range(2)
     )
-    weights = word_weights(candidates)
-    offered = word_profiles(candidates, weights).collect()
-    expected = []
-    for query in word_profiles(queries, weights).collect():
-        scores = []
-        for other in offered:
-            if shared := sum(word.weight for word in set(query.words[:4]) & set(other.words[:4])):
-                cosine = min(1.0, shared / math.sqrt(query.total) / math.sqrt(other.total))
-                scores.append((-cosine, other.doc))
-        best = enumerate(sorted(scores)[:3], 1)
-        expected += [(query.doc, match, -score, rank) for rank, (score, match) in best]
-    assert_rows(top_matches(queries, candidates, k=3), expected)
-
+    forms = {*queries, *candidates}
+    assert min(map(len, forms)) >= 12
+    uses = Counter(word for form in forms for word in form)
 
-def test_copies_are_chained_not_paired_with_each_other(table, tiny_tasks):
-    texts = table(enumerate(["Same old title"] * 200 + ["Another", "ANOTHER!", "Alone"]), TEXTS)
-    pairs = neighbouring_pairs(word_profiles(texts, word_weights(texts)), [])
-    assert_rows(pairs, [(n, n + 1) for n in [*range(199), 200]])
+    def weight(words):
+        return sum(math.ceil(math.log1p(len(forms) / uses[word]) ** 2 * 1000) for word in words)
 
-
-def test_profiles_do_not_depend_on_which_words_are_broadcast(table):
-    texts = table(enumerate(f"the trial {n % 7} of x{n}" for n in range(50)), TEXTS)
-    few = word_weights(texts, max_common=6)
-    assert few.where("is_common").count() == 3
-    assert_rows(word_profiles(texts, few), word_profiles(texts, word_weights(texts)).collect())
+    expected = []
+    for doc, query in enumerate(queries):
+        cosines = (weight(query & c) / math.sqrt(weight(query) * weight(c)) for c in candidates)
+        best = sorted((-score, match) for match, score in enumerate(cosines) if score >= min_score)
+        expected += [(doc, match, -score, rank) for rank, (score, match) in enumerate(best[:3], 1)]
+    sides = (
+        table(enumerate([*map(" ".join, side), None, "?!"]), TEXTS) for side in (queries, candidates)
+    )
+    assert any(score == 1.0 for _, _, score, _ in expected)
+    assert_rows(top_matches(*sides, k=3, min_score=min_score), expected)

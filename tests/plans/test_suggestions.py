@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_rows, model_rows, raw_rows, write_raw
 from trialtide.plans.linkage.publications import link_preprints_to_articles
 from trialtide.plans.linkage.suggestions import (
+    similar_records,
     suggest_cross_registrations,
     suggest_trials_for_results,
 )
@@ -91,11 +92,26 @@ def test_preprints_pair_by_the_strongest_evidence(spark, tmp_path):
         entry(10, ARTICLE, 2, trialid="D"),
         entry(11, PREPRINT, None, doi=None),
         entry(12, ARTICLE, None, doi=None),
+        *(entry(row_no, PREPRINT, 10) for row_no in (13, 15, 22)),
+        *(entry(row_no, ARTICLE, 12) for row_no in (14, 16)),
+        entry(17, PREPRINT, 10, cord_id="d"),
+        entry(18, ARTICLE, 1, cord_id="d"),
+        entry(19, ARTICLE, 13, cord_id="d"),
+        entry(20, PREPRINT, 10, cord_id="e"),
+        entry(21, ARTICLE, 1, cord_id="e"),
+        entry(23, ARTICLE, 14, trialid="F"),
     ]
+    long_title = "Effect of early pemovir on fever and cough in older adults at home"
     verified = [
         entry(6, None, None, title="Zorvimab for cough in Kelden"),
         entry(7, None, None, title="A cost study of masks"),
         entry(8, None, None, title="ZORVIMAB for cough in Kelden."),
+        entry(13, None, None, title="A working title"),
+        entry(14, None, None, title=long_title),
+        entry(99, None, None, title=long_title, doi="10.5555/x13"),
+        entry(15, None, None, title="Quaxolin dosing for asthma in children wearing masks"),
+        entry(16, None, None, title="Masks"),
+        entry(22, None, None, trn_1="E", trn_2="F"),
     ]
     data_dir = write_raw(tmp_path, manual_results=manual, verified_results=verified)
     pairs = link_preprints_to_articles(spark, data_dir)
@@ -105,5 +121,21 @@ def test_preprints_pair_by_the_strongest_evidence(spark, tmp_path):
             ("manual:1", "manual:2", "cord_id", 20),
             ("manual:3", "manual:4", "trial", 10),
             ("manual:6", "manual:8", "title", 5),
+            ("manual:13", "manual:14", "title", 2),
+            ("manual:17", "manual:19", "cord_id", 3),
+            ("manual:20", "manual:21", "cord_id", None),
+            ("manual:22", "manual:23", "trial", 4),
         ],
     )
+    assert_rows(pairs.where("is_out_of_order").select("preprint_id"), [("manual:20",)])
+
+
+def test_copies_of_a_title_are_chained_and_each_meets_a_similar_title(spark, tiny_tasks):
+    trials = spark.range(51).selectExpr(
+        "id AS doc",
+        "'one two three four five six seven eight nine' || if(id = 50, ' ten', '') AS text",
+        *(f"'1' AS {name}" for name in ("target_enrollment", "phase", "countries")),
+        "date '2020-01-01' AS date_registration",
+    )
+    chain, star = {(n, n + 1) for n in range(49)}, {(n, 50) for n in range(50)}
+    assert_rows(similar_records(trials, 0.7).drop("score"), chain | star)

@@ -10,6 +10,9 @@ from trialtide.functions.logic import ColumnOrName, Names, as_column, as_names,
 
 JoinKeys = Names | Mapping[str, ColumnOrName]
 
+TILE_ROWS_SETTING = "spark.trialtide.joinTileRows"
+DEFAULT_TILE_ROWS = 2000
+
 
 def _key_pairs(on: JoinKeys) -> dict[str, ColumnOrName]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
@@ -37,6 +40,32 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides. Every pair is kept.
+
+    Adaptive execution splits by the bytes that go in, and so overlooks a key that is small there
+    and huge in pairs. Such a key's pairs are cut into tiles with about
+    `spark.trialtide.joinTileRows` rows of either side, and the tiles are dealt over all partitions.
+    """
+    keys, conf = as_names(on), left.sparkSession.conf
+    tile_rows = int(conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+    sides = {"_left": left.dropna(subset=keys), "_right": right.dropna(subset=keys)}
+    uses = (df.select(*keys, F.lit(side).alias("_side")) for side, df in sides.items())
+    n_blocks = (F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(side) for side in sides)
+    grid = reduce(DataFrame.union, uses).groupBy(keys).agg(*n_blocks).where("_left * _right > 1")
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], grid, keys)
+            .fillna(1, subset=list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {other} - 1)")))
+            .repartition(int(conf.get("spark.sql.shuffle.partitions")), *keys, *sides)
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def left_join(
     left: DataFrame, right: DataFrame, on: JoinKeys, suffixes: tuple[str, str]
 ) -> DataFrame:

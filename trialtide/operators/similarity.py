@@ -1,139 +1,114 @@
-"""Matching short texts by their rare words, at a cost that is linear in the number of texts.
+"""Finding all pairs of short texts whose cosine reaches a minimum, without comparing all pairs.
 
-Every word weighs its squared inverse document frequency. A text's few heaviest words are its key
-words, and each subset of them is a signature. Texts meet through an equi-join on signatures, so
-texts that only share common words are never paired. Weights are integers, which makes sums, and
-with them ties, independent of the order in which Spark adds.
-"""
+A text is the set of its words, each weighing its squared inverse document frequency. Texts with the
+same words are one `form` and are matched once. Weights are integers, which makes sums, and with
+them ties, independent of the order in which Spark adds.
 
-from functools import reduce
+Put every form's words in one order, heaviest first, and call the weight from a word onwards its
+share of the form. Two forms can have nothing in common before their first common word, so their
+cosine reaches t only if that word's two shares multiply to t squared or more. Joining on the words
+for which this can hold loses no pair, and common words, which come last, seldom take part.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.functions.logic import ColumnOrName, Names, as_column, as_names
-from trialtide.functions.numbers import sum_or_zero
-from trialtide.operators.joins import lookup
-from trialtide.operators.ranking import OrderedGroups, top_per_group
+from trialtide.operators.joins import add_group_stats, lookup, tiled_join
+from trialtide.operators.ranking import top_per_group
+from trialtide.operators.reshape import union_labelled
 from trialtide.sources.scratch import materialize
 
-MAX_COMMON_WORDS = 1_000_000
-
 _WEIGHT_UNITS = 1000
-
-
-def _words(texts: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}0-9]+"), 0))
-    return texts.withColumn("word", F.explode(words)).selectExpr("doc", "xxhash64(word) AS word")
-
-
-def word_weights(texts: DataFrame, max_common: int = MAX_COMMON_WORDS) -> DataFrame:
-    """The `weight` of every hashed `word` in rows of a unique `doc` and its `text`.
-
-    A word `is_common` if it has at least one in `max_common` of all uses, which no more than
-    `max_common` words can.
-    """
-    uses = materialize(_words(texts).groupBy("word").count())
-    n_uses = uses.agg(sum_or_zero("count")).first()[0]
-    weight = F.pow(F.log1p(texts.count() / F.col("count")), 2) * _WEIGHT_UNITS
-    is_common = F.col("count") >= n_uses / max_common
-    return uses.select("word", F.ceil(weight).alias("weight"), is_common.alias("is_common"))
-
-
-def word_profiles(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each doc's weighted `words`, heaviest first, and their `total` weight.
-
-    Common words are the hot keys and most of the rows. They are weighed where the text is read,
-    and only the others are shuffled to their weights.
-    """
-    common, words = F.broadcast(weights.where("is_common")), _words(texts)
-    rare = words.join(common, "word", "anti").join(weights.where("NOT is_common"), "word")
-    ordered = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
-    return (
-        words.join(common, "word")
-        .unionByName(rare)
-        .groupBy("doc")
-        .agg(ordered.alias("words"), F.sum("weight").alias("total"))
+_ROUNDING_MARGIN = 1e-9
+
+
+def with_forms(texts: DataFrame) -> DataFrame:
+    """Store the rows that have a word, with hashed `words` and their `form` in place of `text`."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}0-9]+"), 0)
+    words = F.sort_array(F.array_distinct(F.transform(found, lambda word: F.xxhash64(word))))
+    rows = texts.withColumn("words", words).withColumn("form", F.xxhash64("words")).drop("text")
+    return materialize(rows).where("size(words) > 0")
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """Each form's weighted `words`, heaviest first, their `total`, and the sides it is on."""
+    sides = [F.max(side).alias(side) for side in ("is_query", "is_candidate")]
+    forms = rows.groupBy("form", "words").agg(*sides)
+    uses = forms.withColumn("word", F.explode("words")).drop("words")
+    rarity = F.log1p(rows.select("form").distinct().count() / F.count("*"))
+    weighed = add_group_stats(uses, "word", F.ceil(rarity * rarity * _WEIGHT_UNITS).alias("weight"))
+    return weighed.groupBy("form", "is_query", "is_candidate").agg(
+        F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("words"),
+        F.sum("weight").cast("double").alias("total"),
     )
 
 
-def _signatures(profiles: DataFrame, n_key_words: int, size: int | None = None) -> DataFrame:
-    """One row per subset of a doc's key words: its `signature` and the weight that is `shared`."""
-    available = F.least(F.size("words"), F.lit(n_key_words))
-    subsets = F.sequence(F.lit(1), F.pow(F.lit(2), available).cast("int") - 1)
-    if size:
-        subsets = F.filter(
-            subsets, lambda bits: F.bit_count(bits) == F.least(available, F.lit(size))
-        )
-
-    def chosen(field: str) -> list[Column]:
-        return [
-            F.expr(f"if(getbit(_subset, {place}) = 1, get(words, {place}).{field}, 0)")
-            for place in range(n_key_words)
-        ]
-
-    return (
-        profiles.withColumn("_subset", F.explode(subsets))
-        .withColumn("signature", reduce(lambda a, b: a.bitwiseXOR(b), chosen("word")))
-        .withColumn("shared", sum(chosen("weight")))
-        .drop("_subset", "words")
-    )
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
 
-def _cosine(shared: ColumnOrName, total: ColumnOrName, other_total: ColumnOrName) -> Column:
-    return F.least(F.lit(1.0), as_column(shared) / F.sqrt(total) / F.sqrt(other_total))
+def _leading_words(profiles: DataFrame, bound: float) -> DataFrame:
+    """The words that can be the first in common, with the weight from there on as `rest`."""
+    weights = F.col("words")["weight"]
+    placed = F.transform(
+        "words",
+        lambda entry, place: F.struct(
+            entry["word"].alias("word"),
+            (F.col("total") - _total(F.slice(weights, 1, place))).alias("rest"),
+        ),
+    )
+    share = F.col("rest") / F.col("total")
+    words = profiles.select("form", "total", "is_query", "is_candidate", F.inline(placed))
+    return words.where(share >= bound**2).withColumn("is_early", share >= bound)
 
 
-def cosine_similarity(profile: Column, other: Column) -> Column:
-    """The cosine, over all words, of two structs of `words` and `total`."""
-    common = F.array_intersect(profile["words"]["word"], other["words"]["word"])
-    shared = F.filter(profile["words"], lambda entry: F.array_contains(common, entry["word"]))
-    weight = F.aggregate(shared["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return _cosine(weight, profile["total"], other["total"])
+def _cosine(one: Column, other: Column) -> Column:
+    common = F.array_intersect(one["words"]["word"], other["words"]["word"])
+    shared = F.filter(one["words"], lambda entry: F.array_contains(common, entry["word"]))
+    return _total(shared["weight"]) / F.sqrt(one["total"] * other["total"])
 
 
-def top_matches(
-    queries: DataFrame, candidates: DataFrame, k: int, n_key_words: int = 4
-) -> DataFrame:
-    """The `k` best candidates for each query, as `doc, match, score, rank`.
+def similar_forms(queries: DataFrame, candidates: DataFrame, min_score: float) -> DataFrame:
+    """Every query `form` and candidate form `match` whose `score` is at least `min_score`.
 
-    The score is the cosine of the two texts, crediting the key words that they share. Among the
-    candidates that share a given signature with any query, those with the least total weight
-    score highest. Keeping `k` of them per signature therefore finds the exact top `k`, however
-    many candidates have that signature.
+    Both sides come from `with_forms`. Words are weighed over the forms of both, so a word that only
+    one side uses still counts against a match. Equal forms score 1.
     """
-    weights = word_weights(candidates)
-    offered = _signatures(word_profiles(candidates, weights), n_key_words)
-    best = top_per_group(offered, "signature", ["total", "doc"], k).selectExpr(
-        "signature", "doc AS match", "total AS match_total"
+    sides = {True: queries.select("form", "words"), False: candidates.select("form", "words")}
+    rows = union_labelled(sides, "is_query").withColumn("is_candidate", ~F.col("is_query"))
+    profiles = materialize(_profiles(rows))
+    bound = max(min_score - _ROUNDING_MARGIN, 0.0)
+    leading = materialize(_leading_words(profiles, bound))
+
+    # Two shares below t cannot multiply to t squared, so a late word meets only early ones.
+    meets = F.explode(F.expr("if(is_early, array(true, false), array(true))"))
+    asked = leading.where("is_query").select("word", meets.alias("is_early"), "form", "total", "rest")
+    offered = leading.where("is_candidate").selectExpr(
+        "word", "is_early", "form AS match", "total AS match_total", "rest AS match_rest"
     )
-    wanted = _signatures(word_profiles(queries, weights), n_key_words)
-    scored = (
-        lookup(wanted, best, "signature", "inner")
-        .groupBy("doc", "match")
-        .agg(F.max(_cosine("shared", "total", "match_total")).alias("score"))
+    pairs = (
+        tiled_join(asked, offered, ["word", "is_early"])
+        .where(F.expr("least(rest, match_rest) / sqrt(total * match_total)") >= bound)
+        .select("form", "match")
+        .distinct()
     )
-    return top_per_group(scored, "doc", [F.desc("score"), "match"], k)
+    for side, key in (("one", "form"), ("other", "match")):
+        described = profiles.select("form", F.struct("words", "total").alias(side))
+        pairs = lookup(pairs, described, {"form": key})
+    scored = pairs.select("form", "match", _cosine(F.col("one"), F.col("other")).alias("score"))
+    return materialize(scored).where(F.col("score") >= min_score)
 
 
-def neighbouring_pairs(profiles: DataFrame, order_by: Names, n_key_words: int = 3) -> DataFrame:
-    """Pairs `doc_a < doc_b` worth comparing, by sorted neighbourhood (Hernandez and Stolfo 1995).
+def top_matches(queries: DataFrame, candidates: DataFrame, k: int, min_score: float) -> DataFrame:
+    """Each query's `k` best candidates of at least `min_score`, as `doc, match, score, rank`.
 
-    Docs that share two key words form a block. A block is sorted so that docs with the same key
-    words, and among them equal texts, are adjacent, and each doc is paired with the one before
-    it. That chains all copies of a text together, however many, with one pair per copy.
+    Both sides have a unique `doc` and its `text`. Ties go to the lower candidate.
     """
-    likeness = {
-        "_key_words": F.xxhash64(F.slice("words", 1, n_key_words)),
-        "_all_words": F.xxhash64("words"),
-    }
-    order = [*likeness, *as_names(order_by), "doc"]
-    keyed = profiles.withColumns(likeness).select("words", *order)
-    groups = OrderedGroups.of(_signatures(keyed, n_key_words, size=2), "signature", order)
-    return (
-        groups.previous("doc", "_before")
-        .frame()
-        .where("_before IS NOT NULL")
-        .selectExpr("least(doc, _before) AS doc_a", "greatest(doc, _before) AS doc_b")
-        .distinct()
-    )
+    sides = {True: queries.select("doc", "text"), False: candidates.select("doc", "text")}
+    rows = with_forms(union_labelled(sides, "is_query"))
+    queries, candidates = rows.where("is_query"), rows.where("NOT is_query")
+    firsts = top_per_group(candidates, "form", ["doc"], k).select("form", "doc")
+    found = lookup(similar_forms(queries, candidates, min_score), firsts, {"form": "match"})
+    best = top_per_group(found, "form", [F.desc("score"), "doc"], k)
+    matches = best.selectExpr("form", "doc AS match", "score", "rank")
+    return lookup(queries.select("doc", "form"), matches, "form", "inner").drop("form")

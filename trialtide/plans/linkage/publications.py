@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.functions.identifiers import doi_key, lenient_trn
-from trialtide.functions.logic import first_match
+from trialtide.functions.logic import is_true
 from trialtide.functions.parsing import parse_partial_date
-from trialtide.functions.text import null_if_empty
+from trialtide.functions.text import null_if_empty, separate
 from trialtide.operators.graph import connected_components
 from trialtide.operators.joins import add_group_stats, lookup
 from trialtide.operators.ranking import keep_first
 from trialtide.operators.reshape import stack, union_labelled
-from trialtide.operators.similarity import top_matches
+from trialtide.operators.similarity import similar_forms, with_forms
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize
 
@@ -53,46 +53,73 @@ def publication_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_group_stats(named, "publication_id", F.count("*").alias("n_entries"))
 
 
-def _versions(entries: DataFrame) -> DataFrame:
-    """One row per preprint or article, merging the entries that share a DOI or PMID."""
-    pub_type = F.col("pub_type")
-    kinds = {"preprint": pub_type.endswith("_preprint"), "article": pub_type.endswith("_article")}
-    facts = {
-        "kind": first_match(kinds),
-        "doi": doi_key("doi"),
-        "cord_id": null_if_empty("cord_id"),
-        "text": F.col("title"),
-        "trial": null_if_empty(lenient_trn("trialid")),
-    }
-    first_known = (
-        F.min_by(fact, F.when(fact.isNotNull(), F.struct("origin", "row_no"))).alias(name)
-        for name, fact in facts.items()
-    )
-    return (
-        with_publication_id(entries, _version_identifiers())
-        .groupBy(F.col("publication_id").alias("doc"))
-        .agg(*first_known, F.min("date_publication").alias("date"))
-        .dropna(subset="kind")
+def _version_entries(entries: DataFrame) -> DataFrame:
+    """The entries of preprints and articles. Those that share a DOI or PMID are one `doc`."""
+    described = with_publication_id(entries, _version_identifiers()).select(
+        F.col("publication_id").alias("doc"),
+        F.struct("origin", "row_no").alias("entry"),
+        *separate("pub_type", {"own_kind": "string"}, "_"),
+        doi_key("doi").alias("own_doi"),
+        "date_publication",
+        null_if_empty("cord_id").alias("cord_id"),
+        F.col("title").alias("text"),
+        F.array(*(null_if_empty(lenient_trn(name)) for name in ("trialid", "trn_2"))).alias("trials"),
     )
+    return add_group_stats(
+        materialize(described),
+        "doc",
+        F.expr("min_by(own_kind, entry) FILTER (WHERE own_kind IN ('preprint', 'article')) AS kind"),
+        F.expr("min_by(own_doi, entry) FILTER (WHERE own_doi IS NOT NULL) AS doi"),
+        F.min("date_publication").alias("date"),
+    ).dropna(subset="kind")
 
 
-def _candidate_pairs(versions: DataFrame) -> dict[str, DataFrame]:
-    """For each kind of evidence, at most one article `match` per preprint `doc`."""
-    preprints, articles = versions.where("kind = 'preprint'"), versions.where("kind = 'article'")
-    earliest = keep_first(articles, "cord_id", F.asc_nulls_last("date"), "doc")
-    per_trial = versions.dropna(subset="trial").groupBy("trial").agg(
-        F.count("*").alias("n"),
-        F.expr("max(if(kind = 'preprint', struct(doc, date), NULL)) AS preprint"),
-        F.expr("max(if(kind = 'article', struct(doc, date), NULL)) AS article"),
+def _next_article(preprints: DataFrame, articles: DataFrame, key: str) -> DataFrame:
+    """Each preprint row with one `article` of its key: the first not before it, if there is one.
+
+    Failing that it is an undated article, or else the latest. A key offers one article per
+    calendar day, so its preprints and articles are never all paired.
+    """
+    offered = (
+        articles.groupBy(key, "date")
+        .agg(F.min(F.struct("date", "doc", "doi")).alias("article"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("article")).alias("articles"))
+    )
+    choice = F.expr(
+        """coalesce(get(filter(articles, a -> a.date >= date), 0),
+                    get(filter(articles, a -> a.date IS NULL OR date IS NULL), 0),
+                    element_at(articles, -1))"""
+    )
+    return lookup(preprints, offered, key, "inner").withColumn("article", choice)
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("kind = 'preprint'"), rows.where("kind = 'article'")
+
+
+def _candidate_pairs(entries: DataFrame) -> dict[str, DataFrame]:
+    """For each kind of evidence, preprints with an `article` that any of their entries leads to."""
+    shown = "doc", "doi", "date", "article"
+    preprints, articles = _sides(with_forms(entries.dropna(subset="text")))
+    titles = similar_forms(preprints, articles, MIN_TITLE_SCORE)
+    retitled = lookup(preprints, titles, "form", "inner").withColumn("form", F.col("match"))
+    per_trial = (
+        entries.select("doc", "kind", "doi", "date", F.explode("trials").alias("trial"))
+        .dropna(subset="trial")
+        .distinct()
+        .groupBy("trial")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("max(if(kind = 'preprint', struct(date, doc, doi), NULL)) AS preprint"),
+            F.expr("max(if(kind = 'article', struct(date, doc, doi), NULL)) AS article"),
+        )
     )
     sole_pairs = per_trial.where("n = 2 AND preprint.date <= article.date")
-    titled = (side.dropna(subset="text") for side in (preprints, articles))
     return {
-        "cord_id": lookup(
-            preprints, earliest.selectExpr("cord_id", "doc AS match"), "cord_id", "inner"
-        ),
-        "title": top_matches(*titled, k=1).where(F.col("score") >= MIN_TITLE_SCORE),
-        "trial": sole_pairs.selectExpr("preprint.doc", "article.doc AS match"),
+        "cord_id": _next_article(*_sides(entries), "cord_id").select(*shown),
+        "title": _next_article(retitled, articles, "form").select(*shown, "score"),
+        "trial": sole_pairs.select("preprint.*", "article"),
     }
 
 
@@ -100,24 +127,24 @@ def link_preprints_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each preprint with the article it became, and give the days between the two.
 
     `evidence` is the strongest ground that applies: a shared corpus id, a close title, or being
-    the only preprint and the only, later, article of their trial. Other preprints give no row.
+    the only preprint and the only, later, article of a trial. An article dated before the preprint
+    is taken only if there is no other; the pair then `is_out_of_order` and has no `gap_days`.
+    Preprints without any evidence give no row.
     """
-    versions = materialize(_versions(_entries(RawTables(spark, data_dir))))
-    candidates = {
-        name: df.select("doc", "match") for name, df in _candidate_pairs(versions).items()
-    }
+    entries = materialize(_version_entries(_entries(RawTables(spark, data_dir))))
+    candidates = union_labelled(_candidate_pairs(entries), "evidence").withColumn(
+        "is_out_of_order", is_true(F.expr("article.date < date"))
+    )
     strength = F.array_position(F.lit(list(EVIDENCE)), F.col("evidence"))
-    pairs = keep_first(union_labelled(candidates, "evidence"), "doc", strength)
-    for side, key in (("preprint", "doc"), ("article", "match")):
-        details = versions.selectExpr("doc", f"doi AS {side}_doi", f"date AS {side}_date")
-        pairs = lookup(pairs, details, {"doc": key})
+    pairs = keep_first(candidates, "doc", "is_out_of_order", strength, F.desc("score"), "article")
     return pairs.selectExpr(
         "doc AS preprint_id",
-        "match AS article_id",
+        "article.doc AS article_id",
         "evidence",
-        "preprint_doi",
-        "article_doi",
-        "preprint_date",
-        "article_date",
-        "bigint(datediff(article_date, preprint_date)) AS gap_days",
+        "doi AS preprint_doi",
+        "article.doi AS article_doi",
+        "date AS preprint_date",
+        "article.date AS article_date",
+        "if(is_out_of_order, NULL, bigint(datediff(article.date, date))) AS gap_days",
+        "is_out_of_order",
     )

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from trialtide.functions.logic import fill_missing
 from trialtide.functions.parsing import parse_number
 from trialtide.operators.joins import flag_exists, lookup
-from trialtide.operators.similarity import (
-    cosine_similarity,
-    neighbouring_pairs,
-    top_matches,
-    word_profiles,
-    word_weights,
-)
+from trialtide.operators.ranking import OrderedGroups
+from trialtide.operators.similarity import similar_forms, top_matches, with_forms
 from trialtide.operators.summaries import rate_by_group
 from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.plans.database.trials import first_records
@@ -32,17 +27,22 @@ def _titled_trials(raw: RawTables) -> DataFrame:
 
 
 def suggest_trials_for_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_suggestions: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_suggestions: int = 3,
+    min_score: float = 0.5,
 ) -> DataFrame:
     """Suggest, from titles alone, the trials that each verified publication most likely reports.
 
+    The score is the cosine over all words, and no trial that reaches `min_score` is overlooked.
     The hit rate among publications that name their trial is stored as a report.
     """
     raw = RawTables(spark, data_dir)
     trials = materialize(_titled_trials(raw).select("doc", "trialid", "text"))
     publications = raw.latest("verified_results").dropna(subset="title")
     matches = top_matches(
-        publications.selectExpr("row_no AS doc", "title AS text"), trials, n_suggestions
+        publications.selectExpr("row_no AS doc", "title AS text"), trials, n_suggestions, min_score
     )
     named = lookup(matches, trials.select("doc", "trialid"), {"doc": "match"})
     suggestions = materialize(named.selectExpr("doc AS row_no", "rank", "trialid", "score"))
@@ -54,9 +54,9 @@ def suggest_trials_for_results(
 
 
 def _record_similarity() -> Column:
-    """The weighted agreement of the structs `a` and `b`. A missing field agrees by half."""
+    """The titles' `score` and the agreement of `a` and `b`; a missing field agrees by half."""
     agreement = {
-        "title": cosine_similarity(F.col("a"), F.col("b")),
+        "title": F.col("score"),
         "enrollment": F.expr("double(a.enrollment = b.enrollment)"),
         "phase": F.expr("double(a.phase = b.phase)"),
         "countries": F.expr("double(arrays_overlap(a.countries, b.countries))"),
@@ -67,8 +67,13 @@ def _record_similarity() -> Column:
 
 
 def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
-    """Pairs `doc_a, doc_b, score` of titled trials whose descriptions agree well enough."""
-    described = materialize(
+    """Pairs `doc_a, doc_b, score` of titled trials whose descriptions agree well enough.
+
+    Every two titles that are close enough to allow `min_score` are compared. Records that share a
+    title are not all paired, since there may be very many: each is compared with its neighbour by
+    enrollment and date, and with the first record of every similar title.
+    """
+    records = with_forms(
         trials.select(
             "doc",
             "text",
@@ -78,13 +83,18 @@ def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
             "date_registration",
         )
     )
-    words = word_profiles(described, word_weights(described))
-    profiles = materialize(words.join(described.drop("text"), "doc"))
-    pairs = neighbouring_pairs(profiles, ["enrollment", "date_registration"])
+    min_title_score = 1 - (1 - min_score) / FIELD_WEIGHTS["title"]
+    titles = similar_forms(records, records, min_title_score).where("form != match")
+    firsts = records.groupBy("form").agg(F.min("doc").alias("other"))
+    across = lookup(records, lookup(titles, firsts, {"form": "match"}), "form", "inner")
+    alike = OrderedGroups.of(records, "form", ["enrollment", "date_registration", "doc"])
+    within = alike.previous("doc", "other").frame().withColumn("score", F.lit(1.0))
+    ordered = "least(doc, other) AS doc_a", "greatest(doc, other) AS doc_b", "score"
+    pairs = across.selectExpr(*ordered).union(within.dropna(subset="other").selectExpr(*ordered))
+    pairs = pairs.distinct()
     for side in ("a", "b"):
-        pairs = lookup(
-            pairs, profiles.select("doc", F.struct("*").alias(side)), {"doc": f"doc_{side}"}
-        )
+        described = records.drop("words").select("doc", F.struct("*").alias(side))
+        pairs = lookup(pairs, described, {"doc": f"doc_{side}"})
     scored = pairs.select("doc_a", "doc_b", _record_similarity().alias("score"))
     return materialize(scored).where(F.col("score") >= min_score)
 
