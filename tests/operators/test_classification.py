@@ -31,3 +31,12 @@ def test_precision_and_recall_per_class(table):
         quality_by_class(df, "kind", "guess"),
         [("a", 2, 1, 1.0, 0.5), ("b", 1, 3, 1 / 3, 1.0), ("c", 1, 0, None, 0.0)],
     )
+
+
+def test_a_long_tail_of_labels_is_learned_from_and_the_fit_converges(spark):
+    kind = "CASE id % 3 WHEN 0 THEN 'apple' WHEN 1 THEN 'leek' ELSE 'typo' || id END AS kind"
+    examples = spark.range(3003).selectExpr(kind).select("kind", tokens(["kind"], {}))
+    model = TokenClassifier.fit(examples, "kind")
+    guesses = model.with_prediction(examples, "guess").groupBy("guess").count()
+    assert_rows(guesses, [("apple", 1001), ("leek", 1001), ("typo1001", 1001)])
+    assert model.fit_summary().first().converged

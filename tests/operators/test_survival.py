@@ -108,13 +108,12 @@ def test_bootstrap_of_nobody_is_zero(table):
     assert_rows(bootstrap_incidence(table([], SUBJECTS), [30], 10, 0), [(30, 0.0, 0.0, 0.0)])
 
 
-@pytest.mark.parametrize("max_local_patterns", [0, 1000], ids=["in Spark", "local"])
-def test_turnbull_equals_kaplan_meier_under_right_censoring(remission, max_local_patterns):
+def test_turnbull_equals_kaplan_meier_under_right_censoring(remission):
     treated = remission.where("NOT placebo")
     intervals = treated.selectExpr(
         "time - int(event) AS after_day", "if(event, time, NULL) AS by_day"
     )
-    found = {row.by_day: row.incidence for row in turnbull(intervals, max_local_patterns).collect()}
+    found = {row.by_day: row.incidence for row in turnbull(intervals).collect()}
     steps = survival.kaplan_meier(treated).where("n_event > 0").collect()
     assert found == pytest.approx(
         {row.time: 1 - row.survival for row in steps} | {None: 1}, abs=1e-5
@@ -125,3 +124,10 @@ def test_turnbull_of_one_subject_or_none(table):
     schema = "after_day int, by_day int"
     assert_rows(turnbull(table([(None, 4)], schema)), [(None, 4, 1.0, 1.0)])
     assert_rows(turnbull(table([], schema)), [])
+
+
+def test_a_far_maximum_is_reached_and_told_from_none_at_all(spark):
+    rows = spark.range(200_000).selectExpr("1.0D AS one", "double(id % 2) AS x", "id")
+    nearly = logistic_regression(rows.selectExpr("*", "(x = 1) != (id < 2) AS y"), ["one", "x"], "y")
+    assert nearly.estimates["x"][0] == pytest.approx(23.025831, abs=1e-5)
+    assert not logistic_regression(rows.selectExpr("*", "x = 1 AS y"), ["one", "x"], "y").estimates

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import constant
 from trialtide.operators.reshape import stack
-from trialtide.sources.small import collect_if_small, literal_table
-
-MAX_CLASSES = 1000
+from trialtide.sources.small import literal_table
 
 _N_FEATURES = 1 << 14
-_MAX_ITERATIONS = 25
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 10_000
 # The ridge penalty is that of a fixed prior, so its weight per row falls as the rows grow.
 _PRIOR_PRECISION = 3.0
 
@@ -56,24 +55,36 @@ class TokenClassifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
-        """Train on rows with `tokens` and a non-null label."""
+    def fit(cls, examples: DataFrame, label: str, min_share: float = 0.002) -> TokenClassifier:
+        """Train on all rows, which have `tokens` and a non-null label, until the fit converges.
+
+        Hand-typed labels have a long tail of misspellings. Those with less than `min_share` of
+        the rows are learned as one class, named after the commonest of them.
+        """
         text = F.col(label).cast("string")
-        counts = collect_if_small(examples.groupBy(text).count(), MAX_CLASSES)
-        if counts is None:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many to be a class")
-        classes = sorted(name for name, _ in counts)
+        n_rows = examples.count()
+        counts = examples.groupBy(text.alias("name")).count()
+        is_common = F.col("count") >= min_share * n_rows
+        pooled = counts.where(~is_common).orderBy(F.desc("count"), "name").take(1)
+        classes = [row.name for row in pooled + sorted(counts.where(is_common).collect())]
         if len(classes) < 2:
             return cls(examples.sparkSession, classes, None)
-        class_no = F.array_position(constant(classes, "array<string>"), text) - 1.0
+        class_no = F.greatest(F.array_position(constant(classes, "array<string>"), text), F.lit(1))
         regression = LogisticRegression(
             maxIter=_MAX_ITERATIONS,
-            regParam=_PRIOR_PRECISION / sum(n for _, n in counts),
+            tol=_TOLERANCE,
+            regParam=_PRIOR_PRECISION / n_rows,
             standardization=False,
         )
-        training = _with_features(examples.select("tokens", class_no.alias("label")))
+        training = _with_features(examples.select("tokens", (class_no - 1.0).alias("label")))
         return cls(examples.sparkSession, classes, regression.fit(training))
 
+    def fit_summary(self) -> DataFrame:
+        """One row on a classifier just trained: its classes, iterations and whether it converged."""
+        n_iterations = self.model.summary.totalIterations if self.model else 0
+        row = len(self.classes), n_iterations, n_iterations < _MAX_ITERATIONS
+        return literal_table(self.spark, [row], "n_classes int, n_iterations int, converged boolean")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenClassifier:
         """Read what `save` wrote."""

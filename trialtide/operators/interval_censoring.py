@@ -14,10 +14,7 @@ from trialtide.operators.reshape import stack
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 
-MAX_LOCAL_PATTERNS = 1_000_000
-
 _TOLERANCE = 1e-6
-_MAX_ITERATIONS = 10_000
 _STEP_SIZES = (1, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
 
 
@@ -29,15 +26,15 @@ class _Slopes(NamedTuple):
     curvature: np.ndarray
 
 
-_Evaluate = Callable[[np.ndarray], _Slopes]
+_Evaluate = Callable[..., list[_Slopes]]
 
 
-def turnbull(subjects: DataFrame, max_local_patterns: int = MAX_LOCAL_PATTERNS) -> DataFrame:
+def turnbull(subjects: DataFrame) -> DataFrame:
     """The maximum-likelihood `mass`, and its running sum `incidence`, per innermost interval.
 
     A subject's event lies in (`after_day`, `by_day`], null meaning unbounded. Spark counts the
-    subjects per distinct interval. If there are few enough of those, the iterations run on a
-    local copy of the counts; otherwise each one is a Spark aggregate.
+    subjects per distinct interval. Each step of the fit is then one aggregate over those counts,
+    which brings back a row per calendar day.
     """
     bounds = subjects.select(
         fill_missing(F.col("after_day").cast("double"), -inf).alias("after"),
@@ -45,8 +42,8 @@ def turnbull(subjects: DataFrame, max_local_patterns: int = MAX_LOCAL_PATTERNS)
     )
     patterns = materialize(bounds.groupBy("after", "by").count())
     # Both sets hold calendar days, so neither grows with the number of subjects.
-    starts, ends, n_patterns, n = patterns.agg(
-        F.collect_set("after"), F.collect_set("by"), F.count("*"), F.sum("count")
+    starts, ends, n = patterns.agg(
+        F.collect_set("after"), F.collect_set("by"), F.sum("count")
     ).first()
     starts, ends = set(starts), set(ends)
     days = sorted(starts | ends)
@@ -56,8 +53,7 @@ def turnbull(subjects: DataFrame, max_local_patterns: int = MAX_LOCAL_PATTERNS)
     if innermost:
         # The point of the distribution function that a day reads: the intervals closed by then.
         points = np.searchsorted([end for _, end in innermost], days, side="right")
-        sums = _local_sums if n_patterns <= max_local_patterns else _distributed_sums
-        distribution = _maximize(sums(patterns, days, points), len(innermost), n)
+        distribution = _maximize(_sums(patterns, days, points), len(innermost), n)
 
     rows = (
         (*(None if isinf(day) else int(day) for day in interval), mass, incidence)
@@ -67,39 +63,27 @@ def turnbull(subjects: DataFrame, max_local_patterns: int = MAX_LOCAL_PATTERNS)
     return literal_table(subjects.sparkSession, rows, schema)
 
 
-def _local_sums(patterns: DataFrame, days: list[float], points: np.ndarray) -> _Evaluate:
-    after, by, counts = (column.to_numpy() for column in patterns.toArrow().columns)
-    lower, upper = (points[np.searchsorted(days, bound)] for bound in (after, by))
-
-    def evaluate(distribution: np.ndarray) -> _Slopes:
-        chance = distribution[upper] - distribution[lower]
-
-        def per_point(terms: np.ndarray, lower_sign: int) -> np.ndarray:
-            size = len(distribution)
-            return np.bincount(upper, terms, size) + lower_sign * np.bincount(lower, terms, size)
-
-        gradient, curvature = per_point(counts / chance, -1), per_point(counts / chance**2, 1)
-        return _Slopes((counts * np.log(chance)).sum(), gradient, curvature)
-
-    return evaluate
-
-
-def _distributed_sums(patterns: DataFrame, days: list[float], points: np.ndarray) -> _Evaluate:
+def _sums(patterns: DataFrame, days: list[float], points: np.ndarray) -> _Evaluate:
+    """A function that evaluates any number of distribution functions in one aggregate."""
     calendar = literal_table(patterns.sparkSession, zip(days, points), "day double, point int")
     placed = patterns.join(calendar.toDF("after", "lower"), "after")
-    placed = materialize(placed.join(calendar.toDF("by", "upper"), "by"))
+    placed = placed.join(calendar.toDF("by", "upper"), "by")
+    counted = placed.groupBy("lower", "upper").agg(F.sum("count").alias("count"))
     ends = [{"point": F.col("upper"), "sign": 1}, {"point": F.col("lower"), "sign": -1}]
+    terms = materialize(stack(counted, ends, keep=counted.columns))
+    chance = F.expr("get(values, upper) - get(values, lower)")
+    sums = (
+        F.expr("sum(count * if(chance > 0, ln(chance), double('-inf'))) / 2"),
+        F.expr("sum(sign * try_divide(count, chance))"),
+        F.expr("sum(try_divide(count, chance * chance))"),
+    )
 
-    def evaluate(distribution: np.ndarray) -> _Slopes:
-        values = constant(distribution.tolist(), "array<double>")
-        chances = placed.withColumn("chance", F.get(values, "upper") - F.get(values, "lower"))
-        sums = stack(chances, ends, keep=["count", "chance"]).groupBy("point").agg(
-            F.expr("sum(count * if(chance > 0, ln(chance), double('-inf'))) / 2"),
-            F.expr("sum(sign * try_divide(count, chance))"),
-            F.expr("sum(try_divide(count, chance * chance))"),
-        )
-        _, value, gradient, curvature = np.array(sorted(sums.collect()), dtype=float).T
-        return _Slopes(value.sum(), gradient, curvature)
+    def evaluate(*distributions: np.ndarray) -> list[_Slopes]:
+        tried = constant([values.tolist() for values in distributions], "array<array<double>>")
+        rows = terms.select("*", F.posexplode(tried).alias("attempt", "values"))
+        found = rows.withColumn("chance", chance).groupBy("attempt", "point").agg(*sums).collect()
+        attempts = np.split(np.array(sorted(found), dtype=float), len(distributions))
+        return [_Slopes(own[:, 2].sum(), own[:, 3], own[:, 4]) for own in attempts]
 
     return evaluate
 
@@ -108,24 +92,19 @@ def _distributed_sums(patterns: DataFrame, days: list[float], points: np.ndarray
 def _maximize(evaluate: _Evaluate, n_intervals: int, n: int) -> np.ndarray:
     """Alternate self-consistency and convex minorant steps (Wellner and Zhan 1997)."""
     distribution = np.linspace(0, 1, n_intervals + 1)
-    here = evaluate(distribution)
-    for _ in range(_MAX_ITERATIONS):
-        # At the maximum, no interval would gain from more mass.
-        gain = -np.cumsum(here.gradient)[:-1] / n
-        if gain.max() <= 1 + _TOLERANCE:
-            return distribution
+    (here,) = evaluate(distribution)
+    # At the maximum, no interval would gain from more mass.
+    while (gain := -np.cumsum(here.gradient)[:-1] / n).max() > 1 + _TOLERANCE:
         running = np.cumsum(np.diff(distribution) * gain)
         distribution = np.concatenate([[0], running / running[-1]])
-        here = evaluate(distribution)
+        (here,) = evaluate(distribution)
         newton = distribution + here.gradient / here.curvature
         inner = _isotonic(newton[1:-1], here.curvature[1:-1]).clip(0, 1)
-        for size in _STEP_SIZES:
-            proposal = (1 - size) * distribution + size * np.concatenate([[0], inner, [1]])
-            there = evaluate(proposal)
-            if there.value >= here.value:
-                distribution, here = proposal, there
-                break
-    raise ArithmeticError("The interval-censored estimate did not converge")
+        aim = np.concatenate([[0], inner, [1]])
+        proposals = [(1 - size) * distribution + size * aim for size in _STEP_SIZES]
+        options = [*zip(proposals, evaluate(*proposals)), (distribution, here)]
+        distribution, here = max(options, key=lambda option: option[1].value)
+    return distribution
 
 
 def _isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:

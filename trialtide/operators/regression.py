@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from trialtide.sources.scratch import materialize
 
-_MAX_EVALUATIONS = 30
-_STEP_TOLERANCE = 1e-8
+_FLAT_GAIN = 1e-13
+_RUNAWAY_STEP = 1e-3
 _TERMS_ADDED_SINGLY = 2000
 
 
@@ -150,21 +150,26 @@ def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
 def _maximize(
     evaluate: Callable[[np.ndarray], Likelihood], terms: Sequence[str]
 ) -> dict[str, tuple[float, float]]:
-    """Newton's method from zero, halving any step that lowers the likelihood."""
+    """Newton's method from zero, halving any step that lowers the likelihood.
+
+    It runs until a step has nothing left to gain. At a maximum that step is tiny. If it is still
+    long, the likelihood only levels off towards infinity, and there are no estimates.
+    """
     best, step, best_value = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
-    for _ in range(_MAX_EVALUATIONS):
+    while True:
         here = evaluate(best + step)
         is_finite = np.isfinite(here.value) and np.isfinite(here.information).all()
         if not is_finite and not step.any():
-            break
-        if not is_finite or here.value < best_value - 1e-10 * abs(best_value):
+            return {}
+        if not is_finite or here.value < best_value - 1e-10 * (1 + abs(best_value)):
             step = step / 2
             continue
         if np.linalg.matrix_rank(here.information) < len(terms):
-            break
+            return {}
         covariance = np.linalg.inv(here.information)
         best, best_value, step = best + step, here.value, covariance @ here.gradient
-        if np.abs(step).max() < _STEP_TOLERANCE:
+        if here.gradient @ step < _FLAT_GAIN:
+            if np.abs(step).max() > _RUNAWAY_STEP:
+                return {}
             errors = np.sqrt(np.diag(covariance))
             return dict(zip(terms, zip((best + step).tolist(), errors.tolist())))
-    return {}

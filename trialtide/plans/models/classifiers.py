@@ -73,6 +73,7 @@ def predict_manual_screening(
     )
     model = TokenClassifier.fit(examples.where("split = 'train'"), "label")
     store.publish(SCREENING_MODEL, model.save)
+    store.report("manual_screening_fit", model.fit_summary())
 
     scored = materialize(score_records(model, examples).drop("tokens"))
     store.report(
@@ -99,6 +100,7 @@ def classify_publication_type(
     )
     model = TokenClassifier.fit(examples.where("split = 'train'"), "pub_type")
     store.publish(PUBLICATION_TYPE_MODEL, model.save)
+    store.report("publication_type_fit", model.fit_summary())
 
     typed = materialize(model.with_prediction(examples, "predicted_type").drop("tokens"))
     held_out = typed.where("split = 'test'")
