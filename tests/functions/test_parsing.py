@@ -1,10 +1,6 @@
-import csv
-import io
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
@@ -44,25 +40,10 @@ def values_of(spark, records):
     return evaluate(spark, values, records, "x string")
 
 
-@given(st.lists(st.lists(st.text('aNA,"\n\r\\ \té', max_size=6), min_size=2), min_size=20))
-def test_records_split_as_the_standard_library_wrote_them(spark, rows):
-    file = io.StringIO()
-    csv.writer(file).writerows(rows)
-    (records,) = evaluate(spark, csv_text.split_file("x"), [file.getvalue()], "x string")
-    trimmed = [[value.strip(" \t") for value in row] for row in rows]
-    expected = [[None if value in ("", "NA") else value for value in row] for row in trimmed]
-    assert values_of(spark, records) == expected
-
-
 def test_broken_quoting_is_not_repaired(spark):
     assert values_of(spark, ['a,"open', 'a"b,c', '"a" ,b', '"a"b"']) == [None] * 4
 
 
-def test_an_open_quote_spoils_only_its_own_line(spark):
-    records = evaluate(spark, csv_text.split_file("x"), ['a,"b\nc,d\n"e\nf",g'], "x string")
-    assert records == [['a,"b', "c,d", '"e\nf",g']]
-
-
 def test_very_long_fields_and_records_do_not_overflow_the_stack(spark):
     long_field, long_record = '"' + 'x""' * 200_000 + '"', "x," * 50_000 + "x"
     assert values_of(spark, [long_field, long_record]) == [['x"' * 200_000], ["x"] * 50_001]
@@ -73,3 +54,4 @@ def test_header_names_are_clean_and_numbered(spark):
     assert evaluate(spark, names, ['StartDate," Trial,  ID?",ÄÖ,,Notes,notes:'], "x string") == [
         ["start_date", "trial_id", "x", "x_2", "notes", "notes_2"]
     ]
+    assert evaluate(spark, names, ["a,a,a_2"], "x string") == [["a", "a_2", "a_2_2"]]

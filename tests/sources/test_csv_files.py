@@ -5,7 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import assert_rows
-from trialtide.plans.ingest.csv_sources import import_sources, scan_form_export, scan_source
+from trialtide.operators.checks import DataQualityError
+from trialtide.plans.ingest.csv_sources import (
+    import_source_files,
+    import_sources,
+    import_survey_files,
+    scan_form_export,
+    scan_source,
+)
 from trialtide.sources import csv_files
 from trialtide.sources.raw import RawTables, SchemaError
 from trialtide.sources.schemas import FINDING_FIELDS
@@ -78,7 +85,72 @@ def test_a_sheet_without_a_needed_column_is_refused(spark, tmp_path):
 
 def test_form_export_takes_its_names_from_the_second_header(spark, tmp_path):
     lines = ["Q1,Q2,Q3", "Start Date,Finished,Progress", "{},{},{}", "2020-10-06 09:00:13,True,100"]
-    (tmp_path / "form.csv").write_text("\r\n".join(lines))
-    (response,) = scan_form_export(spark, str(tmp_path / "form.csv")).collect()
+    for name in ("one.csv", "two.csv"):
+        (tmp_path / name).write_text("\r\n".join(lines))
+    response, same = scan_form_export(spark, str(tmp_path)).collect()
+    assert response == same
     started = datetime(2020, 10, 6, 9, 0, 13)
     assert response.asDict() == {"start_date": started, "finished": True, "progress": 100}
+
+
+def test_faulty_records_are_quarantined_or_refused(spark, tmp_path):
+    lines = [
+        ",".join(FINDING_FIELDS),
+        'A,,,,,,,,,,"open',
+        "B,,,,,7,,,2020-05-01,,",
+        "C,,,,,,,,,,,surplus",
+        "D,short",
+        "E,,,,,-12,,,2020,2020-05-01 junk,",
+    ]
+    (tmp_path / "2020-11-09_results.csv").write_text("\n".join(lines))
+    faults = []
+    rows = scan_source(spark, str(tmp_path), "manual_results", faults.append)
+    assert_rows(
+        rows.select("trialid", "pmid", "date_publication", "date_completion"),
+        [("B", 7, date(2020, 5, 1), None), ("E", None, None, None)],
+    )
+    assert_rows(
+        faults[0].drop("path"),
+        [(no, "malformed", None, lines[no - 1]) for no in (2, 4, 5)]
+        + [(6, "bad_value", ["pmid", "date_publication", "date_completion"], lines[5])],
+    )
+    with pytest.raises(DataQualityError):
+        csv_files.scan_csv(spark, str(tmp_path))
+
+
+def test_landed_files_are_loaded_once_also_after_a_stop(spark, tmp_path, store, stop_before):
+    def land(name, *records):
+        (tmp_path / name).write_text("\n".join([",".join(["row_no", *FINDING_FIELDS]), *records]))
+
+    land("2020-11-09_manual-results.csv", "1,A,,,,,,,,2020,,", "2,short")
+    import_source_files(spark, str(tmp_path), store.root)
+    land("2021-02-01_manual_results.csv", '3,BB,,,,,,,,2020-05-01,,"two\nlines"', "4,short")
+    with stop_before("loaded_files/manual_results"):
+        import_source_files(spark, str(tmp_path), store.root)
+    profile = import_source_files(spark, str(tmp_path), store.root)
+
+    counts = {row[1]: row[2:] for row in profile.where("table_name = 'manual_results'").collect()}
+    assert counts["trialid"] == (2, 2, 0, 0, 2, 3)
+    assert counts["date_publication"] == (2, 2, 1, 1, 1, 0)
+    raw = RawTables(spark, store.root)
+    raw.check_schemas("manual_results", "ictrp_trials")
+    assert_rows(raw.latest("manual_results").select("row_no", "comments"), [(3, "two\nlines")])
+
+
+def test_every_line_of_the_form_exports_is_accounted_for(spark, tmp_path, store):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text('Q1,Q2\nSearcher,"Trial\nID"\n{},{}\nx,"open\n"y\nz",T1\n')
+    (landing / "b.csv").write_text("Q1\nTrial ID\n{}\nT2\nT3,surplus\n")
+    rows = import_survey_files(spark, str(landing), store.root)
+    assert_rows(
+        rows.select("file_name", "line_no", "n_lines", "status", "searcher", "trial_id"),
+        [
+            ("a.csv", 5, 1, "malformed", None, None),
+            ("a.csv", 6, 2, "ok", "y\nz", "T1"),
+            ("b.csv", 4, 1, "ok", None, "T2"),
+            ("b.csv", 5, 1, "malformed", None, None),
+        ],
+    )
+    set_aside = store.load("quarantine/search_responses").select("line_no", "csv_text")
+    assert_rows(set_aside, [(5, 'x,"open'), (5, "T3,surplus")])

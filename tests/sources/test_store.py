@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_rows
 from trialtide.sources.increments import AppendTable, KeyedTable
-from trialtide.sources.scratch import materialize, shared_folder
+from trialtide.sources.scratch import materialize, release, shared_folder
 from trialtide.sources.store import Store
 
 
@@ -71,3 +71,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_scratch_tables_can_be_released(spark, store):
+    tables = materialize(spark.range(1)), store.save("numbers", spark.range(1))
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [path.exists() for path in paths] == [False, True]

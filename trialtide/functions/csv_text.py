@@ -13,19 +13,28 @@ from trialtide.functions.text import ascii_lower
 
 MISSING = "NA"
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'{_QUOTED}|[^",]*+'
-_FIELD_IN_FILE = rf'{_QUOTED}|[^",\r\n]*+'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_INSIDE}"|[^",]*+'
+_UNTIL_OPEN = rf'(?:(?:{_FIELD}),)*+"{_INSIDE}'
 
 # Rewrites that turn a column label into words joined by underscores, in order.
 NAME_REWRITES = (("(?<=[a-z])(?=[A-Z])", "_"), ("[^A-Za-z0-9]+", "_"), ("^_|_$", ""))
 UNNAMED = "x"
 
 
-def split_file(text: ColumnOrName) -> Column:
-    """A file's records without their line ends. Where quoting is broken, a line is a record."""
-    record = rf"(?:{_FIELD_IN_FILE})(?:,(?:{_FIELD_IN_FILE}))*+|[^\r\n]*+"
-    return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)({record})(?:\r\n?|\n|\z)"), 1)
+def opens_quote(line: Column) -> Column:
+    """Whether a record that starts with this line is inside a quoted field at the line's end."""
+    return line.rlike(rf"\A{_UNTIL_OPEN}\z")
+
+
+def stays_quoted(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return ~line.contains('"') | line.rlike(rf'\A{_INSIDE}(?:",{_UNTIL_OPEN})?\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field completes its record."""
+    return line.rlike(rf'\A{_INSIDE}"(?:,(?:{_FIELD}))*+\z')
 
 
 def split_record(text: ColumnOrName) -> Column:
@@ -61,11 +70,15 @@ def header_names(fields: ColumnOrName) -> Column:
     return F.transform(fields, _clean_name)
 
 
-def number_repeats(names: ColumnOrName) -> Column:
-    """Add _2, _3 and so on to the names that occur earlier in the array."""
-
+def _number_repeats_once(names: Column) -> Column:
     def numbered(name: Column, place: Column) -> Column:
         earlier = F.size(F.filter(F.slice(names, 1, place), lambda other: other == name))
         return F.concat_ws("_", name, F.when(earlier > 0, earlier + 1))
 
-    return F.transform(names, numbered)
+    return F.when(F.array_distinct(names) == names, names).otherwise(F.transform(names, numbered))
+
+
+def number_repeats(names: ColumnOrName) -> Column:
+    """Add _2, _3 and so on to the names that occur earlier in the array, until all differ."""
+    names = as_column(names).cast("array<string>")
+    return F.aggregate(names, names, lambda so_far, _: _number_repeats_once(so_far))

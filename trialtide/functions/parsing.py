@@ -4,6 +4,9 @@ Spark's casts are lenient: '2020' is a date and '1' a boolean. These parsers acc
 form each and give null for everything else, whether or not ANSI mode is on.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,29 @@ def parse_timestamp(column: ColumnOrName) -> Column:
     return _parse(column, _DAY + r" \d{2}:\d{2}:\d{2}", "timestamp_ntz")
 
 
+Parser = Callable[[ColumnOrName], Column]
+
+# How a value of each declared type is written in a CSV file.
+_WRITTEN_FORMS = {
+    "boolean": "(?i)true|false",
+    "int": r"-?\d++",
+    "bigint": r"-?\d++",
+    "double": r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?",
+    "date": _DAY,
+    "timestamp_ntz": _DAY + r" \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?",
+}
+
+
+def parsers_for(types: Mapping[str, str]) -> dict[str, Parser]:
+    """A strict parser for each column with a declared type."""
+    return {
+        name: partial(_parse, form=_WRITTEN_FORMS[kind], data_type=kind)
+        if kind != "string"
+        else as_column
+        for name, kind in types.items()
+    }
+
+
 # The types that text can be inferred to have, narrowest first.
 PARSERS = {
     "boolean": parse_boolean,

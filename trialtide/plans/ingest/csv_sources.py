@@ -1,56 +1,179 @@
 """Turning a study's CSV files into the raw tables that all jobs read."""
 
 from collections.abc import Mapping
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialtide.functions.numbers import sum_or_zero
+from trialtide.functions.parsing import parse_date, parse_digits, parsers_for
 from trialtide.operators.columns import clean_names, infer_types
+from trialtide.operators.joins import complete
 from trialtide.operators.ranking import with_position
-from trialtide.plans.ingest.search_form import HEADER_RECORDS, LABEL_RECORD
-from trialtide.sources.csv_files import scan_csv, scan_records
-from trialtide.sources.raw import SchemaError
-from trialtide.sources.schemas import RAW_SCHEMAS
+from trialtide.operators.reshape import stack, summary_rows, union_labelled
+from trialtide.plans.ingest.search_form import HEADER_RECORDS, LABEL_RECORD, SearchForm
+from trialtide.session import run_together
+from trialtide.sources import files
+from trialtide.sources.csv_files import FAULT_SCHEMA, OnFaults, Sheets, refuse_faults
+from trialtide.sources.csv_records import find_records, scan_records
+from trialtide.sources.increments import AppendTable
+from trialtide.sources.raw import RawTables
+from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 from trialtide.sources.scratch import materialize
+from trialtide.sources.small import literal_table
+from trialtide.sources.store import Store
+
+SOURCE_TABLES = (
+    "ictrp_trials",
+    "registry_scrapes",
+    "manual_trials",
+    "manual_results",
+    "verified_results",
+)
 
 # Columns that a sheet may lack: slots nobody needed, notes, and the time of a one-off scrape.
 _OPTIONAL_PREFIXES = ("cross_reg_", "comments", "scraped_at")
 _DATE_IN_PATH = r".*/(\d{4}-\d{2}-\d{2})_"
+_DATED_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]_"
+
+
+def _typed_rows(records: DataFrame, parsers: Mapping, on_faults: OnFaults) -> DataFrame:
+    """The readable records, dated by the start of their file's or folder's name."""
+    parsers = {name: parse for name, parse in parsers.items() if name != "snapshot_date"}
+    sheets = Sheets(records)
+    sheets.require([name for name in parsers if not name.startswith(_OPTIONAL_PREFIXES)])
+    rows = sheets.parse(parsers, on_faults).select("path", "line_no", "values.*")
+    return rows.withColumn("snapshot_date", parse_date(F.regexp_extract("path", _DATE_IN_PATH, 1)))
 
 
-def scan_source(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """CSV files with one header as a raw table, numbered in the order of files and records.
+def scan_source(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    on_faults: OnFaults = refuse_faults,
+    crlf: bool = False,
+) -> DataFrame:
+    """Hand-kept CSV files as a raw table, numbered in the order of files and records.
 
-    Columns are found by name, and values that do not fit their type become null. A sheet's
-    `snapshot_date` is the date that its file or folder name starts with.
+    Columns are found by name. See `Sheets.parse` for what happens to faulty records.
     """
     declared = RAW_SCHEMAS[table]
     if "csv_text" in declared:
-        return scan_records(spark, path).select(*declared)
-    ordinal, *columns = declared
-    texts = scan_csv(spark, path).withColumn("_file", F.col("_metadata.file_path"))
-    texts = texts.withColumn("snapshot_date", F.regexp_extract("_file", _DATE_IN_PATH, 1))
-    absent = [name for name in columns if name not in texts.columns]
-    if required := [name for name in absent if not name.startswith(_OPTIONAL_PREFIXES)]:
-        raise SchemaError(f"{path} lacks the columns {required} of {table}")
-
-    typed = texts.withColumns(dict.fromkeys(absent, F.lit(None))).select(
-        *(F.col(name).try_cast(declared[name]).alias(name) for name in columns),
-        "_file",
-        F.monotonically_increasing_id().alias("_record"),
-    )
-    return with_position(materialize(typed), ["_file", "_record"], ordinal).select(*declared)
+        return scan_records(spark, path, crlf).select(*declared)
+    ordinal, *_ = declared
+    parsers = {
+        name: parse_digits if name == "pmid" else parse
+        for name, parse in parsers_for(declared).items()
+        if name != ordinal
+    }
+    rows = _typed_rows(find_records(spark, path, crlf), parsers, on_faults)
+    return with_position(rows, ["path", "line_no"], ordinal).select(*declared)
+
 
+def import_sources(
+    spark: SparkSession, paths: Mapping[str, str], data_dir: str, crlf: bool = False
+) -> None:
+    """Write each named raw table from its CSV path or pattern, quarantining faulty records.
 
-def import_sources(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -> None:
-    """Write the raw table of each given name from its CSV path or pattern. None is overwritten."""
+    For files that carry no row numbers. No table is overwritten.
+    """
     for table, path in paths.items():
-        scan_source(spark, path, table).write.parquet(f"{data_dir}/{table}.parquet")
+        quarantine = partial(Store(spark, data_dir).quarantine, table)
+        scan_source(spark, path, table, quarantine, crlf).write.parquet(f"{data_dir}/{table}.parquet")
+
+
+def import_source_files(
+    spark: SparkSession, landing_dir: str, out_dir: str | None = None, crlf: bool = False
+) -> DataFrame:
+    """Add the newly landed CSV files to the raw tables in `out_dir`, and profile those tables.
+
+    A file's name holds its table's name and, for a hand-kept sheet, starts with the snapshot's
+    date: `2020-12-14_manual-results.csv`. Malformed records are left out and unreadable values
+    become null; both kinds of record are quarantined with their file, line and text.
+    """
+    store = Store(spark, out_dir)
+    imports = (partial(_import_table, store, landing_dir, table, crlf) for table in SOURCE_TABLES)
+    return union_labelled(dict(zip(SOURCE_TABLES, run_together(spark, *imports))), "table_name")
+
+
+def _import_table(store: Store, landing_dir: str, table: str, crlf: bool) -> DataFrame:
+    """Load the new files as one batch, which counts once its folder has been moved into place."""
+    spark, declared = store.spark, RAW_SCHEMAS[table]
+    folder = f"{store.root}/{table}.parquet"
+    batch_no = len(files.glob(spark, folder, "batch-*"))
+    loaded = AppendTable(store, f"loaded_files/{table}", "name string")
+    faults = AppendTable(store, f"quarantine/{table}", FAULT_SCHEMA)
+
+    prefix = _DATED_NAME if "snapshot_date" in declared else "*"
+    landed = files.glob(spark, landing_dir, f"{prefix}{table.replace('_', '?')}*.csv")
+    known = {row.name for row in loaded.read(before=batch_no).collect()}
+    new = {name: path for path in landed if (name := path.rpartition("/")[2]) not in known}
+    if new or not batch_no:
+        rows = literal_table(spark, [], ddl(declared))
+        if new:
+            records = find_records(spark, [*map(files.escape_glob, new.values())], crlf)
+            quarantine = partial(faults.append, batch_no=batch_no)
+            rows = _typed_rows(records, parsers_for(declared), quarantine).select(*declared)
+        loaded.append(literal_table(spark, zip(new), "name string"), batch_no)
+        unfinished = f"{store.root}/unfinished-{uuid4().hex}"
+        rows.write.parquet(unfinished)
+        files.rename(spark, unfinished, f"{folder}/batch-{batch_no:06d}")
+    return _profile(RawTables(spark, store.root).read(table), faults.read())
+
+
+def _profile(rows: DataFrame, faults: DataFrame) -> DataFrame:
+    stored = (
+        {
+            "column_name": name,
+            "n_rows": F.count("*"),
+            "n_missing": F.count_if(F.isnull(name)),
+            "n_chars": sum_or_zero(F.length(name) if kind == "string" else F.lit(0)),
+        }
+        for name, kind in rows.dtypes
+    )
+    rejected = (
+        {
+            "column_name": name,
+            "n_malformed": F.count_if(F.col("status") == "malformed"),
+            "n_bad": F.count_if(F.array_contains("bad_columns", name)),
+        }
+        for name in rows.columns
+    )
+    cells = ({"column_name": name, "value": F.col(name).cast("string")} for name in rows.columns)
+    values = stack(rows, cells).distinct().groupBy("column_name")
+    names = literal_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return (
+        complete(values.agg(F.count("value").alias("n_distinct")), names, "n_distinct")
+        .join(summary_rows(rows, stored), "column_name")
+        .join(summary_rows(faults, rejected), "column_name")
+        .select("column_name", "n_rows", "n_malformed", "n_bad", "n_missing", "n_distinct", "n_chars")
+    )
+
+
+def import_survey_files(
+    spark: SparkSession, landing_dir: str, out_dir: str | None = None, crlf: bool = False
+) -> DataFrame:
+    """Load a folder of search form exports, accounting for every line below their headers.
+
+    Readable responses are stored, and the other records are quarantined with their text.
+    """
+    records = materialize(scan_records(spark, files.escape_glob(landing_dir), crlf))
+    form, store = SearchForm(records.drop("folder", "path")), Store(spark, out_dir)
+    responses, rejected = run_together(
+        spark,
+        lambda: store.save("search_responses", form.responses(keep=["line_no", "n_lines"])),
+        lambda: store.quarantine("search_responses", form.rejected()),
+    )
+    place, values = responses.columns[:3], responses.columns[3:]
+    rows = union_labelled({"ok": responses, "malformed": rejected.select(place)}, "status")
+    return rows.select(*place, "status", *values)
 
 
-def scan_form_export(spark: SparkSession, path: str) -> DataFrame:
-    """One export file of the search form with all of its columns, cleanly named and typed."""
-    records = scan_csv(spark, path, header=False)
-    labels = records.take(HEADER_RECORDS)[LABEL_RECORD - 1]
-    responses = records.where(F.monotonically_increasing_id() >= HEADER_RECORDS)
-    return infer_types(clean_names(responses.toDF(*(label or "" for label in labels))))
+def scan_form_export(
+    spark: SparkSession, path: str, on_faults: OnFaults = refuse_faults
+) -> DataFrame:
+    """Exports of the search form that share one layout, with all columns named and typed."""
+    sheets = Sheets(find_records(spark, path, crlf=True), LABEL_RECORD, HEADER_RECORDS)
+    return infer_types(clean_names(sheets.table({}, on_faults)))

@@ -4,6 +4,8 @@ An export starts with three header records: question codes, column labels and to
 columns' number, order and spelling change from one export to the next.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ class SearchForm:
         records = self._split(self._layouts, "left").withColumn("reason", reason)
         return records.dropna(subset="reason").select(*self._bodies.columns, "reason")
 
-    def responses(self) -> DataFrame:
+    def responses(self, keep: Sequence[str] = ("record_no",)) -> DataFrame:
         """One typed row per readable response. A column that a file lacks is null."""
         wanted = [*_TEXT_COLUMNS, *_TYPED_COLUMNS]
         places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
@@ -72,7 +74,7 @@ class SearchForm:
         )
         return (
             self._kept(self._layouts.withColumn("places", places))
-            .select("file_name", "record_no", *values)
+            .select("file_name", *keep, *values)
             .withColumns({name: parse(name) for name, parse in _TYPED_COLUMNS.items()})
         )
 

@@ -1,5 +1,5 @@
 -- The cleaned column names of each export of the search form.
-WITH labels AS (
+WITH RECURSIVE labels AS (
     SELECT
         file_name,
         len(fields) AS width,
@@ -12,11 +12,19 @@ stems AS (
     SELECT
         *,
         trim(lower(regexp_replace(label, '[^A-Za-z0-9]+', '_', 'g')), '_') AS words,
-        coalesce(nullif(words, ''), 'x') AS stem,
-        row_number() OVER (PARTITION BY file_name, stem ORDER BY position) AS occurrence
+        coalesce(nullif(words, ''), 'x') AS stem
     FROM labels
+),
+renamed AS (
+    SELECT file_name, width, list(stem ORDER BY position) AS names FROM stems GROUP BY ALL
+    UNION ALL
+    SELECT file_name, width, list_transform(names, lambda name, place: concat_ws(
+        '_', name, nullif(len(list_filter(names[:place], lambda other: other = name)), 1)
+    ))
+    FROM renamed
+    WHERE list_unique(names) < width
 )
 SELECT
-    file_name, width, position,
-    if(occurrence = 1, stem, stem || '_' || occurrence) AS column_name
-FROM stems
+    file_name, width, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name
+FROM renamed
+WHERE list_unique(names) = width

@@ -1,15 +1,27 @@
 """CSV files in the dialect of statistics packages: a header, NA for null and doubled quotes."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialtide.functions.csv_text import MISSING, split_file, trimmed_value
-from trialtide.functions.text import as_text, column_of
+from trialtide.functions.csv_text import MISSING, field_value, split_record
+from trialtide.functions.logic import as_column, fill_missing, first_match, is_true
+from trialtide.functions.parsing import Parser, parsers_for
+from trialtide.functions.text import as_text
+from trialtide.operators.checks import require_none
+from trialtide.operators.joins import lookup
+from trialtide.operators.ranking import top_per_group
+from trialtide.sources.csv_records import find_records
 from trialtide.sources.files import escape_glob, glob
+from trialtide.sources.schemas import SchemaError
+from trialtide.sources.scratch import materialize
+
+FAULT_SCHEMA = "path string, line_no bigint, status string, bad_columns array<string>, csv_text string"
+
+OnFaults = Callable[[DataFrame], object]
 
 _DIALECT = {
     "header": True,
@@ -33,32 +45,104 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return reader.schema(schema).csv(escape_glob(path))
 
 
+def refuse_faults(faults: DataFrame) -> None:
+    """Fail if any record is faulty: what readers do unless they are given a quarantine."""
+    require_none(faults, "Some CSV records are malformed or hold unreadable values")
+
+
+class Sheets:
+    """The records of CSV files, from `find_records`, with each file's columns named by its header."""
+
+    def __init__(self, records: DataFrame, label_record: int = 1, header_records: int = 1) -> None:
+        self._records = records
+        labels = F.max(F.when(F.col("rank") == label_record, F.col("csv_text")))
+        names = F.transform(split_record("labels"), lambda name: fill_missing(field_value(name), ""))
+        self._headers = materialize(
+            top_per_group(records, "path", ["line_no"], header_records)
+            .groupBy("path")
+            .agg(labels.alias("labels"), F.max("line_no").alias("header_line"))
+            .select("path", "header_line", F.coalesce(names, F.array()).alias("names"))
+        )
+
+    def require(self, columns: Sequence[str]) -> None:
+        """Fail unless the header of every file has these columns."""
+        absent = F.array_except(F.lit(list(columns)), "names").alias("absent")
+        if found := self._headers.select("path", absent).where("size(absent) > 0").first():
+            raise SchemaError(f"{found.path} lacks the columns {found.absent}")
+
+    def parse(self, parsers: Mapping[str, Parser], on_faults: OnFaults) -> DataFrame:
+        """The `path`, `line_no` and typed `values` of each well-formed record below the headers.
+
+        A column that a file lacks is null. `on_faults` gets, with their text, the records that
+        are 'malformed' in quoting or field count and so left out, and those with a 'bad_value',
+        which stay with a null in its place.
+        """
+        places = [F.array_position("names", name).cast("int") - 1 for name in parsers]
+        return self._parse(parsers, places, on_faults)
+
+    def table(self, parsers: Mapping[str, Parser], on_faults: OnFaults) -> DataFrame:
+        """All columns, which must be the same in all files. Those without a parser stay text."""
+        layouts = [row.names for row in self._headers.select("names").distinct().take(2)]
+        if len(layouts) != 1 or not layouts[0]:
+            raise SchemaError(f"The files must share one readable header, but have {layouts}")
+        (names,) = layouts
+        distinct = {f"{no}: {name}": parsers.get(name, as_column) for no, name in enumerate(names, 1)}
+        rows = self._parse(distinct, [F.lit(place) for place in range(len(names))], on_faults)
+        return rows.select("values.*").toDF(*names)
+
+    def _parse(
+        self, parsers: Mapping[str, Parser], places: Sequence[Column], on_faults: OnFaults
+    ) -> DataFrame:
+        layouts = self._headers.select(
+            "path", "header_line", F.size("names").alias("width"), F.array(*places).alias("places")
+        )
+        # A generator is evaluated once per row; a projection would be copied into every use.
+        texts = F.transform("places", lambda place: field_value(F.get("fields", place)))
+        rows = (
+            lookup(self._records, layouts, "path", "inner")
+            .where("line_no > header_line")
+            .withColumn("fields", F.explode(F.array(split_record("csv_text"))))
+            .withColumn("texts", F.explode(F.array(texts)))
+        )
+        written = {name: F.get("texts", place) for place, name in enumerate(parsers)}
+        values = F.struct(*(parse(written[name]).alias(name) for name, parse in parsers.items()))
+        unreadable = (
+            F.when(text.isNotNull() & F.col("values")[name].isNull(), name)
+            for name, text in written.items()
+        )
+        faults = {
+            "malformed": ~is_true(F.array_size("fields") == F.col("width")),
+            "bad_value": F.size("bad_columns") > 0,
+        }
+        parsed = materialize(
+            rows.withColumn("values", values)
+            .withColumn("bad_columns", F.array_compact(F.array(*unreadable)))
+            .withColumn("status", first_match(faults, "ok"))
+            .selectExpr(
+                "path",
+                "line_no",
+                "status",
+                "if(status = 'bad_value', bad_columns, NULL) AS bad_columns",
+                "if(status = 'ok', NULL, csv_text) AS csv_text",
+                "values",
+            )
+        )
+        on_faults(parsed.where("status != 'ok'").drop("values"))
+        return parsed.where("status != 'malformed'").select("path", "line_no", "values")
+
+
 def scan_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, header: bool = True
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    on_faults: OnFaults = refuse_faults,
+    crlf: bool = False,
 ) -> DataFrame:
-    """Read hand-kept CSV files with trimmed fields. Columns not named in `types` stay text.
+    """Read CSV files strictly, with trimmed fields. Columns not named in `types` stay text.
 
-    A value that does not fit its type becomes null, and files whose headers differ are an error.
-    Quoted fields may hold line breaks, so the unit of parallelism is the file.
+    Any number of tasks can share a file. See `Sheets.parse` for what happens to faulty records.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    texts = reader.csv(path, header=header)
-    types = dict(texts.dtypes) | dict(types or {})
-    return texts.select(
-        *(trimmed_value(column_of(f)).try_cast(types[f.name]).alias(f.name) for f in texts.schema)
-    )
-
-
-def scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any layout as unparsed rows of `folder, file_name, record_no, csv_text`."""
-    # Spark gives the path as a URI, in which a plus sign is no space.
-    parts = F.expr("split(url_decode(replace(_metadata.file_path, '+', '%2B')), '/')")
-    records = spark.read.text(path, wholetext=True).select(
-        F.element_at(parts, -2).alias("folder"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.posexplode(split_file("value")).alias("place", "csv_text"),
-    )
-    return records.selectExpr("folder", "file_name", "place + 1L AS record_no", "csv_text")
+    return Sheets(find_records(spark, path, crlf)).table(parsers_for(types or {}), on_faults)
 
 
 def snapshot_pattern(name: str) -> str:
@@ -74,10 +158,15 @@ def latest_snapshot_path(spark: SparkSession, folder: str, name: str) -> str | N
 
 
 def scan_latest_snapshot(
-    spark: SparkSession, folder: str, name: str, types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    types: Mapping[str, str] | None = None,
+    on_faults: OnFaults = refuse_faults,
+    crlf: bool = False,
 ) -> DataFrame:
     """Read the newest dated copy of a sheet in a folder."""
     path = latest_snapshot_path(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"{folder} holds no dated copy of {name}")
-    return scan_csv(spark, escape_glob(path), types)
+    return scan_csv(spark, escape_glob(path), types, on_faults, crlf)

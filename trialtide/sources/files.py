@@ -39,9 +39,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name on the same file system."""
+    """Give a file or folder another, unused, name on the same file system."""
     file_system, location = _resolve(spark, path)
-    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 

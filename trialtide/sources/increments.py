@@ -1,13 +1,14 @@
 """Stored tables that grow batch by batch. A batch writes its own rows, not the whole table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from trialtide.operators.joins import lookup
 from trialtide.operators.ranking import keep_last
-from trialtide.sources.small import literal_table
+from trialtide.sources.small import distinct_days, literal_table
 from trialtide.sources.store import Store, Version
 
 _BATCH = "_batch_no"
@@ -41,6 +42,41 @@ class AppendTable:
         return _read(self._store, batches, self._schema)
 
 
+def append_unseen(
+    store: Store, name: str, rows: DataFrame, day: str, key: str, batch_no: int
+) -> DataFrame:
+    """Append and return one row for each day and key that no earlier batch had.
+
+    Nothing stored is ever rewritten. Rows lie in order of day, so the scan skips the days that the
+    batch does not touch, and of the rest only the batch's own keys go on to the comparison.
+    """
+    table, keys = AppendTable(store, name, rows.schema), [day, key]
+    history = table.read(before=batch_no).where(F.col(day).isin(distinct_days(rows, day)))
+    rows = rows.dropDuplicates(keys)
+    known = lookup(history.select(keys), rows.select(keys), keys, "semi")
+    return table.append(lookup(rows, known, keys, "anti").sortWithinPartitions(day), batch_no)
+
+
+def add_to_totals(
+    store: Store,
+    name: str,
+    counts: DataFrame,
+    keys: Sequence[str],
+    batch_no: int,
+    derived: Mapping[str, Column] | None = None,
+) -> None:
+    """Add a batch's counts to a small table of totals. A repeated batch replaces its first try."""
+    earlier = [version for version in store.versions(name) if int(version.label) < batch_no]
+    sums = (F.sum(column).alias(column) for column in counts.drop(*keys).columns)
+    totals = counts.union(_read(store, earlier[-1:], counts.schema)).groupBy(*keys).agg(*sums)
+    store.save(name, totals.fillna(0).withColumns(dict(derived or {})), str(batch_no))
+
+
+def read_totals(store: Store, name: str, schema: str) -> DataFrame:
+    """What `add_to_totals` has summed so far."""
+    return _read(store, store.versions(name)[-1:], schema)
+
+
 class KeyedTable:
     """One row per key: the one that is greatest in `newest_by`, and among those the last written.
 

@@ -1,17 +1,20 @@
 """The folder of raw inputs: one Parquet file, or folder of files, named `<table>.parquet` each."""
 
-import hashlib
+from __future__ import annotations
+
+from collections.abc import Iterable
+from copy import copy
+from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.sources.files import escape_glob, glob
-from trialtide.sources.schemas import RAW_SCHEMAS, ddl
-
-
-class SchemaError(ValueError):
-    """An input lacks a declared column or holds it with another type."""
+from trialtide.sources.schemas import RAW_SCHEMAS, SchemaError, ddl
+from trialtide.sources.small import literal_table
+from trialtide.sources.store import short_label
 
 
 class RawTables:
@@ -21,6 +24,13 @@ class RawTables:
         self.spark = spark
         self.folder = str(folder)
         self._tables: dict[str, DataFrame] = {}
+        self._last_day = date.max
+
+    def as_of(self, day: date) -> RawTables:
+        """The same files, with `latest` blind to snapshots after the day."""
+        earlier = copy(self)
+        earlier._last_day = day
+        return earlier
 
     def _path(self, name: str) -> str:
         return f"{escape_glob(self.folder)}/{name}.parquet"
@@ -33,13 +43,32 @@ class RawTables:
         """All rows of a table. Its files are listed once, so every use sees the same ones."""
         if name not in self._tables:
             reader = self.spark.read.schema(ddl(RAW_SCHEMAS[name]))
-            self._tables[name] = reader.parquet(self._path(name))
+            self._tables[name] = reader.parquet(self._path(name), recursiveFileLookup=True)
         return self._tables[name]
 
+    def files(self, name: str) -> dict[str, str]:
+        """The path of each of a table's files, by its name within the table's folder."""
+        paths = map(unquote, self.read(name).inputFiles())
+        return {path.rpartition(f"/{name}.parquet/")[2]: path for path in paths}
+
+    def read_files(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        schema, patterns = ddl(RAW_SCHEMAS[name]), [*map(escape_glob, paths)]
+        if not patterns:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*patterns)
+
+    def snapshot_digests(self, name: str) -> dict[date, str]:
+        """For each snapshot of a sheet, a label that changes when a file of it lands or changes."""
+        file = "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+        files = self.read(name).select("snapshot_date", F.xxhash64(*file).alias("file")).distinct()
+        return dict(files.groupBy("snapshot_date").agg(F.hex(F.bit_xor("file"))).collect())
+
     def latest(self, name: str) -> DataFrame:
         """The rows of a hand-kept sheet's newest snapshot. The date filter reaches the scan."""
         sheet = self.read(name)
-        return sheet.where(F.col("snapshot_date") == sheet.agg(F.max("snapshot_date")).scalar())
+        day = F.col("snapshot_date")
+        return sheet.where(day == sheet.where(day <= self._last_day).agg(F.max(day)).scalar())
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving files."""
@@ -47,13 +76,14 @@ class RawTables:
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).options(**options)
         # The file source takes a single file only if it is named by a pattern.
-        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless every table has its declared columns, which reads would turn into nulls."""
         problems = []
         for name in names:
-            stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
+            stored = dict(self.spark.read.parquet(self._path(name), recursiveFileLookup=True).dtypes)
             problems += [
                 f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
                 for column, declared in RAW_SCHEMAS[name].items()
@@ -67,4 +97,4 @@ class RawTables:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reduce(DataFrame.union, (reader.load(self._path(name)) for name in names))
         digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return hashlib.sha256(repr((digest, settings)).encode()).hexdigest()[:16]
+        return short_label(digest, settings)

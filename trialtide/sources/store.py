@@ -6,6 +6,7 @@ rerun thus replaces a table in one step, a stopped run leaves the last good vers
 no earlier output is ever deleted. One job at a time may write a table.
 """
 
+import hashlib
 import logging
 import re
 from collections.abc import Callable, Mapping
@@ -30,6 +31,11 @@ _MARKER = "_FINISHED"
 _FINISHED_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+))/{_MARKER}-?(?P<label>[^/]*)")
 
 
+def short_label(*sources: object) -> str:
+    """A label for a version that changes whenever one of the things it is made from does."""
+    return hashlib.sha256(repr(sources).encode()).hexdigest()[:16]
+
+
 class Version(NamedTuple):
     """One finished write of a table. The label says what it was made from."""
 
@@ -111,6 +117,12 @@ class Store:
             log.info("%s: %s", name, [row.asDict() for row in stored.take(_ROWS_LOGGED)])
         return stored
 
+    def reuse(self, name: str, label: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        """The version with this label, be it current or not. It is stored first if there is none."""
+        if any(version.label == label for version in self.versions(name)):
+            return self.read(self.current(name, label))
+        return self.save(name, plan(), label)
+
     def stage_all(self, plans: Plans, label: str) -> dict[str, DataFrame]:
         """Store independent tables side by side, except those already finished under the label."""
 
