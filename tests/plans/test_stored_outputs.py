@@ -26,6 +26,7 @@ from trialtide.plans.ingest.result_files import read_latest_snapshots, read_resu
 from trialtide.plans.ingest.search_form import read_survey_export
 from trialtide.plans.quality.deduplication import check_deduplication
 from trialtide.plans.quality.records import check_repeated_records
+from trialtide.plans.sketches.estimates import approx_distinct_publications
 from trialtide.plans.upkeep.corrections import apply_completion_corrections
 from trialtide.plans.upkeep.reviews import upsert_manual_reviews
 from trialtide.plans.upkeep.sorted_results import export_sorted_results
@@ -167,3 +168,17 @@ def test_ids_outlast_a_stop_and_a_longer_export(spark, awkward_dir, store, tmp_p
     add_file(tmp_path, "ictrp_trials", [{"row_no": -999, "trialid": "NEW"}])
     extended = extend_trial_ids(spark, data_dir, store.root)
     assert_rows(extended, [*known, ("NEW", f"tri{len(known) + 1:05d}", 3)])
+
+
+def test_a_snapshot_may_land_in_two_files_with_a_run_between(spark, store, tmp_path):
+    for entries in ([(5, "A", True), (6, "B", True)], [(1, "A", None), (7, "B", None), (8, "C", True)]):
+        rows = [
+            {"row_no": row_no, "snapshot_date": DAY, "trialid": trialid, "covid": covid}
+            for row_no, trialid, covid in entries
+        ]
+        for table in ("manual_trials", "manual_results"):
+            add_file(tmp_path / "a b", table, rows)
+        reviews = upsert_manual_reviews(spark, str(tmp_path / "a b"), store.root)
+        counts = approx_distinct_publications(spark, str(tmp_path / "a b"), store.root)
+    assert_rows(reviews.select("trialid", "covid"), [("A", None), ("B", True), ("C", True)])
+    assert_rows(counts.where("grain = 'all'").select("n_rows", "approx_trials"), [(5, 3)])

@@ -12,7 +12,7 @@ from trialtide.plans.database.trials import first_records
 from trialtide.sources.increments import AppendTable
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize
-from trialtide.sources.small import distinct_days
+from trialtide.sources.small import literal_table
 from trialtide.sources.store import Store
 
 # Sketches with 2^14 slots have a standard error below 1%.
@@ -38,20 +38,27 @@ def approx_distinct_publications(
 ) -> DataFrame:
     """Estimate distinct publications and trials per type and month, per type, and in all.
 
-    The sketches are stored per snapshot, and a rerun reads only the snapshots that are new.
+    The sketches are stored together with the names of the files they cover, and a rerun reads only
+    the files that are new, whichever snapshot they belong to.
     """
-    results = RawTables(spark, data_dir).read("manual_results")
-    schema = publication_sketches(results).schema
-    sketches = AppendTable(Store(spark, out_dir), "publication_sketches", schema)
-    summarised = distinct_days(sketches.read(), "snapshot_date")
-    sketches.append(publication_sketches(results.where(~F.col("snapshot_date").isin(summarised))))
+    raw, table = RawTables(spark, data_dir), "manual_results"
+
+    def summarise(files: dict[str, str]) -> DataFrame:
+        names = literal_table(spark, zip(files), "file string")
+        rows = publication_sketches(raw.read_files(table, files.values()))
+        return rows.unionByName(names, allowMissingColumns=True)
+
+    sketches = AppendTable(Store(spark, out_dir), "publication_sketches", summarise({}).schema)
+    known = {row.file for row in sketches.read().select("file").dropna().collect()}
+    if new := {name: path for name, path in raw.files(table).items() if name not in known}:
+        sketches.append(summarise(new))
 
     estimates = [
         sum_or_zero("n_rows").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("dois")).alias("approx_dois"),
         F.hll_sketch_estimate(F.hll_union_agg("trials")).alias("approx_trials"),
     ]
-    stored = sketches.read()
+    stored = sketches.read().where("file IS NULL")
     return union_labelled(
         {grain: stored.groupBy(keys).agg(*estimates) for grain, keys in _GRAINS.items()}, "grain"
     )

@@ -10,7 +10,7 @@ from trialtide.functions.logic import first_match
 from trialtide.functions.text import as_text
 from trialtide.operators.joins import add_group_stats, full_join_all
 from trialtide.operators.ranking import keep_first
-from trialtide.operators.reshape import stack
+from trialtide.operators.reshape import stack, union_labelled
 from trialtide.operators.sampling import stratified_sample
 from trialtide.plans.database.trials import first_records
 from trialtide.sources.raw import RawTables
@@ -54,13 +54,14 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_snapshot(standing: DataFrame | None, snapshot: DataFrame, newest: date) -> DataFrame:
-    """The standing reviews after one more snapshot. Repeats and late arrivals change nothing."""
+    """The standing reviews after one more snapshot, which replaces an earlier merge of itself."""
     rows = first_records(snapshot).selectExpr(
         "trialid", *VERDICTS, "snapshot_date AS first_snapshot", "snapshot_date AS last_snapshot"
     )
     if standing is not None:
-        rows = rows.union(standing.select(rows.columns)).groupBy("trialid").agg(
-            *(F.max_by(name, "last_snapshot").alias(name) for name in VERDICTS),
+        both = union_labelled({True: rows, False: standing.select(rows.columns)}, "is_new")
+        rows = both.groupBy("trialid").agg(
+            *(F.max_by(name, F.struct("last_snapshot", "is_new")).alias(name) for name in VERDICTS),
             F.min("first_snapshot").alias("first_snapshot"),
             F.max("last_snapshot").alias("last_snapshot"),
         )
@@ -81,18 +82,21 @@ def upsert_manual_reviews(
 ) -> DataFrame:
     """Merge the snapshots not yet merged into the standing table of reviews, one at a time.
 
-    Each merge becomes a new version of the table, labelled with its snapshot. A review that a
-    later snapshot dropped stays, with `is_current` false.
+    Each merge becomes a new version of the table, labelled with its snapshot's date and files, and
+    a snapshot that gains a file is merged again. A review that a later snapshot dropped stays, with
+    `is_current` false.
     """
-    sheet, store = RawTables(spark, data_dir).read("manual_trials"), Store(spark, out_dir)
-    merged = {date.fromisoformat(version.label) for version in store.versions(STANDING_TABLE)}
+    raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
+    sheet = raw.read("manual_trials")
+    labels = (version.label.partition("_") for version in store.versions(STANDING_TABLE))
+    merged = {date.fromisoformat(day): files for day, _, files in labels}
     standing = store.load(STANDING_TABLE) if merged else None
-    for day in sorted(set(distinct_days(sheet, "snapshot_date")) - merged):
+    for day, files in sorted(raw.snapshot_digests("manual_trials").items() - merged.items()):
         snapshot = sheet.where(F.col("snapshot_date") == day)
         store.quarantine(f"{STANDING_TABLE}/{day}", _rejected_reviews(snapshot))
-        merged.add(day)
+        merged[day] = files
         standing = store.save(
-            STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), str(day)
+            STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), f"{day}_{files}"
         )
     return merge_snapshot(None, sheet, date.max) if standing is None else standing
 
