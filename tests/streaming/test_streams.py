@@ -2,13 +2,17 @@
 
 import os
 import random
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import add_file, assert_matches_sql, raw_rows, write_raw
+from tests.support import add_file, assert_matches_sql, assert_rows, raw_rows, write_raw
 from trialtide.catalog import jobs
+from trialtide.operators.joins import TILE_ROWS_SETTING
 from trialtide.sources.increments import AppendTable
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
+from trialtide.streaming.matches import new_pairs
 
 # Per job: the tables it streams, the table it keeps, and the columns whose null rejects a row.
 STREAMS = {
@@ -50,3 +54,47 @@ def test_shuffled_batches_with_a_stop_between(
         (table,) = streamed
         rejected = AppendTable(store, f"quarantine/{kept}", ddl(RAW_SCHEMAS[table])).read()
         assert rejected.count() == sum(None in map(row.get, required) for row in tables[table]) > 0
+
+
+def test_a_doi_frequent_on_both_sides_is_spread_with_every_pair_kept(spark, configure):
+    configure({TILE_ROWS_SETTING: "10"})
+    entries = spark.range(0, 200, 1, 1).selectExpr(
+        "if(id % 2 = 0, 'verified', 'manual') AS origin",
+        "id AS row_no",
+        "date '2020-11-01' AS snapshot_date",
+        "'hot' AS doi",
+        "1L AS pmid",
+        "'A' AS number",
+    )
+    pairs = new_pairs(entries.where("row_no < 40"), entries.where("row_no >= 40"), 90)
+    rows = pairs.select("verified_row_no", "manual_row_no", F.spark_partition_id()).collect()
+    assert len(rows) == len({row[:2] for row in rows}) == 100 * 100 - 20 * 20
+    tasks = [row[2] for row in rows]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 3
+
+
+def test_a_batch_stores_only_the_scrapes_that_are_new(spark, store, tmp_path):
+    data_dir = write_raw(tmp_path)
+    scrapes = [
+        {"scrape_no": no, "trial_id": "A", "scraped_at": datetime(2020, 6, 1 + no // 2)}
+        for no in range(4)
+    ]
+    for delivered in range(1, 5):
+        add_file(tmp_path, "registry_scrapes", scrapes[:delivered])
+    counts = jobs()["stream_daily_scrapes"](spark, data_dir, store.root, files_per_batch=1)
+    assert_rows(counts, [(date(2020, 6, day), None, 2, 1, 0, 0) for day in (1, 2)])
+    assert store.read(*store.versions("distinct_scrapes")).count() == len(scrapes)
+
+
+def test_screening_keeps_to_the_reviews_of_its_first_run(spark, store, tmp_path):
+    for month, (arriving, reviewed) in enumerate([("A", "B"), ("B", "A")], 1):
+        add_file(
+            tmp_path,
+            "manual_trials",
+            [{"row_no": month, "snapshot_date": date(2021, month, 1), "trialid": reviewed}],
+        )
+        record = {"row_no": month, "trialid": arriving, "public_title": "A trial"}
+        record |= {"study_type": "Interventional", "date_registration": date(2020, 3, 1)}
+        add_file(tmp_path, "ictrp_trials", [record])
+        decisions = jobs()["stream_trial_screening"](spark, str(tmp_path), store.root)
+    assert_rows(decisions.select("trialid", "decision"), [("A", "queued"), ("B", "reviewed")])

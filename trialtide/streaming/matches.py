@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.operators.reshape import union_labelled
+from trialtide.operators.joins import lookup, tiled_join
+from trialtide.operators.reshape import stack, union_labelled
 from trialtide.sources.increments import AppendTable
 from trialtide.sources.raw import RawTables
 from trialtide.sources.store import Store
@@ -11,15 +12,28 @@ from trialtide.streaming.runner import FILES_PER_BATCH, catch_up
 
 MATCH_WINDOW_DAYS = 90
 
+_KEY = ["matched_on", "identifier"]
+_MATCH_SCHEMA = (
+    "verified_row_no bigint, manual_row_no bigint, matched_on string, trialid string, trn_1 string"
+)
 
-def _pairs(verified: DataFrame, manual: DataFrame, window_days: int) -> DataFrame:
-    """The matches between the verified entries of one frame and the manual entries of another."""
-    left = verified.where("origin = 'verified'").selectExpr("doi", "pmid", "struct(*) AS v")
-    right = manual.where("origin = 'manual'").selectExpr("doi", "pmid", "struct(*) AS m")
-    by_key = {key: left.join(right, key).select("v", "m") for key in ("doi", "pmid")}
-    by_key["pmid"] = by_key["pmid"].where("(v.doi = m.doi) IS NOT TRUE")
+
+def _by_identifier(entries: DataFrame) -> DataFrame:
+    kinds = ({"matched_on": k, "identifier": F.col(k).cast("string")} for k in ("doi", "pmid"))
+    return stack(entries.selectExpr("*", "struct(*) AS entry"), kinds, keep="entry").dropna()
+
+
+def new_pairs(old: DataFrame, new: DataFrame, window_days: int) -> DataFrame:
+    """The matches that have a new entry on at least one side."""
+    new = _by_identifier(new)
+    old = lookup(_by_identifier(old), new.select(_KEY).distinct(), _KEY, "semi")
+    entries = union_labelled({True: new, False: old}, "is_new")
+    meets = F.explode(F.expr("if(is_new, array(true, false), array(true))")).alias("is_new")
+    verified = entries.where("entry.origin = 'verified'").select(*_KEY, meets, F.expr("entry AS v"))
+    manual = entries.where("entry.origin = 'manual'").withColumnRenamed("entry", "m")
     return (
-        union_labelled(by_key, "matched_on")
+        tiled_join(verified, manual, [*_KEY, "is_new"])
+        .where("matched_on = 'doi' OR (v.doi = m.doi) IS NOT TRUE")
         .where(F.datediff("m.snapshot_date", "v.snapshot_date").between(0, window_days))
         .selectExpr(
             "v.row_no AS verified_row_no",
@@ -52,7 +66,8 @@ def stream_verified_matches(
     The hand-found snapshot must be up to `window_days` after the verified one, but either may be
     delivered first and however late. A stream-stream join would then hold both inputs in state
     for good, one task per key. Arrivals are stored instead, and each batch is joined to them as a
-    table, where a hot key can be split. A pair is made by the batch that brings its later entry.
+    table, with a frequent identifier's pairs spread over many tasks. A pair is made by the batch
+    that brings its later entry.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
     sources = {"verified": ("verified_results", "trn_1"), "manual": ("manual_results", "trialid")}
@@ -64,13 +79,12 @@ def stream_verified_matches(
     }
     entries = union_labelled(streams, "origin")
     arrived = AppendTable(store, "arrived_entries", entries.schema)
-    matches = AppendTable(store, "verified_matches", _pairs(entries, entries, window_days).schema)
+    matches = AppendTable(store, "verified_matches", _MATCH_SCHEMA)
 
     def sink(batch: DataFrame, batch_no: int) -> None:
-        new = arrived.append(batch, batch_no)
+        new = arrived.append(batch.sortWithinPartitions("snapshot_date"), batch_no)
         old = _within_reach(arrived.read(before=batch_no), new, window_days)
-        pairs = _pairs(new, old.union(new), window_days).union(_pairs(old, new, window_days))
-        matches.append(pairs, batch_no)
+        matches.append(new_pairs(old, new, window_days), batch_no)
 
     catch_up(store, {"verified_matches": (entries, sink)})
     return matches.read()

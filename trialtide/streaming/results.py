@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.functions.numbers import sum_if
+from trialtide.functions.logic import fill_missing
 from trialtide.operators.joins import lookup
 from trialtide.operators.survival import first_event_dates
 from trialtide.plans.analysis.study import Study, is_full_result_by
 from trialtide.plans.database.results import is_bad_record, route_tests
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
-from trialtide.sources.increments import KeyedTable
+from trialtide.sources.increments import KeyedTable, add_to_totals, append_unseen, read_totals
 from trialtide.sources.raw import RawTables
+from trialtide.sources.scratch import materialize, release
 from trialtide.sources.store import Store
-from trialtide.streaming.runner import FILES_PER_BATCH, catch_up, daily_rollup_sink
+from trialtide.streaming.runner import FILES_PER_BATCH, catch_up
+
+_RATES_SCHEMA = (
+    "snapshot_date date, n_rows bigint, n_results bigint, n_trials_with_results bigint, rate double"
+)
 
 
 def stream_new_results(
@@ -88,31 +93,34 @@ def stream_reporting_rate(
 ) -> DataFrame:
     """Keep the reporting rate that each snapshot of the result sheet gives for the cohort.
 
-    The cohort is stored on the first run and stays fixed, so that the rates are comparable.
+    The cohort is stored on the first run and stays fixed, so that the rates are comparable. A batch
+    adds its own counts, and those of its trials that had no result in the snapshot before.
     """
     store = Store(spark, out_dir)
     plans = {"cohort_numbers": lambda: _cohort_numbers(Study.for_totals(spark, data_dir, protocol))}
     (numbers,) = store.stage_all(plans, "fixed").values()
     cohort_size = numbers.where("NOT is_dupe").count()
 
-    def rates_of(trial_counts: DataFrame) -> DataFrame:
-        counts = trial_counts.join(numbers, "trialid", "left").groupBy("snapshot_date").agg(
-            F.sum("n_rows").alias("n_rows"),
-            sum_if(F.isnotnull("id"), "n_results").alias("n_results"),
-            F.expr("count(DISTINCT if(n_results > 0, id, NULL)) AS n_trials_with_results"),
+    day = "snapshot_date"
+    is_dropped = fill_missing(is_bad_record(protocol), protocol.drop_unknown)
+    is_result = is_full_result_by(protocol.published_by) & ~is_dropped
+    rate = {"rate": F.try_divide("n_trials_with_results", F.lit(cohort_size))}
+
+    def sink(batch: DataFrame, batch_no: int) -> None:
+        per_trial = materialize(
+            batch.groupBy(day, "trialid")
+            .agg(F.count("*").alias("n_rows"), F.count_if("is_result").alias("n_results"))
+            .join(numbers, "trialid", "left")
+            .selectExpr(day, "id", "n_rows", "if(id IS NULL, 0, n_results) AS n_results")
         )
-        return counts.withColumn("rate", F.try_divide("n_trials_with_results", F.lit(cohort_size)))
+        reporting = per_trial.where("n_results > 0").select(day, "id")
+        new = append_unseen(store, "reporting_trials", reporting, day, "id", batch_no)
+        firsts = new.selectExpr(day, "1L AS n_trials_with_results")
+        counts = per_trial.drop("id").unionByName(firsts, allowMissingColumns=True)
+        add_to_totals(store, "snapshot_rates", counts, [day], batch_no, rate)
+        release(per_trial)
 
-    key = ["snapshot_date", "trialid"]
-    counts_as_result = is_full_result_by(protocol.published_by) & ~is_bad_record(protocol)
-    per_trial = (
-        RawTables(spark, data_dir)
-        .stream("manual_results", files_per_batch)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.count_if(counts_as_result).alias("n_results"))
-    )
-    details = KeyedTable(store, "snapshot_trial_counts", per_trial.schema, key)
-    rates = KeyedTable(store, "snapshot_rates", rates_of(details.read()).schema, ["snapshot_date"])
-    sink = daily_rollup_sink(details, rates, "snapshot_date", rates_of)
-    catch_up(store, {"snapshot_rates": (per_trial, sink)})
-    return rates.read()
+    feed = RawTables(spark, data_dir).stream("manual_results", files_per_batch)
+    findings = feed.select(day, "trialid", is_result.alias("is_result"))
+    catch_up(store, {"snapshot_rates": (findings, sink)})
+    return read_totals(store, "snapshot_rates", _RATES_SCHEMA)

@@ -1,7 +1,5 @@
 """Following the feed of scraped registry pages, which delivers some late and some twice."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,16 @@ from trialtide.functions.identifiers import with_eu_prefix
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.plans.database.trials import shows_results
 from trialtide.protocol import WITHDRAWN_STATUS
-from trialtide.sources.increments import KeyedTable
+from trialtide.sources.increments import KeyedTable, add_to_totals, append_unseen, read_totals
 from trialtide.sources.raw import RawTables
+from trialtide.sources.scratch import materialize, release
 from trialtide.sources.store import Store
-from trialtide.streaming.runner import FILES_PER_BATCH, catch_up, daily_rollup_sink, quarantine_flow
+from trialtide.streaming.runner import FILES_PER_BATCH, catch_up, quarantine_flow
+
+_DAILY_SCHEMA = (
+    "scrape_day date, registry string, n_scrapes bigint, n_records bigint, "
+    "n_withdrawn bigint, n_with_results bigint"
+)
 
 
 def stream_registry_state(
@@ -41,19 +45,6 @@ def stream_registry_state(
     return table.read()
 
 
-def _daily_counts(registries: RegistryDirectory, scrapes: DataFrame) -> DataFrame:
-    return (
-        registries.classify(scrapes, with_eu_prefix("trial_id"))
-        .groupBy("scrape_day", "registry")
-        .agg(
-            F.count("*").alias("n_scrapes"),
-            F.count_distinct("trial_id").alias("n_records"),
-            F.count_if("is_withdrawn").alias("n_withdrawn"),
-            F.count_if("shows_results").alias("n_with_results"),
-        )
-    )
-
-
 def stream_daily_scrapes(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +53,8 @@ def stream_daily_scrapes(
 ) -> DataFrame:
     """Keep counts of pages, records, withdrawals and posted results per day and registry.
 
-    A redelivered scrape overwrites itself in a table keyed by its number, so it counts once
-    however late it comes, and executors hold no state that grows with the feed.
+    A batch adds only the scrapes, and the records of a day, that were not seen before. A redelivery
+    thus counts once however late it comes, and executors hold no state that grows with the feed.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
     feed = raw.stream("registry_scrapes", files_per_batch)
@@ -74,12 +65,22 @@ def stream_daily_scrapes(
         (F.col("trial_status") == WITHDRAWN_STATUS).alias("is_withdrawn"),
         shows_results().alias("shows_results"),
     )
-    counts_of = partial(_daily_counts, RegistryDirectory(raw.read("registry_prefixes")))
-    seen = KeyedTable(store, "distinct_scrapes", scrapes.schema, ["scrape_day", "scrape_no"])
-    counts = KeyedTable(
-        store, "daily_scrapes", counts_of(seen.read()).schema, ["scrape_day", "registry"]
-    )
-    sink = daily_rollup_sink(seen, counts, "scrape_day", counts_of)
+    registries, group = RegistryDirectory(raw.read("registry_prefixes")), ["scrape_day", "registry"]
+
+    def sink(batch: DataFrame, batch_no: int) -> None:
+        rows = materialize(registries.classify(batch, with_eu_prefix("trial_id")))
+        new = append_unseen(store, "distinct_scrapes", rows, "scrape_day", "scrape_no", batch_no)
+        pages = new.select(*group, "trial_id").dropna(subset="trial_id")
+        records = append_unseen(store, "daily_records", pages, "scrape_day", "trial_id", batch_no)
+        counts = new.selectExpr(
+            *group,
+            "1L AS n_scrapes",
+            "bigint(is_withdrawn) AS n_withdrawn",
+            "bigint(shows_results) AS n_with_results",
+        ).unionByName(records.selectExpr(*group, "1L AS n_records"), allowMissingColumns=True)
+        add_to_totals(store, "daily_scrapes", counts, group, batch_no)
+        release(rows)
+
     rejected = quarantine_flow(store, "daily_scrapes", feed.where("scraped_at IS NULL"))
     catch_up(store, {"daily_scrapes": (scrapes, sink), **rejected})
-    return counts.read()
+    return read_totals(store, "daily_scrapes", _DAILY_SCHEMA)

@@ -22,10 +22,14 @@ def stream_trial_screening(
 ) -> DataFrame:
     """Keep a decision per trial: why it is out, or whether its hand review is done or queued.
 
-    A trial is judged by its first record in the export's order, whenever that one arrives.
+    A trial is judged by its first record in the export's order, whenever that one arrives. The
+    reviewed trials are stored on the first run, so that all decisions rest on the same snapshot.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
-    records, reviews = raw.stream("ictrp_trials", files_per_batch), raw.latest("manual_trials")
+    records = raw.stream("ictrp_trials", files_per_batch)
+    reviews = store.reuse(
+        "reviewed_trials", "fixed", raw.latest("manual_trials").select("trialid").distinct
+    )
     exclusions = {
         "not_2020": ~is_true(F.col("date_registration") >= protocol.registered_from),
         "not_intervention": ~is_intervention(),
