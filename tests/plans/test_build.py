@@ -20,6 +20,7 @@ from trialtide.operators.checks import DataQualityError
 from trialtide.plans.analysis.rates import reporting_rate
 from trialtide.plans.analysis.report import CSV_TABLES, study_report_numbers
 from trialtide.plans.database.build import CSV_EXPORTS, STAGES, Build, build_study_database
+from trialtide.plans.database.tables import HELPER_COLUMNS
 from trialtide.protocol import DEFAULT_PROTOCOL
 from trialtide.sources.raw import SchemaError
 from trialtide.sources.store import Store
@@ -41,7 +42,8 @@ def test_exports_can_be_read_without_spark(spark, sample_build, name, stage):
     store = Store(spark, sample_build)
     records, stored = read_export(store, name), store.load(stage)
     assert len(records) == stored.count()
-    assert all(list(record) == stored.columns for record in records)
+    published = stored.drop(*HELPER_COLUMNS).columns
+    assert all(list(record) == published for record in records)
 
 
 def test_a_stopped_build_resumes_without_repeating_a_stage(spark, awkward_dir, store, stop_before):
@@ -70,6 +72,11 @@ def test_a_stopped_report_resumes_with_no_row_twice(spark, awkward_dir, store, s
         assert len(exported) == len(model_rows(awkward_dir, name))
 
 
+def test_the_report_can_start_from_a_finished_build(spark, sample_dir, sample_build):
+    numbers = study_report_numbers(spark, sample_build, survey_dir=sample_dir)
+    assert_matches_sql(numbers, sample_dir, "study_report_numbers")
+
+
 def test_new_files_or_cutoffs_make_a_build_stale(store, tmp_path):
     data_dir = write_raw(tmp_path)
     label = Build(data_dir, store, DEFAULT_PROTOCOL).label

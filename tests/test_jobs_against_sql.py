@@ -1,5 +1,6 @@
 """Every job that SQL can state gives the rows of its SQL model."""
 
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
@@ -10,14 +11,16 @@ from tests.support import assert_matches_sql
 from trialtide import sql_models
 from trialtide.catalog import jobs
 
-JOBS = jobs()
+JOBS = {name: job for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters}
 STATED_IN_SQL = [name for name in JOBS if name in sql_models.names()]
 
 _NEED_RAW_TABLES = {
+    "reconcile_searches",
     "search_period",
     "search_strategy_yield",
     "searcher_agreement",
     "secondary_registry_completion",
+    "sensitivity_cleaning_rules",
     "study_report_numbers",
 }
 _NUMBER_WITHIN_GROUPS = [
@@ -36,6 +39,7 @@ _ROWS_WITHOUT_DATA = {
     "forecast_reporting": 4,
     "publication_hazard_model": 4,
     "reporting_odds_model": 5,
+    "sensitivity_cleaning_rules": 4,
 }
 
 

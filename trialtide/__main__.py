@@ -21,15 +21,13 @@ def _options(job: Job) -> dict[str, object]:
     defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
     if "protocol" in defaults:
         defaults |= asdict(defaults.pop("protocol"))
-    return {
-        name: value for name, value in defaults.items() if value is not None or name == "out_dir"
-    }
+    return {k: v for k, v in defaults.items() if v is not None or k.endswith("_dir")}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if isinstance(default, bool):
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
     values = default if isinstance(default, tuple) else (default,)
     parse = {date: date.fromisoformat, int: int, float: float}.get(type(values[0]), str)
@@ -49,7 +47,7 @@ def _parser(catalog: dict[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("data_dir", help="folder of the input tables or files")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--csv", help="write the whole result to this new folder instead")
         for option, default in _options(job).items():
@@ -70,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("trialtide").setLevel(logging.INFO)
-    result = job(create_session(), **arguments)
+    result = job(create_session(), arguments.pop("data_dir"), **arguments)
     if csv_dir:
         write_csv(result, csv_dir)
     else:

@@ -16,11 +16,12 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+    required = [p.name for p in parameters if p.default is p.empty]
+    return len(required) == 2 and required[0] == "spark" and required[1].endswith("_dir")
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function that needs nothing but `spark` and `data_dir`."""
+    """Every public function that needs nothing but `spark` and an input folder."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

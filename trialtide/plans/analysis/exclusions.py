@@ -54,10 +54,11 @@ def screen_excluded_results(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Count why results were left out, and store the unexplained ones for a check by hand."""
-    results = Study.open(spark, data_dir, protocol).flagged_results
-    unneeded = ("search_type", "search_engine", "cord_id", "url", "comments")
-    unexplained, counts = result_funnel(materialize(results.drop(*unneeded)), protocol)
-    Store(spark, out_dir).save("unexplained_results", unexplained)
+    study, key = Study.open(spark, data_dir, protocol), ["origin", "row_no"]
+    texts = ("search_type", "search_engine", "cord_id", "url", "comments")
+    unexplained, counts = result_funnel(materialize(study.flagged_results.drop(*texts)), protocol)
+    for_review = unexplained.join(study.database.results.select(*key, *texts), key)
+    Store(spark, out_dir).save("unexplained_results", for_review)
     return counts
 
 

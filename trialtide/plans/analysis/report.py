@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from trialtide.plans.analysis.screening import trial_funnel
 from trialtide.plans.analysis.searches import search_period
 from trialtide.plans.analysis.study import Study
 from trialtide.plans.database.build import Build
-from trialtide.plans.database.tables import StoredDatabase
+from trialtide.plans.database.tables import DerivedDatabase, built_database
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.sources.raw import RawTables
 from trialtide.sources.store import Plans, Store
 
 CSV_TABLES = (
@@ -96,21 +98,25 @@ def study_report_numbers(
     data_dir: str,
     out_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
+    survey_dir: str | None = None,
 ) -> DataFrame:
     """Store the data behind every table and figure of the report; return the numbers it quotes.
 
-    The analysis reads the database stored in `out_dir`, which is brought up to date first. Its
-    own output goes to `<out_dir>/report`, and a rerun keeps whatever is already finished there.
+    Given raw tables, it first brings the database in `out_dir` up to date, and a rerun keeps
+    whatever is already finished in `<out_dir>/report`. Given a finished build or the published CSV
+    tables, it analyses those anew. The search form's records are in `survey_dir`, or `data_dir`.
     """
-    store = Store(spark, out_dir)
-    build = Build(data_dir, store, protocol)
-    build.clean()
-    build.deduplicate()
-    study = Study(StoredDatabase(store, protocol, build.label), protocol)
+    store, survey_dir = Store(spark, out_dir), survey_dir or data_dir
+    study, label = Study.open(spark, data_dir, protocol), uuid4().hex
+    if isinstance(study.database, DerivedDatabase):
+        build = Build(data_dir, store, protocol)
+        build.clean()
+        build.deduplicate()
+        study = Study(built_database(store, protocol, build.label), protocol)
+        label = RawTables(spark, survey_dir).fingerprint("survey_csv_records", settings=build.label)
 
     report = Store(spark, f"{store.root}/report")
-    label = build.sources.raw.fingerprint("survey_csv_records", settings=build.label)
-    plans = {**_analyses(study), "search_period": partial(search_period, spark, data_dir)}
+    plans = {**_analyses(study), "search_period": partial(search_period, spark, survey_dir)}
     if not all(report.is_current(name, label) for name in plans):
         study.pin()
     tables = report.stage_all(plans, label)

@@ -112,13 +112,14 @@ def route_venn_regions(
 def latest_trial_results(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
-    """List each trial's most recent full results, with the one to cite at rank 1.
+    """List each trial's most recent full results, ranked by route.
 
-    No cutoff applies. Among results of the same day, an article comes before a preprint and a
-    preprint before a registry summary.
+    No cutoff applies, and a trial none of whose results is dated lists them all. Among results of
+    the same day, an article comes before a preprint and a preprint before a registry summary.
     """
     results = open_database(spark, data_dir, protocol).results.where("id IS NOT NULL")
     shown = results.select("id", "row_no", "pub_type", "doi", "date_publication")
-    full = materialize(shown.where(is_main_type()))
-    latest = materialize(rows_at_group_max(full, "id", "date_publication", skip_nulls=True))
+    day = F.coalesce(F.unix_date("date_publication"), F.lit(float("-inf")))
+    full = materialize(shown.where(is_main_type()).withColumn("day", day))
+    latest = materialize(rows_at_group_max(full, "id", "day").drop("day"))
     return rank_by_preference(latest, "id", "pub_type", list(ROUTE_TYPES.values()), "row_no")

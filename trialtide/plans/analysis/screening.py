@@ -9,6 +9,8 @@ from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
+TRIAL_COUNT_NAMES = {"n_passed": "n_included", "n_failed": "n_excluded"}
+
 
 def trial_funnel(study: Study, criteria: Criteria | None = None) -> Funnel:
     """All trials passed through ordered criteria, by default those of the study."""
@@ -28,7 +30,7 @@ def screen_trials(
     """Count the trials kept and lost at each inclusion criterion, and store who is left."""
     survivors, counts = trial_funnel(Study.open(spark, data_dir, protocol), criteria)
     Store(spark, out_dir).save("screened_trials", survivors)
-    return counts.withColumnsRenamed({"n_passed": "n_included", "n_failed": "n_excluded"})
+    return counts.withColumnsRenamed(TRIAL_COUNT_NAMES)
 
 
 def screening_counts(

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialtide.functions.logic import first_match
 from trialtide.operators.joins import add_group_stats
 from trialtide.operators.ranking import keep_last
 from trialtide.operators.reshape import stack
 from trialtide.plans.database.results import is_main_type
+from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.plans.ingest.search_form import SearchForm
+from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize
 
@@ -31,18 +34,43 @@ def search_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each searcher's last word on whether a trial has results."""
+    answered = _finished_searches(spark, data_dir).where(
+        "searcher IS NOT NULL AND trial_id IS NOT NULL AND results_found IN ('Yes', 'No')"
+    )
+    latest = keep_last(answered, ["searcher", "trial_id"], "end_date", "file_name", "record_no")
+    return latest.selectExpr("searcher", "trial_id", "results_found = 'Yes' AS said_yes")
+
+
+def reconcile_searches(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Say of each trial due for a search whether it still needs a search, a ruling or an entry."""
+    database = DerivedDatabase(spark, data_dir, protocol)
+    due = materialize(database.cleaned_trials.where("is_searched_cutoff_1").select("id", "trialid"))
+    answers = _answers(spark, data_dir).groupBy(F.col("trial_id").alias("trialid")).agg(
+        F.count("*").alias("n_searchers"), F.count_if("said_yes").alias("n_yes")
+    )
+    entered = database.results_of(due).groupBy("id").agg(F.count("*").alias("n_results"))
+    open_work = {
+        "unsearched": F.expr("n_searchers = 0"),
+        "conflict": F.expr("n_yes NOT IN (0, n_searchers)"),
+        "not_entered": F.expr("n_yes > 0 AND n_results = 0"),
+        "overlooked": F.expr("n_yes = 0 AND n_results > 0"),
+    }
+    counts = due.join(answers, "trialid", "left").join(entered, "id", "left").fillna(0)
+    return counts.withColumn("status", first_match(open_work, "settled"))
+
+
 def searcher_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, with Cohen's kappa, how each searcher agrees with colleagues on the same trials.
 
     A trial's counts of Yes and of all answers say how many pairs of each kind an answer is in, so
     the pairs themselves are never formed.
     """
-    answered = _finished_searches(spark, data_dir).where(
-        "searcher IS NOT NULL AND trial_id IS NOT NULL AND results_found IN ('Yes', 'No')"
-    )
-    latest = keep_last(answered, ["searcher", "trial_id"], "end_date", "file_name", "record_no")
     answers = add_group_stats(
-        materialize(latest.selectExpr("searcher", "trial_id", "results_found = 'Yes' AS said_yes")),
+        materialize(_answers(spark, data_dir)),
         "trial_id",
         F.expr("count(*) - 1 AS n_others"),
         F.expr("count_if(said_yes) AS n_yes"),

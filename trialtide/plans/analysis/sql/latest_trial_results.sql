@@ -7,4 +7,4 @@ SELECT
     ) AS rank
 FROM deduplicate_results
 WHERE id IS NOT NULL AND NOT regexp_matches(pub_type, 'other|interim')
-QUALIFY date_publication = max(date_publication) OVER (PARTITION BY id)
+QUALIFY date_publication IS NOT DISTINCT FROM max(date_publication) OVER (PARTITION BY id)

@@ -143,9 +143,17 @@ def registry_results_report(
 def registry_speed_ranking(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
-    """Rank source registries by the mean days that their published trials took, fastest first."""
-    published = Study.for_totals(spark, data_dir, protocol).times.where(
-        "publication_any AND time_publication_any >= 0"
+    """Rank source registries by the mean days that their published trials took, fastest first.
+
+    As in the main curves, the `n_negative` trials that published before they were complete have no
+    waiting time: they count in `n_published` but not in the mean.
+    """
+    times = Study.for_totals(spark, data_dir, protocol).times.where("publication_any")
+    days = "if(time_publication_any >= 0, time_publication_any, NULL) AS days"
+    published = materialize(times.selectExpr("source_register", days))
+    counts = published.groupBy("source_register").agg(
+        F.count("*").alias("n_published"), F.count_if(F.isnull("days")).alias("n_negative")
     )
-    ranking = order_levels_by(published, "source_register", "time_publication_any")
-    return ranking.toDF("source_register", "n_published", "mean_days", "display_order")
+    ranking = order_levels_by(published, "source_register", "days")
+    ranking = ranking.toDF("source_register", "n", "mean_days", "display_order").drop("n")
+    return lookup(counts, ranking, "source_register", null_matches=True)

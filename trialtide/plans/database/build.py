@@ -1,6 +1,6 @@
 """Building the whole database in one run that can be stopped and started again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,12 @@ from trialtide.plans.database.registrations import (
     number_by_preference,
     tidy_registrations,
 )
-from trialtide.plans.database.tables import BUILD_SUMMARY, DerivedDatabase, published_trials
+from trialtide.plans.database.tables import (
+    BUILD_SUMMARY,
+    HELPER_COLUMNS,
+    DerivedDatabase,
+    published_trials,
+)
 from trialtide.plans.database.trials import quarantine_records
 from trialtide.plans.database.wide_sheet import wide_sheet
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
@@ -47,6 +52,20 @@ CSV_EXPORTS = {
 }
 
 
+def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and distinct trials of each given stage."""
+    counts = {
+        number: tables[stage].agg(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("id").alias("n_trials"),
+        )
+        for number, stage in enumerate(STAGES, 1)
+        if stage in tables
+    }
+    return union_labelled(counts, "stage_no")
+
+
 class Build:
     """The stages of one build. Each reads the stored tables of those before it.
 
@@ -103,25 +122,16 @@ class Build:
 
     def export(self) -> None:
         """Write the CSV exports that are not finished yet."""
-        tables = {name: self.tables[stage] for name, stage in CSV_EXPORTS.items()}
+        tables = {
+            name: self.tables[stage].drop(*HELPER_COLUMNS) for name, stage in CSV_EXPORTS.items()
+        }
         self.store.export_all(tables, self.label)
 
     def finish(self) -> DataFrame:
         """Store the stages' counts. From here on, analyses of this folder read this build."""
-        (counts,) = self._run(**{BUILD_SUMMARY: self._counts})
+        (counts,) = self._run(**{BUILD_SUMMARY: lambda: stage_counts(self.tables)})
         return counts
 
-    def _counts(self) -> DataFrame:
-        counts = {
-            number: self.tables[stage].agg(
-                F.lit(stage).alias("stage"),
-                F.count("*").alias("n_rows"),
-                F.count_distinct("id").alias("n_trials"),
-            )
-            for number, stage in enumerate(STAGES, 1)
-        }
-        return union_labelled(counts, "stage_no")
-
     def _run(self, **plans: Callable[[], DataFrame]) -> list[DataFrame]:
         """Finish stages that do not depend on each other."""
         self.tables |= self.store.stage_all(plans, self.label)

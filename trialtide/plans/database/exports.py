@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialtide.functions.numbers import sum_or_zero
 from trialtide.operators.reshape import summary_rows, union_labelled
 from trialtide.plans.database.stages import TRIAL_FLAGS
-from trialtide.plans.database.tables import DerivedDatabase
+from trialtide.plans.database.tables import HELPER_COLUMNS, DerivedDatabase
 from trialtide.plans.database.wide_sheet import wide_sheet
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.session import run_together
@@ -32,6 +32,23 @@ def _measure(text: DataFrame) -> DataFrame:
     return summary_rows(text, columns)
 
 
+def publish_reporting_tables(database: DerivedDatabase, out_dir: str | None) -> dict[str, DataFrame]:
+    """Write trials, registrations and results as CSV; return the files' contents as text."""
+    store = Store(database.raw.spark, out_dir)
+
+    def export(name: str, table: DataFrame) -> tuple[str, DataFrame]:
+        path = store.export(name, table).path
+        return name, read_written_csv(store.spark, path, ddl(dict.fromkeys(table.columns, "string")))
+
+    exports = run_together(
+        store.spark,
+        partial(export, "trials", database.trials.drop(*HELPER_COLUMNS)),
+        lambda: export("registrations", database.numbered_registrations),
+        lambda: export("results", database.results),
+    )
+    return dict(exports)
+
+
 def export_reporting_tables(
     spark: SparkSession,
     data_dir: str,
@@ -42,24 +59,8 @@ def export_reporting_tables(
 
     Matching record and character counts show that no quote or line break has split a record.
     """
-    database = DerivedDatabase(spark, data_dir, protocol)
-    store = Store(spark, out_dir)
-
-    def export(name: str, table: DataFrame) -> DataFrame:
-        path = store.export(name, table).path
-        return read_written_csv(spark, path, ddl(dict.fromkeys(table.columns, "string")))
-
-    trials, registrations, results = run_together(
-        spark,
-        partial(export, "trials", database.trials),
-        lambda: export("registrations", database.numbered_registrations),
-        lambda: export("results", database.results),
-    )
-    files = {
-        "trials": trials.select(*TRIAL_FLAGS),
-        "registrations": registrations,
-        "results": results,
-    }
+    files = publish_reporting_tables(DerivedDatabase(spark, data_dir, protocol), out_dir)
+    files["trials"] = files["trials"].select(*TRIAL_FLAGS)
     return union_labelled({name: _measure(text) for name, text in files.items()}, "table_name")
 
 
@@ -75,7 +76,7 @@ def trials_with_results_wide(
     """
     database = DerivedDatabase(spark, data_dir, protocol)
     store = Store(spark, out_dir)
-    trials = database.trials
+    trials = database.trials.drop(*HELPER_COLUMNS)
     registrations, results = run_together(
         spark,
         lambda: database.numbered_registrations,

@@ -55,11 +55,12 @@ def combine_results(
     A verified result that names a trial number was handed to the searchers, so only those without
     one can be new.
     """
-    kept = exclude_rows(manual, is_bad_record(protocol))
+    kept = exclude_rows(manual, is_bad_record(protocol), protocol.drop_unknown)
     found = lookup(kept, trial_ids.select("trialid", "id"), "trialid").withColumn(
         "trn", F.when(F.col("id").isNull(), F.col("trialid")).otherwise(LINKED_TRN)
     )
-    unfound = anti_join_any(verified.where("trn_1 IS NULL"), kept, ["doi", "pmid"]).withColumns(
+    unnumbered = verified.where("trn_1 IS NULL")
+    unfound = anti_join_any(unnumbered, kept, ["doi", "pmid"], protocol.null_matches).withColumns(
         {
             "trn": F.lit(NO_TRN),
             "search_type": F.lit("results_check"),

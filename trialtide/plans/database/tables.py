@@ -1,10 +1,11 @@
-"""The study's tables, either derived on demand from the raw sources or read from a build."""
+"""The study's tables, derived from the raw sources, or read from a build or from CSV files."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialtide.functions.parsing import parsers_for
 from trialtide.operators.columns import columns_starting_with
 from trialtide.plans.database.duplicates import flag_duplicates, primary_links
 from trialtide.plans.database.registrations import (
@@ -23,6 +24,9 @@ from trialtide.plans.database.trials import (
 )
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.session import run_together
+from trialtide.sources import files
+from trialtide.sources.csv_files import Sheets, refuse_faults
+from trialtide.sources.csv_records import find_records
 from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 from trialtide.sources.scratch import materialize
@@ -30,6 +34,10 @@ from trialtide.sources.store import Store
 
 # The table that a build stores last. Its label names the versions that belong together.
 BUILD_SUMMARY = "stage_counts"
+# What follows this mark in that label concerns the results only.
+RESULTS_LABEL_MARK = "."
+# Columns that the stored trials keep for the library's own use, and CSV exports leave out.
+HELPER_COLUMNS = ("withdrawn_in_export", "trialid_preference")
 
 TRIAL_COLUMNS = {
     "id": "string",
@@ -141,11 +149,16 @@ class DerivedDatabase:
     def _merged_registrations(self) -> DataFrame:
         return merge_registrations(self.numbers, self.links, self.registries)
 
+    @cached_property
+    def owners(self) -> DataFrame:
+        """Every `trialid` with the `id` of the primary trial that its results count for."""
+        linked = self.ids.join(self.links.drop("id"), "trialid", "left")
+        return linked.select("trialid", F.coalesce("dupe_primary", "id").alias("id"))
+
     @cached_property
     def results(self) -> DataFrame:
         """All results. They are tied straight to the primary trial, in one join instead of two."""
-        linked = self.ids.join(self.links.drop("id"), "trialid", "left")
-        return self.results_of(linked.withColumn("id", F.coalesce("dupe_primary", "id")))
+        return self.results_of(self.owners)
 
     def results_of(self, ids: DataFrame) -> DataFrame:
         """All results, given the `id` that each `trialid` stands for."""
@@ -171,19 +184,12 @@ class DerivedDatabase:
 
 
 class StoredDatabase:
-    """The tables of the last finished build in a folder, screened under the given protocol."""
-
-    def __init__(self, store: Store, protocol: Protocol, label: str | None = None) -> None:
-        label = label or store.current(BUILD_SUMMARY).label
+    """Finished trials, registrations and results."""
 
-        def load(name: str, columns: dict[str, str]) -> DataFrame:
-            return store.read(store.current(name, label), schema=ddl(columns))
-
-        self.trials = eligibility_flags(load("deduplicate_trials", TRIAL_COLUMNS), protocol)
-        self.links = self.trials.where("is_dupe").select("id", "trialid", "dupe_primary")
-        self.registrations = load("deduplicate_registrations", REGISTRATION_COLUMNS)
-        self.numbered_registrations = self.registrations
-        self.results = load("deduplicate_results", RESULT_COLUMNS)
+    def __init__(self, trials: DataFrame, registrations: DataFrame, results: DataFrame) -> None:
+        self.trials, self.results = trials, results
+        self.links = trials.where("is_dupe").select("id", "trialid", "dupe_primary")
+        self.registrations = self.numbered_registrations = registrations
 
     def primary_trials(self, condition: str, *columns: str) -> DataFrame:
         """`id`, `trialid` and the columns of the non-duplicate trials that meet a SQL condition."""
@@ -198,13 +204,60 @@ class StoredDatabase:
 Database = DerivedDatabase | StoredDatabase
 
 
+def built_database(store: Store, protocol: Protocol, label: str | None = None) -> StoredDatabase:
+    """The tables of a build, by default the last finished one, screened under the protocol."""
+    label = label or store.current(BUILD_SUMMARY).label
+    trials_label = label.partition(RESULTS_LABEL_MARK)[0]
+
+    def load(name: str, label: str, columns: dict[str, str]) -> DataFrame:
+        return store.read(store.current(f"deduplicate_{name}", label), schema=ddl(columns))
+
+    return StoredDatabase(
+        eligibility_flags(load("trials", trials_label, TRIAL_COLUMNS), protocol),
+        load("registrations", trials_label, REGISTRATION_COLUMNS),
+        load("results", label, RESULT_COLUMNS),
+    )
+
+
+def _published_paths(store: Store, name: str) -> list[str]:
+    """A table's current CSV export, or else a plain `<name>.csv`."""
+    exported = [version.path for version in store.versions(f"csv/{name}")[-1:]]
+    return exported or files.glob(store.spark, store.root, f"{name}.csv")
+
+
+def published_database(store: Store, protocol: Protocol) -> StoredDatabase:
+    """The three published CSV tables. A missing column or an unreadable record is an error.
+
+    Flags that depend on a cutoff follow the protocol; those read off free text stay as published.
+    """
+    text_flags = dict.fromkeys(["is_intervention", "is_not_withdrawn"], "boolean")
+    sources = {name: kind for name, kind in TRIAL_COLUMNS.items() if name not in HELPER_COLUMNS}
+
+    def load(name: str, columns: dict[str, str]) -> DataFrame:
+        if not (paths := _published_paths(store, name)):
+            raise FileNotFoundError(f"{store.root} holds no published table {name}")
+        sheets = Sheets(find_records(store.spark, [*map(files.escape_glob, paths)]))
+        sheets.require(list(columns))
+        return sheets.parse(parsers_for(columns), refuse_faults).select("values.*")
+
+    trials, registrations, results = run_together(
+        store.spark,
+        partial(load, "trials", sources | text_flags),
+        partial(load, "registrations", REGISTRATION_COLUMNS),
+        partial(load, "results", RESULT_COLUMNS),
+    )
+    return StoredDatabase(eligibility_flags(trials, protocol, text_flags), registrations, results)
+
+
 def open_database(
     spark: SparkSession, data_dir: str, protocol: Protocol, with_ids: bool = True
 ) -> Database:
-    """The database built in `data_dir` if there is one, else that of the raw tables there."""
+    """The database in `data_dir`: a finished build, else published CSV tables, else raw tables."""
     store = Store(spark, data_dir)
     if store.versions(BUILD_SUMMARY):
-        return StoredDatabase(store, protocol)
+        return built_database(store, protocol)
+    if _published_paths(store, "trials"):
+        return published_database(store, protocol)
     if not RawTables(spark, data_dir).has("ictrp_trials"):
-        raise FileNotFoundError(f"{data_dir} holds neither the raw tables nor a finished build")
+        raise FileNotFoundError(f"{data_dir} holds no raw tables, published tables or finished build")
     return DerivedDatabase(spark, data_dir, protocol, with_ids)

@@ -1,5 +1,7 @@
 """One row per trial: its export record, its first scrape, its hand review and its flags."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +114,11 @@ def shows_results() -> Column:
     return F.expr("tabular_results = 1 OR potential_other_results = 1")
 
 
-def eligibility_flags(trials: DataFrame, protocol: Protocol) -> DataFrame:
-    """Add the automated and manual screening flags. Logic is three-valued; no row is removed."""
+def eligibility_flags(trials: DataFrame, protocol: Protocol, given: Iterable[str] = ()) -> DataFrame:
+    """Add the automated and manual screening flags, except those that are `given` already.
+
+    Logic is three-valued; no row is removed.
+    """
     is_withdrawn_on_page = is_in("trial_status", [WITHDRAWN_STATUS])
     criteria = {
         "is_intervention": is_intervention(),
@@ -138,6 +143,7 @@ def eligibility_flags(trials: DataFrame, protocol: Protocol) -> DataFrame:
             " AND is_clinical_trial_manual AND is_covid_manual AND is_not_withdrawn_manual"
         ),
     }
+    criteria |= {name: F.col(name) for name in given}
     return derive_columns(trials, criteria, automated, populations)
 
 

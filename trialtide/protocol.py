@@ -20,7 +20,12 @@ NO_CROSS_REGISTRATION = "None"
 
 @dataclass(frozen=True)
 class Protocol:
-    """Cutoffs and thresholds of one study. Every date is inclusive."""
+    """Cutoffs and thresholds of one study. Every date is inclusive.
+
+    With `drop_unknown`, a finding that states a completion date but no DOI goes with the bad
+    records. With `null_matches`, a verified result without a DOI or PMID counts as already found
+    if a hand-found one lacks the same identifier.
+    """
 
     registered_from: date = date(2020, 1, 1)
     completed_by: date = date(2020, 6, 30)
@@ -29,6 +34,8 @@ class Protocol:
     bad_dois: tuple[str, ...] = ("10.5555/void.0001",)
     min_registry_trials: int = 3
     min_country_trials: int = 5
+    drop_unknown: bool = True
+    null_matches: bool = True
 
 
 DEFAULT_PROTOCOL = Protocol()
