@@ -45,6 +45,7 @@ def token_stream(
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "ids": ids, "doc_tokens": sizes, "before": bounds[:-1]}
             )
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(id_column, text_column).toDF("doc_id", "text")
     schema = f"doc_id {texts.dtypes[0][1]}, ids binary, doc_tokens long, before long"
