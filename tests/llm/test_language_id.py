@@ -39,7 +39,9 @@ def test_odd_texts_get_defined_languages(table):
         (late_majority, "cc"),
         *((text, "und") for text in (None, "", " \n", "12 + 34 → €")),
     ]
-    docs = table([(None, *case, "clash") for case in cases], f"{DOCUMENTS}, own string, score string")
+    docs = table(
+        [(None, *case, "clash") for case in cases], f"{DOCUMENTS}, own string, score string"
+    )
     for row in identify_language(docs, model).collect():
         assert row.lang_pred == row.own
         assert row.score == 0 if row.own == "und" else 0.9 < row.score <= 1

@@ -23,7 +23,9 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
     idf = {one: 1 + math.log(len(texts) / len(keys), len(texts)) for one, keys in holders.items()}
     totals = {key: sum(n * idf[one] for one, n in own.items()) for key, own in counts.items()}
     classes = {key: key for key in texts}
-    for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
+    for a, b in {
+        pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)
+    }:
         shared = counts[a].keys() & counts[b].keys()
         overlap = sum(min(counts[a][one], counts[b][one]) * idf[one] for one in shared)
         if overlap / (totals[a] + totals[b] - overlap) >= 0.8:

@@ -52,7 +52,9 @@ def test_odd_rows_are_learned_from_and_scored(table):
 
     junk_at_the_end = prose(1, 1000) + prose(2, 200_000).replace(" ", "$$$ ")
     texts = table(enumerate([prose(99, 40), junk_at_the_end, None, ""]), DOCUMENTS)
-    fine, bad, null, empty = (row[0] for row in texts.select(quality_score("text", model)).collect())
+    fine, bad, null, empty = (
+        row[0] for row in texts.select(quality_score("text", model)).collect()
+    )
     assert fine > 0.9 and bad < 0.1 and 0 <= null == empty <= 1
 
 

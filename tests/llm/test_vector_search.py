@@ -24,7 +24,9 @@ def test_tree_search_equals_brute_force(spread):
 
 def test_bounds_and_shared_scores_save_work():
     random = np.random.default_rng(0)
-    points = np.repeat(random.integers(-999, 999, (20, 8)), 100, 0) + random.integers(0, 9, (2000, 8))
+    points = np.repeat(random.integers(-999, 999, (20, 8)), 100, 0) + random.integers(
+        0, 9, (2000, 8)
+    )
     queries = points[::100]
     alone = ball_tree.search(points, queries, unbounded(queries), k=5, leaf_size=16)
     informed = ball_tree.search(points, queries, alone.scores[:, -1], k=5, leaf_size=16)
@@ -36,7 +38,9 @@ def test_shards_and_blocks_give_the_brute_force_result(table):
     points = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (60, 3)).tolist()))
     points |= dict.fromkeys(range(60, 90), [2, 2, 2]) | {90: [], 91: [5], 92: [1, 1, 1, 9]}
     odd = [(None, [9, 9, 9]), (93, None), (94, [9, None, 9]), (91, [6]), (0, points[0])]
-    vectors = table([(*row, "clash") for row in [*points.items(), *odd]], f"{VECTORS}, score string")
+    vectors = table(
+        [(*row, "clash") for row in [*points.items(), *odd]], f"{VECTORS}, score string"
+    )
     expected = []
     for key, query in points.items():
         scores = {other: sum(a * b for a, b in zip(query, points[other])) for other in points}
@@ -46,7 +50,9 @@ def test_shards_and_blocks_give_the_brute_force_result(table):
 
 
 def test_job_skips_unusable_vectors_and_stops_huge_scores(spark, tmp_path):
-    vectors = [[1.0, -0.0001], [0.5, 1.0], [np.nan, 1.0], [np.inf, 1.0], [None, 1.0], None, [1e30, 0]]
+    vectors = [
+        [1.0, -0.0001], [0.5, 1.0], [np.nan, 1.0], [np.inf, 1.0], [None, 1.0], None, [1e30, 0]
+    ]
     result = jobs.nearest_embeddings(spark, write_tables(tmp_path, embeddings=enumerate(vectors)))
     assert_rows(result, [(0, 1, 6, 2**63 - 1), (0, 2, 1, 1024 * 512 - 1024)])
 

@@ -42,7 +42,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """`materialize`, and let Spark drop the shuffle files at once, since the table replaces them."""
+    """`materialize`, and let Spark drop the shuffle files at once: the table replaces them."""
     conf = df.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP_SETTING)
     conf.set(_SHUFFLE_CLEANUP_SETTING, "true")

@@ -57,7 +57,9 @@ def match_fingerprints(
     """
     prepare_workers(SparkSession.active())
 
-    @F.arrow_udf("likeness double, spans array<struct<start: long, other_start: long, length: long>>")
+    @F.arrow_udf(
+        "likeness double, spans array<struct<start: long, other_start: long, length: long>>"
+    )
     def match(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(ones.to_pylist(), others.to_pylist())
         return pa.array([a and b and match_pair(a, b, scheme) for a, b in pairs], _MATCH)
@@ -123,7 +125,9 @@ def match_pair(one: bytes, other: bytes, scheme: Syncmers = Syncmers()) -> dict:
     _, other_hashes, other_positions = read_fingerprint(other)
     occurrence = np.arange(len(hashes)) - hashes.searchsorted(hashes)
     partners = other_hashes.searchsorted(hashes) + occurrence
-    is_paired = (partners < len(other_hashes)) & (other_hashes.take(partners, mode="clip") == hashes)
+    is_paired = (partners < len(other_hashes)) & (
+        other_hashes.take(partners, mode="clip") == hashes
+    )
     starts = positions[is_paired]
     if not len(starts):
         return {"likeness": 0.0, "spans": []}

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 from urllib.parse import quote, unquote
 from uuid import UUID
 
@@ -261,7 +262,8 @@ def _map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for made in (made for batch in batches for row in batch.to_pylist() for made in expand(row)):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for made in chain.from_iterable(map(expand, rows)):
             pending.append(made)
             size += sum(len(value) for value in made.values() if isinstance(value, bytes))
             if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:

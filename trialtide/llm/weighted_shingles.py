@@ -114,9 +114,9 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray, sketching: Sketching) -
 def weighted_sets(texts: DataFrame, sketching: Sketching) -> DataFrame:
     """For each row of `id` and `text`, a `digest` of its shingles and what matching needs.
 
-    That is its total `weight`, its mean IDF (`rarity`), its `bands`, and the number (`size`), hashes
-    (`shingles`) and `weights` of the shingles it shares with other documents. These are null if
-    the shared shingles weigh too little for the document to reach the threshold with any other.
+    That is its total `weight`, its mean IDF (`rarity`), its `bands`, and the number (`size`),
+    hashes (`shingles`) and `weights` of the shingles it shares with other documents. These are null
+    if the shared shingles weigh too little for the document to reach the threshold with any other.
 
     Within its hash range a shingle is counted under 32 bits of its hash, so about one shingle in
     10,000 has another's documents added to its frequency. Matching uses all 64 bits.
