@@ -34,7 +34,9 @@ def test_top_matches_equal_the_full_cosine_of_every_pair(table, configure, min_s
         best = sorted((-score, match) for match, score in enumerate(cosines) if score >= min_score)
         expected += [(doc, match, -score, rank) for rank, (score, match) in enumerate(best[:3], 1)]
     sides = (
-        table(enumerate([*map(" ".join, side), None, "?!"]), TEXTS) for side in (queries, candidates)
+        table(enumerate([*map(" ".join, side), None, "?!"]), TEXTS) for side in (
+            queries, candidates
+        )
     )
     assert any(score == 1.0 for _, _, score, _ in expected)
     assert_rows(top_matches(*sides, k=3, min_score=min_score), expected)

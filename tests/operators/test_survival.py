@@ -128,6 +128,8 @@ def test_turnbull_of_one_subject_or_none(table):
 
 def test_a_far_maximum_is_reached_and_told_from_none_at_all(spark):
     rows = spark.range(200_000).selectExpr("1.0D AS one", "double(id % 2) AS x", "id")
-    nearly = logistic_regression(rows.selectExpr("*", "(x = 1) != (id < 2) AS y"), ["one", "x"], "y")
+    nearly = logistic_regression(
+        rows.selectExpr("*", "(x = 1) != (id < 2) AS y"), ["one", "x"], "y"
+    )
     assert nearly.estimates["x"][0] == pytest.approx(23.025831, abs=1e-5)
     assert not logistic_regression(rows.selectExpr("*", "x = 1 AS y"), ["one", "x"], "y").estimates

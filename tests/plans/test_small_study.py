@@ -79,7 +79,9 @@ def write_study(folder):
             finding(19, "ISRCTN2", ARTICLE, day(9, 1), "i"),
             finding(20, "NCT6", ARTICLE, None, "j"),
         ],
-        verified_results=[{"row_no": 30, "snapshot_date": JANUARY, "doi": "z", "pub_type": ARTICLE}],
+        verified_results=[
+            {"row_no": 30, "snapshot_date": JANUARY, "doi": "z", "pub_type": ARTICLE}
+        ],
         survey_csv_records=[
             {"file_name": "f", "record_no": no, "csv_text": text + ",true,100" * (no > 3)}
             for no, text in enumerate(searches, 1)

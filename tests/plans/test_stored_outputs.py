@@ -171,7 +171,9 @@ def test_ids_outlast_a_stop_and_a_longer_export(spark, awkward_dir, store, tmp_p
 
 
 def test_a_snapshot_may_land_in_two_files_with_a_run_between(spark, store, tmp_path):
-    for entries in ([(5, "A", True), (6, "B", True)], [(1, "A", None), (7, "B", None), (8, "C", True)]):
+    for entries in (
+        [(5, "A", True), (6, "B", True)], [(1, "A", None), (7, "B", None), (8, "C", True)]
+    ):
         rows = [
             {"row_no": row_no, "snapshot_date": DAY, "trialid": trialid, "covid": covid}
             for row_no, trialid, covid in entries

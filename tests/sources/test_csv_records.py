@@ -18,7 +18,9 @@ def records_of(lines):
     found, first = [], 0
     while first < len(lines):
         runs = ("\n".join(lines[first:stop]) for stop in range(first + 1, len(lines) + 1))
-        text = next((run for run in runs if re.fullmatch(f"{FIELD}(?:,{FIELD})*", run)), lines[first])
+        text = next(
+            (run for run in runs if re.fullmatch(f"{FIELD}(?:,{FIELD})*", run)), lines[first]
+        )
         found.append((len(found) + 1, first + 1, text.count("\n") + 1, text))
         first += found[-1][2]
     return found

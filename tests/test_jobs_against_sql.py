@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql
 from trialtide import sql_models
 from trialtide.catalog import jobs
 
-JOBS = {name: job for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters}
+JOBS = {
+    name: job for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters
+}
 STATED_IN_SQL = [name for name in JOBS if name in sql_models.names()]
 
 _NEED_RAW_TABLES = {

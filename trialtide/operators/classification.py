@@ -80,10 +80,12 @@ class TokenClassifier:
         return cls(examples.sparkSession, classes, regression.fit(training))
 
     def fit_summary(self) -> DataFrame:
-        """One row on a classifier just trained: its classes, iterations and whether it converged."""
+        """One row on a fresh fit: its classes, its iterations and whether it converged."""
         n_iterations = self.model.summary.totalIterations if self.model else 0
         row = len(self.classes), n_iterations, n_iterations < _MAX_ITERATIONS
-        return literal_table(self.spark, [row], "n_classes int, n_iterations int, converged boolean")
+        return literal_table(
+            self.spark, [row], "n_classes int, n_iterations int, converged boolean"
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenClassifier:

@@ -51,7 +51,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     tile_rows = int(conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     sides = {"_left": left.dropna(subset=keys), "_right": right.dropna(subset=keys)}
     uses = (df.select(*keys, F.lit(side).alias("_side")) for side, df in sides.items())
-    n_blocks = (F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(side) for side in sides)
+    n_blocks = (
+        F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(side) for side in sides
+    )
     grid = reduce(DataFrame.union, uses).groupBy(keys).agg(*n_blocks).where("_left * _right > 1")
 
     def dealt(own: str, other: str) -> DataFrame:

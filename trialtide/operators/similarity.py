@@ -82,7 +82,9 @@ def similar_forms(queries: DataFrame, candidates: DataFrame, min_score: float) -
 
     # Two shares below t cannot multiply to t squared, so a late word meets only early ones.
     meets = F.explode(F.expr("if(is_early, array(true, false), array(true))"))
-    asked = leading.where("is_query").select("word", meets.alias("is_early"), "form", "total", "rest")
+    asked = leading.where("is_query").select(
+        "word", meets.alias("is_early"), "form", "total", "rest"
+    )
     offered = leading.where("is_candidate").selectExpr(
         "word", "is_early", "form AS match", "total AS match_total", "rest AS match_rest"
     )

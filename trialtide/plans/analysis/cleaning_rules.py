@@ -22,7 +22,9 @@ def sensitivity_cleaning_rules(
     database = DerivedDatabase(spark, data_dir, protocol, with_ids=False)
     cohort = materialize(Study(database, protocol).cohort.select("id"))
     owners, n_trials = materialize(database.owners), cohort.count()
-    manual, verified = (database.raw.latest(name) for name in ("manual_results", "verified_results"))
+    manual, verified = (
+        database.raw.latest(name) for name in ("manual_results", "verified_results")
+    )
     is_included = F.col("in_cohort") & is_full_result_by(protocol.published_by)
 
     def outcome(**switches: bool) -> DataFrame:

@@ -32,13 +32,17 @@ def _measure(text: DataFrame) -> DataFrame:
     return summary_rows(text, columns)
 
 
-def publish_reporting_tables(database: DerivedDatabase, out_dir: str | None) -> dict[str, DataFrame]:
+def publish_reporting_tables(
+    database: DerivedDatabase, out_dir: str | None
+) -> dict[str, DataFrame]:
     """Write trials, registrations and results as CSV; return the files' contents as text."""
     store = Store(database.raw.spark, out_dir)
 
     def export(name: str, table: DataFrame) -> tuple[str, DataFrame]:
         path = store.export(name, table).path
-        return name, read_written_csv(store.spark, path, ddl(dict.fromkeys(table.columns, "string")))
+        return name, read_written_csv(
+            store.spark, path, ddl(dict.fromkeys(table.columns, "string"))
+        )
 
     exports = run_together(
         store.spark,

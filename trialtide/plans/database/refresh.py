@@ -64,7 +64,9 @@ class History:
         self.days = sorted(set().union(*self._snapshots.values()))
 
     def _newest(self, sheet: str, day: date) -> tuple | None:
-        return max((item for item in self._snapshots[sheet].items() if item[0] <= day), default=None)
+        return max(
+            (item for item in self._snapshots[sheet].items() if item[0] <= day), default=None
+        )
 
     def _trials_label(self, day: date) -> str:
         return short_label(self._undated, self._newest("manual_trials", day))
@@ -95,7 +97,9 @@ class History:
             "deduplicate_results": (self.label(day), lambda: database.results_of(owners)),
         }
         actions = (partial(store.reuse, name, *plan) for name, plan in plans.items())
-        return {"deduplicate_trials": trials, **dict(zip(plans, run_together(store.spark, *actions)))}
+        return {
+            "deduplicate_trials": trials, **dict(zip(plans, run_together(store.spark, *actions)))
+        }
 
     def _states(self, day: date) -> DataFrame:
         return self._store.reuse(
@@ -106,7 +110,8 @@ class History:
 
     def log_changes(self, before: date | None, day: date) -> Version:
         """The day's part of the log: the trials whose state differs from that of the day before."""
-        name, label = f"{CHANGE_LOG}/{day}", short_label(before and self.label(before), self.label(day))
+        name = f"{CHANGE_LOG}/{day}"
+        label = short_label(before and self.label(before), self.label(day))
         if not self._store.is_current(name, label):
             states = self._states(day)
             changed = states.subtract(self._states(before)) if before else states

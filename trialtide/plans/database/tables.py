@@ -259,5 +259,7 @@ def open_database(
     if _published_paths(store, "trials"):
         return published_database(store, protocol)
     if not RawTables(spark, data_dir).has("ictrp_trials"):
-        raise FileNotFoundError(f"{data_dir} holds no raw tables, published tables or finished build")
+        raise FileNotFoundError(
+            f"{data_dir} holds no raw tables, published tables or finished build"
+        )
     return DerivedDatabase(spark, data_dir, protocol, with_ids)

@@ -114,7 +114,9 @@ def shows_results() -> Column:
     return F.expr("tabular_results = 1 OR potential_other_results = 1")
 
 
-def eligibility_flags(trials: DataFrame, protocol: Protocol, given: Iterable[str] = ()) -> DataFrame:
+def eligibility_flags(
+    trials: DataFrame, protocol: Protocol, given: Iterable[str] = ()
+) -> DataFrame:
     """Add the automated and manual screening flags, except those that are `given` already.
 
     Logic is three-valued; no row is removed.

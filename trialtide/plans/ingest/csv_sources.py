@@ -81,7 +81,9 @@ def import_sources(
     """
     for table, path in paths.items():
         quarantine = partial(Store(spark, data_dir).quarantine, table)
-        scan_source(spark, path, table, quarantine, crlf).write.parquet(f"{data_dir}/{table}.parquet")
+        scan_source(spark, path, table, quarantine, crlf).write.parquet(
+            f"{data_dir}/{table}.parquet"
+        )
 
 
 def import_source_files(
@@ -148,7 +150,9 @@ def _profile(rows: DataFrame, faults: DataFrame) -> DataFrame:
         complete(values.agg(F.count("value").alias("n_distinct")), names, "n_distinct")
         .join(summary_rows(rows, stored), "column_name")
         .join(summary_rows(faults, rejected), "column_name")
-        .select("column_name", "n_rows", "n_malformed", "n_bad", "n_missing", "n_distinct", "n_chars")
+        .select(
+            "column_name", "n_rows", "n_malformed", "n_bad", "n_missing", "n_distinct", "n_chars"
+        )
     )
 
 

@@ -63,12 +63,16 @@ def _version_entries(entries: DataFrame) -> DataFrame:
         "date_publication",
         null_if_empty("cord_id").alias("cord_id"),
         F.col("title").alias("text"),
-        F.array(*(null_if_empty(lenient_trn(name)) for name in ("trialid", "trn_2"))).alias("trials"),
+        F.array(*(null_if_empty(lenient_trn(name)) for name in ("trialid", "trn_2"))).alias(
+            "trials"
+        ),
     )
     return add_group_stats(
         materialize(described),
         "doc",
-        F.expr("min_by(own_kind, entry) FILTER (WHERE own_kind IN ('preprint', 'article')) AS kind"),
+        F.expr(
+            "min_by(own_kind, entry) FILTER (WHERE own_kind IN ('preprint', 'article')) AS kind"
+        ),
         F.expr("min_by(own_doi, entry) FILTER (WHERE own_doi IS NOT NULL) AS doi"),
         F.min("date_publication").alias("date"),
     ).dropna(subset="kind")

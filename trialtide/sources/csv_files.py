@@ -19,7 +19,9 @@ from trialtide.sources.files import escape_glob, glob
 from trialtide.sources.schemas import SchemaError
 from trialtide.sources.scratch import materialize
 
-FAULT_SCHEMA = "path string, line_no bigint, status string, bad_columns array<string>, csv_text string"
+FAULT_SCHEMA = (
+    "path string, line_no bigint, status string, bad_columns array<string>, csv_text string"
+)
 
 OnFaults = Callable[[DataFrame], object]
 
@@ -51,12 +53,14 @@ def refuse_faults(faults: DataFrame) -> None:
 
 
 class Sheets:
-    """The records of CSV files, from `find_records`, with each file's columns named by its header."""
+    """Records from `find_records`, with each file's columns named by its header."""
 
     def __init__(self, records: DataFrame, label_record: int = 1, header_records: int = 1) -> None:
         self._records = records
         labels = F.max(F.when(F.col("rank") == label_record, F.col("csv_text")))
-        names = F.transform(split_record("labels"), lambda name: fill_missing(field_value(name), ""))
+        names = F.transform(
+            split_record("labels"), lambda name: fill_missing(field_value(name), "")
+        )
         self._headers = materialize(
             top_per_group(records, "path", ["line_no"], header_records)
             .groupBy("path")
@@ -86,7 +90,9 @@ class Sheets:
         if len(layouts) != 1 or not layouts[0]:
             raise SchemaError(f"The files must share one readable header, but have {layouts}")
         (names,) = layouts
-        distinct = {f"{no}: {name}": parsers.get(name, as_column) for no, name in enumerate(names, 1)}
+        distinct = {
+            f"{no}: {name}": parsers.get(name, as_column) for no, name in enumerate(names, 1)
+        }
         rows = self._parse(distinct, [F.lit(place) for place in range(len(names))], on_faults)
         return rows.select("values.*").toDF(*names)
 

@@ -55,8 +55,12 @@ def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False
 def _number_lines(read: DataFrame) -> DataFrame:
     """Count each file's lines from the sizes of its blocks. The window sees one row per block."""
     earlier = Window.partitionBy("path").orderBy("block")
-    blocks = read.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("arrival").alias("last"))
-    shifts = blocks.select("path", "block", (F.sum("n").over(earlier) - F.col("last")).alias("shift"))
+    blocks = read.groupBy("path", "block").agg(
+        F.count("*").alias("n"), F.max("arrival").alias("last")
+    )
+    shifts = blocks.select(
+        "path", "block", (F.sum("n").over(earlier) - F.col("last")).alias("shift")
+    )
     placed = read.join(materialize(shifts), ["path", "block"])
     return placed.selectExpr("path", "arrival + shift AS line_no", "csv_text")
 

@@ -83,7 +83,9 @@ class RawTables:
         """Fail unless every table has its declared columns, which reads would turn into nulls."""
         problems = []
         for name in names:
-            stored = dict(self.spark.read.parquet(self._path(name), recursiveFileLookup=True).dtypes)
+            stored = dict(
+                self.spark.read.parquet(self._path(name), recursiveFileLookup=True).dtypes
+            )
             problems += [
                 f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
                 for column, declared in RAW_SCHEMAS[name].items()

@@ -118,7 +118,7 @@ class Store:
         return stored
 
     def reuse(self, name: str, label: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        """The version with this label, be it current or not. It is stored first if there is none."""
+        """The version with this label, current or not. It is stored first if there is none."""
         if any(version.label == label for version in self.versions(name)):
             return self.read(self.current(name, label))
         return self.save(name, plan(), label)
