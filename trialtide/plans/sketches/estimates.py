@@ -38,19 +38,19 @@ def approx_distinct_publications(
 ) -> DataFrame:
     """Estimate distinct publications and trials per type and month, per type, and in all.
 
-    The sketches are stored together with the names of the files they cover, and a rerun reads only
+    The sketches are stored together with the paths of the files they cover, and a rerun reads only
     the files that are new, whichever snapshot they belong to.
     """
     raw, table = RawTables(spark, data_dir), "manual_results"
 
-    def summarise(files: dict[str, str]) -> DataFrame:
+    def summarise(files: list[str]) -> DataFrame:
         names = literal_table(spark, zip(files), "file string")
-        rows = publication_sketches(raw.read_files(table, files.values()))
+        rows = publication_sketches(raw.read_files(table, files))
         return rows.unionByName(names, allowMissingColumns=True)
 
-    sketches = AppendTable(Store(spark, out_dir), "publication_sketches", summarise({}).schema)
+    sketches = AppendTable(Store(spark, out_dir), "publication_sketches", summarise([]).schema)
     known = {row.file for row in sketches.read().select("file").dropna().collect()}
-    if new := {name: path for name, path in raw.files(table).items() if name not in known}:
+    if new := sorted(raw.files(table) - known):
         sketches.append(summarise(new))
 
     estimates = [

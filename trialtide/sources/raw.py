@@ -46,10 +46,9 @@ class RawTables:
             self._tables[name] = reader.parquet(self._path(name), recursiveFileLookup=True)
         return self._tables[name]
 
-    def files(self, name: str) -> dict[str, str]:
-        """The path of each of a table's files, by its name within the table's folder."""
-        paths = map(unquote, self.read(name).inputFiles())
-        return {path.rpartition(f"/{name}.parquet/")[2]: path for path in paths}
+    def files(self, name: str) -> set[str]:
+        """The full paths of a table's files."""
+        return set(map(unquote, self.read(name).inputFiles()))
 
     def read_files(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some of a table's files."""
