@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trialtide.functions.identifiers import doi_key
 from trialtide.functions.numbers import sum_or_zero
 from trialtide.operators.joins import lookup
+from trialtide.operators.ranking import keep_last
 from trialtide.operators.reshape import union_labelled
 from trialtide.operators.summaries import QUARTILES
 from trialtide.plans.database.trials import first_records
@@ -33,20 +34,28 @@ def publication_sketches(results: DataFrame) -> DataFrame:
     )
 
 
+def _fullest_copies(sketches: DataFrame) -> DataFrame:
+    copy = ["snapshot_date", "folder"]
+    sizes = sketches.groupBy(copy).agg(F.sum("n_rows").alias("n_rows"))
+    return lookup(sketches, keep_last(sizes, "snapshot_date", "n_rows", "folder"), copy, "semi")
+
+
 def approx_distinct_publications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct publications and trials per type and month, per type, and in all.
 
     The sketches are stored together with the paths of the files they cover, and a rerun reads only
-    the files that are new, whichever snapshot they belong to.
+    the files that are new, whichever snapshot they belong to. A snapshot that has come in several
+    input folders counts once, by its fullest copy.
     """
     raw, table = RawTables(spark, data_dir), "manual_results"
 
     def summarise(files: list[str]) -> DataFrame:
         names = literal_table(spark, zip(files), "file string")
         rows = publication_sketches(raw.read_files(table, files))
-        return rows.unionByName(names, allowMissingColumns=True)
+        batch = rows.unionByName(names, allowMissingColumns=True)
+        return batch.withColumn("folder", F.lit(raw.location(table)))
 
     sketches = AppendTable(Store(spark, out_dir), "publication_sketches", summarise([]).schema)
     known = {row.file for row in sketches.read().select("file").dropna().collect()}
@@ -58,7 +67,7 @@ def approx_distinct_publications(
         F.hll_sketch_estimate(F.hll_union_agg("dois")).alias("approx_dois"),
         F.hll_sketch_estimate(F.hll_union_agg("trials")).alias("approx_trials"),
     ]
-    stored = sketches.read().where("file IS NULL")
+    stored = _fullest_copies(sketches.read().where("file IS NULL"))
     return union_labelled(
         {grain: stored.groupBy(keys).agg(*estimates) for grain, keys in _GRAINS.items()}, "grain"
     )

@@ -46,6 +46,10 @@ class RawTables:
             self._tables[name] = reader.parquet(self._path(name), recursiveFileLookup=True)
         return self._tables[name]
 
+    def location(self, name: str) -> str:
+        """A table's full path, however its folder was spelled."""
+        return "".join(glob(self.spark, self.folder, f"{name}.parquet"))
+
     def files(self, name: str) -> set[str]:
         """The full paths of a table's files."""
         return set(map(unquote, self.read(name).inputFiles()))
