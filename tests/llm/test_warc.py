@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,6 +81,53 @@ def test_segments_from_several_files_are_joined_or_reported(spark, tmp_path):
     )
 
 
+def test_files_longer_than_a_split_and_a_batch_keep_every_byte(spark, configure, tmp_path):
+    # Made-up blocks of line ends, invalid UTF-8 and quoted records.
+    draw = random.Random(0)
+    parts = [b"\r", b"\n", b"\r\n\r\n", b"\xff\x00", response("quoted", b"x")]
+    blocks = [b"".join(draw.choices(parts, k=draw.randrange(300))) for _ in range(100)]
+    records = [record(block, f"WARC-Record-ID: {no}") for no, block in enumerate(blocks)]
+    (tmp_path / "plain file.warc").write_bytes(b"".join(records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "5000",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
+    captures = warc.read_warc(spark, str(tmp_path))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "5000"
+    assert_rows(
+        captures.selectExpr("record_id", "lower(hex(payload))", "problem"),
+        [(str(no), block.hex(), None) for no, block in enumerate(blocks)] * 2,
+    )
+
+
+def test_a_file_cut_anywhere_keeps_its_whole_records_and_reports_the_rest(spark, tmp_path):
+    # Two made-up records, cut off on purpose within the first or the second.
+    first, second = (
+        gzip.compress(record(prose(seed, 40).encode(), f"WARC-Record-ID: {seed}"))
+        for seed in (1, 2)
+    )
+    cuts = [*range(5, len(first) - 20, 31), *range(len(first) + 5, len(first + second), 31)]
+    for cut in cuts:
+        (tmp_path / f"{cut}.warc.gz").write_bytes((first + second)[:cut])
+    captures = warc.read_warc(spark, str(tmp_path), keep_payload=False)
+    assert "payload" not in captures.columns
+    size = "int(regexp_extract(file, '([0-9]+).warc.gz'))"
+    assert_rows(captures.where("problem = 'unreadable_file'").selectExpr(size), zip(cuts))
+    assert_rows(
+        captures.where("record_id = '1' AND problem IS NULL").selectExpr(size),
+        [(cut,) for cut in cuts if cut > len(first)],
+    )
+
+
+def test_records_are_parsed_before_the_rest_of_their_file_is_read():
+    pieces = iter((record(b"block") * 1000).split(warc_format.PIECE_END))
+    assert next(warc_format.parse_records(pieces)).block == b"block"
+    assert len(list(pieces)) > 1990
+
+
 def test_odd_pages_round_trip_through_small_segments_and_files(spark, table, tmp_path):
     long, tricky = prose(1, 3000, "cc"), "0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\0"
     rows = [

@@ -1,7 +1,7 @@
 """Running NumPy kernels inside Spark tasks with bounded memory and bounded scratch space."""
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -41,15 +41,21 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """`materialize`, and let Spark drop the shuffle files at once: the table replaces them."""
+def settle(df: DataFrame, settings: Mapping[str, int] | None = None) -> DataFrame:
+    """`materialize`, and let Spark drop the shuffle files at once: the table replaces them.
+
+    Any session `settings` hold for this one write.
+    """
     conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    changes = {_SHUFFLE_CLEANUP_SETTING: "true", **(settings or {})}
+    before = {name: conf.get(name) for name in changes}
     try:
+        for name, value in changes.items():
+            conf.set(name, value)
         return materialize(df)
     finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def slices(values: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 from uuid import UUID
 
@@ -26,6 +27,7 @@ from trialtide.sources.scratch import release
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 _GZIP_CONTAINER = 31
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
@@ -48,7 +50,7 @@ _SEGMENTS = pa.schema(
 
 @dataclass(frozen=True)
 class Layout:
-    """How records are cut up. A reading task holds one file, of at most 64 MiB of blocks here."""
+    """How payloads are cut into chunks, records into segments, and the archive into files."""
 
     segment_bytes: int = 16_384
     chunk_bytes: int = 4_096
@@ -89,7 +91,8 @@ def write_warc(
         {name: F.col(name).cast("string") for name in ("id", "original")}
     )
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    members = _map_rows(records, partial(_gzip_members, layout=layout, date=date), _MEMBERS)
+    pack = partial(_gzip_members, layout=layout, date=date)
+    members = _map_rows(records, lambda rows: chain.from_iterable(map(pack, rows)), _MEMBERS)
 
     # Spark's text writer passes bytes through and commits files safely when tasks are retried. Its
     # line separator supplies the zero byte that ends every gzip member of less than 16 MiB.
@@ -131,25 +134,46 @@ def _gzip_members(row: dict, layout: Layout, date: str) -> Iterator[dict]:
         yield {"member": member[:-1]}
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, keep_payload: bool = True) -> DataFrame:
     """One row per logical record in a folder of `.warc` and `.warc.gz` files.
 
-    Continuation records, from whichever files, are grouped by their origin, ordered by number and
-    checked against the total length. Only they are shuffled. `payload` is the HTTP body without
-    chunked framing, or the block of a record that holds no HTTP message. `payload_bytes` and
-    `payload_digest` are measured on it. All three are null for a revisit: see `resolve_revisits`.
+    Each file is streamed once, record by record, so it may have any size. Continuation records,
+    from whichever files, are grouped by their origin, ordered by number and checked against the
+    total length. Only they are shuffled. `payload`, left out unless `keep_payload`, is the HTTP
+    body without chunked framing, or the block of a record that holds no HTTP message.
+    `payload_bytes` and `payload_digest` are measured on it. All three are null for a revisit: see
+    `resolve_revisits`.
 
     Nothing is dropped silently. A damaged record has a null payload and a `problem`:
-    `malformed_record`, `unreadable_file` (for the rest of a broken gzip stream), `missing_segment`,
-    `conflicting_segments`, `length_mismatch`, `bad_framing` or `digest_mismatch`. A record stored
-    twice gives two rows, but a continuation stored twice counts once.
+    `malformed_record`, `unreadable_file` (for the rest of a file that breaks off or gives nothing),
+    `missing_segment`, `conflicting_segments`, `length_mismatch`, `bad_framing` or
+    `digest_mismatch`. A record stored twice gives two rows, but a continuation counts once.
     """
     prepare_workers(spark)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    archives = reader.load(files.escape_glob(folder)).select("path", "content")
-    whole = _map_rows(archives, _whole_captures, _CAPTURES)
-    joined = reassemble_segments(settle(_map_rows(archives, _segments, _SEGMENTS)))
-    return whole.union(_map_rows(joined, lambda record: [_capture(record)], _CAPTURES))
+    captures = _CAPTURES if keep_payload else _CAPTURES.remove(_CAPTURES.get_field_index("payload"))
+    archives = _scan(spark, folder, "binaryFile").select("file", "length")
+    piece_end = warc_format.PIECE_END.decode()
+    pieces = _scan(spark, folder, "text", lineSep=piece_end, ignoreCorruptFiles="true")
+    pieces = pieces.select("file", F.col("value").cast("binary"))
+
+    # A block may quote whole records, so only a reader that starts with the file can tell where
+    # they begin. Spark leaves compressed files in one piece anyway.
+    longest_plain = archives.where(F.col("file").endswith(".warc")).agg(F.max("length")).first()[0]
+    parsed = settle(
+        _map_rows(pieces, _captures_and_segments, pa.unify_schemas([captures, _SEGMENTS])),
+        dict.fromkeys(_SPLIT_SETTINGS, longest_plain) if longest_plain else None,
+    )
+    whole = parsed.where("origin_id IS NULL").select(captures.names)
+    joined = reassemble_segments(parsed.where("origin_id IS NOT NULL").select(_SEGMENTS.names))
+    unread = archives.where("length > 0").join(parsed.select("file").distinct(), "file", "anti")
+    return whole.union(_map_rows(joined, partial(map, _capture), captures)).unionByName(
+        unread.select("file", F.lit("unreadable_file").alias("problem")), allowMissingColumns=True
+    )
+
+
+def _scan(spark: SparkSession, folder: str, source: str, **options: str) -> DataFrame:
+    reader = spark.read.format(source).options(pathGlobFilter="*.{warc,warc.gz}", **options)
+    return reader.load(files.escape_glob(folder)).withColumn("file", F.col("_metadata.file_path"))
 
 
 def reassemble_segments(segments: DataFrame) -> DataFrame:
@@ -194,7 +218,7 @@ def reassemble_segments(segments: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of its original, and that record's `original_id`.
 
-    Drop `payload` first if only its size and digest are needed; then no payload is shuffled. A
+    Read without `keep_payload` if only size and digest are needed; then no payload is shuffled. A
     revisit whose original is absent or damaged gets the problem `missing_original`.
     """
     copied = [name for name in captures.columns if name.startswith("payload")]
@@ -212,12 +236,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return others.unionByName(revisits.drop("found"), allowMissingColumns=True)
 
 
-def _records(archive: dict) -> Iterator[dict]:
-    for fields, block, problem in warc_format.parse_records(archive["content"]):
+def _records(file: str, pieces: Iterable[bytes]) -> Iterator[dict]:
+    for fields, block, problem in warc_format.parse_records(pieces):
         record_id, source_id = fields.get("warc-record-id"), fields.get("warc-source-id")
         is_segment = "warc-segment-number" in fields and not problem
         yield {
-            "file": archive["path"],
+            "file": file,
             "record_id": record_id,
             "record_type": fields.get("warc-type"),
             "source_id": source_id and unquote(source_id),
@@ -234,12 +258,10 @@ def _records(archive: dict) -> Iterator[dict]:
         }
 
 
-def _segments(archive: dict) -> Iterator[dict]:
-    return (record for record in _records(archive) if record["origin_id"])
-
-
-def _whole_captures(archive: dict) -> Iterator[dict]:
-    return (_capture(record) for record in _records(archive) if not record["origin_id"])
+def _captures_and_segments(pieces: Iterator[dict]) -> Iterator[dict]:
+    for file, own in groupby(pieces, itemgetter("file")):
+        for record in _records(file, map(itemgetter("value"), own)):
+            yield _capture(record) | {"block": None} if record["origin_id"] is None else record
 
 
 def _capture(record: dict) -> dict:
@@ -256,14 +278,14 @@ def _capture(record: dict) -> dict:
 
 
 def _map_rows(
-    df: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema
+    df: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
-    """Turn each row into any number of rows, handing them back in batches of bounded size."""
+    """Turn each partition's stream of rows into another, handed back in bounded batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         rows = (row for batch in batches for row in batch.to_pylist())
-        for made in chain.from_iterable(map(expand, rows)):
+        for made in transform(rows):
             pending.append(made)
             size += sum(len(value) for value in made.values() if isinstance(value, bytes))
             if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:

@@ -1,15 +1,16 @@
 """The bytes of single WARC 1.1 records (ISO 28500) and of the HTTP responses inside them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b"
+# Files are read in pieces that end within a blank line. A record's block thus arrives whole even if
+# the file breaks right after it, and its last line feed arrives only if the file does not.
+PIECE_END = b"\n\r"
+
 _RECORD_END = b"\r\n\r\n"
 _READ_BYTES = 1 << 20
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -62,26 +63,42 @@ def format_segments(fields: Mapping[str, object], block: bytes, max_bytes: int)
         yield format_record(continuation, block[start : start + max_bytes])
 
 
-def parse_records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped file. Reading resumes at the record after a broken one."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+class _JoinedPieces(io.RawIOBase):
+    """The file that was cut at every `PIECE_END`, holding one piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = iter(pieces)
+        self._unread = memoryview(next(self._pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(PIECE_END + piece)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records of a file, given in pieces. Reading resumes at the record after a broken one."""
+    stream = io.BufferedReader(_JoinedPieces(pieces))
     reported = False
-    try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                record = _parse_record(stream)
-                reported = record.problem is not None
-                yield record
-            elif line.strip() and not reported:
-                reported = True
-                yield Record({}, line, "malformed_record")
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Record({}, b"", "unreadable_file")
-
-
-def _parse_record(stream: BinaryIO) -> Record:
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            fields, block, end = _parse_record(stream)
+            reported = not (end and _RECORD_END.startswith(end))
+            yield Record(fields, block, "malformed_record" if reported else None)
+            if end is not None and len(end) < len(_RECORD_END):
+                yield Record({}, b"", "unreadable_file")
+        elif line.strip() and not reported:
+            reported = True
+            yield Record({}, line, "malformed_record")
+
+
+def _parse_record(stream: BinaryIO) -> tuple[dict[str, str], bytes, bytes | None]:
+    """The fields, the block and what stands where the record should end; None without a length."""
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
@@ -94,8 +111,7 @@ def _parse_record(stream: BinaryIO) -> Record:
     while left and (part := stream.read(min(left, _READ_BYTES))):
         parts.append(part)
         left -= len(part)
-    is_whole = left == 0 and stream.read(len(_RECORD_END)) == _RECORD_END
-    return Record(fields, b"".join(parts), None if is_whole else "malformed_record")
+    return fields, b"".join(parts), None if left is None else stream.read(len(_RECORD_END))
 
 
 def encode_chunked(payload: bytes, chunk_bytes: int) -> bytes:
