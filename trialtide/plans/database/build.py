@@ -1,13 +1,14 @@
 """Building the whole database in one run that can be stopped and started again."""
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.operators.joins import remap_keys
 from trialtide.operators.reshape import union_labelled
-from trialtide.plans.database.duplicates import primary_links, rank_duplicates
+from trialtide.plans.database.duplicates import primary_links, rank_duplicates, shared_numbers
 from trialtide.plans.database.registrations import (
     merge_registrations,
     number_by_preference,
@@ -80,6 +81,8 @@ class Build:
         self.sources.raw.check_schemas(*INPUTS)
         self.label = self.sources.raw.fingerprint(*INPUTS, settings=protocol)
         self.tables: dict[str, DataFrame] = {}
+        self._shared: DataFrame | None = None
+        self._finding_shared = Lock()
 
     def check_records(self, strict: bool) -> None:
         """Quarantine the export's rejected records or, if `strict`, fail on them."""
@@ -99,14 +102,16 @@ class Build:
 
     def audit(self) -> None:
         """Store the ranked trials of every shared registration number."""
-        numbers = self.tables["clean_registrations"]
-        self._run(duplicate_trial_audit=lambda: rank_duplicates(numbers, self.sources.registries))
+        registries = self.sources.registries
+        self._run(duplicate_trial_audit=lambda: rank_duplicates(self._shared_numbers(), registries))
 
     def deduplicate(self) -> None:
         """Store the trials with duplicates flagged, then move registrations and results."""
         cleaned, numbers, results = (self.tables[f"clean_{name}"] for name in REPORTING_TABLES)
         (trials,) = self._run(
-            deduplicate_trials=lambda: published_trials(cleaned, primary_links(numbers))
+            deduplicate_trials=lambda: published_trials(
+                cleaned, primary_links(self._shared_numbers())
+            )
         )
         links = trials.where("is_dupe")
         merged = merge_registrations(numbers, links, self.sources.registries)
@@ -132,6 +137,13 @@ class Build:
         (counts,) = self._run(**{BUILD_SUMMARY: lambda: stage_counts(self.tables)})
         return counts
 
+    def _shared_numbers(self) -> DataFrame:
+        """Found once for the audit and the deduplication, which may run side by side."""
+        with self._finding_shared:
+            if self._shared is None:
+                self._shared = materialize(shared_numbers(self.tables["clean_registrations"]))
+            return self._shared
+
     def _run(self, **plans: Callable[[], DataFrame]) -> list[DataFrame]:
         """Finish stages that do not depend on each other."""
         self.tables |= self.store.stage_all(plans, self.label)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trialtide.operators.checks import find_duplicates
 from trialtide.operators.ranking import number_within
 from trialtide.plans.database.registries import RegistryDirectory
-from trialtide.sources.scratch import materialize
 
 
 def precedence() -> Column:
@@ -19,15 +18,13 @@ def precedence() -> Column:
 
 def shared_numbers(numbers: DataFrame) -> DataFrame:
     """The registrations whose number several trials have, with the precedence of its `winner`."""
-    return find_duplicates(numbers, "trn", F.min(precedence()).alias("winner"))
+    placed = numbers.select("trn", "id", "trialid", precedence().alias("precedence"))
+    return find_duplicates(placed, "trn", F.min("precedence").alias("winner")).drop("dupe_count")
 
 
-def rank_duplicates(numbers: DataFrame, registries: RegistryDirectory) -> DataFrame:
-    """For each shared number, its trials in order of precedence."""
-    shared = shared_numbers(numbers).select(
-        "trn", "id", "trialid", "winner", precedence().alias("precedence")
-    )
-    ranked = number_within(materialize(shared), "trn", ["precedence"], "rank")
+def rank_duplicates(shared: DataFrame, registries: RegistryDirectory) -> DataFrame:
+    """For each number in a stored table of `shared_numbers`, its trials in order of precedence."""
+    ranked = number_within(shared, "trn", ["precedence"], "rank")
     return registries.classify_ranked(ranked, "trialid").selectExpr(
         "trn",
         "id",
@@ -39,9 +36,12 @@ def rank_duplicates(numbers: DataFrame, registries: RegistryDirectory) -> DataFr
     )
 
 
-def primary_links(numbers: DataFrame) -> DataFrame:
-    """One row of `id, trialid, dupe_primary` per duplicate. Of several winners the first counts."""
-    losses = shared_numbers(numbers).where("id != winner.id")
+def primary_links(shared: DataFrame) -> DataFrame:
+    """One row of `id, trialid, dupe_primary` per duplicate among the `shared_numbers`.
+
+    Of several winners the first counts.
+    """
+    losses = shared.where("id != winner.id")
     return losses.groupBy("id", "trialid").agg(F.min("winner")["id"].alias("dupe_primary"))
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialtide.plans.database.duplicates import rank_duplicates
+from trialtide.plans.database.duplicates import rank_duplicates, shared_numbers
 from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.plans.database.trials import quarantine_records
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
+from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 _IDENTITY = ("id", "row_no", "trialid", "source_register")
@@ -83,7 +84,7 @@ def duplicate_trial_audit(
 ) -> DataFrame:
     """List the trials behind every shared registration number, ranked, and export that as CSV."""
     database = DerivedDatabase(spark, data_dir)
-    audit = rank_duplicates(database.numbers, database.registries)
+    audit = rank_duplicates(materialize(shared_numbers(database.numbers)), database.registries)
     return Store(spark, out_dir).deliver("duplicate_trial_audit", audit)
 
 

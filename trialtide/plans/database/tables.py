@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.parsing import parsers_for
 from trialtide.operators.columns import columns_starting_with
-from trialtide.plans.database.duplicates import flag_duplicates, primary_links
+from trialtide.plans.database.duplicates import flag_duplicates, primary_links, shared_numbers
 from trialtide.plans.database.registrations import (
     merge_registrations,
     number_by_preference,
@@ -128,7 +128,7 @@ class DerivedDatabase:
     @cached_property
     def links(self) -> DataFrame:
         """Each duplicate and its `dupe_primary`."""
-        return materialize(primary_links(self.numbers))
+        return materialize(primary_links(shared_numbers(self.numbers)))
 
     @cached_property
     def trials(self) -> DataFrame:
