@@ -30,12 +30,13 @@ SET_LABELS = {
 
 def _trial_routes(study: Study, labels: dict[str, str]) -> DataFrame:
     """The cohort's trials once per `route` they used, with `n_results`. Other types give null."""
-    counts = (
-        study.results.where(is_full_result_by(study.protocol.published_by))
-        .groupBy("id", recode("pub_type", labels).alias("route"))
-        .agg(F.count("*").alias("n_results"))
-    )
-    return counts.join(study.cohort, "id")
+    counts = {labels[pub_type]: f"n_{route}" for route, pub_type in ROUTE_TYPES.items()}
+    included = is_full_result_by(study.protocol.published_by)
+    trials = study.cohort_with(included, "n_results", *counts.values())
+    rows = [{"route": label, "n_results": F.col(count)} for label, count in counts.items()]
+    n_other = F.col("n_results") - sum(map(F.col, counts.values()))
+    rows.append({"route": None, "n_results": n_other})
+    return stack(trials, rows, keep=study.cohort.columns).where("n_results > 0")
 
 
 def route_counts(study: Study) -> DataFrame:

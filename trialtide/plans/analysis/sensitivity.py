@@ -12,12 +12,7 @@ from trialtide.functions.logic import first_match, is_true
 from trialtide.functions.numbers import sum_if
 from trialtide.operators.joins import complete
 from trialtide.operators.reshape import summary_rows
-from trialtide.plans.analysis.study import (
-    SCREENING_FLAGS,
-    Study,
-    is_full_result_by,
-    is_published_by,
-)
+from trialtide.plans.analysis.study import SCREENING_FLAGS, Study
 from trialtide.plans.database.results import is_main_or_interim_type, is_main_type
 from trialtide.plans.database.tables import open_database
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
@@ -37,9 +32,8 @@ def completion_dates(study: Study) -> DataFrame:
     `is_listed` marks the rows of the main reading: a cohort trial needs a hand-checked date, and
     any other trial needs one from a publication.
     """
-    published = study.database.results.groupBy("id").agg(
-        F.max("date_completion").alias("publication"),
-        F.bool_or(is_full_result_by(study.protocol.published_by)).alias("has_results"),
+    published = study.measures.selectExpr(
+        "id", "stated_completion AS publication", "n_results > 0 AS has_results"
     )
     registered = study.cohort.selectExpr(
         "id", "rcd_auto AS auto", "rcd_manual AS manual", "true AS in_cohort"
@@ -75,33 +69,24 @@ def latest_completion_rates(study: Study) -> DataFrame:
 
 def scenario_rates(study: Study) -> DataFrame:
     """The rate per protocol and under three other rules, from one pass over the results."""
-    protocol, every_trial = study.protocol, F.lit(True)
-    included = is_full_result_by(protocol.published_by)
+    trials = study.cohort_with(is_main_or_interim_type(), "n_results", "n_interim", "n_followed_up")
+    every_trial, none = F.lit(True), F.lit(0)
+    # Each scenario's trials, and the full and the interim results that count for them.
     scenarios = {
-        "per_protocol": (every_trial, included),
-        "study_completion": (F.col("scd_auto") <= protocol.completed_by, included),
-        "interim": (every_trial, is_published_by(protocol.published_by)),
-        "follow_up": (every_trial, is_full_result_by(protocol.followed_up_to)),
+        "per_protocol": (every_trial, "n_results", none),
+        "study_completion": (F.col("scd_auto") <= study.protocol.completed_by, "n_results", none),
+        "interim": (every_trial, "n_results", F.col("n_interim")),
+        "follow_up": (every_trial, "n_followed_up", none),
     }
-    is_interim = F.col("pub_type").contains("interim")
-    trials = study.cohort_with(
-        is_main_or_interim_type(),
-        *(
-            F.struct(
-                F.count_if(counts).alias("n"), F.count_if(counts & is_interim).alias("n_interim")
-            ).alias(scenario)
-            for scenario, (_, counts) in scenarios.items()
-        ),
-    )
     rows = (
         {
             "scenario": scenario,
             "n_trials": F.count_if(picked),
-            "n_results": sum_if(picked, f"{scenario}.n"),
-            "n_interim_results": sum_if(picked, f"{scenario}.n_interim"),
-            "n_trials_with_results": F.count_if(picked & (F.col(f"{scenario}.n") > 0)),
+            "n_results": sum_if(picked, F.col(full) + interim),
+            "n_interim_results": sum_if(picked, interim),
+            "n_trials_with_results": F.count_if(picked & (F.col(full) + interim > 0)),
         }
-        for scenario, (picked, _) in scenarios.items()
+        for scenario, (picked, full, interim) in scenarios.items()
     )
     return _with_rate(summary_rows(trials, rows))
 

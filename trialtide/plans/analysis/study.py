@@ -8,16 +8,20 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.functions.logic import fill_missing, is_true
+from trialtide.functions.logic import is_true
 from trialtide.functions.parsing import parse_number
 from trialtide.operators.funnel import Criteria
 from trialtide.operators.joins import complete, lookup
 from trialtide.operators.reshape import stack
 from trialtide.operators.survival import first_event_dates, time_to_event
-from trialtide.plans.database.results import is_main_or_interim_type, is_main_type, route_tests
+from trialtide.plans.database.results import (
+    ROUTE_TYPES,
+    is_main_or_interim_type,
+    is_main_type,
+    route_tests,
+)
 from trialtide.plans.database.tables import Database, open_database
 from trialtide.protocol import Protocol
-from trialtide.session import run_together
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 
@@ -66,6 +70,35 @@ def is_full_result_by(cutoff: date) -> Column:
     return is_main_type() & is_published_by(cutoff)
 
 
+def _timed_routes() -> dict[str, Column]:
+    return {**route_tests(), WITH_INTERIM: is_main_or_interim_type()}
+
+
+def measure_results(results: DataFrame, protocol: Protocol) -> DataFrame:
+    """One row per `id` with all that the analyses ask of a trial's results.
+
+    Counts begin with `n_`. `first_<route>` is the first publication, whatever the cutoff. The three
+    completion dates are the latest that the included, the followed-up and all results state.
+    """
+    in_time = is_published_by(protocol.published_by)
+    included = is_full_result_by(protocol.published_by)
+    followed_up = is_full_result_by(protocol.followed_up_to)
+    counted = {
+        "results": included,
+        "followed_up": followed_up,
+        "interim": in_time & is_main_or_interim_type() & ~is_main_type(),
+        **{route: in_time & route_tests()[route] for route in ROUTE_TYPES},
+    }
+    firsts = {f"first_{route}": test for route, test in _timed_routes().items()}
+    return results.groupBy("id").agg(
+        *(F.count_if(holds).alias(f"n_{name}") for name, holds in counted.items()),
+        *first_event_dates("date_publication", firsts),
+        F.max(F.when(included, F.col("date_completion"))).alias("published_completion"),
+        F.max(F.when(followed_up, F.col("date_completion"))).alias("followed_up_completion"),
+        F.max("date_completion").alias("stated_completion"),
+    )
+
+
 def by_route(times: DataFrame, *keep: str) -> DataFrame:
     """Times to publication as one row of `route, time, event` per trial and route."""
     rows = (
@@ -96,6 +129,7 @@ class Study:
     def __init__(self, database: Database, protocol: Protocol) -> None:
         self.database = database
         self.protocol = protocol
+        self._measured_cohort: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, protocol: Protocol) -> Study:
@@ -108,12 +142,14 @@ class Study:
         return cls(open_database(spark, data_dir, protocol, with_ids=False), protocol)
 
     def pin(self) -> None:
-        """Compute `outcomes` and `times` once, ahead of many analyses that read them."""
-        self.outcomes, self.times = run_together(
-            self.cohort.sparkSession,
-            lambda: materialize(self.outcomes),
-            lambda: materialize(self.times),
-        )
+        """Aggregate the results and join them to the cohort once, ahead of many analyses."""
+        self.measures = materialize(self.measures)
+        self._measured_cohort = materialize(self.cohort.join(self.measures, "id", "left"))
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        """`measure_results` of all results, in the cohort or not."""
+        return measure_results(self.database.results, self.protocol)
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -139,50 +175,47 @@ class Study:
         """The results to join to the cohort: all of its trials', and perhaps others."""
         return self.database.results_for(self.cohort)
 
-    def cohort_with(self, condition: Column, *aggregates: Column) -> DataFrame:
-        """The cohort with aggregates of each trial's results that meet the condition.
+    def cohort_with(self, relevant: Column, *measures: str) -> DataFrame:
+        """The cohort with some of `measure_results`, which depend on the `relevant` results only.
 
         Results are reduced to one row per trial first, so a much-published trial skews no join.
         """
-        per_trial = self.results.where(condition).groupBy("id").agg(*aggregates)
-        return self.cohort.join(per_trial, "id", "left")
+        trials = self._measured_cohort
+        if trials is None:
+            per_trial = measure_results(self.results.where(relevant), self.protocol)
+            trials = self.cohort.join(per_trial, "id", "left")
+        counts = [name for name in measures if name.startswith("n_")]
+        return trials.select(*self.cohort.columns, *measures).fillna(0, subset=counts)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """The cohort with each trial's `n_results` by the cutoff and the flag `has_results`."""
-        counted = self.cohort_with(
-            is_full_result_by(self.protocol.published_by),
-            F.count("*").alias("n_results"),
-            F.max("date_completion").alias("published_completion"),
-        )
-        return counted.withColumns(
-            {
-                "has_results": F.col("n_results").isNotNull(),
-                "n_results": fill_missing("n_results", 0),
-            }
-        )
+        included = is_full_result_by(self.protocol.published_by)
+        counted = self.cohort_with(included, "n_results", "published_completion")
+        return counted.withColumn("has_results", F.col("n_results") > 0)
 
     @cached_property
     def times(self) -> DataFrame:
-        """The cohort with its times to publication under the protocol's cutoff."""
-        return self.times_until(self.protocol.published_by)
-
-    def times_until(self, cutoff: date) -> DataFrame:
         """The cohort with the days from completion to the first publication by each route.
 
         Completion is the latest date that the trial's full results state, else the registry's.
         """
-        routes = {**route_tests(), WITH_INTERIM: is_main_or_interim_type()}
-        dated = self.cohort_with(
-            is_published_by(cutoff),
-            F.max(F.when(is_main_type(), F.col("date_completion"))).alias("date_completion"),
-            *first_event_dates(
-                "date_publication", {f"date_publication_{r}": test for r, test in routes.items()}
+        return self._times_until(self.protocol.published_by, "published_completion")
+
+    @cached_property
+    def follow_up_times(self) -> DataFrame:
+        """The same under the protocol's later cutoff."""
+        return self._times_until(self.protocol.followed_up_to, "followed_up_completion")
+
+    def _times_until(self, cutoff: date, completion: str) -> DataFrame:
+        firsts = {f"publication_{route}": f"first_{route}" for route in _timed_routes()}
+        dated = self.cohort_with(is_published_by(cutoff), completion, *firsts.values()).select(
+            *self.cohort.columns,
+            F.coalesce(completion, "rcd_auto").alias("date_completion"),
+            *(
+                F.when(F.col(first) <= cutoff, F.col(first)).alias(f"date_{event}")
+                for event, first in firsts.items()
             ),
-        ).withColumns(
-            {
-                "date_completion": F.coalesce("date_completion", "rcd_auto"),
-                "date_cutoff": F.lit(cutoff),
-            }
+            F.lit(cutoff).alias("date_cutoff"),
         )
-        return time_to_event(dated, "date_completion", [f"publication_{r}" for r in routes], cutoff)
+        return time_to_event(dated, "date_completion", list(firsts), cutoff)

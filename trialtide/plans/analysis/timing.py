@@ -44,7 +44,7 @@ def time_table(study: Study) -> DataFrame:
 
 def follow_up_table(study: Study) -> DataFrame:
     """The same for the four main routes under the later cutoff."""
-    return _time_columns(study.times_until(study.protocol.followed_up_to), ROUTES)
+    return _time_columns(study.follow_up_times, ROUTES)
 
 
 def negative_time_counts(times: DataFrame) -> DataFrame:
