@@ -11,13 +11,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import add_file, assert_rows, write_raw
+from tests.support import add_file, assert_rows, final_plan, write_raw
 from trialtide.catalog import jobs
+from trialtide.plans.analysis import routes, sensitivity, timing
 from trialtide.plans.analysis.published import report_from_tables
-from trialtide.protocol import ARTICLE, PREPRINT, REGISTRY_SUMMARY
+from trialtide.plans.analysis.study import Study
+from trialtide.protocol import ARTICLE, PREPRINT, REGISTRY_SUMMARY, Protocol
 
 T1, T2, T3, T4, T5, T6 = (f"tri0000{n}" for n in range(1, 7))
 JANUARY, FEBRUARY = date(2021, 1, 1), date(2021, 2, 1)
+RARE_REGISTRIES, RARE_COUNTRIES = "Registries with <3 trials", "Countries with <5 trials"
 
 
 def day(month, number):
@@ -50,6 +53,10 @@ def write_study(folder):
                 "study_type": "Interventional",
                 "public_title": "A trial",
                 "cross_registrations": {"DRKS1": "ISRCTN2; NCT3", "DRKS4": "DRKS1"}.get(number),
+                "phase": {"ISRCTN2": "II", "NCT3": "III"}.get(number),
+                "countries": "Peru, Chile" if number == "NCT3" else "Peru",
+                "target_enrollment": {"ISRCTN2": "100", "NCT3": "300"}.get(number, "40"),
+                "retrospective_registration": number == "NCT3",
             }
             for row_no, number in enumerate(numbers)
         ],
@@ -90,6 +97,12 @@ def write_study(folder):
 
 
 EXPECTED = {
+    "integrate_trials": (
+        "id trialid rcd_auto rcd_manual",
+        [(T1, "DRKS1", day(5, 1), None), (T2, "ISRCTN2", day(5, 1), day(7, 15))]
+        + [(T3, "NCT3", day(5, 1), day(5, 1)), (T4, "DRKS4", day(5, 1), None)]
+        + [(T5, "NCT5", day(5, 1), None), (T6, "NCT6", day(9, 1), None)],
+    ),
     "clean_trials": (
         "id is_analysis_pop_cutoff_1",
         [(T1, True), (T2, True), (T3, True), (T4, True), (T5, True), (T6, False)],
@@ -128,6 +141,50 @@ EXPECTED = {
         + [(trial, 1, doi, None, None) for trial, doi in zip((T5, T1, T2, T6), "ghij")],
     ),
     "screen_trials": ("step n_included", list(enumerate([6, 6, 6, 6, 5, 5, 5, 5, 3]))),
+    "screening_counts": (
+        "step value n",
+        [(step, True, n) for step, n in enumerate([6, 6, 6, 6, 5, 5, 5, 5, 3])]
+        + [(4, False, 1), (8, False, 2)],
+    ),
+    "analysis_cohort": ("id target_enrollment", [(T2, 100.0), (T3, 300.0), (T5, 40.0)]),
+    "result_inclusion_flags": (
+        "row_no is_trial_included is_included",
+        [(no, True, True) for no in (10, 11, 12)]
+        + [(no, True, False) for no in (13, 14, 15, 17, 19)]
+        + [(18, False, False), (20, False, False)],
+    ),
+    "duplicate_clusters": (
+        "*",
+        [(trial, T3, 4, 4) for trial in (T1, T2, T3, T4)] + [(T5, T5, 1, 1), (T6, T6, 1, 1)],
+    ),
+    "resolve_primary_chains": ("*", [(T1, T3, T3, 1), (T4, T1, T3, 2)]),
+    "trial_category_labels": (
+        "*",
+        [(trial, RARE_REGISTRIES, 1, RARE_COUNTRIES, 1) for trial in (T2, T3, T5)],
+    ),
+    "trial_characteristics_sheet": (
+        "*",
+        [
+            ("countries", RARE_COUNTRIES, 1, "3 (100%)", "1 (100%)", "2 (100%)"),
+            ("phase", "II", 1, "1 (50%)", "0 (0%)", "1 (100%)"),
+            ("phase", "III", 2, "1 (50%)", "1 (100%)", "0 (0%)"),
+            ("registry", RARE_REGISTRIES, 1, "3 (100%)", "1 (100%)", "2 (100%)"),
+            ("target_enrollment", "all", 1, "100 (70, 200)", "300 (300, 300)", "70 (55, 85)"),
+        ],
+    ),
+    "registry_results_report": ("*", [(1, "57", "drks and nct")]),
+    "results_by_route": (
+        "level route n_results",
+        [
+            (level, route, 1)
+            for level in ("all", "Multinational", "Retrospective")
+            for route in ("Full Preprint", "Full Journal Article", "Registry Results")
+        ],
+    ),
+    "trial_route_sets": (
+        "*",
+        [(T3, "Preprint"), (T3, "Journal Article"), (T3, "Registry Results")],
+    ),
     "screen_excluded_results": ("step n_passed", list(enumerate([10, 6, 3, 3, 3, 2, 2, 1]))),
     "reporting_rate": ("n_trials n_results n_trials_with_results rate", [(3, 3, 1, 1 / 3)]),
     "reporting_rate_by_registry": (
@@ -192,6 +249,53 @@ def test_job_gives_the_rows_worked_out_by_hand(outcomes, name):
     assert_rows(outcomes[name].result(), EXPECTED[name][1])
 
 
+def test_a_pinned_study_gives_the_same_rows_without_joining_results_again(spark, study_dir):
+    study = Study.open(spark, study_dir, Protocol())
+    study.pin()
+    analyses = {
+        "time_to_publication": timing.time_table,
+        "time_to_publication_follow_up": timing.follow_up_table,
+        "sensitivity_reporting_rates": sensitivity.scenario_rates,
+        "results_by_route": routes.route_counts,
+        "trial_route_sets": routes.route_sets,
+    }
+    for name, analysis in analyses.items():
+        columns, rows = EXPECTED[name]
+        found = analysis(study).select(columns.split())
+        assert_rows(found, rows)
+        assert "Join" not in final_plan(found)
+
+
+def test_categories_that_are_not_lumped_come_in_display_order(spark, study_dir):
+    protocol = Protocol(min_registry_trials=1, min_country_trials=1)
+    assert_rows(
+        jobs()["trial_category_labels"](spark, study_dir, protocol),
+        [
+            (T2, "isrctn", 2, "Peru", 1),
+            (T3, "Cross-registered", 1, "Multinational", 2),
+            (T5, "nct", 3, "Peru", 1),
+        ],
+    )
+
+
+def test_cross_registrations_that_cannot_link_are_listed(spark, tmp_path):
+    entries = {"cross_reg_1": "NCT2", "cross_reg_2": "NCT3, NCT4", "cross_reg_3": "XYZ5"}
+    data_dir = write_raw(
+        tmp_path,
+        registry_prefixes=[{"trn_prefix": "NCT", "registry": "nct", "preference": 1}],
+        ictrp_trials=[{"row_no": 1, "trialid": "NCT1", "cross_registrations": "NCT6; ABC7"}],
+        manual_trials=[{"row_no": 1, "snapshot_date": JANUARY, "trialid": "NCT1", **entries}],
+    )
+    assert_rows(
+        jobs()["check_cross_registrations"](spark, data_dir).drop("row_no", "trialid"),
+        [
+            ("manual_trials", 2, "NCT3, NCT4", "stray_characters"),
+            ("manual_trials", 3, "XYZ5", "unknown_registry"),
+            ("ictrp_trials", 2, "ABC7", "unknown_registry"),
+        ],
+    )
+
+
 def test_unexplained_results_come_with_their_link_and_comments(spark, study_dir, store):
     jobs()["screen_excluded_results"](spark, study_dir, store.root)
     for_review = store.load("unexplained_results").select("row_no", "url", "comments")
