@@ -78,6 +78,14 @@ def test_odd_rows(table):
     assert_rows(drop_near_duplicates(docs), {row for row in rows if row[0] == row[2]})
 
 
+def test_an_id_with_several_texts_ties_their_classes_together(table):
+    one, other, third = (prose(seed, 200) for seed in (1, 2, 3))
+    rows = [(1, edit(one, 9)), (2, one), (3, other), (4, one), (4, other), (4, third)]
+    rows += [(5, other), (6, third), (7, edit(third, 9)), (8, edit(third, 9))]
+    docs = table([*rows, (9, prose(4, 200))], DOCUMENTS)
+    assert_rows(near_duplicate_classes(docs), [*((key, 1) for key, _ in rows), (9, 9)])
+
+
 def test_job_gets_the_brute_force_classes(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in raw_rows(sample_dir, "documents")}
     assert_rows(jobs.group_near_duplicates(spark, sample_dir), brute_force_classes(texts).items())

@@ -15,7 +15,7 @@ from trialtide.llm.runtime import settle
 from trialtide.llm.text_arrays import byte_view, reduce_within
 from trialtide.llm.weighted_shingles import SHINGLE_TYPE, WEIGHT_TYPE, Sketching, weighted_sets
 from trialtide.operators.graph import components_of_edges
-from trialtide.operators.joins import add_group_stats, lookup, remap_keys
+from trialtide.operators.joins import add_group_stats, flag_exists, lookup, remap_keys
 from trialtide.operators.ranking import keep_first
 from trialtide.sources.scratch import release
 
@@ -66,9 +66,7 @@ def _duplicates(
     """`id` and `root` of each document that is not the lowest of its class."""
     texts = docs.select(id_column, text_column).toDF("id", "text").dropna()
     sets = settle(weighted_sets(texts, sketching))
-    keys = sets.select("digest", F.col("id").alias("high"))
-    copies = add_group_stats(keys, "digest", F.min("high").alias("low"))
-    copies = settle(copies.where("high != low").select("high", "low"))
+    copies = settle(_copy_links(sets))
     distinct = settle(keep_first(sets.where("size > 0"), "digest", "id"))
     release(sets)
 
@@ -78,20 +76,37 @@ def _duplicates(
     members = settle(members.where("n_members > 1").drop("rarity"))
 
     def verified(groups: DataFrame) -> DataFrame:
-        groups = settle(groups)
-        links = settle(_verify_groups(groups, distinct, sketching.threshold, tile_shingles))
-        release(groups)
-        return links
+        return settle(_verify_groups(groups, distinct, sketching.threshold, tile_shingles))
 
     stars = members.selectExpr("pivot AS group", "id", "size", "id AS label", "id = pivot AS probe")
     first_links = verified(stars.distinct())
-    roots = settle(components_of_edges(first_links, "label"))
+    bridges = copies.where("is_bridge").select("high", "low")
+    roots = settle(components_of_edges(first_links.union(bridges), "label"))
     rest = members.where("n_members > 2 AND id != pivot").withColumn("label", F.col("id"))
-    later_links = verified(_unsettled_buckets(remap_keys(rest, roots, "label", "root")))
-    edges = copies.union(roots).union(later_links)
-    duplicates = settle(components_of_edges(edges, "id"))
-    release(copies, distinct, members, first_links, roots, later_links)
-    return duplicates
+    unsettled = settle(_unsettled_buckets(remap_keys(rest, roots, "label", "root")))
+    later_links = verified(unsettled)
+    mergers = settle(components_of_edges(later_links, "label"))
+    release(distinct, members, first_links, unsettled, later_links)
+    leaves = copies.where("NOT is_bridge").selectExpr("high AS id", "low AS root")
+    return _merge_classes(_merge_classes(leaves, roots), mergers)
+
+
+def _copy_links(sets: DataFrame) -> DataFrame:
+    """A link from each copy, `high`, to the lowest id with the same shingles, `low`.
+
+    A copy just follows that document and stays out of the graph, unless its id has further rows:
+    then it `is_bridge`, as it may tie several classes together.
+    """
+    keys = sets.select("digest", F.col("id").alias("high"))
+    links = add_group_stats(keys, "digest", F.min("high").alias("low")).where("high != low")
+    repeated = keys.groupBy("high").count().where("count > 1")
+    return flag_exists(links.select("high", "low"), repeated, "high", "is_bridge")
+
+
+def _merge_classes(duplicates: DataFrame, roots: DataFrame) -> DataFrame:
+    """Make each label in `roots` a duplicate of its root, and move its own duplicates along."""
+    moves = roots.toDF("root", "new_root")
+    return remap_keys(duplicates, moves, "root", "new_root").union(moves)
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
