@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -122,6 +123,13 @@ def test_a_file_cut_anywhere_keeps_its_whole_records_and_reports_the_rest(spark,
     )
 
 
+def test_a_read_error_fails_the_task_where_reads_are_to_be_retried(spark, tmp_path):
+    # A made-up record, cut off on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(prose(1, 400).encode()))[:-100])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warc.read_warc(spark, str(tmp_path), retry_reads=True)
+
+
 def test_records_are_parsed_before_the_rest_of_their_file_is_read():
     pieces = iter((record(b"block") * 1000).split(warc_format.PIECE_END))
     assert next(warc_format.parse_records(pieces)).block == b"block"

@@ -45,7 +45,8 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write all pages to WARC files, equal payloads only once, and list what reads back."""
     folder = out_dir or scratch_path(spark)
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
-    return warc.resolve_revisits(warc.read_warc(spark, folder, keep_payload=False)).select(
+    captures = warc.read_warc(spark, folder, keep_payload=False, retry_reads=True)
+    return warc.resolve_revisits(captures).select(
         F.col("source_id").cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -134,7 +134,9 @@ def _gzip_members(row: dict, layout: Layout, date: str) -> Iterator[dict]:
         yield {"member": member[:-1]}
 
 
-def read_warc(spark: SparkSession, folder: str, keep_payload: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, keep_payload: bool = True, retry_reads: bool = False
+) -> DataFrame:
     """One row per logical record in a folder of `.warc` and `.warc.gz` files.
 
     Each file is streamed once, record by record, so it may have any size. Continuation records,
@@ -148,12 +150,15 @@ def read_warc(spark: SparkSession, folder: str, keep_payload: bool = True) -> Da
     `malformed_record`, `unreadable_file` (for the rest of a file that breaks off or gives nothing),
     `missing_segment`, `conflicting_segments`, `length_mismatch`, `bad_framing` or
     `digest_mismatch`. A record stored twice gives two rows, but a continuation counts once.
+
+    A reader cannot tell a damaged file from a passing fault of the storage. With `retry_reads`, for
+    files known to be sound, a read error fails its task instead, and Spark runs that again.
     """
     prepare_workers(spark)
     captures = _CAPTURES if keep_payload else _CAPTURES.remove(_CAPTURES.get_field_index("payload"))
     archives = _scan(spark, folder, "binaryFile").select("file", "length")
     piece_end = warc_format.PIECE_END.decode()
-    pieces = _scan(spark, folder, "text", lineSep=piece_end, ignoreCorruptFiles="true")
+    pieces = _scan(spark, folder, "text", lineSep=piece_end, ignoreCorruptFiles=not retry_reads)
     pieces = pieces.select("file", F.col("value").cast("binary"))
 
     # A block may quote whole records, so only a reader that starts with the file can tell where
@@ -171,7 +176,7 @@ def read_warc(spark: SparkSession, folder: str, keep_payload: bool = True) -> Da
     )
 
 
-def _scan(spark: SparkSession, folder: str, source: str, **options: str) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, source: str, **options: str | bool) -> DataFrame:
     reader = spark.read.format(source).options(pathGlobFilter="*.{warc,warc.gz}", **options)
     return reader.load(files.escape_glob(folder)).withColumn("file", F.col("_metadata.file_path"))
 
