@@ -1,6 +1,7 @@
 """Made-up prose and tables for the tests of the corpus operators."""
 
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -42,6 +43,17 @@ def edit(text: str, *places: int, mark: str = "edited") -> str:
     return " ".join(mark if at in places else word for at, word in enumerate(text.split(" ")))
 
 
+def with_row_limit(kernel: Callable, max_rows: int) -> Callable:
+    """The kernel, failing its task when it is handed a larger group."""
+
+    def limited(group, *arguments):
+        if len(group) > max_rows:
+            raise MemoryError(f"A group of {len(group)} rows came to one task.")
+        return kernel(group, *arguments)
+
+    return limited
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all corpus tables; those not given are empty."""
     for name, schema in _SCHEMAS.items():

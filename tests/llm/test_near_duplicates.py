@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, edit, prose
+from tests.llm.corpus import DOCUMENTS, edit, prose, with_row_limit
 from tests.support import assert_rows, raw_rows
-from trialtide.llm import jobs
+from trialtide.llm import jobs, near_duplicates, weighted_shingles
 from trialtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from trialtide.llm.weighted_shingles import Sketching, consistent_samples
 
@@ -86,6 +86,16 @@ def test_an_id_with_several_texts_ties_their_classes_together(table):
     assert_rows(near_duplicate_classes(docs), [*((key, 1) for key, _ in rows), (9, 9)])
 
 
+def test_a_hot_id_and_a_hot_row_reach_no_task_whole(table, monkeypatch):
+    for module, kernel in ((weighted_shingles, "_count_chunk"), (near_duplicates, "_link_tile")):
+        monkeypatch.setattr(module, kernel, with_row_limit(getattr(module, kernel), 100))
+    base = prose(1, 300)
+    rows = [(5, edit(base, place)) for place in range(300)] + [(7, prose(2, 300))] * 300
+    docs = table([*rows, (3, base), (8, prose(2, 300))], DOCUMENTS)
+    classes = near_duplicate_classes(docs, Sketching(chunk_bytes=50_000), tile_shingles=20_000)
+    assert_rows(classes, [(3, 3), (8, 7), *[(5, 3), (7, 7)] * 300])
+
+
 def test_job_gets_the_brute_force_classes(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in raw_rows(sample_dir, "documents")}
     assert_rows(jobs.group_near_duplicates(spark, sample_dir), brute_force_classes(texts).items())

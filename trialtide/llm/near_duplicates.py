@@ -23,6 +23,7 @@ TILE_SHINGLES = 128_000
 
 # What a document adds to a tile besides its shingles, which bounds the documents in a tile as well.
 _DOCUMENT_LOAD = 500
+_DOCUMENT = ["id", "version"]
 
 
 def near_duplicate_classes(
@@ -36,8 +37,9 @@ def near_duplicate_classes(
 
     Words are lower-cased and end at white space. Texts of any length are used whole, and one with
     fewer words than a shingle is a single shingle. Texts without words form one class. A null text
-    is a class of its own, and a null id has a null class. Rows that share an id share a class. A
-    similarity equal to the threshold links. Other columns are ignored; no rows give no rows.
+    is a class of its own, and a null id has a null class. Rows that share an id, however many,
+    share a class, and a repeated row counts as one document. A similarity equal to the threshold
+    links. Other columns are ignored; no rows give no rows.
     """
     duplicates = _duplicates(docs, sketching, id_column, text_column, tile_shingles)
     classes = lookup(docs.select(F.col(id_column).alias("id")), duplicates, "id")
@@ -64,25 +66,29 @@ def _duplicates(
     docs: DataFrame, sketching: Sketching, id_column: str, text_column: str, tile_shingles: int
 ) -> DataFrame:
     """`id` and `root` of each document that is not the lowest of its class."""
-    texts = docs.select(id_column, text_column).toDF("id", "text").dropna()
-    sets = settle(weighted_sets(texts, sketching))
-    copies = settle(_copy_links(sets))
-    distinct = settle(keep_first(sets.where("size > 0"), "digest", "id"))
-    release(sets)
-
-    members = distinct.select("id", "size", "rarity", F.explode("bands").alias("bucket"))
-    typical = F.min_by("id", F.struct("rarity", "id")).alias("pivot")
+    texts = docs.select(id_column, text_column).toDF("id", "text")
+    repeated = settle(texts.groupBy("id").count().where("count > 1").select("id").dropna())
+    sets = settle(weighted_sets(_distinct_rows(texts.dropna(), repeated), sketching))
+    copies = settle(_copy_links(sets, repeated))
+    firsts = keep_first(sets.where("size > 0"), "digest", "id")
+    distinct = settle(firsts.withColumn("version", F.xxhash64("digest")))
+    release(repeated, sets)
+
+    members = distinct.select(*_DOCUMENT, "size", "rarity", F.explode("bands").alias("bucket"))
+    typical = F.min_by("version", F.struct("rarity", *_DOCUMENT)).alias("pivot")
     members = add_group_stats(members, "bucket", typical, F.count("*").alias("n_members"))
     members = settle(members.where("n_members > 1").drop("rarity"))
 
     def verified(groups: DataFrame) -> DataFrame:
         return settle(_verify_groups(groups, distinct, sketching.threshold, tile_shingles))
 
-    stars = members.selectExpr("pivot AS group", "id", "size", "id AS label", "id = pivot AS probe")
+    stars = members.selectExpr(
+        "pivot AS group", *_DOCUMENT, "size", "id AS label", "version = pivot AS probe"
+    )
     first_links = verified(stars.distinct())
     bridges = copies.where("is_bridge").select("high", "low")
     roots = settle(components_of_edges(first_links.union(bridges), "label"))
-    rest = members.where("n_members > 2 AND id != pivot").withColumn("label", F.col("id"))
+    rest = members.where("n_members > 2 AND version != pivot").withColumn("label", F.col("id"))
     unsettled = settle(_unsettled_buckets(remap_keys(rest, roots, "label", "root")))
     later_links = verified(unsettled)
     mergers = settle(components_of_edges(later_links, "label"))
@@ -91,16 +97,23 @@ def _duplicates(
     return _merge_classes(_merge_classes(leaves, roots), mergers)
 
 
-def _copy_links(sets: DataFrame) -> DataFrame:
+def _distinct_rows(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each row once. Only those with a `repeated` id are compared."""
+    if repeated.isEmpty():
+        return texts
+    single, several = (lookup(texts, repeated, "id", how) for how in ("anti", "semi"))
+    return single.union(several.distinct())
+
+
+def _copy_links(sets: DataFrame, repeated: DataFrame) -> DataFrame:
     """A link from each copy, `high`, to the lowest id with the same shingles, `low`.
 
-    A copy just follows that document and stays out of the graph, unless its id has further rows:
+    A copy just follows that document and stays out of the graph, unless its id is `repeated`:
     then it `is_bridge`, as it may tie several classes together.
     """
     keys = sets.select("digest", F.col("id").alias("high"))
     links = add_group_stats(keys, "digest", F.min("high").alias("low")).where("high != low")
-    repeated = keys.groupBy("high").count().where("count > 1")
-    return flag_exists(links.select("high", "low"), repeated, "high", "is_bridge")
+    return flag_exists(links.select("high", "low"), repeated, {"id": "high"}, "is_bridge")
 
 
 def _merge_classes(duplicates: DataFrame, roots: DataFrame) -> DataFrame:
@@ -115,7 +128,7 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
     largest = F.max_by("label", F.struct("count", "label")).alias("largest")
     mixed = classes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
     return lookup(members, mixed, "bucket", "inner").selectExpr(
-        "bucket AS group", "id", "size", "label", "label != largest AS probe"
+        "bucket AS group", *_DOCUMENT, "size", "label", "label != largest AS probe"
     )
 
 
@@ -133,15 +146,16 @@ def _verify_groups(
         F.ceil(F.sum(F.when(F.col("probe"), load)) / tile_shingles).alias("n_rows"),
         F.ceil(F.sum(load) / tile_shingles).alias("n_columns"),
     )
-    row, column = (F.pmod(F.xxhash64("id"), F.col(name)) for name in ("n_rows", "n_columns"))
+    row, column = (F.pmod("version", name) for name in ("n_rows", "n_columns"))
     width = F.col("n_columns")
     as_member = F.sequence(column, F.col("n_rows") * width - 1, width)
     as_probe = F.sequence(row * width, (row + 1) * width - 1)
     own_tiles = F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
     tiles = sized.withColumn("tile", F.explode(own_tiles))
     is_probe = F.col("probe") & (F.floor(F.col("tile") / width) == row)
-    tiles = tiles.select("group", "tile", "id", "label", is_probe.alias("probe"))
-    filled = lookup(tiles, sets.select("id", "weight", "shingles", "weights"), "id", "inner")
+    tiles = tiles.select("group", "tile", *_DOCUMENT, "label", is_probe.alias("probe"))
+    contents = sets.select(*_DOCUMENT, "weight", "shingles", "weights")
+    filled = lookup(tiles, contents, _DOCUMENT, "inner").drop(*_DOCUMENT)
     label_type = groups.schema["label"].dataType.simpleString()
     return filled.groupBy("group", "tile").applyInArrow(
         lambda tile: _link_tile(tile, threshold), f"high {label_type}, low {label_type}"

@@ -126,7 +126,8 @@ def weighted_sets(texts: DataFrame, sketching: Sketching) -> DataFrame:
     n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_ranges = max(1, ceil(2 * (n_bytes or 0) / sketching.chunk_bytes))
     n_chunks = max(n_ranges // 2, spark.sparkContext.defaultParallelism)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks))).groupBy("chunk")
+    chunk_no = F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks))
+    chunks = texts.withColumn("chunk", chunk_no).groupBy("chunk")
     asked = chunks.applyInArrow(
         lambda chunk: _count_chunk(chunk, sketching, n_ranges),
         "asker long, range long, tags binary, counts binary",
