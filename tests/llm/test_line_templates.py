@@ -74,3 +74,14 @@ def test_the_first_document_can_keep_a_recurring_line(table):
 
 def test_no_documents(table):
     assert drop_recurring_lines(table([], DOCUMENTS)).collect() == []
+
+
+def test_the_kind_and_amount_of_white_space_does_not_change_a_template(table):
+    gaps = [" ", "  ", "\t", "\x0b", "\f", "\r", " \t "]
+    texts = [gap.join(["", "Seen", "by", str(no), "readers", ""]) for no, gap in enumerate(gaps)]
+    rows = [(no, f"{text}\n{gaps[no]}\n{prose(no, 9)}") for no, text in enumerate(texts)]
+    unbroken = (99, "Seen\xa0by 5 readers")
+    assert_rows(
+        drop_recurring_lines(table([*rows, unbroken], DOCUMENTS)).select("doc_id", "text"),
+        [*((no, text.partition("\n")[2]) for no, text in rows), unbroken],
+    )

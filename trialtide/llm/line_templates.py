@@ -7,6 +7,8 @@ so the result does not depend on any order and a crowded leaf is aggregated map-
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ WILDCARD = "<*>"
 
 # Tokens that are variable wherever they stand: those with a digit, e-mail addresses and links.
 _FIELD = r"(?<!\S)\S*?(?:[\d@]|://)\S*"
+_FIELD_MARK = r"[\d@:]"
+_UNEVEN_SPACES = ("  ", "\t", "\x0b", "\f", "\r")
 _DOCUMENT = ["id", "version"]
 _SHAPE = ["leaf", "shape"]
 
@@ -38,11 +42,13 @@ class TemplateTree:
 
 
 def _mask_fields(text: Column) -> Column:
-    return F.regexp_replace(text, _FIELD, WILDCARD)
+    return F.when(text.rlike(_FIELD_MARK), F.regexp_replace(text, _FIELD, WILDCARD)).otherwise(text)
 
 
 def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """One space for each run of white space within a line. Byte searches spare most the pattern."""
+    is_uneven = reduce(or_, map(text.contains, _UNEVEN_SPACES))
+    return F.when(is_uneven, F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(text)
 
 
 def _identity(id_column: Column, text: Column) -> dict[str, Column]:
@@ -52,11 +58,11 @@ def _identity(id_column: Column, text: Column) -> dict[str, Column]:
 def _routed_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text: str) -> DataFrame:
     identity = _identity(F.col(id_column), F.col(text))
     texts = docs.select(*identity.values(), text).toDF(*identity, "text")
-    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    leading = F.regexp_extract("line", rf"^(?:\s*+\S++){{0,{tree.leading_tokens}}}", 0)
-    n_tokens = F.regexp_count("line", F.lit(r"\S+"))
-    leaf = F.xxhash64(n_tokens, _mask_fields(_single_spaced(leading)))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    numbered = F.posexplode(F.split(_single_spaced(F.col("text")), "\n")).alias("line_no", "line")
+    lines = texts.select(*_DOCUMENT, numbered).withColumn("line", F.trim("line"))
+    leading = F.substring_index("line", " ", tree.leading_tokens)
+    n_tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    return lines.where("line != ''").withColumn("leaf", F.xxhash64(n_tokens, _mask_fields(leading)))
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -102,10 +108,8 @@ def recurring_lines(
     lines = _routed_lines(docs, tree, id_column, text_column)
     crowded = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     leaves = settle(crowded.select("leaf"))
-    line = _single_spaced(F.col("line"))
     candidates = settle(
         lookup(lines, leaves, "leaf", "semi")
-        .withColumn("line", line)
         .withColumn("masked", _mask_fields(F.col("line")))
         .withColumn("shape", F.xxhash64("masked"))
     )
