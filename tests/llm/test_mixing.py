@@ -4,9 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, write_tables
+from tests.llm.corpus import DOCUMENTS, with_row_limit, write_tables
 from tests.support import assert_rows
-from trialtide.llm import cube_method, jobs
+from trialtide.llm import cube_method, jobs, mixing
 from trialtide.llm.mixing import Mix, mix_documents, plan_mix
 
 SOURCED = f"{DOCUMENTS}, source string"
@@ -43,6 +43,14 @@ def test_a_hot_source_is_balanced_in_blocks_whatever_the_partitioning(table):
     assert_rows(plan_mix(docs.repartition(3), weights, mix), plan)
 
 
+def test_a_much_repeated_row_is_dealt_over_the_blocks(table, tiny_tasks, monkeypatch):
+    balancer = mixing._balancer
+    monkeypatch.setattr(mixing, "_balancer", lambda seed: with_row_limit(balancer(seed), 128))
+    docs = table([(1, "same words", "a")] * 500, SOURCED)
+    plan = plan_mix(docs, table([("a", 1)], WEIGHTS), Mix(block_rows=64))
+    assert_rows(plan.groupBy("copies").count(), [(1, 250), (2, 250)])
+
+
 def test_job_shares_out_what_exceeds_the_limits(spark, tmp_path):
     # In code point order the sources weigh 5, 2, 1, 5 and 2, and share 1.5 times 100 words.
     sizes = {"B": 10, "a": 20, "b": 30, "é": 0, None: 40}

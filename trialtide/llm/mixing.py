@@ -20,7 +20,7 @@ from trialtide.functions.logic import fill_missing
 from trialtide.llm import cube_method
 from trialtide.llm.runtime import prepare_workers, settle
 from trialtide.operators.joins import lookup
-from trialtide.operators.ranking import keep_first
+from trialtide.operators.ranking import keep_first, number_within
 from trialtide.sources.scratch import release
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -82,8 +82,9 @@ def plan_mix(
     """
     prepare_workers(docs.sparkSession)
     key = F.xxhash64(id_column, source_column, text_column)
-    sizes = docs.select(id_column, source_column, word_count(text_column), key)
-    sizes = settle(sizes.toDF("doc_id", "source", "size", "key"))
+    place = F.monotonically_increasing_id()
+    sizes = docs.select(id_column, source_column, word_count(text_column), key, place)
+    sizes = settle(sizes.toDF("doc_id", "source", "size", "key", "place"))
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / mix.block_rows).alias("n_blocks")
     )
@@ -91,7 +92,8 @@ def plan_mix(
     sources = lookup(sources, weights, "source", null_matches=True)
     sources = settle(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     rate = fill_missing(F.try_divide("target", "source_size"), 0.0)
-    units = lookup(sizes, source_targets(sources, mix), "source", "inner", null_matches=True)
+    numbered = number_within(sizes, "key", ["place"], "occurrence").drop("place")
+    units = lookup(numbered, source_targets(sources, mix), "source", "inner", null_matches=True)
     units = units.withColumns({"whole": F.floor(rate), "chance": rate - F.floor(rate)})
     drawn = _draw(units.drop("weight"), sources.agg(F.max("n_blocks")).first()[0] or 1, mix)
     release(sizes, sources)
@@ -100,10 +102,10 @@ def plan_mix(
 
 
 def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
-    """Turn every `chance` into 0 or 1."""
+    """Turn every `chance` into 0 or 1. The occurrences of a repeated row go round the blocks."""
     merged_blocks = max(2, mix.block_rows // cube_method.LANDING_UNITS)
     is_decided = F.col("chance").isin(0.0, 1.0)
-    units = units.withColumn("block", F.pmod("key", "n_blocks"))
+    units = units.withColumn("block", F.expr("(pmod(key, n_blocks) + occurrence - 1) % n_blocks"))
     decided = []
     while True:
         seed = mix.seed, len(decided)
@@ -148,10 +150,10 @@ def mix_documents(
     """
     plan = plan_mix(docs, weights, mix, id_column, text_column, source_column)
     identity = F.struct("doc_id", "key").alias("identity")
-    taken = plan.groupBy(identity).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    taken = plan.where("copies > 0").select(identity, "copies")
     key = F.xxhash64(id_column, source_column, text_column)
     rows = docs.select(id_column, key, F.struct("*")).toDF("doc_id", "key", "row")
     rows = keep_first(rows.select(identity, "key", "row"), "identity", "key")
     copy = F.explode(F.sequence(F.lit(1), "copies"))
-    copies = rows.join(taken, "identity").withColumn("copy", copy)
+    copies = taken.join(rows, "identity").withColumn("copy", copy)
     return copies.sortWithinPartitions(F.xxhash64("key", "copy")).select("row.*")
