@@ -1,7 +1,7 @@
 """The distribution of an event day that is only known to lie in an interval (Turnbull 1976)."""
 
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import pairwise, product
 from math import inf, isinf
 from typing import NamedTuple
 
@@ -15,7 +15,8 @@ from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 
 _TOLERANCE = 1e-6
-_STEP_SIZES = (1, 1 / 2, 1 / 4, 1 / 16, 1 / 256)
+_STEP_SIZES = (1 / 2, 1, 1 / 8)
+_CARRIED_SHARES = (0, 0.4, 0.8)
 
 
 class _Slopes(NamedTuple):
@@ -90,23 +91,31 @@ def _sums(patterns: DataFrame, days: list[float], points: np.ndarray) -> _Evalua
 
 @np.errstate(divide="ignore", invalid="ignore")
 def _maximize(evaluate: _Evaluate, n_intervals: int, n: int) -> np.ndarray:
-    """Alternate self-consistency and convex minorant steps (Wellner and Zhan 1997)."""
-    distribution = np.linspace(0, 1, n_intervals + 1)
+    """Take the best of a self-consistency step and several convex minorant steps, until done.
+
+    The steps are those of Wellner and Zhan (1997). Some carry on part of the move before them,
+    which crosses long flat stretches of the likelihood in fewer aggregates.
+    """
+    distribution = before = np.linspace(0, 1, n_intervals + 1)
     (here,) = evaluate(distribution)
     # At the maximum, no interval would gain from more mass.
     while (gain := -np.cumsum(here.gradient)[:-1] / n).max() > 1 + _TOLERANCE:
+        newton, last_move = here.gradient / here.curvature, distribution - before
+        proposals = [
+            _nearest_distribution(distribution + size * newton + carry * last_move, here.curvature)
+            for size, carry in product(_STEP_SIZES, _CARRIED_SHARES)
+        ]
         running = np.cumsum(np.diff(distribution) * gain)
-        distribution = np.concatenate([[0], running / running[-1]])
-        (here,) = evaluate(distribution)
-        newton = distribution + here.gradient / here.curvature
-        inner = _isotonic(newton[1:-1], here.curvature[1:-1]).clip(0, 1)
-        aim = np.concatenate([[0], inner, [1]])
-        proposals = [(1 - size) * distribution + size * aim for size in _STEP_SIZES]
-        options = [*zip(proposals, evaluate(*proposals)), (distribution, here)]
+        proposals.append(np.concatenate([[0], running / running[-1]]))
+        before, options = distribution, zip(proposals, evaluate(*proposals))
         distribution, here = max(options, key=lambda option: option[1].value)
     return distribution
 
 
+def _nearest_distribution(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], _isotonic(values[1:-1], weights[1:-1]).clip(0, 1), [1]])
+
+
 def _isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The closest non-decreasing sequence, by pooling adjacent violators."""
     blocks: list[tuple[float, float, int]] = []
