@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.operators.graph import connected_components, follow_to_roots
-from trialtide.operators.joins import add_group_stats
-from trialtide.plans.database.duplicates import precedence
+from trialtide.operators.graph import components_of_edges, follow_to_roots
+from trialtide.operators.joins import add_group_stats, lookup
+from trialtide.operators.ranking import with_position
+from trialtide.plans.database.duplicates import shared_numbers
 from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.sources.scratch import materialize
 
 
 def with_cluster_primary(trials: DataFrame, numbers: DataFrame) -> DataFrame:
     """Add `cluster_primary`: the first in precedence of all trials that shared numbers lead to."""
-    roots = connected_components(numbers.select(precedence().alias("trial"), "trn"), "trial", "trn")
-    linked = trials.join(roots.selectExpr("trial.id", "root.id AS cluster_primary"), "id", "left")
+    shared = materialize(shared_numbers(numbers).selectExpr("id", "precedence", "winner.id AS won"))
+    # The linked trials are numbered in order of precedence, so the graph passes move only integers.
+    ranked = with_position(shared.select("id", "precedence").distinct(), ["precedence"], "high")
+    places = ranked.select("id", "high")
+    losses = lookup(shared.where("id != won"), places, "id")
+    edges = materialize(lookup(losses, places.toDF("won", "low"), "won").select("high", "low"))
+    roots = components_of_edges(edges, "high").join(places, "high")
+    primaries = lookup(roots, places.toDF("cluster_primary", "root"), "root")
+    linked = trials.join(primaries.select("id", "cluster_primary"), "id", "left")
     return linked.withColumn("cluster_primary", F.coalesce("cluster_primary", "id"))
 
 
