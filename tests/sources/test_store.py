@@ -1,10 +1,11 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_rows
-from trialtide.sources.increments import AppendTable, KeyedTable
+from trialtide.sources.increments import AppendTable, KeyedTable, append_unseen
 from trialtide.sources.scratch import materialize, release, shared_folder
 from trialtide.sources.store import Store
 
@@ -47,6 +48,19 @@ def test_a_repeated_batch_is_appended_once(spark, store):
     assert_rows(log.read(before=1), [(0,)])
 
 
+def test_a_late_batch_neither_opens_nor_rewrites_other_days(table, store):
+    schema, days = "day date, k int", [date(2020, 6, no) for no in range(1, 19)]
+    log = AppendTable(store, "seen", schema)
+    for day in days:
+        log.append(table([(day, 1)], schema), days=[day])
+    stored = set(log.read().inputFiles())
+
+    late = table([(days[3], 1), (days[3], 2), (days[9], 1)], schema)
+    assert_rows(append_unseen(store, "seen", late, "day", "k", len(days)), [(days[3], 2)])
+    assert stored < set(log.read().inputFiles())
+    assert_rows(log.read(days=[days[3], days[9]]), late.collect())
+
+
 def test_upserts_survive_repeats_and_compaction(table, store):
     schema = "k string, day int, v int"
     keyed = KeyedTable(store, "keyed", table([], schema).schema, ["k"], ["day"], max_batches=2)

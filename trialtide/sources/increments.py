@@ -1,6 +1,7 @@
 """Stored tables that grow batch by batch. A batch writes its own rows, not the whole table."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +22,40 @@ def _read(store: Store, versions: Sequence[Version], schema: StructType | str) -
     return store.read(*versions, schema=schema)
 
 
+def _may_hold(batch: Version, days: Sequence[date] | None) -> bool:
+    span = [date.fromisoformat(day) for day in batch.label.split("_")[1:]]
+    return days is None or not span or any(span[0] <= day <= span[-1] for day in days)
+
+
 class AppendTable:
-    """All rows ever appended. A batch that is appended again replaces its earlier attempt."""
+    """All rows ever appended. A batch that is appended again replaces its earlier attempt.
+
+    A batch's label is its number, followed by its first and last day if its `days` are given.
+    """
 
     def __init__(self, store: Store, name: str, schema: StructType | str) -> None:
         self._store, self._name, self._schema = store, name, schema
 
     def _batches(self) -> dict[int, Version]:
-        return {int(version.label): version for version in self._store.versions(self._name)}
+        versions = self._store.versions(self._name)
+        return {int(version.label.partition("_")[0]): version for version in versions}
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch_no: int | None = None, days: Sequence[date] = ()
+    ) -> DataFrame:
         """Add a batch, by default the next one, and return its rows as stored."""
         if batch_no is None:
             batch_no = max(self._batches(), default=-1) + 1
-        return self._store.save(self._name, rows, str(batch_no))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        batches = [batch for no, batch in self._batches().items() if before is None or no < before]
+        span = (min(days), max(days)) if days else ()
+        return self._store.save(self._name, rows, "_".join(map(str, (batch_no, *span))))
+
+    def read(self, before: int | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of all batches, or of those `before` one that may hold any of the `days`."""
+        batches = [
+            batch
+            for no, batch in self._batches().items()
+            if (before is None or no < before) and _may_hold(batch, days)
+        ]
         return _read(self._store, batches, self._schema)
 
 
@@ -47,14 +64,15 @@ def append_unseen(
 ) -> DataFrame:
     """Append and return one row for each day and key that no earlier batch had.
 
-    Nothing stored is ever rewritten. Rows lie in order of day, so the scan skips the days that the
-    batch does not touch, and of the rest only the batch's own keys go on to the comparison.
+    Nothing stored is ever rewritten, and batches of other days are not opened. In the rest, rows
+    lie in order of day, so the scan skips the days that this batch does not touch. Only the batch's
+    own keys go on to the comparison.
     """
-    table, keys = AppendTable(store, name, rows.schema), [day, key]
-    history = table.read(before=batch_no).where(F.col(day).isin(distinct_days(rows, day)))
+    table, keys, days = AppendTable(store, name, rows.schema), [day, key], distinct_days(rows, day)
+    history = table.read(batch_no, days).where(F.col(day).isin(days))
     rows = rows.dropDuplicates(keys)
     known = lookup(history.select(keys), rows.select(keys), keys, "semi")
-    return table.append(lookup(rows, known, keys, "anti").sortWithinPartitions(day), batch_no)
+    return table.append(lookup(rows, known, keys, "anti").sortWithinPartitions(day), batch_no, days)
 
 
 def add_to_totals(

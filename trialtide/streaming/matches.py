@@ -1,5 +1,7 @@
 """Matching verified publications with hand-found results while both keep arriving."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from trialtide.operators.joins import lookup, tiled_join
 from trialtide.operators.reshape import stack, union_labelled
 from trialtide.sources.increments import AppendTable
 from trialtide.sources.raw import RawTables
+from trialtide.sources.small import distinct_days
 from trialtide.sources.store import Store
 from trialtide.streaming.runner import FILES_PER_BATCH, catch_up
 
@@ -45,13 +48,10 @@ def new_pairs(old: DataFrame, new: DataFrame, window_days: int) -> DataFrame:
     )
 
 
-def _within_reach(old: DataFrame, new: DataFrame, window_days: int) -> DataFrame:
-    """The old entries whose snapshots are near enough to match a new one. The scan skips others."""
-    first, last = new.agg(
-        F.date_sub(F.min("snapshot_date"), window_days),
-        F.date_add(F.max("snapshot_date"), window_days),
-    ).first()
-    return old.where(F.col("snapshot_date").between(first, last))
+def _within_reach(days: list[date], window_days: int) -> list[date]:
+    """The days whose snapshots are near enough to match a snapshot of one of these days."""
+    shifts = range(-window_days, window_days + 1)
+    return sorted({day + timedelta(shift) for day in days for shift in shifts})
 
 
 def stream_verified_matches(
@@ -82,8 +82,11 @@ def stream_verified_matches(
     matches = AppendTable(store, "verified_matches", _MATCH_SCHEMA)
 
     def sink(batch: DataFrame, batch_no: int) -> None:
-        new = arrived.append(batch.sortWithinPartitions("snapshot_date"), batch_no)
-        old = _within_reach(arrived.read(before=batch_no), new, window_days)
+        days = distinct_days(batch, "snapshot_date")
+        new = arrived.append(batch.sortWithinPartitions("snapshot_date"), batch_no, days)
+        near = _within_reach(days, window_days)
+        is_near = F.col("snapshot_date").between(min(near, default=None), max(near, default=None))
+        old = arrived.read(batch_no, near).where(is_near)
         matches.append(new_pairs(old, new, window_days), batch_no)
 
     catch_up(store, {"verified_matches": (entries, sink)})
