@@ -85,3 +85,15 @@ def test_the_kind_and_amount_of_white_space_does_not_change_a_template(table):
         drop_recurring_lines(table([*rows, unbroken], DOCUMENTS)).select("doc_id", "text"),
         [*((no, text.partition("\n")[2]) for no, text in rows), unbroken],
     )
+
+
+def test_a_long_line_recurs_in_two_documents_and_a_short_one_in_five(table):
+    shared = [prose(n_words, n_words) for n_words in (5, 11, 51)]
+    own = "\n".join([prose(1, 60)] * 2)
+    rows = [(key, "\n".join(shared)) for key in (0, 1)] + [(2, own)]
+    rows += [(key, "Thanks a lot") for key in range(10, 14)]
+    rows += [(key, "Back to top") for key in range(20, 25)]
+    assert_rows(
+        drop_recurring_lines(table(rows, DOCUMENTS)).select("doc_id", "text"),
+        [(key, text if 2 <= key < 20 else "") for key, text in rows],
+    )

@@ -58,7 +58,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def strip_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in five documents or more."""
+    """Every document without the lines whose template recurs in two documents, or five if short."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
 

@@ -32,13 +32,22 @@ _SHAPE = ["leaf", "shape"]
 class TemplateTree:
     """How lines are routed and generalised.
 
-    A token is a constant of its leaf if `min_documents` lines or more hold it at that position.
+    A line of `long_tokens` tokens or more recurs once two documents hold it. Shorter lines can
+    coincide by chance, and need `min_documents`.
+
+    A token is a constant of its leaf if that many lines hold it at that position.
     A line is generalised only if at least the share `similarity` of its tokens are constants.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    long_tokens: int = 5
+
+    def documents_needed(self, n_tokens: Column) -> Column:
+        """In how many documents a line of this length must stand to recur."""
+        is_long = n_tokens >= self.long_tokens
+        return F.when(is_long, min(2, self.min_documents)).otherwise(self.min_documents)
 
 
 def _mask_fields(text: Column) -> Column:
@@ -62,17 +71,22 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text: str
     lines = texts.select(*_DOCUMENT, numbered).withColumn("line", F.trim("line"))
     leading = F.substring_index("line", " ", tree.leading_tokens)
     n_tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    return lines.where("line != ''").withColumn("leaf", F.xxhash64(n_tokens, _mask_fields(leading)))
+    return lines.where("line != ''").withColumns(
+        {
+            "leaf": F.xxhash64(n_tokens, _mask_fields(leading)),
+            "needed": tree.documents_needed(n_tokens),
+        }
+    )
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each distinct masked line that has enough constants."""
     tokens = shapes.withColumn("tokens", F.split("masked", " "))
     slots = tokens.select(
-        *_SHAPE, "n_lines", F.size("tokens").alias("n_tokens"), F.posexplode("tokens")
+        *_SHAPE, "needed", "n_lines", F.size("tokens").alias("n_tokens"), F.posexplode("tokens")
     ).withColumn("slot", F.xxhash64("leaf", "pos", "col"))
-    support = slots.groupBy("slot").agg(F.sum("n_lines").alias("support"))
-    constants = support.where(F.col("support") >= tree.min_documents).select("slot")
+    support = slots.groupBy("slot", "needed").agg(F.sum("n_lines").alias("support"))
+    constants = support.where("support >= needed").select("slot")
     agreeing = (
         lookup(slots, constants, "slot", "semi")
         .groupBy(*_SHAPE, "n_tokens")
@@ -100,36 +114,36 @@ def recurring_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per line whose template occurs in at least `min_documents` documents.
+    """One row per line whose template occurs in as many documents as its length requires.
 
     Returns the document's `id`, the hash of its text as `version`, `line_no` from 0, `template`,
     its `n_documents`, and `is_first`: whether this is the lowest document with the template.
     """
     lines = _routed_lines(docs, tree, id_column, text_column)
-    crowded = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    crowded = lines.groupBy("leaf", "needed").count().where("count >= needed")
     leaves = settle(crowded.select("leaf"))
     candidates = settle(
         lookup(lines, leaves, "leaf", "semi")
         .withColumn("masked", _mask_fields(F.col("line")))
         .withColumn("shape", F.xxhash64("masked"))
     )
-    shapes = settle(candidates.groupBy(*_SHAPE, "masked").agg(F.count("*").alias("n_lines")))
+    shapes = candidates.groupBy(*_SHAPE, "needed", "masked").agg(F.count("*").alias("n_lines"))
+    shapes = settle(shapes)
 
     # A line of nothing but fields, such as a row of numbers, stands only for itself.
     parsed = lookup(candidates, _templates(shapes, tree), _SHAPE, "inner")
-    parsed = settle(
-        parsed.select(*_DOCUMENT, "line_no", F.coalesce("template", "line").alias("template"))
-    )
+    template = F.coalesce("template", "line").alias("template")
+    parsed = settle(parsed.select(*_DOCUMENT, "line_no", template, "needed"))
     release(leaves, candidates, shapes)
     document = F.struct(*_DOCUMENT)
     recurring = (
-        parsed.select("template", *_DOCUMENT)
+        parsed.select("template", "needed", *_DOCUMENT)
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "needed")
         .agg(F.count("*").alias("n_documents"), F.min(document).alias("first"))
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where("n_documents >= needed")
     )
-    found = lookup(parsed, recurring, "template", "inner")
+    found = lookup(parsed, recurring, "template", "inner").drop("needed")
     found = settle(found.withColumn("is_first", F.col("first") == document).drop("first"))
     release(parsed)
     return found
