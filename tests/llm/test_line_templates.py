@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import assert_rows, final_plan
 from trialtide.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
@@ -97,3 +101,20 @@ def test_a_long_line_recurs_in_two_documents_and_a_short_one_in_five(table):
         drop_recurring_lines(table(rows, DOCUMENTS)).select("doc_id", "text"),
         [(key, text if 2 <= key < 20 else "") for key, text in rows],
     )
+
+
+@pytest.mark.parametrize("n_documents", [50, 2000])
+def test_word_fields_are_generalised_in_a_corpus_of_any_size(table, n_documents):
+    # The names and forums are made up for the test.
+    names, forums = ([prose(no, 1, language) for no in range(100)] for language in ("aa", "bb"))
+    common = "Posted by {} in the {} section of this site"
+    rare = "Posted by {} from a phone while on the road"
+    draw = random.Random(1)
+    texts = [common.format(draw.choice(names), draw.choice(forums)) for _ in range(n_documents)]
+    texts += [rare.format(name) for name in names[:5]]
+    texts += [f"Posted by {name} {prose(no, 7)}" for no, name in enumerate(names)]
+    found = recurring_lines(table(enumerate(texts), DOCUMENTS))
+    assert_rows(
+        found.groupBy("template").count(),
+        [(common.format("<*>", "<*>"), n_documents), (rare.format("<*>"), 5)],
+    )

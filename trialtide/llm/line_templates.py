@@ -2,8 +2,13 @@
 
 Lines are parsed as in the Drain log parser (He et al. 2017). A tree of fixed depth routes a line by
 its token count and then by its leading tokens to a leaf, where its variable fields become `<*>`.
-Drain learns the fields one line after another. Here they follow from counts over the whole leaf,
-so the result does not depend on any order and a crowded leaf is aggregated map-side.
+Drain merges similar lines one after another. Here they merge in passes over the whole leaf, so the
+result does not depend on any order and a crowded leaf is aggregated map-side.
+
+A line's core is the required share of its tokens, taking those that are commonest in its leaf.
+Lines with one core merge, and a position is variable if they differ there, however common each of
+its values is. The merged lines take their place in the next pass, until a leaf stops changing. That
+uncovers a rare template whose field values a common one had made look constant.
 """
 
 from dataclasses import dataclass
@@ -15,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
 from trialtide.llm.runtime import settle
-from trialtide.operators.joins import lookup
+from trialtide.operators.joins import add_group_stats, lookup
 from trialtide.sources.scratch import release
 
 WILDCARD = "<*>"
@@ -24,6 +29,8 @@ WILDCARD = "<*>"
 _FIELD = r"(?<!\S)\S*?(?:[\d@]|://)\S*"
 _FIELD_MARK = r"[\d@:]"
 _UNEVEN_SPACES = ("  ", "\t", "\x0b", "\f", "\r")
+# Stands where merged lines differ, and agrees with nothing. No token holds white space.
+_MERGED = "\t"
 _DOCUMENT = ["id", "version"]
 _SHAPE = ["leaf", "shape"]
 
@@ -35,8 +42,7 @@ class TemplateTree:
     A line of `long_tokens` tokens or more recurs once two documents hold it. Shorter lines can
     coincide by chance, and need `min_documents`.
 
-    A token is a constant of its leaf if that many lines hold it at that position.
-    A line is generalised only if at least the share `similarity` of its tokens are constants.
+    Lines share a template only if all agree in at least the share `similarity` of their tokens.
     """
 
     leading_tokens: int = 2
@@ -79,29 +85,66 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text: str
     )
 
 
-def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The template of each distinct masked line that has enough constants."""
-    tokens = shapes.withColumn("tokens", F.split("masked", " "))
-    slots = tokens.select(
-        *_SHAPE, "needed", "n_lines", F.size("tokens").alias("n_tokens"), F.posexplode("tokens")
-    ).withColumn("slot", F.xxhash64("leaf", "pos", "col"))
-    support = slots.groupBy("slot", "needed").agg(F.sum("n_lines").alias("support"))
-    constants = support.where("support >= needed").select("slot")
-    agreeing = (
-        lookup(slots, constants, "slot", "semi")
-        .groupBy(*_SHAPE, "n_tokens")
-        .agg(F.collect_list("pos").alias("constants"))
-        .where(F.size("constants") / F.col("n_tokens") >= tree.similarity)
+def _tokens(shapes: DataFrame, *columns: Column | str) -> DataFrame:
+    numbered = F.posexplode(F.split("masked", " ")).alias("position", "token")
+    return shapes.select(*columns, "masked").select("*", numbered).drop("masked")
+
+
+def _cores(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The hashed `core` of each shape that shares enough of its tokens with others."""
+    n_core = F.ceil(F.round(F.size(F.split("masked", " ")) * tree.similarity, 6)).cast("int")
+    slots = _tokens(shapes, *_SHAPE, n_core.alias("n_core"))
+    slots = slots.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    support = slots.where(F.col("token") != _MERGED).groupBy("slot").count().where("count > 1")
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "position", "slot")))
+    return (
+        lookup(slots, support, "slot", "inner")
+        .groupBy(*_SHAPE, "n_core")
+        .agg(commonest_first["slot"].alias("slots"))
+        .where("size(slots) >= n_core")
+        .select(*_SHAPE, F.expr("xxhash64(leaf, sort_array(slice(slots, 1, n_core))) AS core"))
     )
-    variables = F.array_except(F.sequence(F.lit(0), F.col("n_tokens") - 1), "constants")
-    placed = F.concat(
-        F.transform("constants", lambda at: _placed(at, F.get("tokens", at))),
-        F.transform(variables, lambda at: _placed(at, F.lit(WILDCARD))),
+
+
+def _merge(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes that have a core, with what all shapes of that core agree in as `merged`."""
+    cored = settle(shapes.join(_cores(shapes, tree), _SHAPE))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(_MERGED)
+    placed = F.sort_array(F.collect_list(_placed(F.col("position"), F.col("token"))))
+    texts = (
+        _tokens(cored, "core")
+        .groupBy("core", "position")
+        .agg(agreed.alias("token"))
+        .groupBy("core")
+        .agg(F.array_join(placed["token"], " ").alias("merged"))
     )
-    template = F.array_join(F.sort_array(placed)["token"], " ")
-    joined = shapes.join(agreeing, _SHAPE).withColumn("tokens", F.split("masked", " "))
-    has_word = F.exists("constants", lambda at: F.get("tokens", at) != WILDCARD)
-    return joined.select(*_SHAPE, F.when(has_word, template).alias("template"))
+    merged = settle(lookup(cored, texts, "core", "inner").drop("core", "masked"))
+    release(cored)
+    return merged
+
+
+def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` of each distinct masked line; one that has no row stands for itself."""
+    leaf_size = F.count("*").alias("n_shapes")
+    pending = settle(add_group_stats(shapes, "leaf", leaf_size).where("n_shapes > 1"))
+    passes = []
+    while not pending.isEmpty():
+        passes.append(_merge(pending, tree))
+        release(pending)
+        left = passes[-1].selectExpr(
+            "leaf", "xxhash64(merged) AS shape", "merged AS masked", "n_shapes AS n_before"
+        )
+        left = add_group_stats(left.distinct(), "leaf", leaf_size)
+        pending = settle(left.where("n_shapes > 1 AND n_shapes < n_before"))
+
+    templates = pending.select(*_SHAPE, F.col("masked").alias("template"))
+    for merged in reversed(passes):
+        later = lookup(merged, templates, {"leaf": "leaf", "shape": F.xxhash64("merged")})
+        templates = later.select(*_SHAPE, F.coalesce("template", "merged").alias("template"))
+    shown = F.replace("template", F.lit(_MERGED), F.lit(WILDCARD))
+    templates = settle(templates.withColumn("template", shown))
+    release(pending, *passes)
+    return templates
 
 
 def _placed(position: Column, token: Column) -> Column:
@@ -127,14 +170,17 @@ def recurring_lines(
         .withColumn("masked", _mask_fields(F.col("line")))
         .withColumn("shape", F.xxhash64("masked"))
     )
-    shapes = candidates.groupBy(*_SHAPE, "needed", "masked").agg(F.count("*").alias("n_lines"))
-    shapes = settle(shapes)
+    shapes = settle(candidates.select(*_SHAPE, "masked").distinct())
+    templates = _templates(shapes, tree)
+    release(leaves, shapes)
 
     # A line of nothing but fields, such as a row of numbers, stands only for itself.
-    parsed = lookup(candidates, _templates(shapes, tree), _SHAPE, "inner")
-    template = F.coalesce("template", "line").alias("template")
+    general = F.coalesce("template", "masked")
+    has_word = F.trim(F.replace(general, F.lit(WILDCARD))) != ""
+    template = F.when(has_word, general).otherwise(F.col("line")).alias("template")
+    parsed = lookup(candidates, templates, _SHAPE)
     parsed = settle(parsed.select(*_DOCUMENT, "line_no", template, "needed"))
-    release(leaves, candidates, shapes)
+    release(candidates, templates)
     document = F.struct(*_DOCUMENT)
     recurring = (
         parsed.select("template", "needed", *_DOCUMENT)
