@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from datetime import date
+from itertools import combinations
 
 import pytest
 
 from tests.support import assert_rows, model_rows, raw_rows, write_raw
+from trialtide.operators.joins import TILE_ROWS_SETTING
 from trialtide.plans.linkage.publications import link_preprints_to_articles
 from trialtide.plans.linkage.suggestions import (
     similar_records,
@@ -139,3 +141,19 @@ def test_copies_of_a_title_are_chained_and_each_meets_a_similar_title(spark, tin
     )
     chain, star = {(n, n + 1) for n in range(49)}, {(n, 50) for n in range(50)}
     assert_rows(similar_records(trials, 0.7).drop("score"), chain | star)
+
+
+def test_all_records_of_equal_and_similar_titles_are_scored(table, configure):
+    configure({TILE_ROWS_SETTING: "2"})
+    # The titles' cosine is 0.74: enough with an equal or missing enrollment, and only then.
+    short, long = "one two three", "one two three four"
+    records = [(short, n) for n in ("10", "20", "30", None)]
+    records += [(long, n) for n in ("40", "30", None, "30")]
+    trials = table(
+        [(doc, *record, "1", "Kelden", date(2020, 1, 1)) for doc, record in enumerate(records)],
+        "doc long, text string, target_enrollment string, phase string, countries string, "
+        "date_registration date",
+    )
+    within = {*combinations(range(4), 2), *combinations(range(4, 8), 2)}
+    missing = {(3, doc) for doc in range(4, 8)} | {(doc, 6) for doc in range(4)}
+    assert_rows(similar_records(trials, 0.7).drop("score"), within | missing | {(2, 5), (2, 7)})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
 from trialtide.functions.parsing import parse_number
-from trialtide.operators.joins import flag_exists, lookup
+from trialtide.operators.joins import add_group_stats, flag_exists, lookup, tiled_join
 from trialtide.operators.ranking import OrderedGroups
 from trialtide.operators.similarity import similar_forms, top_matches, with_forms
 from trialtide.operators.summaries import rate_by_group
@@ -20,6 +20,9 @@ from trialtide.sources.store import Store
 # How much each part of two records' descriptions adds to their similarity.
 FIELD_WEIGHTS = {"title": 0.7, "enrollment": 0.15, "phase": 0.05, "countries": 0.05, "date": 0.05}
 
+_SCORED_FIELDS = ["enrollment", "phase", "countries", "date_registration"]
+_ROUNDING_MARGIN = 1e-6
+
 
 def _titled_trials(raw: RawTables) -> DataFrame:
     trials = first_records(raw.read("ictrp_trials")).dropna(subset="public_title")
@@ -66,12 +69,40 @@ def _record_similarity() -> Column:
     return F.round(sum(parts), 6)
 
 
+def _candidate_pairs(originals: DataFrame, min_score: float) -> DataFrame:
+    """Every two records `a` and `b` that can reach `min_score`, once, with their titles' `score`.
+
+    Where titles are too far apart to make up for unequal enrollments, a record meets only those
+    whose enrollment is equal or missing.
+    """
+    bound = min_score - _ROUNDING_MARGIN
+    min_title_score = 1 - (1 - bound) / FIELD_WEIGHTS["title"]
+    titles = similar_forms(originals, originals, min_title_score).where("form <= match")
+    best = 1 - FIELD_WEIGHTS["title"] * (1 - F.col("score"))
+
+    described = F.struct("doc", *_SCORED_FIELDS)
+    anyone, missing = F.lit("any"), F.lit("missing")
+    own = F.when(F.isnull("enrollment"), missing).otherwise(F.xxhash64("enrollment").cast("string"))
+    meets_all = (best - FIELD_WEIGHTS["enrollment"] >= bound) | F.isnull("enrollment")
+    wanted = F.when(meets_all, F.array(anyone)).otherwise(F.array(own, missing))
+    asked = tiled_join(originals.drop("words"), titles, "form").select(
+        "form", "match", "score", described.alias("a"), F.explode(wanted).alias("block")
+    )
+    offered = originals.select(
+        F.col("form").alias("match"),
+        described.alias("b"),
+        F.explode(F.array(anyone, own)).alias("block"),
+    )
+    pairs = tiled_join(materialize(asked), offered, ["match", "block"])
+    return pairs.where("form != match OR a.doc < b.doc").select("a", "b", "score")
+
+
 def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
     """Pairs `doc_a, doc_b, score` of titled trials whose descriptions agree well enough.
 
-    Every two titles that are close enough to allow `min_score` are compared. Records that share a
-    title are not all paired, since there may be very many: each is compared with its neighbour by
-    enrollment and date, and with the first record of every similar title.
+    Records equal in their title's words and in all scored fields are copies. They are scored once,
+    and among themselves each is paired with the next. Any other two records whose titles share a
+    word are a pair if they reach `min_score`.
     """
     records = with_forms(
         trials.select(
@@ -83,20 +114,23 @@ def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
             "date_registration",
         )
     )
-    min_title_score = 1 - (1 - min_score) / FIELD_WEIGHTS["title"]
-    titles = similar_forms(records, records, min_title_score).where("form != match")
-    firsts = records.groupBy("form").agg(F.min("doc").alias("other"))
-    across = lookup(records, lookup(titles, firsts, {"form": "match"}), "form", "inner")
-    alike = OrderedGroups.of(records, "form", ["enrollment", "date_registration", "doc"])
-    within = alike.previous("doc", "other").frame().withColumn("score", F.lit(1.0))
+    records = materialize(
+        add_group_stats(records, ["form", *_SCORED_FIELDS], F.min("doc").alias("original"))
+    )
+    score = _record_similarity().alias("score")
+    candidates = _candidate_pairs(records.where("doc = original"), min_score)
+    scored = candidates.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), score)
+    across = scored.where(F.col("score") >= min_score)
+    for side, name in (("a", "doc"), ("b", "other")):
+        copies = records.selectExpr(f"original AS {side}", f"doc AS {name}")
+        across = tiled_join(materialize(across), copies, side)
+
+    chained = OrderedGroups.of(records, "original", ["doc"]).previous("doc", "other").frame()
+    itself = dict.fromkeys("ab", F.struct(*_SCORED_FIELDS)) | {"score": F.lit(1.0)}
+    within = chained.dropna(subset="other").withColumns(itself).select("doc", "other", score)
     ordered = "least(doc, other) AS doc_a", "greatest(doc, other) AS doc_b", "score"
-    pairs = across.selectExpr(*ordered).union(within.dropna(subset="other").selectExpr(*ordered))
-    pairs = pairs.distinct()
-    for side in ("a", "b"):
-        described = records.drop("words").select("doc", F.struct("*").alias(side))
-        pairs = lookup(pairs, described, {"doc": f"doc_{side}"})
-    scored = pairs.select("doc_a", "doc_b", _record_similarity().alias("score"))
-    return materialize(scored).where(F.col("score") >= min_score)
+    pairs = across.selectExpr(*ordered).union(within.selectExpr(*ordered))
+    return materialize(pairs).where(F.col("score") >= min_score)
 
 
 def suggest_cross_registrations(
