@@ -118,3 +118,9 @@ def test_word_fields_are_generalised_in_a_corpus_of_any_size(table, n_documents)
         found.groupBy("template").count(),
         [(common.format("<*>", "<*>"), n_documents), (rare.format("<*>"), 5)],
     )
+
+
+def test_a_repeated_row_counts_each_dropped_line_once(table):
+    rows = [(key, "Back to top\nLog in") for key in (1, 2, *[3] * 40)]
+    result = drop_recurring_lines(table(rows, DOCUMENTS), TREE)
+    assert_rows(result.select("doc_id", "n_dropped"), [(key, 2) for key, _ in rows])

@@ -215,7 +215,7 @@ def drop_recurring_lines(
     lines = recurring_lines(docs, tree, id_column, text_column)
     if keep_first:
         lines = lines.where("NOT is_first")
-    drops = lines.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("dropped"))
+    drops = lines.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
     row = F.col("row")
     text = row[text_column]
     rows = docs.select(F.struct("*").alias("row"))
