@@ -38,6 +38,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
+    """Create a file from the bytes of others, in the order given. Fails if the file exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        for part in parts:
+            part_system, part_location = _resolve(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another, unused, name on the same file system."""
     file_system, location = _resolve(spark, path)
