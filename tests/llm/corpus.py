@@ -27,7 +27,9 @@ _SCHEMAS = {
     ),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
 }
 
 

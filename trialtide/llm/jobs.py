@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.llm import (
+    best_fit,
+    fill_in_middle,
     language_id,
     line_templates,
     mixing,
     near_duplicates,
     packing,
+    product_codes,
     quality,
     url_filter,
     vector_search,
@@ -17,6 +20,7 @@ from trialtide.llm import (
 from trialtide.llm.boosted_trees import Forest
 from trialtide.llm.tokenization import Vocabulary
 from trialtide.llm.url_filter import ALLOW, BLOCK, Rule
+from trialtide.operators.joins import add_group_stats
 from trialtide.operators.ranking import with_position
 from trialtide.sources.files import escape_glob
 from trialtide.sources.scratch import scratch_path
@@ -137,3 +141,44 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, source_weights(docs)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the output and its inverse."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound embedding's eight-byte code, with its error and that of all rows of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", vector_search.quantize("embedding", 4096))
+    rows, codebooks = product_codes.compress_vectors(vectors, keep=["label"])
+    label_error = F.try_sum("error").alias("label_error")
+    return add_group_stats(rows.dropna(subset="code"), "label", label_error).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def pack_corpus_best_fit(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each document, cut only if it exceeds 2048 tokens, lies in the best-fit sequences."""
+    vocabulary = Vocabulary.load(
+        "byte_bpe_50k.json", end_id=0, by_word=True, folder=tokenizer_dir, keeps_space=True
+    )
+    return best_fit.pack_best_fit(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )

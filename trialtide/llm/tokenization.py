@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from trialtide.llm.runtime import slices
-from trialtide.llm.text_arrays import binary_array, bounds_of
+from trialtide.llm.text_arrays import binary_array, bounds_of, byte_view
 
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
 _ENCODED_AT_ONCE_BYTES = 1 << 16
 _REMEMBERED_BYTES = 80 << 20
+# In UTF-8, the last byte but one of every white space character beyond ASCII.
+_BEFORE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 @dataclass(frozen=True)
@@ -28,25 +30,35 @@ class Vocabulary:
 
     `by_word` says that the tokenizer drops white space and never joins tokens across it. Each
     distinct word is then encoded only once, which is several times faster and gives the same ids.
+    With `keeps_space`, as in byte-level BPE, a word instead begins with the white space before it.
     """
 
     definition: str
     end_id: int
     by_word: bool = False
+    keeps_space: bool = False
 
     @classmethod
     def load(
-        cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None
+        cls,
+        name: str,
+        end_id: int,
+        by_word: bool = False,
+        folder: str | None = None,
+        keeps_space: bool = False,
     ) -> Vocabulary:
         """Read a file from `folder`, by default `$TOKENIZER_DIR`. Executors need not have it."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id, by_word)
+        return cls(path.read_text(encoding="utf-8"), end_id, by_word, keeps_space)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and then the end id, as little-endian 32-bit numbers. Null is empty."""
-        encoder = _encoder(self.definition)
-        encode = encoder.word_by_word if self.by_word else encoder.text_by_text
-        ids, bounds = encode(texts.fill_null(""))
+        encoder, texts = _encoder(self.definition), texts.fill_null("")
+        split = _split_before_space if self.keeps_space else pc.ascii_split_whitespace
+        if self.by_word:
+            ids, bounds = encoder.word_by_word(split(texts))
+        else:
+            ids, bounds = encoder.text_by_text(texts)
         ended = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], self.end_id)
         return binary_array(ended, bounds + np.arange(len(bounds)))
 
@@ -64,8 +76,7 @@ class _Encoder:
     def text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _flatten(self._id_lists(texts))
 
-    def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+    def word_by_word(self, split: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         words = split.flatten().dictionary_encode()
         ids, word_bounds = _flatten(self._recall(words.dictionary).take(words.indices))
         return ids, word_bounds[bounds_of(split.value_lengths().to_numpy())]
@@ -97,3 +108,16 @@ _encoder = lru_cache(maxsize=1)(_Encoder)
 
 def _flatten(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return id_lists.flatten().to_numpy(), bounds_of(id_lists.value_lengths().to_numpy())
+
+
+def _split_before_space(texts: pa.Array) -> pa.ListArray:
+    """Cut at each space or line feed that follows a character which is certainly no white space."""
+    data, bounds = byte_view(texts)
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, before_last = (data.take(spaces - back, mode="clip") for back in (1, 2))
+    is_doubtful = (last <= ord(" ")) | ((last > 0x7F) & np.isin(before_last, _BEFORE_END_OF_SPACE))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~is_doubtful]] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binary_array(data, cuts).view(pa.string())
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
