@@ -41,3 +41,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_no_fragment_of_a_copy_is_packed(spark, tmp_path):
+    def article(key):
+        lines = prose(key, 90), prose(key, 1, "bb"), prose(50 + key, 120), prose(key, 60, "cc")
+        return "\n".join([*lines, "All rights reserved by the publisher"])
+
+    texts = {key: article(key) for key in range(12)}
+    copies = {100 + key: texts[key] for key in range(6)}
+    copies |= {200 + key: edit(texts[key], 20 * key + 9) for key in range(12)}
+    rows = [(key, text, None, "a", len(text)) for key, text in (texts | copies).items()]
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert {piece.doc_id for piece in pieces} == set(texts)
+    assert min(piece.doc_tokens for piece in pieces) > 270

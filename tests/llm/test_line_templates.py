@@ -1,9 +1,13 @@
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, prose
+from tests.llm.corpus import DOCUMENTS, edit, prose, write_tables
 from tests.support import assert_rows, final_plan
+from trialtide.llm import jobs
 from trialtide.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 
 TREE = TemplateTree(min_documents=3)
@@ -91,18 +95,96 @@ def test_the_kind_and_amount_of_white_space_does_not_change_a_template(table):
     )
 
 
-def test_a_long_line_recurs_in_two_documents_and_a_short_one_in_five(table):
-    shared = [prose(n_words, n_words) for n_words in (5, 11, 51)]
-    own = "\n".join([prose(1, 60)] * 2)
-    rows = [(key, "\n".join(shared)) for key in (0, 1)] + [(2, own)]
-    rows += [(key, "Thanks a lot") for key in range(10, 14)]
-    rows += [(key, "Back to top") for key in range(20, 25)]
+@pytest.mark.parametrize("verbatim", [2, 3])
+def test_a_long_line_recurs_in_two_documents_and_others_in_five(table, verbatim):
+    long_lines = "\n".join([*(prose(n_words, n_words) for n_words in (5, 11, 51)), "临床试验" * 30])
+    shared = {
+        **dict.fromkeys((0, 1), long_lines),
+        2: "\n".join([prose(1, 60)] * 2),
+        3: "The drug reduced mortality in older patients",
+        4: "The drug increased mortality in younger patients",
+        **dict.fromkeys(range(10, 14), "Thanks a lot"),
+        **dict.fromkeys(range(20, 25), "Back to top"),
+    }
+    rows = [(key, f"{prose(100 + key, 200)}\n{lines}") for key, lines in shared.items()]
+    losing = [*range(20, 25), *((0, 1) if verbatim == 2 else ())]
+    tree = TemplateTree(min_documents_verbatim=verbatim)
     assert_rows(
-        drop_recurring_lines(table(rows, DOCUMENTS)).select("doc_id", "text"),
-        [(key, text if 2 <= key < 20 else "") for key, text in rows],
+        drop_recurring_lines(table(rows, DOCUMENTS), tree).select("doc_id", "text"),
+        [(key, text.partition("\n")[0] if key in losing else text) for key, text in rows],
     )
 
 
+def templates_by_hand(lines):
+    """Each line's template, merging the shapes of each leaf by their cores until none changes."""
+    masked = {line: tuple(re.sub(r"\S*([\d@]|://)\S*", "<*>", line).split()) for line in lines}
+    leaves, merged_into = defaultdict(set), {shape: shape for shape in masked.values()}
+    for shape in merged_into:
+        leaves[len(shape), shape[:2]].add(shape)
+    for members in leaves.values():
+        shapes, n_before = members, math.inf
+        while 1 < len(shapes) < n_before:
+            support = Counter(slot for shape in shapes for slot in enumerate(shape) if slot[1])
+            cores = defaultdict(list)
+            for shape in shapes:
+                common = sorted((-support[s], s) for s in enumerate(shape) if support[s] > 1)
+                if len(common) >= (n_core := math.ceil(round(0.7 * len(shape), 6))):
+                    cores[frozenset(slot for _, slot in common[:n_core])].append(shape)
+            moves = {
+                shape: tuple(own[0] if len(set(own)) == 1 else "" for own in zip(*alike))
+                for alike in cores.values()
+                for shape in alike
+            }
+            merged_into |= {own: moves.get(merged_into[own], merged_into[own]) for own in members}
+            shapes, n_before = set(moves.values()), len(shapes)
+    return {line: tuple(t or "<*>" for t in merged_into[shape]) for line, shape in masked.items()}
+
+
+def stripped_by_hand(texts):
+    """What the default settings leave of texts that are given in order of id."""
+    lines = {text: [" ".join(line.split()) for line in text.split("\n")] for text in texts}
+    templates = templates_by_hand({line for own in lines.values() for line in own if line})
+    shingles = {text: set(zip(*(text.split()[no:] for no in range(5)))) or {text} for text in texts}
+
+    def keys(line):
+        is_long = len(line.split()) >= 5 or len(line) >= 30
+        is_general = "<*>" in templates[line] and set(templates[line]) != {"<*>"}
+        return [(line, 2 if is_long else 5), *[(templates[line], 5)] * is_general]
+
+    def is_copy(text, first):
+        return len(shingles[text] & shingles[first]) >= 0.6 * len(shingles[text] | shingles[first])
+
+    holders = defaultdict(dict)
+    for text, own in lines.items():
+        for key in (key for line in own if line for key in keys(line)):
+            holders[key][text] = is_copy(text, next(iter(holders[key]), text))
+    recurring = {key for key, own in holders.items() if 1 + [*own.values()].count(False) >= key[1]}
+    for text in texts:
+        found = [recurring.intersection(keys(line)) if line else () for line in lines[text]]
+        n_lost = sum(len(line.encode()) for line, own in zip(lines[text], found) if own)
+        if 2 * n_lost > len(text.encode()):
+            found = [[key for key in own if not holders[key][text]] for own in found]
+        yield "\n".join(line for line, own in zip(text.split("\n"), found) if not own)
+
+
+def test_the_job_agrees_with_plain_python_and_spares_copies(spark, tmp_path):
+    draw = random.Random(2)
+
+    def some_line():
+        words = draw.choices(["ab", "cd", "ef", "7"], [8, 4, 1, 1], k=draw.randint(0, 8))
+        return draw.choice([" ", " ", "  "]).join(words)
+
+    texts = ["\n".join([some_line(), prose(no, 40), some_line(), some_line()]) for no in range(120)]
+    copied = "\n".join([prose(200, 90), "Ha.", prose(201, 120), prose(202, 60)])
+    quoted = prose(203, 70)
+    texts += [*[copied] * 6, *(edit(copied, 30 * no + 9) for no in range(6))]
+    texts += [quoted, f"{prose(204, 300)}\n{quoted}"]
+    expected = list(stripped_by_hand(texts))
+    assert expected[120:] == [*texts[120:-1], prose(204, 300)] and expected[:120] != texts[:120]
+    result = jobs.strip_recurring_lines(spark, write_tables(tmp_path, documents=enumerate(texts)))
+    assert_rows(result.select("doc_id", "text"), enumerate(expected))
+
+
 @pytest.mark.parametrize("n_documents", [50, 2000])
 def test_word_fields_are_generalised_in_a_corpus_of_any_size(table, n_documents):
     # The names and forums are made up for the test.
@@ -121,6 +203,6 @@ def test_word_fields_are_generalised_in_a_corpus_of_any_size(table, n_documents)
 
 
 def test_a_repeated_row_counts_each_dropped_line_once(table):
-    rows = [(key, "Back to top\nLog in") for key in (1, 2, *[3] * 40)]
+    rows = [(key, f"{prose(key, 20)}\nBack to top\nLog in") for key in (1, 2, *[3] * 40)]
     result = drop_recurring_lines(table(rows, DOCUMENTS), TREE)
     assert_rows(result.select("doc_id", "n_dropped"), [(key, 2) for key, _ in rows])

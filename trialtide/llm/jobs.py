@@ -62,7 +62,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def strip_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in two documents, or five if short."""
+    """Every document without lines of a template in five documents, or long lines shared by two."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
 

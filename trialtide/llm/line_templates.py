@@ -9,6 +9,12 @@ A line's core is the required share of its tokens, taking those that are commone
 Lines with one core merge, and a position is variable if they differ there, however common each of
 its values is. The merged lines take their place in the next pass, until a leaf stops changing. That
 uncovers a rare template whose field values a common one had made look constant.
+
+A copied document is no boilerplate. Were its lines dropped, it would vanish or leave a fragment that
+no search for duplicates can recognise. So equal texts count as one document, and so do the first
+document with a template and its near copies, which a small sketch of word shingles tells.
+
+Texts are shuffled once to fetch the distinct lines of crowded leaves. All else works on hashes.
 """
 
 from dataclasses import dataclass
@@ -20,7 +26,8 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
 from trialtide.llm.runtime import settle
-from trialtide.operators.joins import add_group_stats, lookup
+from trialtide.operators.joins import add_group_stats, flag_exists, lookup
+from trialtide.operators.reshape import stack
 from trialtide.sources.scratch import release
 
 WILDCARD = "<*>"
@@ -31,29 +38,31 @@ _FIELD_MARK = r"[\d@:]"
 _UNEVEN_SPACES = ("  ", "\t", "\x0b", "\f", "\r")
 # Stands where merged lines differ, and agrees with nothing. No token holds white space.
 _MERGED = "\t"
-_DOCUMENT = ["id", "version"]
 _SHAPE = ["leaf", "shape"]
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 64
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are routed and generalised.
-
-    A line of `long_tokens` tokens or more recurs once two documents hold it. Shorter lines can
-    coincide by chance, and need `min_documents`.
+    """How lines are routed and generalised, and from how many documents on they recur.
 
     Lines share a template only if all agree in at least the share `similarity` of their tokens.
+    Similar lines, and short ones, also arise by chance, so a template needs `min_documents`. A long
+    line that is repeated word for word needs only `min_documents_verbatim`. It is long if it has
+    `long_tokens` tokens or, as in scripts without spaces, `long_chars` code points.
+
+    Two documents are near copies from an estimated Jaccard similarity of `copy_similarity` on,
+    unless their sizes are further apart than that ratio.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    min_documents_verbatim: int = 2
     long_tokens: int = 5
-
-    def documents_needed(self, n_tokens: Column) -> Column:
-        """In how many documents a line of this length must stand to recur."""
-        is_long = n_tokens >= self.long_tokens
-        return F.when(is_long, min(2, self.min_documents)).otherwise(self.min_documents)
+    long_chars: int = 30
+    copy_similarity: float = 0.6
 
 
 def _mask_fields(text: Column) -> Column:
@@ -66,25 +75,51 @@ def _single_spaced(text: Column) -> Column:
     return F.when(is_uneven, F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(text)
 
 
-def _identity(id_column: Column, text: Column) -> dict[str, Column]:
-    return {"id": id_column, "version": F.xxhash64(text)}
-
-
-def _routed_lines(docs: DataFrame, tree: TemplateTree, id_column: str, text: str) -> DataFrame:
-    identity = _identity(F.col(id_column), F.col(text))
-    texts = docs.select(*identity.values(), text).toDF(*identity, "text")
+def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A narrow row per line that is not blank: its hash, its `leaf` and its `line_bytes`."""
+    # A generator is evaluated once per text; a projection would be copied to each of its lines.
+    measured = texts.select("*", F.inline(F.array(F.struct(F.octet_length("text").alias("size")))))
     numbered = F.posexplode(F.split(_single_spaced(F.col("text")), "\n")).alias("line_no", "line")
-    lines = texts.select(*_DOCUMENT, numbered).withColumn("line", F.trim("line"))
+    lines = measured.select("id", "version", "size", numbered).withColumn("line", F.trim("line"))
     leading = F.substring_index("line", " ", tree.leading_tokens)
     n_tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    is_long = (n_tokens >= tree.long_tokens) | (F.length("line") >= tree.long_chars)
+    needed_if_long = min(tree.min_documents_verbatim, tree.min_documents)
     return lines.where("line != ''").withColumns(
         {
             "leaf": F.xxhash64(n_tokens, _mask_fields(leading)),
-            "needed": tree.documents_needed(n_tokens),
+            "needed": F.when(is_long, needed_if_long).otherwise(tree.min_documents),
+            "line_bytes": F.octet_length("line"),
+            "line": F.xxhash64("line"),
         }
     )
 
 
+def _crowded_lines(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each distinct `line`, `masked`, of the leaves in which a template could recur."""
+    is_crowded = (F.count("*") >= tree.min_documents) & (F.min("line") != F.max("line"))
+    leaves = lines.groupBy("leaf").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    wanted = (
+        lookup(lines, leaves, "leaf", "semi")
+        .groupBy("line", "leaf")
+        .agg(F.min("version").alias("version"), F.min_by("line_no", "version").alias("line_no"))
+        .groupBy("version")
+        .agg(F.collect_list(F.struct("line", "leaf", "line_no")).alias("wanted"))
+    )
+    text = F.trim(_single_spaced(F.col("text")))
+    fetched = _with_line_texts(texts.drop("id"), wanted, "wanted").withColumn("text", text)
+    masked = fetched.select("line", "leaf", _mask_fields(F.col("text")).alias("masked"))
+    return masked.withColumn("shape", F.xxhash64("masked")).distinct()
+
+
+def _with_line_texts(texts: DataFrame, listed: DataFrame, entries: str) -> DataFrame:
+    """A row for each of the `entries` listed for a text's version, with its line as `text`."""
+    lines = F.explode(F.array(F.split("text", "\n")))
+    split = lookup(texts, listed, "version", "inner").withColumn("lines", lines)
+    filled = F.transform(entries, lambda own: own.withField("text", F.get("lines", own["line_no"])))
+    return split.select(*texts.drop("text").columns, F.inline(filled))
+
+
 def _tokens(shapes: DataFrame, *columns: Column | str) -> DataFrame:
     numbered = F.posexplode(F.split("masked", " ")).alias("position", "token")
     return shapes.select(*columns, "masked").select("*", numbered).drop("masked")
@@ -151,48 +186,109 @@ def _placed(position: Column, token: Column) -> Column:
     return F.struct(position.alias("position"), token.alias("token"))
 
 
+def _templates_of_lines(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template` of each distinct `line` that has both variable fields and words.
+
+    A line of nothing but fields, such as a row of numbers, stands only for itself.
+    """
+    crowded = settle(_crowded_lines(texts, lines, tree))
+    merged = _templates(crowded.select(*_SHAPE, "masked").distinct(), tree)
+    template = F.coalesce("template", "masked")
+    is_general = template.contains(WILDCARD) & (F.trim(F.replace(template, F.lit(WILDCARD))) != "")
+    general = lookup(crowded, merged, _SHAPE).where(is_general)
+    templates = settle(general.select("line", template.alias("template")))
+    release(crowded, merged)
+    return templates
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """The lowest hashes of each distinct text's word shingles. A shorter text is one shingle."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(r"\S+"), 0), lambda word: F.hash(word))
+    hashed = texts.select("version", F.explode(F.array(words)).alias("words"))
+    n_shingles = F.greatest(F.array_size("words") - _SHINGLE_WORDS + 1, F.lit(1))
+    shifted = (F.slice("words", shift + 1, n_shingles) for shift in range(_SHINGLE_WORDS))
+    shingles = F.transform(F.arrays_zip(*shifted), lambda shingle: F.hash(shingle))
+    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_SIZE)
+    return hashed.select("version", sketch.alias("sketch")).distinct()
+
+
+def _near_copies(texts: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The pairs of a `version` and a `first_version` among the uses that are near copies."""
+    sizes = "size", "first_size"
+    close = uses.where(F.least(*sizes) >= tree.copy_similarity * F.greatest(*sizes))
+    pairs = close.where("version != first_version").select("version", "first_version").distinct()
+    sketches = settle(_sketches(texts))
+    compared = lookup(pairs, sketches.toDF("first_version", "first_sketch"), "first_version")
+    lowest = F.slice(F.sort_array(F.array_union("sketch", "first_sketch")), 1, _SKETCH_SIZE)
+    common = F.array_intersect(lowest, F.array_intersect("sketch", "first_sketch"))
+    is_copy = F.array_size(common) >= tree.copy_similarity * F.array_size(lowest)
+    copies = settle(lookup(compared, sketches, "version").where(is_copy).select(pairs.columns))
+    release(sketches)
+    return copies
+
+
+def _recurring_uses(
+    texts: DataFrame, lines: DataFrame, templates: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """A row for each line and recurring `key`: the hash of the line itself, or of its template."""
+    keyed = lookup(lines, templates.select("line", F.xxhash64("template").alias("general")), "line")
+    keys = [
+        {"key": F.col("line"), "needed": F.col("needed")},
+        {"key": F.col("general"), "needed": tree.min_documents},
+    ]
+    uses = stack(keyed, keys, keep=["id", "version", "size", "line_no", "line_bytes"])
+    uses = uses.dropna(subset="key")
+    first = F.min(F.struct("id", "version", "size"))
+    shared = uses.groupBy("key").agg(
+        first["version"].alias("first_version"),
+        first["size"].alias("first_size"),
+        (F.count_distinct("version") >= F.min("needed")).alias("is_shared"),
+    )
+    uses = settle(lookup(uses, shared.where("is_shared"), "key", "inner").drop("id").distinct())
+
+    copies = _near_copies(texts, uses, tree)
+    marked = flag_exists(uses, copies, copies.columns, "is_copy")
+    marked = marked.withColumn("is_first", F.expr("is_copy OR version = first_version"))
+    n_documents = F.expr("1 + count(DISTINCT if(is_first, NULL, version)) AS n_documents")
+    counted = add_group_stats(marked, "key", n_documents).where("n_documents >= needed")
+    found = settle(counted["version", "line_no", "line_bytes", "key", "n_documents", "is_first"])
+    release(uses, copies)
+    return found
+
+
+def _find(
+    docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with their hash as `version`, the templates of lines, and the recurring uses."""
+    texts = docs.select(id_column, F.xxhash64(text_column), text_column)
+    texts = texts.toDF("id", "version", "text").dropna(subset="text")
+    lines = settle(_routed_lines(texts, tree))
+    templates = _templates_of_lines(texts, lines, tree)
+    found = _recurring_uses(texts, lines, templates, tree)
+    release(lines)
+    return texts, templates, found
+
+
 def recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per line whose template occurs in as many documents as its length requires.
+    """One row per recurring line of each row of the documents.
 
-    Returns the document's `id`, the hash of its text as `version`, `line_no` from 0, `template`,
-    its `n_documents`, and `is_first`: whether this is the lowest document with the template.
+    Returns the document's `id`, `line_no` from 0, the `template`, which is the line itself if it
+    recurs only word for word, its `n_documents`, and `is_first`: whether this is the lowest
+    document with the template, or a copy of that one.
     """
-    lines = _routed_lines(docs, tree, id_column, text_column)
-    crowded = lines.groupBy("leaf", "needed").count().where("count >= needed")
-    leaves = settle(crowded.select("leaf"))
-    candidates = settle(
-        lookup(lines, leaves, "leaf", "semi")
-        .withColumn("masked", _mask_fields(F.col("line")))
-        .withColumn("shape", F.xxhash64("masked"))
+    texts, templates, found = _find(docs, tree, id_column, text_column)
+    names = templates.select(F.xxhash64("template").alias("key"), "template").distinct()
+    widest = F.max(F.struct("template", "line_no", "n_documents", "is_first"))
+    lines = lookup(found, names, "key").groupBy("version", "line_no").agg(widest.alias("line"))
+    listed = lines.groupBy("version").agg(F.collect_list("line").alias("found"))
+    return _with_line_texts(texts, listed, "found").selectExpr(
+        "id", "line_no", "coalesce(template, text) AS template", "n_documents", "is_first"
     )
-    shapes = settle(candidates.select(*_SHAPE, "masked").distinct())
-    templates = _templates(shapes, tree)
-    release(leaves, shapes)
-
-    # A line of nothing but fields, such as a row of numbers, stands only for itself.
-    general = F.coalesce("template", "masked")
-    has_word = F.trim(F.replace(general, F.lit(WILDCARD))) != ""
-    template = F.when(has_word, general).otherwise(F.col("line")).alias("template")
-    parsed = lookup(candidates, templates, _SHAPE)
-    parsed = settle(parsed.select(*_DOCUMENT, "line_no", template, "needed"))
-    release(candidates, templates)
-    document = F.struct(*_DOCUMENT)
-    recurring = (
-        parsed.select("template", "needed", *_DOCUMENT)
-        .distinct()
-        .groupBy("template", "needed")
-        .agg(F.count("*").alias("n_documents"), F.min(document).alias("first"))
-        .where("n_documents >= needed")
-    )
-    found = lookup(parsed, recurring, "template", "inner").drop("needed")
-    found = settle(found.withColumn("is_first", F.col("first") == document).drop("first"))
-    release(parsed)
-    return found
 
 
 def drop_recurring_lines(
@@ -202,25 +298,32 @@ def drop_recurring_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row with the lines of recurring templates removed, and `n_lines` and `n_dropped`.
+    """Every row with its recurring lines removed, and `n_lines` and `n_dropped`.
 
-    With `keep_first`, a template's lines stay in the document with the lowest id, so that a much
-    copied text survives once. Lines end at a line feed; the others keep their order and spelling.
+    With `keep_first`, a template's lines stay in the document with the lowest id and in its copies.
+    Otherwise they stay there only if that document would lose over half of its bytes, so that a text
+    which others quote does not vanish. Lines end at a line feed; kept ones stay as they were.
 
     Blank lines always stay. A null text stays null and has no lines, an empty one has one line, and
-    a text that loses all lines becomes empty. Rows equal in id and text count as one document and
-    each gets the same result; null is the lowest id. Texts and lines of any length are parsed
-    whole. Other columns pass through, except that the two counts replace columns of their names.
+    a text that loses all lines becomes empty. Rows with equal texts count as one document and get
+    the same result; null is the lowest id, and equal ids are ordered by a hash of their texts. Texts
+    and lines of any length are parsed whole. Other columns pass through, except that the two counts
+    replace columns of their names, and no rows give no rows.
     """
-    lines = recurring_lines(docs, tree, id_column, text_column)
-    if keep_first:
-        lines = lines.where("NOT is_first")
-    drops = lines.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
+    _, templates, found = _find(docs, tree, id_column, text_column)
+    release(templates)
+    lines = found.groupBy("version", "line_no", "line_bytes").agg(F.expr("min(is_first) AS own"))
+    drops = lines.groupBy("version").agg(
+        F.collect_list("line_no").alias("recurring"),
+        F.collect_list(F.when(~F.col("own"), F.col("line_no"))).alias("borrowed"),
+        F.sum("line_bytes").alias("recurring_bytes"),
+    )
     row = F.col("row")
     text = row[text_column]
-    rows = docs.select(F.struct("*").alias("row"))
-    marked = lookup(rows, drops, _identity(row[id_column], text), null_matches=True)
-    split = marked.withColumn("lines", F.split(text, "\n"))
+    marked = lookup(docs.select(F.struct("*").alias("row")), drops, {"version": F.xxhash64(text)})
+    keeps_own = F.lit(keep_first) | (2 * F.col("recurring_bytes") > F.octet_length(text))
+    dropped = F.when(keeps_own, F.col("borrowed")).otherwise(F.col("recurring"))
+    split = marked.withColumns({"lines": F.split(text, "\n"), "dropped": dropped})
     n_lines = F.array_size("lines")
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
     shortened = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
