@@ -1,6 +1,8 @@
+import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,20 +11,44 @@ from tests.support import assert_rows, raw_rows
 from trialtide.llm import jobs
 from trialtide.llm.language_id import fit_languages, identify_language
 from trialtide.llm.suffix_automaton import SuffixAutomaton
+from trialtide.llm.text_arrays import byte_view
 
 LABELLED = "text string, lang string"
 
 
-@settings(max_examples=300)
-@given(st.text("abc", max_size=40), st.text("abcd", max_size=40))
-def test_phrases_are_those_of_a_greedy_substring_search(reference, text):
-    expected, start = 0, 0
+def greedy_phrases(text, reference):
+    n_phrases, start = 0, 0
     while start < len(text):
-        stops = range(start + 1, len(text) + 1)
-        start = max((stop for stop in stops if text[start:stop] in reference), default=start + 1)
-        expected += 1
-    lane = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert SuffixAutomaton.of(reference.encode()).count_phrases(lane).tolist() == [expected]
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in reference:
+            stop += 1
+        n_phrases, start = n_phrases + 1, stop
+    return n_phrases
+
+
+@settings(max_examples=300)
+@given(
+    st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=40)), st.sampled_from([1, 20])
+)
+def test_phrases_are_those_of_a_greedy_substring_search(reference, texts, repeats):
+    texts = ["", *texts] * repeats
+    found = SuffixAutomaton.of(reference.encode()).count_phrases(*byte_view(pa.array(texts)))
+    assert found.tolist() == [greedy_phrases(text, reference) for text in texts]
+
+
+def test_predictions_are_those_of_parsing_whole_long_texts_by_search(table):
+    references = {lang: prose(0, 900, lang).encode() for lang in ("aa", "cc")}
+    model = {lang: SuffixAutomaton.of(reference) for lang, reference in references.items()}
+    texts = [prose(no, 300 + 9 * no, lang) for no in range(30) for lang in references]
+    expected = []
+    for key, text in enumerate(map(str.encode, texts)):
+        bits, lang = min(
+            (greedy_phrases(text, own) * math.log2(len(own) + 2), lang)
+            for lang, own in references.items()
+        )
+        expected.append((key, lang, bits / len(text)))
+    found = identify_language(table(enumerate(texts), DOCUMENTS).coalesce(1), model)
+    assert_rows(found.select("doc_id", "lang_pred", "bits_per_byte"), expected)
 
 
 def test_odd_texts_get_defined_languages(table):

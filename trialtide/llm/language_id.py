@@ -7,7 +7,6 @@ phrase costs log2 of that reference's length in bits, and the language with the
 import pickle
 import zlib
 from collections.abc import Mapping
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.llm.runtime import add_fields, prepare_workers, settle, text_function
-from trialtide.llm.suffix_automaton import PADDING, SuffixAutomaton
-from trialtide.llm.text_arrays import bounds_of, byte_view, reduce_within
+from trialtide.llm.suffix_automaton import SuffixAutomaton
+from trialtide.llm.text_arrays import byte_view
 from trialtide.operators.ranking import keep_first, top_per_group
 from trialtide.sources.scratch import release
 
@@ -30,8 +29,6 @@ _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _PASSAGE_BYTES = 256
 _PASSAGE_END = b"\x01"
-# Texts are parsed in windows of this length, all side by side. A phrase also ends with its window.
-_WINDOW_BYTES = 512
 _SLICE_BYTES = 8 << 20
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
 
@@ -87,7 +84,8 @@ def identify_language(
     The score is the winner's share when each phrase saved multiplies a language's odds by e. A tie
     goes to the language that sorts first. A text that is null or has no letter, and every text
     under an empty model, is `und` with score 0 and no entropy. Texts of any length are parsed
-    whole and equal texts get equal results. The new columns replace any of the same names.
+    whole and equal texts get equal results. The new columns replace any of the same names, and no
+    rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(model.items())))
     predict = text_function(
@@ -111,17 +109,10 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     data, bounds = _letters(texts)
-    windows = bounds_of(-(-np.diff(bounds) // _WINDOW_BYTES))
-    padded = np.full(windows[-1] * _WINDOW_BYTES, PADDING, np.uint8)
-    for at, (start, stop) in zip((windows * _WINDOW_BYTES).tolist(), pairwise(bounds.tolist())):
-        padded[at : at + stop - start] = data[start:stop]
-    lanes = np.ascontiguousarray(padded.reshape(-1, _WINDOW_BYTES).T)
-
     has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     is_known = has_letter.to_numpy(zero_copy_only=False) & bool(model)
     model = model or {UNDETERMINED: SuffixAutomaton.of(b"")}
-    per_text = partial(reduce_within, np.add, bounds=windows)
-    phrases = np.array([per_text(automaton.count_phrases(lanes)) for automaton in model.values()])
+    phrases = np.array([automaton.count_phrases(data, bounds) for automaton in model.values()])
     phrase_bits = np.log2([automaton.n_bytes + 2 for automaton in model.values()])
     bits = phrases * phrase_bits[:, None]
     best, fewest = bits.argmin(axis=0), bits.min(axis=0)

@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-PADDING = 0
+# With fewer unfinished texts than this, a step of NumPy costs more than reading their bytes singly.
+_FEW_TEXTS = 48
 
 
 class SuffixAutomaton(NamedTuple):
@@ -48,19 +49,32 @@ class SuffixAutomaton(NamedTuple):
         sources, symbols, targets = np.array(flat, np.int32).reshape(-1, 3).T
         return cls(len(text), sources.copy(), symbols.astype(np.uint8), targets.copy())
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """How many longest matches it takes to spell each column of a byte matrix.
+    def count_phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How many longest matches it takes to spell each of some texts laid end to end.
 
-        A byte that the text lacks is a phrase by itself. `PADDING` bytes cost nothing.
+        A byte that the automaton's text lacks is a phrase by itself. The texts advance side by
+        side, a byte at a time, and the few longest are finished one by one.
         """
         columns, steps = self._parsing_table()
-        rows = np.zeros(lanes.shape[1], np.int32)
-        phrases = np.zeros_like(rows)
-        for symbols in lanes:
-            step = steps.take(columns.take(symbols) + rows)
-            phrases += step & 1
-            rows = step >> 1
-        return phrases
+        order = np.argsort(-np.diff(bounds))
+        places, ends = bounds[order], bounds[order + 1]
+        rows, phrases = np.zeros((2, len(order)), np.int64)
+        n_open = len(order)
+        while n_open >= _FEW_TEXTS:
+            for _ in range(ends[n_open - 1] - places[n_open - 1]):
+                step = steps.take(columns.take(data.take(places[:n_open])) + rows[:n_open])
+                phrases[:n_open] += step & 1
+                rows[:n_open] = step >> 1
+                places[:n_open] += 1
+            n_open -= 1
+        table = memoryview(steps)
+        for text in range(n_open):
+            step, n_more = 2 * int(rows[text]), 0
+            for column in memoryview(columns.take(data[places[text] : ends[text]])):
+                step = table[(step >> 1) + column]
+                n_more += step & 1
+            phrases[text] += n_more
+        return phrases[np.argsort(order)]
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray]:
         """Each byte's column, and a flat table with a row per state.
@@ -69,14 +83,12 @@ class SuffixAutomaton(NamedTuple):
         the start state, or where a match cannot go on and the parse restarts with this byte.
         """
         alphabet = np.flatnonzero(np.bincount(self.symbols, minlength=256))
-        width = len(alphabet) + 2
-        columns = np.ones(256, np.intp)
-        columns[alphabet] = np.arange(2, width)
+        width = len(alphabet) + 1
+        columns = np.zeros(256, np.int32)
+        columns[alphabet] = np.arange(1, width)
         places, entries = columns[self.symbols], 2 * width * self.targets
-        columns[PADDING] = 0
         from_start = self.sources == 0
         restart = np.ones(width, np.int32)
-        restart[0] = 0
         restart[places[from_start]] += entries[from_start]
         steps = np.tile(restart, self.targets.max(initial=0) + 1)
         steps[width * self.sources + places] = entries + from_start
