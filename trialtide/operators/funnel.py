@@ -1,16 +1,19 @@
 """Passing rows through ordered criteria and counting where they drop out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import first_match, is_true
 from trialtide.operators.reshape import stack, summary_rows
+from trialtide.sources.small import literal_table
 
 Criteria = Mapping[str, Column]
 
+_COUNTS = ("n_passed", "n_failed", "n_missing")
+
 
 class Funnel(NamedTuple):
     """The rows that meet every criterion, and `step, name, n_passed, n_failed, n_missing`."""
@@ -25,6 +28,33 @@ def attrition_funnel(df: DataFrame, criteria: Criteria, total: str) -> Funnel:
     A step sees only the rows for which every earlier criterion is true, so a null leaves the
     funnel as a false does. Step 0, named `total`, passes everything.
     """
+    steps, passes_all = _steps(criteria, total)
+    return Funnel(df.where(passes_all), summary_rows(df, steps))
+
+
+def write_funnel(
+    df: DataFrame, criteria: Criteria, total: str, write: Callable[[DataFrame], DataFrame]
+) -> Funnel:
+    """`attrition_funnel` that takes its counts while `write` stores the survivors, in one scan.
+
+    `write` must not shuffle the rows. The counting is then part of the job's last stage, where Spark
+    counts each task once however often it has to be run.
+    """
+    steps, passes_all = _steps(criteria, total)
+    counted = Observation()
+    metrics = (step[name].alias(f"{name}_{step['step']}") for step in steps for name in _COUNTS)
+    survivors = write(df.observe(counted, *metrics).where(passes_all))
+    found = counted.get
+    rows = (
+        (step["step"], step["name"], *(found[f"{name}_{step['step']}"] for name in _COUNTS))
+        for step in steps
+    )
+    schema = "step int, name string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+    return Funnel(survivors, literal_table(df.sparkSession, rows, schema))
+
+
+def _steps(criteria: Criteria, total: str) -> tuple[list[dict], Column]:
+    """Each step's number, name and counts as aggregates, and whether a row passes them all."""
     steps = []
     reached = F.lit(True)
     for step, (name, holds) in enumerate({total: reached, **criteria}.items()):
@@ -38,7 +68,7 @@ def attrition_funnel(df: DataFrame, criteria: Criteria, total: str) -> Funnel:
             }
         )
         reached = reached & holds
-    return Funnel(df.where(reached), summary_rows(df, steps))
+    return steps, reached
 
 
 def outcome_counts(counts: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
 """Accounting for the results and trials that the main analysis leaves out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.functions.identifiers import without_eu_prefix
 from trialtide.functions.logic import is_true
-from trialtide.operators.funnel import Funnel, attrition_funnel, first_failure
+from trialtide.operators.funnel import (
+    Criteria,
+    Funnel,
+    attrition_funnel,
+    first_failure,
+    write_funnel,
+)
 from trialtide.operators.joins import lookup
 from trialtide.operators.ranking import keep_last
 from trialtide.plans.analysis.study import Study, screening_criteria
@@ -13,13 +21,13 @@ from trialtide.plans.database.duplicates import precedence
 from trialtide.plans.database.results import NO_TRN
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.raw import RawTables
-from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
+_ALL_RESULTS = "all_results"
 
-def result_funnel(flagged_results: DataFrame, protocol: Protocol) -> Funnel:
-    """The reasons for leaving a full result out, in turn. The survivors have none of them."""
-    reasons = {
+
+def _result_criteria(protocol: Protocol) -> Criteria:
+    return {
         "is_pub_main": F.col("is_pub_main"),
         "not_in_pp_analysis": ~F.col("is_included"),
         "has_trn": F.col("trn") != NO_TRN,
@@ -28,7 +36,11 @@ def result_funnel(flagged_results: DataFrame, protocol: Protocol) -> Funnel:
         "has_pub_date": F.col("date_publication").isNotNull(),
         "has_pub_date_pp": F.col("is_pub_date_cutoff_1"),
     }
-    return attrition_funnel(flagged_results, reasons, "all_results")
+
+
+def result_funnel(flagged_results: DataFrame, protocol: Protocol) -> Funnel:
+    """The reasons for leaving a full result out, in turn. The survivors have none of them."""
+    return attrition_funnel(flagged_results, _result_criteria(protocol), _ALL_RESULTS)
 
 
 def late_registrations(study: Study) -> DataFrame:
@@ -54,12 +66,9 @@ def screen_excluded_results(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Count why results were left out, and store the unexplained ones for a check by hand."""
-    study, key = Study.open(spark, data_dir, protocol), ["origin", "row_no"]
-    texts = ("search_type", "search_engine", "cord_id", "url", "comments")
-    unexplained, counts = result_funnel(materialize(study.flagged_results.drop(*texts)), protocol)
-    for_review = unexplained.join(study.database.results.select(*key, *texts), key)
-    Store(spark, out_dir).save("unexplained_results", for_review)
-    return counts
+    results = Study.open(spark, data_dir, protocol).flagged_results
+    save = partial(Store(spark, out_dir).save, "unexplained_results")
+    return write_funnel(results, _result_criteria(protocol), _ALL_RESULTS, save).counts
 
 
 def completion_excluded_registrations(
@@ -107,7 +116,11 @@ def cohort_lost_to_duplicates(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Find studies that are out only because their preferred record fails, and propose another."""
-    trials = Study.open(spark, data_dir, protocol).database.trials
+    return lost_studies(Study.open(spark, data_dir, protocol).database.trials)
+
+
+def lost_studies(trials: DataFrame) -> DataFrame:
+    """Each primary that fails screening while some of its duplicates pass, with the first of those."""
     lost = (
         trials.where("is_analysis_pop_cutoff_1 AND is_dupe")
         .groupBy("dupe_primary")

@@ -1,23 +1,34 @@
 """Which trials and which results enter the analysis."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.operators.funnel import Criteria, Funnel, attrition_funnel, outcome_counts
+from trialtide.operators.funnel import (
+    Criteria,
+    Funnel,
+    attrition_funnel,
+    outcome_counts,
+    write_funnel,
+)
 from trialtide.plans.analysis.study import Study, screening_criteria
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
-from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 TRIAL_COUNT_NAMES = {"n_passed": "n_included", "n_failed": "n_excluded"}
 
 
-def trial_funnel(study: Study, criteria: Criteria | None = None) -> Funnel:
-    """All trials passed through ordered criteria, by default those of the study."""
+def _tested_trials(study: Study, criteria: Criteria | None) -> tuple[DataFrame, Criteria, str]:
     criteria = criteria or screening_criteria()
     verdicts = (holds.alias(name) for name, holds in criteria.items())
-    tested = materialize(study.database.trials.select("id", "trialid", *verdicts))
-    return attrition_funnel(tested, {name: F.col(name) for name in criteria}, "ictrp_all")
+    tested = study.database.trials.select("id", "trialid", *verdicts)
+    return tested, {name: F.col(name) for name in criteria}, "ictrp_all"
+
+
+def trial_funnel(study: Study, criteria: Criteria | None = None) -> Funnel:
+    """All trials passed through ordered criteria, by default those of the study."""
+    return attrition_funnel(*_tested_trials(study, criteria))
 
 
 def screen_trials(
@@ -28,9 +39,9 @@ def screen_trials(
     criteria: Criteria | None = None,
 ) -> DataFrame:
     """Count the trials kept and lost at each inclusion criterion, and store who is left."""
-    survivors, counts = trial_funnel(Study.open(spark, data_dir, protocol), criteria)
-    Store(spark, out_dir).save("screened_trials", survivors)
-    return counts.withColumnsRenamed(TRIAL_COUNT_NAMES)
+    tested = _tested_trials(Study.open(spark, data_dir, protocol), criteria)
+    funnel = write_funnel(*tested, partial(Store(spark, out_dir).save, "screened_trials"))
+    return funnel.counts.withColumnsRenamed(TRIAL_COUNT_NAMES)
 
 
 def screening_counts(

@@ -5,7 +5,9 @@ They go through Hadoop's client, so a path means the same here as it does to `sp
 
 import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """A file system and a path in it by which Python workers reach the same place as Spark."""
+    file_system, location = _resolve(spark, path)
+    full = re.sub(r"\As3[an]:", "s3:", file_system.makeQualified(location).toString())
+    return FileSystem.from_uri(quote(full, safe=":/@"))
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself when it is used as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -25,6 +34,15 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly in a folder, in name order."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(folder)
+    entries = file_system.listStatus(location)
+    return sorted(status.getPath().toString() for status in entries if status.isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the file exists."""
     file_system, location = _resolve(spark, path)
@@ -38,14 +56,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
-    """Create a file from the bytes of others, in the order given. Fails if the file exists."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as target:
-        for part in parts:
-            part_system, part_location = _resolve(spark, part)
-            with closing(part_system.open(part_location)) as source:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

@@ -4,29 +4,35 @@ Every write of table `t` goes to a new folder `t/v000001`, `t/v000002` and so on
 file is added once Spark has finished it. Readers take the highest version that has a marker. A
 rerun thus replaces a table in one step, a stopped run leaves the last good version in place, and
 no earlier output is ever deleted. One job at a time may write a table.
+
+A version can carry facts: a small JSON file with what its write counted or how its files are laid
+out. They are stored before the marker, so a finished version never lacks them.
 """
 
 import hashlib
+import json
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from trialtide.session import run_together
 from trialtide.sources import files
 from trialtide.sources.csv_files import write_csv
 from trialtide.sources.scratch import shared_folder
+from trialtide.sources.small import literal_table
 
 log = logging.getLogger(__name__)
 
 Plans = Mapping[str, Callable[[], DataFrame]]
 
 _ROWS_LOGGED = 20
+_FACTS = "_FACTS.json"
 _MARKER = "_FINISHED"
 _FINISHED_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+))/{_MARKER}-?(?P<label>[^/]*)")
 
@@ -72,29 +78,68 @@ class Store:
         """Whether the table's newest finished version carries the label."""
         return [version.label for version in self.versions(name)[-1:]] == [label]
 
-    def publish(self, name: str, write: Callable[[str], None], label: str = "") -> Version:
-        """Have `write` fill a new version's folder, then mark it finished."""
+    def has(self, name: str, label: str) -> bool:
+        """Whether any finished version of the table carries the label."""
+        return any(version.label == label for version in self.versions(name))
+
+    def facts(self, version: Version) -> dict:
+        """What the version's write recorded about it, if anything."""
+        found = files.glob(self.spark, version.path, _FACTS)
+        return json.loads(files.read_bytes(self.spark, found[0])) if found else {}
+
+    def publish(self, name: str, write: Callable[[str], dict | None], label: str = "") -> Version:
+        """Have `write` fill a new version's folder and return any facts, then mark it finished."""
         started = files.glob(self.spark, f"{self.root}/{name}", "v[0-9]*")
         numbers = (path.rpartition("/v")[2] for path in started)
         number = 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
         path = f"{self.root}/{name}/v{number:06d}"
-        write(path)
+        if facts := write(path):
+            content = json.dumps(facts, default=str).encode()
+            files.write_bytes(self.spark, f"{path}/{_FACTS}", content)
         files.touch(self.spark, f"{path}/{_MARKER}-{label}" if label else f"{path}/{_MARKER}")
         log.info("Stored %s", path)
         return Version(number, path, label)
 
     def read(self, *versions: Version, schema: StructType | str | None = None) -> DataFrame:
         """The rows of the given Parquet versions together."""
+        return self.read_paths([version.path for version in versions], schema)
+
+    def read_paths(self, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        """The rows of all Parquet files at or under the paths."""
+        if not paths:
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(files.escape_glob(version.path) for version in versions))
+        return reader.parquet(*map(files.escape_glob, paths), recursiveFileLookup=True)
 
-    def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows of a Parquet table."""
-        return self.read(self.current(name), schema=schema)
+    def read_listed(self, name: str, listed: Sequence[dict], schema: StructType | str) -> DataFrame:
+        """The rows of some entries of a table's manifest, whose paths start at its folder."""
+        return self.read_paths([f"{self.root}/{name}/{file['path']}" for file in listed], schema)
 
-    def save(self, name: str, df: DataFrame, label: str = "") -> DataFrame:
-        """Replace a Parquet table and return it as stored."""
-        return self.read(self.publish(name, df.write.parquet, label), schema=df.schema)
+    def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows of a Parquet table, be they in its last version or in a manifest."""
+        version = self.current(name)
+        facts = self.facts(version)
+        schema = schema or facts.get("columns")
+        if "files" in facts:
+            return self.read_listed(name, facts["files"], schema)
+        return self.read(version, schema=schema)
+
+    def save(
+        self, name: str, df: DataFrame, label: str = "", counts: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Replace a Parquet table and return it as stored.
+
+        `counts` are aggregates to take during the write. They become the version's facts.
+        """
+        observation = Observation()
+        if counts:
+            df = df.observe(observation, *(count.alias(fact) for fact, count in counts.items()))
+
+        def write(path: str) -> dict | None:
+            df.write.parquet(path)
+            return observation.get if counts else None
+
+        return self.read(self.publish(name, write, label), schema=df.schema)
 
     def export(self, name: str, df: DataFrame, label: str = "") -> Version:
         """Replace the CSV export `csv/<name>`."""
@@ -119,7 +164,7 @@ class Store:
 
     def reuse(self, name: str, label: str, plan: Callable[[], DataFrame]) -> DataFrame:
         """The version with this label, current or not. It is stored first if there is none."""
-        if any(version.label == label for version in self.versions(name)):
+        if self.has(name, label):
             return self.read(self.current(name, label))
         return self.save(name, plan(), label)
 
