@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
+from trialtide.sources.snapshots import add_batch, next_batch_no
 from trialtide.sources.store import Store
 
 SOURCE_TABLES = (
@@ -81,9 +81,9 @@ def import_sources(
     """
     for table, path in paths.items():
         quarantine = partial(Store(spark, data_dir).quarantine, table)
-        scan_source(spark, path, table, quarantine, crlf).write.parquet(
-            f"{data_dir}/{table}.parquet"
-        )
+        if RawTables(spark, data_dir).has(table):
+            raise FileExistsError(f"{data_dir} already holds {table}")
+        add_batch(data_dir, table, scan_source(spark, path, table, quarantine, crlf), 0)
 
 
 def import_source_files(
@@ -94,6 +94,7 @@ def import_source_files(
     A file's name holds its table's name and, for a hand-kept sheet, starts with the snapshot's
     date: `2020-12-14_manual-results.csv`. Malformed records are left out and unreadable values
     become null; both kinds of record are quarantined with their file, line and text.
+    Each snapshot is stored as a partition, and each file's line ends are told from its header.
     """
     store = Store(spark, out_dir)
     imports = (partial(_import_table, store, landing_dir, table, crlf) for table in SOURCE_TABLES)
@@ -103,8 +104,7 @@ def import_source_files(
 def _import_table(store: Store, landing_dir: str, table: str, crlf: bool) -> DataFrame:
     """Load the new files as one batch, which counts once its folder has been moved into place."""
     spark, declared = store.spark, RAW_SCHEMAS[table]
-    folder = f"{store.root}/{table}.parquet"
-    batch_no = len(files.glob(spark, folder, "batch-*"))
+    batch_no = next_batch_no(spark, store.root, table)
     loaded = AppendTable(store, f"loaded_files/{table}", "name string")
     faults = AppendTable(store, f"quarantine/{table}", FAULT_SCHEMA)
 
@@ -119,9 +119,7 @@ def _import_table(store: Store, landing_dir: str, table: str, crlf: bool) -> Dat
             quarantine = partial(faults.append, batch_no=batch_no)
             rows = _typed_rows(records, parsers_for(declared), quarantine).select(*declared)
         loaded.append(literal_table(spark, zip(new), "name string"), batch_no)
-        unfinished = f"{store.root}/unfinished-{uuid4().hex}"
-        rows.write.parquet(unfinished)
-        files.rename(spark, unfinished, f"{folder}/batch-{batch_no:06d}")
+        add_batch(store.root, table, rows, batch_no)
     return _profile(RawTables(spark, store.root).read(table), faults.read())
 
 

@@ -1,4 +1,8 @@
-"""The folder of raw inputs: one Parquet file, or folder of files, named `<table>.parquet` each."""
+"""The folder of raw inputs: one Parquet file, or folder of files, named `<table>.parquet` each.
+
+A hand-kept sheet may be partitioned by `snapshot_date`, as the imports store it. Reading one of its
+snapshots then touches no file of any other.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +17,12 @@ from pyspark.sql import functions as F
 
 from trialtide.sources.files import escape_glob, glob
 from trialtide.sources.schemas import RAW_SCHEMAS, SchemaError, ddl
-from trialtide.sources.small import literal_table
+from trialtide.sources.small import distinct_days, literal_table
+from trialtide.sources.snapshots import SNAPSHOT_DATE, snapshot_folders
 from trialtide.sources.store import short_label
 
+SHEETS = tuple(name for name, columns in RAW_SCHEMAS.items() if SNAPSHOT_DATE in columns)
+
 
 class RawTables:
     """Reads the raw tables with their declared schemas."""
@@ -23,7 +30,8 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str | tuple[str, date | None], DataFrame] = {}
+        self._layouts: dict[str, dict[date | None, list[str]]] = {}
         self._last_day = date.max
 
     def as_of(self, day: date) -> RawTables:
@@ -35,6 +43,16 @@ class RawTables:
     def _path(self, name: str) -> str:
         return f"{escape_glob(self.folder)}/{name}.parquet"
 
+    def _partitions(self, name: str) -> dict[date | None, list[str]]:
+        if name in SHEETS and name not in self._layouts:
+            self._layouts[name] = snapshot_folders(self.spark, f"{self.folder}/{name}.parquet")
+        return self._layouts.get(name, {})
+
+    def _listing_options(self, name: str) -> dict[str, object]:
+        if self._partitions(name):
+            return {"basePath": f"{self.folder}/{name}.parquet"}
+        return {"recursiveFileLookup": True}
+
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
         return bool(glob(self.spark, self.folder, f"{name}.parquet"))
@@ -42,8 +60,7 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         """All rows of a table. Its files are listed once, so every use sees the same ones."""
         if name not in self._tables:
-            reader = self.spark.read.schema(ddl(RAW_SCHEMAS[name]))
-            self._tables[name] = reader.parquet(self._path(name), recursiveFileLookup=True)
+            self._tables[name] = self.read_files(name, [f"{self.folder}/{name}.parquet"])
         return self._tables[name]
 
     def location(self, name: str) -> str:
@@ -55,40 +72,70 @@ class RawTables:
         return set(map(unquote, self.read(name).inputFiles()))
 
     def read_files(self, name: str, paths: Iterable[str]) -> DataFrame:
-        """The rows in some of a table's files."""
+        """The rows in some of a table's files or folders."""
         schema, patterns = ddl(RAW_SCHEMAS[name]), [*map(escape_glob, paths)]
         if not patterns:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*patterns)
+        reader = self.spark.read.schema(schema).options(**self._listing_options(name))
+        return self._declared(name, reader.parquet(*patterns))
+
+    def _declared(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*RAW_SCHEMAS[name]) if self._partitions(name) else rows
+
+    def snapshot_days(self, name: str) -> list[date]:
+        """The dates of a sheet's snapshots, oldest first."""
+        days = self._partitions(name) or distinct_days(self.read(name), SNAPSHOT_DATE)
+        return sorted(day for day in days if day and day <= self._last_day)
 
     def snapshot_digests(self, name: str) -> dict[date, str]:
         """For each snapshot of a sheet, a label that changes when a file of it lands or changes."""
+        if self._partitions(name):
+            sheet = self.spark.read.load(self._path(name), "binaryFile")
+        else:
+            sheet = self.read(name)
         file = "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
-        files = self.read(name).select("snapshot_date", F.xxhash64(*file).alias("file")).distinct()
-        return dict(files.groupBy("snapshot_date").agg(F.hex(F.bit_xor("file"))).collect())
+        files = sheet.select(F.col(SNAPSHOT_DATE).cast("date"), F.xxhash64(*file).alias("file"))
+        digests = files.dropna().distinct().groupBy(SNAPSHOT_DATE).agg(F.hex(F.bit_xor("file")))
+        return dict(digests.collect())
 
     def latest(self, name: str) -> DataFrame:
-        """The rows of a hand-kept sheet's newest snapshot. The date filter reaches the scan."""
-        sheet = self.read(name)
-        day = F.col("snapshot_date")
-        return sheet.where(day == sheet.where(day <= self._last_day).agg(F.max(day)).scalar())
+        """The rows of a hand-kept sheet's newest snapshot.
+
+        A partitioned sheet's is found by its folder name. Any other sheet's dates are scanned for
+        it, and the date filter then reaches the scan of the other columns.
+        """
+        if not (partitions := self._partitions(name)):
+            sheet, day = self.read(name), F.col(SNAPSHOT_DATE)
+            return sheet.where(day == sheet.where(day <= self._last_day).agg(F.max(day)).scalar())
+        newest = max(self.snapshot_days(name), default=None)
+        if (name, newest) not in self._tables:
+            self._tables[name, newest] = self.read_files(name, partitions[newest] if newest else [])
+        return self._tables[name, newest]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving files."""
         # By default Spark skips a file whose time stamp is a week behind the newest one seen.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name])).options(**options)
+        reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name]))
+        reader = reader.options(**options, **self._listing_options(name))
         # The file source takes a single file only if it is named by a pattern.
-        pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
-        return reader.parquet(pattern, recursiveFileLookup=True)
+        return self._declared(name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}"))
+
+    def _stored_types(self, name: str) -> dict[str, str]:
+        """The columns in a table's files; of a partitioned sheet, those of its newest snapshot."""
+        if partitions := self._partitions(name):
+            folders = partitions[max(partitions, key=lambda day: day or date.min)]
+            stored = self.spark.read.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
+            return dict(stored.dtypes) | {SNAPSHOT_DATE: "date"}
+        if not self.read(name).inputFiles():
+            return RAW_SCHEMAS[name]
+        return dict(self.spark.read.parquet(self._path(name), recursiveFileLookup=True).dtypes)
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless every table has its declared columns, which reads would turn into nulls."""
         problems = []
         for name in names:
-            stored = dict(
-                self.spark.read.parquet(self._path(name), recursiveFileLookup=True).dtypes
-            )
+            stored = self._stored_types(name)
             problems += [
                 f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
                 for column, declared in RAW_SCHEMAS[name].items()
