@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from trialtide.functions import csv_text
+from trialtide.sources.csv_files import scan_csv
 from trialtide.sources.csv_records import scan_records
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
@@ -53,7 +54,22 @@ def test_records_split_as_the_standard_library_wrote_them(spark, tmp_path):
     with (tmp_path / "rows.csv").open("w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows(rows)
     values = F.transform(csv_text.split_record("csv_text"), csv_text.field_value)
-    trimmed = [[value.strip(" \t") for value in row] for row in rows]
+    trimmed = [[value.replace("\r\n", "\n").strip(" \t") for value in row] for row in rows]
     expected = [[None if value in ("", "NA") else value for value in row] for row in trimmed]
-    records = scan_records(spark, str(tmp_path), crlf=True)
+    records = scan_records(spark, str(tmp_path))
     assert_rows(records.select("record_no", values), enumerate(expected, 1))
+
+
+def test_each_file_is_read_with_its_own_line_ends(spark, tmp_path):
+    text, rows = 'a,b\n1,NA\n2,"x\ny"\n3,last', [(1, None), (2, "x\ny"), (3, "last")]
+    (tmp_path / "unix.csv").write_text(f'{text}\n4,"kept\r\nreturn"\n', newline="\n")
+    (tmp_path / "windows.csv").write_text(text, "utf-8-sig", newline="\r\n")
+    both = scan_csv(spark, str(tmp_path), {"a": "int"})
+    assert both.columns == ["a", "b"]
+    assert_rows(both, [*rows, *rows, (4, "kept\r\nreturn")])
+
+
+def test_a_header_with_a_line_break_does_not_hide_windows_line_ends(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_bytes(b'"two\nlines",b\r\n1,2\r\n')
+    found = scan_records(spark, str(tmp_path)).select("csv_text")
+    assert_rows(found, [('"two\nlines",b',), ("1,2",)])

@@ -26,7 +26,9 @@ def path_part(place: int) -> Column:
 def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False) -> DataFrame:
     """Every record's `path`, first `line_no` from 1, `n_lines` and unparsed `csv_text`.
 
-    Lines end at line feeds. With `crlf`, a carriage return that ends a record is dropped too.
+    A file whose header ends in CRLF was saved on Windows. Every CRLF in it counts as a line feed,
+    also inside quotes, so it gives the same records as its Unix twin. With `crlf` that holds for all
+    files, which suits those with mixed line ends. A byte order mark is no data.
     """
     # Spark gives the path as a URI, in which a plus sign is no space.
     read = materialize(
@@ -37,9 +39,8 @@ def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False
             "value AS csv_text",
         )
     )
-    lines = _number_lines(read)
-    text = F.regexp_replace("csv_text", r"\r\z", "") if crlf else F.col("csv_text")
-    spans = _long_records(lines, text)
+    lines = _number_lines(read, crlf)
+    spans = _long_records(lines)
     covered = materialize(spans.withColumn("line_no", F.explode(F.sequence("first", "line_no"))))
     joined = (
         lines.join(covered, _LINE)
@@ -47,26 +48,43 @@ def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False
         .agg(F.count("*"), F.expr(r"listagg(csv_text, '\n') WITHIN GROUP (ORDER BY line_no)"))
     )
     single = lines.join(covered, _LINE, "anti").selectExpr(*_LINE, "1L AS n_lines", "csv_text")
-    records = materialize(single.union(joined).withColumn("csv_text", text))
+    records = materialize(single.union(joined))
     release(read, covered)
     return records
 
 
-def _number_lines(read: DataFrame) -> DataFrame:
-    """Count each file's lines from the sizes of its blocks. The window sees one row per block."""
-    earlier = Window.partitionBy("path").orderBy("block")
+def _number_lines(read: DataFrame, crlf: bool) -> DataFrame:
+    """Count each file's lines from the sizes of its blocks, and take Windows line ends off.
+
+    The windows see one row per block. If a header goes on past its first line, which then has an
+    odd number of quotes, the file's last line shows the line end instead.
+    """
+    text = F.col("csv_text")
+    has_return = text.endswith("\r")
+    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     blocks = read.groupBy("path", "block").agg(
-        F.count("*").alias("n"), F.max("arrival").alias("last")
+        F.count("*").alias("n"),
+        F.max("arrival").alias("last"),
+        F.min_by(F.when(n_quotes % 2 == 0, has_return), "arrival").alias("first_return"),
+        F.max_by(has_return, "arrival").alias("last_return"),
     )
+    earlier = Window.partitionBy("path").orderBy("block")
+    file = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_windows = F.coalesce(F.first("first_return").over(file), F.last("last_return").over(file))
     shifts = blocks.select(
-        "path", "block", (F.sum("n").over(earlier) - F.col("last")).alias("shift")
+        "path",
+        "block",
+        (F.sum("n").over(earlier) - F.col("last")).alias("shift"),
+        (is_windows | F.lit(crlf)).alias("crlf"),
     )
+    bare = F.when(F.col("crlf") & has_return, F.left(text, F.length(text) - 1)).otherwise(text)
     placed = read.join(materialize(shifts), ["path", "block"])
-    return placed.selectExpr("path", "arrival + shift AS line_no", "csv_text")
+    return placed.select("path", F.expr("arrival + shift AS line_no"), bare.alias("csv_text"))
 
 
-def _long_records(lines: DataFrame, text: Column) -> DataFrame:
+def _long_records(lines: DataFrame) -> DataFrame:
     """The `first` line and, as `line_no`, the last of each record that has several."""
+    text = F.col("csv_text")
     marks = lines.where(~stays_quoted(text)).select(
         *_LINE, opens_quote(text).alias("opens"), closes_quote(text).alias("closes")
     )
