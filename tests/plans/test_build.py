@@ -19,7 +19,8 @@ from tests.support import (
 from trialtide.operators.checks import DataQualityError
 from trialtide.plans.analysis.rates import reporting_rate
 from trialtide.plans.analysis.report import CSV_TABLES, study_report_numbers
-from trialtide.plans.database.build import CSV_EXPORTS, STAGES, Build, build_study_database
+from trialtide.plans.database.build import CSV_EXPORTS, Build, build_study_database
+from trialtide.plans.database.stage_tables import STAGES
 from trialtide.plans.database.tables import HELPER_COLUMNS
 from trialtide.protocol import DEFAULT_PROTOCOL
 from trialtide.sources.raw import SchemaError

@@ -81,8 +81,8 @@ def assign_ids(
     return numbered.withColumn("id", prefix_pad(F.col("id") + after, prefix, width))
 
 
-def _large_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with about the session's limit of rows or more.
+def large_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with about the session's limit of rows or more, each with its `_size` in a sample.
 
     Sizes are estimated, so that only few keys are shuffled. They choose how a group is processed
     and never what comes out.
@@ -90,7 +90,7 @@ def _large_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     share = min(1.0, _ROWS_PROBED_PER_LIMIT / limit)
     sizes = df.select(keys).sample(share, seed=0).groupBy(keys).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > limit * share).select(keys)
+    return sizes.where(F.col("_size") > limit * share)
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Names, order_by: Order) -> OrderedGroups:
         """Measure the groups and slice the large ones. The order must be total within a group."""
         keys = as_names(keys)
-        large = _large_groups(df, keys)
+        large = large_groups(df, keys).select(keys)
         if not large.isEmpty():
             large = materialize(large)
             hot, rest = (lookup(df, large, keys, how, True) for how in ("semi", "anti"))

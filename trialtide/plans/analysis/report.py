@@ -14,7 +14,7 @@ from trialtide.plans.analysis.screening import trial_funnel
 from trialtide.plans.analysis.searches import search_period
 from trialtide.plans.analysis.study import Study
 from trialtide.plans.database.build import Build
-from trialtide.plans.database.tables import DerivedDatabase, built_database
+from trialtide.plans.database.tables import BuiltDatabase, DerivedDatabase
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.sources.raw import RawTables
 from trialtide.sources.store import Plans, Store
@@ -112,7 +112,7 @@ def study_report_numbers(
         build = Build(data_dir, store, protocol)
         build.clean()
         build.deduplicate()
-        study = Study(built_database(store, protocol, build.label), protocol)
+        study = Study(BuiltDatabase(store, protocol, build.label), protocol)
         label = RawTables(spark, survey_dir).fingerprint("survey_csv_records", settings=build.label)
 
     report = Store(spark, f"{store.root}/report")

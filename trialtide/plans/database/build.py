@@ -1,25 +1,20 @@
 """Building the whole database in one run that can be stopped and started again."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.operators.joins import remap_keys
-from trialtide.operators.reshape import union_labelled
 from trialtide.plans.database.duplicates import primary_links, rank_duplicates, shared_numbers
 from trialtide.plans.database.registrations import (
     merge_registrations,
     number_by_preference,
     tidy_registrations,
 )
-from trialtide.plans.database.tables import (
-    BUILD_SUMMARY,
-    HELPER_COLUMNS,
-    DerivedDatabase,
-    published_trials,
-)
+from trialtide.plans.database.stage_tables import STAGE_LAYOUT, StageTables
+from trialtide.plans.database.tables import HELPER_COLUMNS, DerivedDatabase, published_trials
 from trialtide.plans.database.trials import quarantine_records
 from trialtide.plans.database.wide_sheet import wide_sheet
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
@@ -35,16 +30,6 @@ INPUTS = (
     "verified_results",
     "registry_prefixes",
 )
-STAGES = (
-    "clean_trials",
-    "clean_registrations",
-    "clean_results",
-    "duplicate_trial_audit",
-    "deduplicate_trials",
-    "deduplicate_registrations",
-    "deduplicate_results",
-    "trials_with_results_wide",
-)
 REPORTING_TABLES = ("trials", "registrations", "results")
 CSV_EXPORTS = {
     **{name: f"deduplicate_{name}" for name in REPORTING_TABLES},
@@ -53,20 +38,6 @@ CSV_EXPORTS = {
 }
 
 
-def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows and distinct trials of each given stage."""
-    counts = {
-        number: tables[stage].agg(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("id").alias("n_trials"),
-        )
-        for number, stage in enumerate(STAGES, 1)
-        if stage in tables
-    }
-    return union_labelled(counts, "stage_no")
-
-
 class Build:
     """The stages of one build. Each reads the stored tables of those before it.
 
@@ -76,10 +47,10 @@ class Build:
     """
 
     def __init__(self, data_dir: str, store: Store, protocol: Protocol) -> None:
-        self.store = store
+        self.store, self._stages = store, StageTables(store)
         self.sources = DerivedDatabase(store.spark, data_dir, protocol)
         self.sources.raw.check_schemas(*INPUTS)
-        self.label = self.sources.raw.fingerprint(*INPUTS, settings=protocol)
+        self.label = self.sources.raw.fingerprint(*INPUTS, settings=(protocol, STAGE_LAYOUT))
         self.tables: dict[str, DataFrame] = {}
         self._shared: DataFrame | None = None
         self._finding_shared = Lock()
@@ -107,7 +78,7 @@ class Build:
 
     def deduplicate(self) -> None:
         """Store the trials with duplicates flagged, then move registrations and results."""
-        cleaned, numbers, results = (self.tables[f"clean_{name}"] for name in REPORTING_TABLES)
+        cleaned, numbers = self.tables["clean_trials"], self.tables["clean_registrations"]
         (trials,) = self._run(
             deduplicate_trials=lambda: published_trials(
                 cleaned, primary_links(self._shared_numbers())
@@ -117,7 +88,7 @@ class Build:
         merged = merge_registrations(numbers, links, self.sources.registries)
         self._run(
             deduplicate_registrations=lambda: number_by_preference(materialize(merged)),
-            deduplicate_results=lambda: remap_keys(results, links, "id", "dupe_primary"),
+            deduplicate_results=lambda: self._moved_results(links),
         )
 
     def widen(self) -> None:
@@ -134,8 +105,12 @@ class Build:
 
     def finish(self) -> DataFrame:
         """Store the stages' counts. From here on, analyses of this folder read this build."""
-        (counts,) = self._run(**{BUILD_SUMMARY: lambda: stage_counts(self.tables)})
-        return counts
+        return self._stages.finish(dict.fromkeys(self.tables, self.label), self.label)
+
+    def _moved_results(self, links: DataFrame) -> DataFrame:
+        results = self._stages.by_id("clean_results", self.label)
+        linked = results.with_parents(links.select("id", "dupe_primary"), "left")
+        return linked.withColumn("id", F.coalesce("dupe_primary", "id")).select(results.rows.columns)
 
     def _shared_numbers(self) -> DataFrame:
         """Found once for the audit and the deduplication, which may run side by side."""
@@ -146,8 +121,14 @@ class Build:
 
     def _run(self, **plans: Callable[[], DataFrame]) -> list[DataFrame]:
         """Finish stages that do not depend on each other."""
-        self.tables |= self.store.stage_all(plans, self.label)
-        return [self.tables[name] for name in plans]
+
+        def run(stage: str) -> DataFrame:
+            if not self.store.is_current(stage, self.label):
+                self._stages.save(stage, self.label, plans[stage]())
+            self.tables[stage] = self._stages.rows(stage, self.label)
+            return self.tables[stage]
+
+        return run_together(self.store.spark, *(partial(run, stage) for stage in plans))
 
 
 def build_study_database(

@@ -1,7 +1,7 @@
 """Keeping the stored database current as snapshots land, with a log of what each one changed."""
 
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,42 +9,37 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import is_true
 from trialtide.plans.analysis.study import is_full_result_by, is_in_cohort
-from trialtide.plans.database.build import INPUTS, stage_counts
-from trialtide.plans.database.tables import BUILD_SUMMARY, RESULTS_LABEL_MARK, DerivedDatabase
+from trialtide.plans.database.build import INPUTS
+from trialtide.plans.database.review_changes import Resolved, ReviewUpdate
+from trialtide.plans.database.stage_tables import STAGE_LAYOUT, StageTables
+from trialtide.plans.database.tables import RESULTS_LABEL_MARK, BuiltDatabase, DerivedDatabase
 from trialtide.plans.database.trials import trial_ids
 from trialtide.protocol import DEFAULT_PROTOCOL, Protocol
 from trialtide.session import run_together
-from trialtide.sources.raw import RawTables
-from trialtide.sources.schemas import RAW_SCHEMAS
+from trialtide.sources.raw import SHEETS, RawTables
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 from trialtide.sources.store import Store, Version, short_label
 
 CHANGE_LOG = "change_log"
+NUMBER_INDEX = "number_index"
 
-_SHEETS = [name for name in INPUTS if "snapshot_date" in RAW_SCHEMAS[name]]
+_TRIAL_STAGES = ("deduplicate_trials", "deduplicate_registrations")
 _LOG_SCHEMA = (
     "id string, round_date date, dupe_primary string, in_cohort boolean, "
     "n_registrations bigint, n_results bigint, first_publication date"
 )
 
 
-def trial_states(
-    trials: DataFrame, registrations: DataFrame, results: DataFrame, protocol: Protocol
-) -> DataFrame:
+def trial_states(database: BuiltDatabase, protocol: Protocol) -> DataFrame:
     """Each trial's duplicate status, cohort membership, registrations and included results."""
-    numbers = registrations.groupBy("id").agg(F.count("*").alias("n_registrations"))
-    published = results.where(is_full_result_by(protocol.published_by)).groupBy("id").agg(
-        F.lit(True).alias("in_cohort"),
-        F.count("*").alias("n_results"),
-        F.min("date_publication").alias("first_publication"),
-    )
-    return (
-        trials.select("id", "dupe_primary", is_true(is_in_cohort()).alias("in_cohort"))
-        .join(numbers, "id", "left")
-        .join(published, ["id", "in_cohort"], "left")
-        .fillna(0)
-    )
+    included = F.when(is_full_result_by(protocol.published_by), F.col("date_publication"))
+    trials = database.trials.select("id", "dupe_primary", is_true(is_in_cohort()).alias("in_cohort"))
+    trials = database.registrations_by_id.add_totals(trials, n_registrations=F.count("*"))
+    totals = {"n_results": F.count(included), "first_publication": F.min(included)}
+    trials = database.results_by_id.add_totals(trials, **totals)
+    in_cohort_only = {name: F.when(F.col("in_cohort"), F.col(name)) for name in totals}
+    return trials.withColumns(in_cohort_only).fillna(0)
 
 
 class History:
@@ -52,15 +47,17 @@ class History:
 
     Every stored table is labelled with the inputs it depends on, and is made only if no finished
     version has that label. New results thus leave the trials alone, and a further file of an old
-    snapshot redoes just the dates on which that snapshot was the newest.
+    snapshot redoes just the dates on which that snapshot was the newest. Duplicates are resolved
+    in full only once; later reviews update the newest earlier database as far as they reach.
     """
 
     def __init__(self, data_dir: str, store: Store, protocol: Protocol) -> None:
         self._raw, self._store, self._protocol = RawTables(store.spark, data_dir), store, protocol
+        self._stages = StageTables(store)
         self._raw.check_schemas(*INPUTS)
-        undated = [name for name in INPUTS if name not in _SHEETS]
-        self._undated = self._raw.fingerprint(*undated, settings=protocol)
-        self._snapshots = {name: self._raw.snapshot_digests(name) for name in _SHEETS}
+        undated = [name for name in INPUTS if name not in SHEETS]
+        self._undated = self._raw.fingerprint(*undated, settings=(protocol, STAGE_LAYOUT))
+        self._snapshots = {name: self._raw.snapshot_digests(name) for name in SHEETS}
         self.days = sorted(set().union(*self._snapshots.values()))
 
     def _newest(self, sheet: str, day: date) -> tuple | None:
@@ -73,39 +70,59 @@ class History:
 
     def label(self, day: date) -> str:
         """What the whole database of that day is made from."""
-        found = short_label(*(self._newest(sheet, day) for sheet in _SHEETS))
+        found = short_label(*(self._newest(sheet, day) for sheet in SHEETS))
         return f"{self._trials_label(day)}{RESULTS_LABEL_MARK}{found}"
 
     @cached_property
     def _ids(self) -> DataFrame:
         return materialize(trial_ids(self._raw.read("ictrp_trials")))
 
-    def tables(self, day: date) -> dict[str, DataFrame]:
-        """The stored trials, registrations and results of that day."""
-        store, label = self._store, self._trials_label(day)
-        database = DerivedDatabase(store.spark, self._raw.folder, self._protocol)
-        database.raw = self._raw.as_of(day)
-
-        def with_ids() -> DerivedDatabase:
-            database.ids = self._ids
-            return database
-
-        trials = store.reuse("deduplicate_trials", label, lambda: with_ids().trials)
-        owners = trials.withColumn("id", F.coalesce("dupe_primary", "id"))
-        plans = {
-            "deduplicate_registrations": (label, lambda: with_ids().numbered_registrations),
-            "deduplicate_results": (self.label(day), lambda: database.results_of(owners)),
-        }
-        actions = (partial(store.reuse, name, *plan) for name, plan in plans.items())
-        return {
-            "deduplicate_trials": trials, **dict(zip(plans, run_together(store.spark, *actions)))
-        }
+    def _is_resolved(self, day: date) -> bool:
+        label = self._trials_label(day)
+        return all(self._store.has(name, label) for name in (NUMBER_INDEX, *_TRIAL_STAGES))
+
+    def _resolve(self, sources: DerivedDatabase, day: date) -> None:
+        """Store the day's trials, registrations and number index."""
+        earlier = (other for other in reversed(self.days) if other < day)
+        if base := next(filter(self._is_resolved, earlier), None):
+            label = self._trials_label(base)
+            stored = Resolved(
+                self._raw.as_of(base).latest("manual_trials"),
+                self._store.read(self._store.current(NUMBER_INDEX, label)),
+                *(self._stages.rows(stage, label) for stage in _TRIAL_STAGES),
+            )
+            database = ReviewUpdate(stored, sources, self._protocol)
+            self._store.report(f"review_changes/{day}", database.reach())
+        else:
+            database, sources.ids = sources, self._ids
+        label, trials, ensure = self._trials_label(day), database.trials, self._stages.ensure
+        run_together(
+            self._store.spark,
+            lambda: self._store.reuse(NUMBER_INDEX, label, lambda: database.numbers),
+            lambda: ensure(_TRIAL_STAGES[0], label, lambda: trials),
+            lambda: ensure(_TRIAL_STAGES[1], label, lambda: database.numbered_registrations),
+        )
+
+    def database(self, day: date) -> BuiltDatabase:
+        """The database of that day. Whichever of its tables are not stored yet are made."""
+        sources = DerivedDatabase(self._store.spark, self._raw.folder, self._protocol)
+        sources.raw = self._raw.as_of(day)
+        if not self._is_resolved(day):
+            self._resolve(sources, day)
+        if not self._store.has("deduplicate_results", self.label(day)):
+            trials = self._stages.rows("deduplicate_trials", self._trials_label(day))
+            owners = trials.withColumn("id", F.coalesce("dupe_primary", "id"))
+            self._stages.save("deduplicate_results", self.label(day), sources.results_of(owners))
+        return BuiltDatabase(self._store, self._protocol, self.label(day))
+
+    def publish(self, day: date) -> None:
+        """Make that day's database the one that analyses of the folder read."""
+        labels = dict.fromkeys(_TRIAL_STAGES, self._trials_label(day))
+        self._stages.finish(labels | {"deduplicate_results": self.label(day)}, self.label(day))
 
     def _states(self, day: date) -> DataFrame:
         return self._store.reuse(
-            "trial_states",
-            self.label(day),
-            lambda: trial_states(*self.tables(day).values(), self._protocol),
+            "trial_states", self.label(day), lambda: trial_states(self.database(day), self._protocol)
         )
 
     def log_changes(self, before: date | None, day: date) -> Version:
@@ -134,7 +151,5 @@ def refresh_study_database(
     if not history.days:
         return literal_table(spark, [], _LOG_SCHEMA)
     log = [history.log_changes(before, day) for before, day in pairwise([None, *history.days])]
-    newest = history.days[-1]
-    summary = {BUILD_SUMMARY: lambda: stage_counts(history.tables(newest))}
-    store.stage_all(summary, history.label(newest))
+    history.publish(history.days[-1])
     return store.read(*log, schema=_LOG_SCHEMA)

@@ -58,6 +58,18 @@ def merge_registrations(
     return registries.classify_ranked(remap_keys(firsts, links, "id", "dupe_primary"), "trn")
 
 
+def pool_registrations(
+    numbers: DataFrame, links: DataFrame, registries: RegistryDirectory
+) -> DataFrame:
+    """Move all numbers to their trials' primaries, and keep each once for every primary that has it.
+
+    Unlike in `merge_registrations`, two studies that are kept apart both keep a number they share.
+    """
+    entries = numbers.selectExpr("trn", "id", "source", *_ENTRY_ORDER)
+    moved = remap_keys(entries, links, "id", "dupe_primary")
+    return registries.classify_ranked(keep_first(moved, ["id", "trn"], *_ENTRY_ORDER), "trn")
+
+
 def number_by_preference(merged: DataFrame) -> DataFrame:
     """Number each trial's merged registrations from 1, the most preferred registry first."""
     numbered = number_within(

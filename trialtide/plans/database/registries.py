@@ -20,11 +20,16 @@ class RegistryDirectory:
     """
 
     def __init__(self, prefixes: DataFrame, max_inline: int = MAX_INLINE_PREFIXES) -> None:
-        self._prefixes = prefixes.selectExpr("trn_prefix", "struct(registry, preference) AS _entry")
+        entry = "struct(trn_prefix, registry, preference) AS _entry"
+        self._prefixes = prefixes.selectExpr("trn_prefix", entry)
         self._inline = collect_if_small(self._prefixes, max_inline)
 
     def classify(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
         """Add `registry` and `preference` of the number's longest known prefix, else nulls."""
+        return self.with_prefix(df, number).drop("trn_prefix")
+
+    def with_prefix(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
+        """As `classify`, and add that `trn_prefix` too."""
         with_entry = self._joined if self._inline is None else self._matched
         return with_entry(df, number).selectExpr("* EXCEPT (_entry)", "_entry.*")
 
@@ -36,7 +41,8 @@ class RegistryDirectory:
     def _matched(self, df: DataFrame, number: ColumnOrName) -> DataFrame:
         entries = {prefix: entry.asDict() for prefix, entry in self._inline}
         longest_first = "|".join(map(re.escape, sorted(entries, key=len, reverse=True)))
-        table = constant(entries, "map<string, struct<registry: string, preference: int>>")
+        fields = "trn_prefix: string, registry: string, preference: int"
+        table = constant(entries, f"map<string, struct<{fields}>>")
         prefix = F.regexp_extract(number, rf"\A(?:{longest_first})", 0)
         return df.withColumn("_entry", F.try_element_at(table, prefix))
 

@@ -15,6 +15,7 @@ from trialtide.plans.database.registrations import (
 )
 from trialtide.plans.database.registries import RegistryDirectory
 from trialtide.plans.database.results import RESULT_COLUMNS, combine_results
+from trialtide.plans.database.stage_tables import BUILD_SUMMARY, StageTables
 from trialtide.plans.database.trials import (
     attach_scrapes,
     eligibility_flags,
@@ -32,9 +33,7 @@ from trialtide.sources.schemas import RAW_SCHEMAS, ddl
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
-# The table that a build stores last. Its label names the versions that belong together.
-BUILD_SUMMARY = "stage_counts"
-# What follows this mark in that label concerns the results only.
+# What follows this mark in a build's label concerns the results only.
 RESULTS_LABEL_MARK = "."
 # Columns that the stored trials keep for the library's own use, and CSV exports leave out.
 HELPER_COLUMNS = ("withdrawn_in_export", "trialid_preference")
@@ -201,22 +200,28 @@ class StoredDatabase:
         return self.results.where("id IS NOT NULL")
 
 
-Database = DerivedDatabase | StoredDatabase
+class BuiltDatabase(StoredDatabase):
+    """The tables of a build, by default the last finished one, screened under the protocol.
 
+    All three lie in the same buckets of `id`, so joining or grouping them by it needs no shuffle.
+    """
 
-def built_database(store: Store, protocol: Protocol, label: str | None = None) -> StoredDatabase:
-    """The tables of a build, by default the last finished one, screened under the protocol."""
-    label = label or store.current(BUILD_SUMMARY).label
-    trials_label = label.partition(RESULTS_LABEL_MARK)[0]
+    def __init__(self, store: Store, protocol: Protocol, label: str | None = None) -> None:
+        stages, label = StageTables(store), label or store.current(BUILD_SUMMARY).label
+        trials_label = label.partition(RESULTS_LABEL_MARK)[0]
+        trials = stages.by_id("deduplicate_trials", trials_label).buckets.select(*TRIAL_COLUMNS)
+        self.registrations_by_id = stages.by_id("deduplicate_registrations", trials_label)
+        self.results_by_id = stages.by_id("deduplicate_results", label)
+        super().__init__(
+            eligibility_flags(trials, protocol), self.registrations_by_id.rows, self.results_by_id.rows
+        )
 
-    def load(name: str, label: str, columns: dict[str, str]) -> DataFrame:
-        return store.read(store.current(f"deduplicate_{name}", label), schema=ddl(columns))
+    def results_for(self, primary_trials: DataFrame) -> DataFrame:
+        """All results of the given trials and of others, still in their buckets."""
+        return self.results_by_id.keyed_rows
 
-    return StoredDatabase(
-        eligibility_flags(load("trials", trials_label, TRIAL_COLUMNS), protocol),
-        load("registrations", trials_label, REGISTRATION_COLUMNS),
-        load("results", label, RESULT_COLUMNS),
-    )
+
+Database = DerivedDatabase | StoredDatabase
 
 
 def _published_paths(store: Store, name: str) -> list[str]:
@@ -255,7 +260,7 @@ def open_database(
     """The database in `data_dir`: a finished build, else published CSV tables, else raw tables."""
     store = Store(spark, data_dir)
     if store.versions(BUILD_SUMMARY):
-        return built_database(store, protocol)
+        return BuiltDatabase(store, protocol)
     if _published_paths(store, "trials"):
         return published_database(store, protocol)
     if not RawTables(spark, data_dir).has("ictrp_trials"):

@@ -64,6 +64,11 @@ def trial_ids(export: DataFrame) -> DataFrame:
     return placed.dropna(subset="trialid").groupBy("trialid").agg(first.alias("id"))
 
 
+def review_verdicts(reviews: DataFrame) -> DataFrame:
+    """What the review that counts for each `trialid` says."""
+    return first_records(reviews).drop("row_no", "snapshot_date", "source_register")
+
+
 def reviewed_trials(export: DataFrame, ids: DataFrame | None, reviews: DataFrame) -> DataFrame:
     """Each trial's first export record with its `id` and its hand review.
 
@@ -71,9 +76,8 @@ def reviewed_trials(export: DataFrame, ids: DataFrame | None, reviews: DataFrame
     """
     # Reading the title here spares the jobs that need nothing else of it from shuffling it.
     records = first_records(export.withColumn("withdrawn_in_export", is_withdrawn_in_export()))
-    verdicts = first_records(reviews).drop("row_no", "snapshot_date", "source_register")
     # Every side is already partitioned by trialid, so these joins add no shuffle.
-    trials = records.join(verdicts, "trialid", "left")
+    trials = records.join(review_verdicts(reviews), "trialid", "left")
     if ids is None:
         return trials.selectExpr("trialid AS id", "*")
     return trials.join(ids, "trialid", "left").selectExpr("id", *trials.columns)
