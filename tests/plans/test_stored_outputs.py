@@ -28,7 +28,7 @@ from trialtide.plans.quality.deduplication import check_deduplication
 from trialtide.plans.quality.records import check_repeated_records
 from trialtide.plans.sketches.estimates import approx_distinct_publications
 from trialtide.plans.upkeep.corrections import apply_completion_corrections
-from trialtide.plans.upkeep.reviews import upsert_manual_reviews
+from trialtide.plans.upkeep.reviews import standing_reviews, upsert_manual_reviews
 from trialtide.plans.upkeep.sorted_results import export_sorted_results
 from trialtide.plans.upkeep.trial_ids import extend_trial_ids
 from trialtide.sources.raw import RawTables
@@ -145,7 +145,7 @@ def test_snapshots_merge_alike_late_or_after_a_stop(
     data_dir = write_raw(tmp_path, manual_trials=[r for r in rows if r["snapshot_date"] > oldest])
     with stop_before("manual_reviews", n_th=2):
         upsert_manual_reviews(spark, data_dir, store.root)
-    assert store.load("manual_reviews").select("last_snapshot").distinct().count() == 1
+    assert standing_reviews(store).select("last_snapshot").distinct().count() == 1
     upsert_manual_reviews(spark, data_dir, store.root)
 
     add_file(tmp_path, "manual_trials", [row for row in rows if row["snapshot_date"] == oldest])

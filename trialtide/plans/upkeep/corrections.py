@@ -7,11 +7,14 @@ from trialtide.functions.logic import first_match
 from trialtide.operators.checks import require_none
 from trialtide.operators.joins import flag_exists, lookup, update_rows
 from trialtide.plans.database.tables import DerivedDatabase
+from trialtide.sources.key_ranges import RangeTable
 from trialtide.sources.scratch import materialize
 from trialtide.sources.store import Store
 
 DATES_TABLE = "completion_dates"
 
+_DATES_SCHEMA = "id string, trialid string, rcd date, scd date, outcome string"
+
 
 def vet_corrections(corrections: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the `reason` why a correction cannot be applied; null if it can."""
@@ -38,16 +41,15 @@ def apply_completion_corrections(
 
     The first run fills the table from the scrapes. Corrections for an unknown trial, and several
     for one trial, are quarantined; with `strict` they stop the run before the table changes.
+    Only the files of the table in which a row changes are written again.
     """
     database, store = DerivedDatabase(spark, data_dir), Store(spark, out_dir)
-    if store.versions(DATES_TABLE):
-        dates = store.load(DATES_TABLE)
-    else:
-        scraped = database.cleaned_trials.selectExpr(
-            "id", "trialid", "rcd_auto AS rcd", "scd_auto AS scd"
-        )
-        dates = store.save(DATES_TABLE, scraped)
+    table = RangeTable(store, DATES_TABLE, _DATES_SCHEMA, "trialid")
+    if not store.versions(DATES_TABLE):
+        scraped = "rcd_auto AS rcd", "scd_auto AS scd", "'untouched' AS outcome"
+        table.upsert(database.cleaned_trials.selectExpr("id", "trialid", *scraped))
 
+    dates = table.read()
     corrections = database.raw.latest("manual_trials").dropna(subset="rcd")
     vetted = materialize(
         vet_corrections(corrections.select("row_no", "trialid", "rcd", "scd"), dates)
@@ -56,4 +58,7 @@ def apply_completion_corrections(
     if strict:
         require_none(refused, "Some completion corrections cannot be applied")
     store.quarantine("completion_corrections", refused)
-    return store.save(DATES_TABLE, apply_corrections(dates, vetted))
+    # A trial that an earlier run corrected is looked at again, since its outcome may lapse.
+    concerned = dates.where("outcome != 'untouched'").select("trialid").union(vetted.select("trialid"))
+    table.merge(concerned.distinct(), lambda stored, _: apply_corrections(stored, vetted))
+    return table.read()

@@ -6,26 +6,32 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.functions.logic import first_match
+from trialtide.functions.logic import fill_missing, first_match
 from trialtide.functions.text import as_text
 from trialtide.operators.joins import add_group_stats, full_join_all
 from trialtide.operators.ranking import keep_first
 from trialtide.operators.reshape import stack, union_labelled
 from trialtide.operators.sampling import stratified_sample
 from trialtide.plans.database.trials import first_records
+from trialtide.sources.key_ranges import RangeTable
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize
-from trialtide.sources.small import distinct_days, literal_table
+from trialtide.sources.small import literal_table
 from trialtide.sources.store import Store
 
 VERDICTS = ("clinical_trial", "covid", "withdrawn", "scd", "rcd")
 STANDING_TABLE = "manual_reviews"
 
+_STANDING_SCHEMA = (
+    "trialid string, clinical_trial boolean, covid boolean, withdrawn boolean, scd date, rcd date, "
+    "first_snapshot date, last_snapshot date, is_current boolean"
+)
+
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which trials each snapshot of the sheet added or removed, and which verdicts changed."""
-    sheet = RawTables(spark, data_dir).read("manual_trials")
-    days = distinct_days(sheet, "snapshot_date")
+    raw = RawTables(spark, data_dir)
+    sheet, days = raw.read("manual_trials"), raw.snapshot_days("manual_trials")
     key = ["snapshot_date", "trialid"]
     reviews = keep_first(sheet.dropna(subset="trialid"), key, "row_no")
     shown = F.struct(*(as_text(sheet.schema[name]).alias(name) for name in ("trialid", *VERDICTS)))
@@ -53,19 +59,34 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_snapshot(standing: DataFrame | None, snapshot: DataFrame, newest: date) -> DataFrame:
+def merge_snapshot(standing: DataFrame, snapshot: DataFrame, newest: date) -> DataFrame:
     """The standing reviews after one more snapshot, which replaces an earlier merge of itself."""
     rows = first_records(snapshot).selectExpr(
         "trialid", *VERDICTS, "snapshot_date AS first_snapshot", "snapshot_date AS last_snapshot"
     )
-    if standing is not None:
-        both = union_labelled({True: rows, False: standing.select(rows.columns)}, "is_new")
-        rows = both.groupBy("trialid").agg(
-            *(F.max_by(name, F.struct("last_snapshot", "is_new")).alias(name) for name in VERDICTS),
-            F.min("first_snapshot").alias("first_snapshot"),
-            F.max("last_snapshot").alias("last_snapshot"),
-        )
-    return rows.withColumn("is_current", F.col("last_snapshot") == newest)
+    both = union_labelled({True: rows, False: standing.select(rows.columns)}, "is_new")
+    merged = both.groupBy("trialid").agg(
+        *(F.max_by(name, F.struct("last_snapshot", "is_new")).alias(name) for name in VERDICTS),
+        F.min("first_snapshot").alias("first_snapshot"),
+        F.max("last_snapshot").alias("last_snapshot"),
+    )
+    return merged.withColumn("is_current", F.col("last_snapshot") == newest)
+
+
+def _merged_snapshots(store: Store) -> dict[date, str]:
+    labels = (version.label.partition("_") for version in store.versions(STANDING_TABLE))
+    return {date.fromisoformat(day): files for day, _, files in labels}
+
+
+def standing_reviews(store: Store) -> DataFrame:
+    """The standing table as of the snapshots merged so far.
+
+    A current review is stored without a `last_snapshot`, which is filled in here. A snapshot that
+    merely repeats a review thus leaves its row, and its file, as they are.
+    """
+    stored = RangeTable(store, STANDING_TABLE, _STANDING_SCHEMA, "trialid").read()
+    newest = max(_merged_snapshots(store), default=None)
+    return stored.withColumn("last_snapshot", fill_missing("last_snapshot", newest))
 
 
 def _rejected_reviews(snapshot: DataFrame) -> DataFrame:
@@ -84,21 +105,19 @@ def upsert_manual_reviews(
 
     Each merge becomes a new version of the table, labelled with its snapshot's date and files, and
     a snapshot that gains a file is merged again. A review that a later snapshot dropped stays, with
-    `is_current` false.
+    `is_current` false. Only the files with a new, changed or dropped review are written again.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, out_dir)
-    sheet = raw.read("manual_trials")
-    labels = (version.label.partition("_") for version in store.versions(STANDING_TABLE))
-    merged = {date.fromisoformat(day): files for day, _, files in labels}
-    standing = store.load(STANDING_TABLE) if merged else None
+    table = RangeTable(store, STANDING_TABLE, _STANDING_SCHEMA, "trialid")
+    merged = _merged_snapshots(store)
+    until = F.when(~F.col("is_current"), F.col("last_snapshot"))
     for day, files in sorted(raw.snapshot_digests("manual_trials").items() - merged.items()):
-        snapshot = sheet.where(F.col("snapshot_date") == day)
+        snapshot = raw.read("manual_trials").where(F.col("snapshot_date") == day)
         store.quarantine(f"{STANDING_TABLE}/{day}", _rejected_reviews(snapshot))
         merged[day] = files
-        standing = store.save(
-            STANDING_TABLE, merge_snapshot(standing, snapshot, max(merged)), f"{day}_{files}"
-        )
-    return merge_snapshot(None, sheet, date.max) if standing is None else standing
+        rows = merge_snapshot(standing_reviews(store), snapshot, max(merged))
+        table.upsert(rows.withColumn("last_snapshot", until), f"{day}_{files}")
+    return standing_reviews(store)
 
 
 def second_review_sample(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +10,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from trialtide.operators.joins import lookup
 from trialtide.operators.ranking import keep_last
-from trialtide.sources.small import distinct_days, literal_table
+from trialtide.sources.key_ranges import RangeTable
+from trialtide.sources.small import distinct_days
 from trialtide.sources.store import Store, Version
 
 _BATCH = "_batch_no"
-_WHOLE_TABLE = "whole"
-
-
-def _read(store: Store, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
-    if not versions:
-        return literal_table(store.spark, [], schema)
-    return store.read(*versions, schema=schema)
 
 
 def _may_hold(batch: Version, days: Sequence[date] | None) -> bool:
@@ -56,7 +51,7 @@ class AppendTable:
             for no, batch in self._batches().items()
             if (before is None or no < before) and _may_hold(batch, days)
         ]
-        return _read(self._store, batches, self._schema)
+        return self._store.read(*batches, schema=self._schema)
 
 
 def append_unseen(
@@ -86,20 +81,20 @@ def add_to_totals(
     """Add a batch's counts to a small table of totals. A repeated batch replaces its first try."""
     earlier = [version for version in store.versions(name) if int(version.label) < batch_no]
     sums = (F.sum(column).alias(column) for column in counts.drop(*keys).columns)
-    totals = counts.union(_read(store, earlier[-1:], counts.schema)).groupBy(*keys).agg(*sums)
+    totals = counts.union(store.read(*earlier[-1:], schema=counts.schema)).groupBy(*keys).agg(*sums)
     store.save(name, totals.fillna(0).withColumns(dict(derived or {})), str(batch_no))
 
 
 def read_totals(store: Store, name: str, schema: str) -> DataFrame:
     """What `add_to_totals` has summed so far."""
-    return _read(store, store.versions(name)[-1:], schema)
+    return store.read(*store.versions(name)[-1:], schema=schema)
 
 
 class KeyedTable:
     """One row per key: the one that is greatest in `newest_by`, and among those the last written.
 
-    Readers merge the batches. Every `max_batches` batches the merged table is stored whole, which
-    bounds their work.
+    Readers merge the batches. To bound their work, every `max_batches` batches are folded into a
+    `RangeTable`, which copies only the files that hold one of their keys.
     """
 
     def __init__(
@@ -114,27 +109,30 @@ class KeyedTable:
         self._store, self._name, self._max_batches = store, name, max_batches
         self._schema = StructType([*schema, StructField(_BATCH, LongType())])
         self._keys, self._order = keys, [*newest_by, _BATCH]
+        self._folded_name = f"{name}_folded"
+        self._folded = RangeTable(store, self._folded_name, self._schema, keys)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._store.versions(self._name)
-        whole = (place for place, version in enumerate(versions) if version.label == _WHOLE_TABLE)
-        return versions[max(whole, default=0) :]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self._keys, *self._order)
+    def _pending(self) -> list[Version]:
+        """The batches not yet folded in. A fold is labelled with the last version it took."""
+        last = max((int(fold.label) for fold in self._store.versions(self._folded_name)), default=0)
+        return [version for version in self._store.versions(self._name) if version.number > last]
 
-    def _merged(self, versions: Sequence[Version]) -> DataFrame:
-        rows = _read(self._store, versions, self._schema)
-        return self._newest(rows) if len(versions) > 1 else rows
+    def _newest(self, *tables: DataFrame) -> DataFrame:
+        return keep_last(reduce(DataFrame.union, tables), self._keys, *self._order)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Insert or update the batch's keys and return their rows. Repeating it is harmless."""
         numbered = rows.withColumn(_BATCH, F.lit(batch_no).cast("long"))
         stored = self._store.save(self._name, self._newest(numbered))
-        if len(versions := self._live_versions()) > self._max_batches:
-            self._store.save(self._name, self._merged(versions), _WHOLE_TABLE)
+        if len(pending := self._pending()) >= self._max_batches:
+            batches = self._store.read(*pending, schema=self._schema)
+            self._folded.merge(self._newest(batches), self._newest, str(pending[-1].number))
         return stored.drop(_BATCH)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(self._live_versions()).drop(_BATCH)
+        pending = self._pending()
+        batches = self._store.read(*pending, schema=self._schema)
+        if len(pending) > 1 or self._folded.manifest():
+            batches = self._newest(self._folded.read(), batches)
+        return batches.drop(_BATCH)
