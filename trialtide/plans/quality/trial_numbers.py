@@ -11,6 +11,7 @@ from trialtide.operators.reshape import explode_delimited, union_labelled, unpiv
 from trialtide.plans.database.registrations import LIST_SEPARATOR
 from trialtide.plans.database.tables import DerivedDatabase
 from trialtide.protocol import DEFAULT_PROTOCOL, NO_CROSS_REGISTRATION, Protocol
+from trialtide.sources.raw import RawTables
 from trialtide.sources.schemas import CROSS_REGISTRATION_SLOTS
 
 _NUMBER_COLUMNS = {
@@ -22,22 +23,27 @@ _NUMBER_COLUMNS = {
 }
 
 
-def trial_number_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a trial number in any source with its normal form and registry."""
-    database = DerivedDatabase(spark, data_dir)
+def number_spellings(raw: RawTables) -> DataFrame:
+    """Every `raw_number` in any source, with its `n_uses`, `n_tables` and normal form `trn`."""
     uses = {
-        1 << bit: database.raw.read(table).select(F.explode(F.array(*columns)).alias("raw_number"))
+        1 << bit: raw.read(table).select(F.explode(F.array(*columns)).alias("raw_number"))
         for bit, (table, columns) in enumerate(_NUMBER_COLUMNS.items())
     }
-    spellings = (
+    return (
         union_labelled(uses, "table_bit")
         .dropna(subset="raw_number")
         .groupBy("raw_number")
         .agg(F.count("*").alias("n_uses"), F.bit_count(F.bit_or("table_bit")).alias("n_tables"))
         .withColumn("trn", normalize_trn("raw_number"))
-        # Distinct spellings of a number differ by little more than a country code, so are few.
-        .withColumn("n_spellings", F.count("*").over(Window.partitionBy("trn")))
     )
+
+
+def trial_number_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every spelling of a trial number in any source with its normal form and registry."""
+    database = DerivedDatabase(spark, data_dir)
+    # Distinct spellings of a number differ by little more than a country code, so are few.
+    n_spellings = F.count("*").over(Window.partitionBy("trn"))
+    spellings = number_spellings(database.raw).withColumn("n_spellings", n_spellings)
     return database.registries.classify(spellings, "trn").select(
         "raw_number", "trn", "registry", "n_uses", "n_tables", "n_spellings"
     )
