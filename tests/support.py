@@ -108,3 +108,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = run_sql(data_dir, sql_models.query(name))
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def groups_link_by_link(nodes: Iterable, links: Iterable, apart: Sequence) -> dict:
+    """Each node's group after merging along the links in turn, never uniting a pair kept apart."""
+    groups = {node: frozenset([node]) for node in nodes}
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        if not any(map(merged.issuperset, apart)):
+            groups |= dict.fromkeys(merged, merged)
+    return groups
