@@ -72,13 +72,47 @@ def kaplan_meier(subjects: DataFrame, by: Names = (), negative: NegativeRule = "
 
     A subject censored on a day is still at risk on it (Kaplan and Meier 1958).
     """
+    n_risk = _at_risk(F.expr("n_event + n_censor"), by)
+    return _product_limit(daily_counts(subjects, by, negative), n_risk, by)
+
+
+def _product_limit(counts: DataFrame, n_risk: Column, by: Names) -> DataFrame:
+    survival = F.product(F.expr("1 - n_event / n_risk")).over(_so_far(by))
+    return counts.withColumn("n_risk", n_risk).withColumn("survival", survival)
+
+
+def daily_turnover(subjects: DataFrame, entry: str, by: Names = ()) -> DataFrame:
+    """`n_enter`, `n_event` and `n_censor` per group and time, for subjects that may enter late.
+
+    An entry day that is negative or unknown is day 0. A subject whose time lies before its entry
+    could never have been observed, and is left out.
+    """
+    observed = subjects.withColumn(entry, F.greatest(entry, F.lit(0)))
+    moves = [
+        {"time": F.col(entry), "enters": True, "event": None},
+        {"time": F.col("time"), "enters": False, "event": F.col("event")},
+    ]
     return (
-        daily_counts(subjects, by, negative)
-        .withColumn("n_risk", _at_risk(F.expr("n_event + n_censor"), by))
-        .withColumn("survival", F.product(F.expr("1 - n_event / n_risk")).over(_so_far(by)))
+        stack(observed.where(F.col("time") >= F.col(entry)).dropna(subset="event"), moves, keep=by)
+        .groupBy(*as_names(by), "time")
+        .agg(
+            F.count_if("enters").alias("n_enter"),
+            F.count_if("event").alias("n_event"),
+            F.count_if(~F.col("event")).alias("n_censor"),
+        )
     )
 
 
+def delayed_entry_curve(subjects: DataFrame, entry: str, by: Names = ()) -> DataFrame:
+    """`kaplan_meier` under left truncation (Tsai et al. 1987), with `n_enter` as well.
+
+    A subject is at risk from its entry day to its time, both included. Survival that reaches 0
+    stays there, whoever enters later. If all enter on day 0, this is the ordinary estimate.
+    """
+    n_risk = _at_risk(F.expr("n_event + n_censor - n_enter"), by) + F.col("n_enter")
+    return _product_limit(daily_turnover(subjects, entry, by), n_risk, by)
+
+
 def cumulative_incidence(curve: DataFrame, by: Names = (), level: float = 0.95) -> DataFrame:
     """Add `incidence` and its log-scale confidence band (Greenwood 1926) to a survival curve.
 
@@ -98,17 +132,24 @@ def cumulative_incidence(curve: DataFrame, by: Names = (), level: float = 0.95)
 
 
 def risk_table(counts: DataFrame, by: Names, breaks: Sequence[int]) -> DataFrame:
-    """From daily counts, `n_risk, cum_events, cum_censored` at each of the chosen times."""
+    """From daily counts, `n_risk, cum_events, cum_censored` at each of the chosen times.
+
+    Given a `daily_turnover`, those yet to enter are not at risk, and `cum_entered` is added.
+    """
     day, chosen = F.col("_day"), F.col("time")
+    sums = {
+        "n_risk": sum_if(day >= chosen, F.expr("n_event + n_censor")),
+        "cum_events": sum_if(day <= chosen, "n_event"),
+        "cum_censored": sum_if(day <= chosen, "n_censor"),
+    }
+    if "n_enter" in counts.columns:
+        sums["n_risk"] -= sum_if(day > chosen, "n_enter")
+        sums["cum_entered"] = sum_if(day <= chosen, "n_enter")
     return (
         counts.withColumnRenamed("time", "_day")
         .withColumn("time", F.explode(F.lit(list(breaks)).cast("array<bigint>")))
         .groupBy(*as_names(by), "time")
-        .agg(
-            sum_if(day >= chosen, F.expr("n_event + n_censor")).alias("n_risk"),
-            sum_if(day <= chosen, "n_event").alias("cum_events"),
-            sum_if(day <= chosen, "n_censor").alias("cum_censored"),
-        )
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
 
 

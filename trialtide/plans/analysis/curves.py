@@ -14,6 +14,8 @@ from trialtide.operators.survival import (
     cumulative_incidence,
     curve_summary,
     daily_counts,
+    daily_turnover,
+    delayed_entry_curve,
     kaplan_meier,
     logrank_test,
     risk_table,
@@ -28,6 +30,7 @@ RISK_TABLE_DAYS = (0, 30, 60, 90, 120, 150, 180, 210)
 
 _STRATUM = ["variable", "level"]
 _STEP = ["time", "n_risk", "n_event", "n_censor"]
+_ESTIMATE = ["survival", "incidence", "incidence_lower", "incidence_upper"]
 
 
 def route_curves(times: DataFrame) -> DataFrame:
@@ -38,16 +41,24 @@ def route_curves(times: DataFrame) -> DataFrame:
     ]
     curve = ["negative_rule", "route"]
     estimate = kaplan_meier(stack(by_route(times), rules, keep=["route", "event"]), curve)
-    return cumulative_incidence(estimate, curve).select(
-        *curve, *_STEP, "survival", "incidence", "incidence_lower", "incidence_upper"
-    )
+    return cumulative_incidence(estimate, curve).select(*curve, *_STEP, *_ESTIMATE)
 
 
 def route_risk_table(times: DataFrame, days: Sequence[int] = RISK_TABLE_DAYS) -> DataFrame:
     """Each route's numbers at risk, published and censored on the given days."""
-    table = risk_table(daily_counts(by_route(times), "route"), "route", days)
-    cells = literal_table(times.sparkSession, product(ROUTES, days), "route string, time bigint")
-    return complete(table, cells, zero=["n_risk", "cum_events", "cum_censored"])
+    return _risk_on_days(daily_counts(by_route(times), "route"), days)
+
+
+def _risk_on_days(counts: DataFrame, days: Sequence[int]) -> DataFrame:
+    table = risk_table(counts, "route", days)
+    cells = literal_table(counts.sparkSession, product(ROUTES, days), "route string, time bigint")
+    return complete(table, cells, zero=table.drop(*cells.columns).columns)
+
+
+def _from_registration(times: DataFrame) -> DataFrame:
+    """Each trial and route with its `entry`: the days from completion to registration."""
+    entry = F.datediff("date_registration", "date_completion").cast("bigint")
+    return by_route(times.withColumn("entry", entry), "entry")
 
 
 def stratum_curves(study: Study) -> DataFrame:
@@ -75,6 +86,30 @@ def publication_risk_table(
     return route_risk_table(Study.for_totals(spark, data_dir, protocol).times, days)
 
 
+def delayed_entry_curves(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Estimate the publication curves with each trial at risk only from its registration on.
+
+    A trial registered after its completion could not have been seen to publish before that. The
+    main curves count it as unpublished in those days, which makes early publication look rarer.
+    """
+    subjects = _from_registration(Study.for_totals(spark, data_dir, protocol).times)
+    curves = cumulative_incidence(delayed_entry_curve(subjects, "entry", "route"), "route")
+    return curves.select("route", "time", "n_enter", *_STEP[1:], *_ESTIMATE)
+
+
+def delayed_entry_risk_table(
+    spark: SparkSession,
+    data_dir: str,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+    days: Sequence[int] = RISK_TABLE_DAYS,
+) -> DataFrame:
+    """Give the numbers at risk, published, censored and entered under the delayed-entry curves."""
+    subjects = _from_registration(Study.for_totals(spark, data_dir, protocol).times)
+    return _risk_on_days(daily_turnover(subjects, "entry", "route"), days)
+
+
 def stratified_publication_curves(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
