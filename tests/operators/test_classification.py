@@ -33,21 +33,7 @@ def test_precision_and_recall_per_class(table):
     )
 
 
-def test_a_long_tail_of_labels_is_learned_from_and_the_fit_converges(spark):
-    kind = "CASE id % 3 WHEN 0 THEN 'apple' WHEN 1 THEN 'leek' ELSE 'typo' || id END AS kind"
-    examples = spark.range(3003).selectExpr(kind).select("kind", tokens(["kind"], {}))
-    model = TokenClassifier.fit(examples, "kind")
-    guesses = model.with_prediction(examples, "guess").groupBy("guess").count()
-    assert_rows(guesses, [("apple", 1001), ("leek", 1001), ("typo1001", 1001)])
-    assert model.fit_summary().first().converged
-
-
-def test_a_rare_label_with_enough_examples_is_predicted_and_the_pool_is_reported(spark):
-    kind = """CASE WHEN id < 30 THEN 'fig' WHEN id < 60 THEN 'kale' WHEN id < 63 THEN 'aple'
-                   WHEN id < 65 THEN 'appel' ELSE 'apple' END AS kind"""
-    examples = spark.range(20_000).selectExpr(kind).select("kind", tokens(["kind"], {}))
-    model = TokenClassifier.fit(examples, "kind")
-    guesses = model.with_prediction(examples.where("kind IN ('fig', 'kale')"), "guess")
-    assert guesses.where("guess = kind").count() == 60
-    pool = model.fit_summary().select("n_classes", "n_pooled_labels", "n_pooled_rows", "pooled_as")
-    assert_rows(pool, [(4, 2, 5, "aple")])
+def test_the_fit_converges_and_refuses_a_third_label(table, examples):
+    assert TokenClassifier.fit(examples, "kind").fit_summary().first().converged
+    with pytest.raises(ValueError, match="more than two"):
+        TokenClassifier.fit(examples.union(table([("nut", [])], examples.schema)), "kind")

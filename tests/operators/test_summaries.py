@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from trialtide.operators.categories import Category, lump_rare, order_levels, order_levels_by
-from trialtide.operators.funnel import attrition_funnel
+from trialtide.operators.funnel import attrition_funnel, write_funnel
 from trialtide.operators.sets import venn_regions
 from trialtide.operators.summaries import quartile_summary, summary_table
+from trialtide.sources.scratch import materialize, release
 
 FLAG = st.sampled_from([True, True, False, None])
 
@@ -76,3 +77,14 @@ def test_levels_can_follow_a_mean(table):
     assert_rows(
         order_levels_by(df, "c", "v"), [("b", 1, 4.0, 1), ("a", 2, 5.0, 2), ("c", 0, None, 3)]
     )
+
+
+def test_a_funnel_counted_during_its_write_needs_no_second_scan(table, store):
+    values = (True, False, None)
+    rows = table([(a, b) for a in values for b in values], "a boolean, b boolean")
+    criteria, source = {name: F.col(name) for name in "ab"}, materialize(rows)
+    written = write_funnel(source, criteria, "all", lambda kept: store.save("kept", kept))
+    release(source)
+    for found, expected in zip(written, attrition_funnel(rows, criteria, "all")):
+        assert found.dtypes == expected.dtypes
+        assert_rows(found, expected.collect())

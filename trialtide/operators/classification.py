@@ -1,4 +1,4 @@
-"""A bag-of-words classifier on Spark ML, and measures of its quality."""
+"""A bag-of-words classifier of two classes on Spark ML, and measures of its quality."""
 
 from __future__ import annotations
 
@@ -47,57 +47,41 @@ def _with_features(df: DataFrame) -> DataFrame:
 class TokenClassifier:
     """Logistic regression on hashed `tokens`. Classes are the training labels as text.
 
-    With fewer than two classes there is nothing to learn, and `model` is None. A fresh fit knows
-    how many labels and rows it pooled into its first class.
+    With fewer than two classes there is nothing to learn, and `model` is None.
     """
 
     spark: SparkSession
     classes: list[str]
     model: LogisticRegressionModel | None
-    n_pooled_labels: int = 0
-    n_pooled_rows: int = 0
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, label: str, min_share: float = 0.002, min_examples: int = 5
-    ) -> TokenClassifier:
-        """Train on all rows, which have `tokens` and a non-null label, until the fit converges.
-
-        Hand-typed labels have a long tail of misspellings. A label with `min_examples` rows is
-        always a class of its own, and in a small table so is one with `min_share` of the rows. The
-        others are learned as one class, named after the commonest of them.
+    def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
+        """Train on all rows, which have `tokens` and one of two labels, until the fit converges.
+
+        The model is dense, so `naive_bayes` is the one to use for more labels.
         """
         text = F.col(label).cast("string")
-        n_rows = examples.count()
-        counts = examples.groupBy(text.alias("name")).count()
-        is_common = F.col("count") >= min(min_examples, min_share * n_rows)
-        rare = counts.where(~is_common)
-        pooled = rare.orderBy(F.desc("count"), "name").take(1)
-        pool_size = rare.agg(F.count("*"), F.sum("count")).first() if pooled else (0, 0)
-        classes = [row.name for row in pooled + sorted(counts.where(is_common).collect())]
+        sizes = dict(examples.groupBy(text).count().take(3))
+        classes, n_rows = sorted(sizes), sum(sizes.values())
+        if len(classes) > 2:
+            raise ValueError(f"{label} has more than two values, such as {classes}")
         if len(classes) < 2:
-            return cls(examples.sparkSession, classes, None, *pool_size)
-        class_no = F.greatest(F.array_position(constant(classes, "array<string>"), text), F.lit(1))
+            return cls(examples.sparkSession, classes, None)
+        class_no = (text == classes[1]).cast("double")
         regression = LogisticRegression(
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
             regParam=_PRIOR_PRECISION / n_rows,
             standardization=False,
         )
-        training = _with_features(examples.select("tokens", (class_no - 1.0).alias("label")))
-        return cls(examples.sparkSession, classes, regression.fit(training), *pool_size)
+        training = _with_features(examples.select("tokens", class_no.alias("label")))
+        return cls(examples.sparkSession, classes, regression.fit(training))
 
     def fit_summary(self) -> DataFrame:
-        """One row on a fresh fit: its classes, its iterations, whether it converged, its pool."""
+        """One row on a fresh fit: its classes, its iterations and whether it converged."""
         n_iterations = self.model.summary.totalIterations if self.model else 0
         row = len(self.classes), n_iterations, n_iterations < _MAX_ITERATIONS
-        pooled_as = self.classes[0] if self.n_pooled_labels else None
-        return literal_table(
-            self.spark,
-            [(*row, self.n_pooled_labels, self.n_pooled_rows, pooled_as)],
-            "n_classes int, n_iterations int, converged boolean, "
-            "n_pooled_labels bigint, n_pooled_rows bigint, pooled_as string",
-        )
+        return literal_table(self.spark, [row], "n_classes int, n_iterations int, converged boolean")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenClassifier:

@@ -15,6 +15,7 @@ from trialtide.operators.classification import (
     tokens,
 )
 from trialtide.operators.joins import lookup
+from trialtide.operators.naive_bayes import fit_naive_bayes, with_likeliest_label
 from trialtide.plans.database.trials import first_records
 from trialtide.sources.raw import RawTables
 from trialtide.sources.scratch import materialize
@@ -98,11 +99,10 @@ def classify_publication_type(
             "row_no", split, "pub_type", publication_tokens()
         )
     )
-    model = TokenClassifier.fit(examples.where("split = 'train'"), "pub_type")
-    store.publish(PUBLICATION_TYPE_MODEL, model.save)
-    store.report("publication_type_fit", model.fit_summary())
-
-    typed = materialize(model.with_prediction(examples, "predicted_type").drop("tokens"))
+    training = examples.where("split = 'train'")
+    model = store.save(PUBLICATION_TYPE_MODEL, fit_naive_bayes(training, "pub_type"))
+    predicted = with_likeliest_label(examples, model, "row_no", "predicted_type")
+    typed = materialize(predicted.drop("tokens"))
     held_out = typed.where("split = 'test'")
     store.report("publication_type", quality_by_class(held_out, "pub_type", "predicted_type"))
     return typed
