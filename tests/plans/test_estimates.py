@@ -1,12 +1,14 @@
 """Sketches and samples, against exact counts."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 from math import ceil
 
 import pytest
 
 from tests.support import model_rows, raw_rows, write_raw
+from trialtide.operators.checks import DataQualityError
 from trialtide.plans.sketches import estimates
 from trialtide.plans.upkeep.reviews import second_review_sample
 
@@ -87,3 +89,16 @@ def test_second_review_takes_a_twentieth_of_each_registry(spark, data_dir):
     assert Counter(row[2:] for row in drawn) == {
         (register, n, ceil(n / 20)): ceil(n / 20) for register, n in sizes.items()
     }
+
+
+def test_a_snapshot_split_over_folders_counts_whole_and_an_overlap_is_refused(spark, store, tmp_path):
+    def run(folder, numbers):
+        rows = [{"row_no": no, "snapshot_date": date(2020, 5, 1)} for no in numbers]
+        data_dir = write_raw(tmp_path / folder, manual_results=rows)
+        found = estimates.approx_distinct_publications(spark, data_dir, store.root)
+        return found.where("grain = 'all'").first().n_rows
+
+    assert run("first", [1, 2, 3]) == 3
+    with pytest.raises(DataQualityError, match="overlap"):
+        run("overlapping", [3, 4])
+    assert run("second", [4, 5]) == 5

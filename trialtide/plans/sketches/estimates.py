@@ -1,12 +1,13 @@
 """Distinct counts, quartiles and overlaps that shuffle one sketch per group instead of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialtide.functions.identifiers import doi_key
 from trialtide.functions.numbers import sum_or_zero
+from trialtide.operators.checks import require_none
 from trialtide.operators.joins import lookup
-from trialtide.operators.ranking import keep_last
+from trialtide.operators.ranking import keep_first
 from trialtide.operators.reshape import union_labelled
 from trialtide.operators.summaries import QUARTILES
 from trialtide.plans.database.trials import first_records
@@ -25,19 +26,36 @@ _GRAINS = {"type_month": ["pub_type", "pub_month"], "type": ["pub_type"], "all":
 
 
 def publication_sketches(results: DataFrame) -> DataFrame:
-    """Per snapshot, type and month: the row count and mergeable sketches of DOIs and trials."""
+    """Per snapshot, type and month: the row count and mergeable sketches of DOIs and trials.
+
+    The span of row numbers and a `digest` say which rows these were.
+    """
     month = F.trunc("date_publication", "month").alias("pub_month")
     return results.groupBy("snapshot_date", "pub_type", month).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg(doi_key("doi"), SKETCH_BITS).alias("dois"),
         F.hll_sketch_agg("trialid", SKETCH_BITS).alias("trials"),
+        F.min("row_no").alias("first_row"),
+        F.max("row_no").alias("last_row"),
+        F.expr("bit_xor(xxhash64(row_no, pub_type, date_publication, doi, trialid)) AS digest"),
     )
 
 
-def _fullest_copies(sketches: DataFrame) -> DataFrame:
-    copy = ["snapshot_date", "folder"]
-    sizes = sketches.groupBy(copy).agg(F.sum("n_rows").alias("n_rows"))
-    return lookup(sketches, keep_last(sizes, "snapshot_date", "n_rows", "folder"), copy, "semi")
+def _without_copies(sketches: DataFrame) -> DataFrame:
+    """Of folders with the same rows of a snapshot, one. The others must hold separate parts of it."""
+    part = ["snapshot_date", "folder"]
+    parts = sketches.dropna(subset="n_rows").groupBy(part).agg(
+        F.min("first_row").alias("first_row"),
+        F.max("last_row").alias("last_row"),
+        F.bit_xor("digest").alias("digest"),
+    )
+    distinct = materialize(keep_first(parts, ["snapshot_date", "digest"], "folder"))
+    reached = F.lag("last_row").over(Window.partitionBy("snapshot_date").orderBy("first_row"))
+    require_none(
+        distinct.withColumn("reached", reached).where("reached >= first_row").select(part),
+        "Some folders overlap in a snapshot without being copies of each other",
+    )
+    return lookup(sketches, distinct, part, "semi")
 
 
 def approx_distinct_publications(
@@ -46,8 +64,8 @@ def approx_distinct_publications(
     """Estimate distinct publications and trials per type and month, per type, and in all.
 
     The sketches are stored together with the paths of the files they cover, and a rerun reads only
-    the files that are new, whichever snapshot they belong to. A snapshot that has come in several
-    input folders counts once, by its fullest copy.
+    the files that are new, whichever snapshot they belong to. A snapshot may come in several input
+    folders, as copies that count once or as consecutive parts. Any other overlap is refused.
     """
     raw, table = RawTables(spark, data_dir), "manual_results"
 
@@ -58,16 +76,24 @@ def approx_distinct_publications(
         return batch.withColumn("folder", F.lit(raw.location(table)))
 
     sketches = AppendTable(Store(spark, out_dir), "publication_sketches", summarise([]).schema)
-    known = {row.file for row in sketches.read().select("file").dropna().collect()}
-    if new := sorted(raw.files(table) - known):
-        sketches.append(summarise(new))
+    stored = sketches.read()
+    known = dict(stored.select("file", "folder").dropna().collect())
+    has_several_folders = len({*known.values(), raw.location(table)}) > 1
+    if new := sorted(raw.files(table) - set(known)):
+        batch = summarise(new)
+        if has_several_folders:
+            batch = materialize(batch)
+            _without_copies(stored.union(batch))
+        stored = stored.union(sketches.append(batch))
+    if has_several_folders:
+        stored = _without_copies(stored)
 
     estimates = [
         sum_or_zero("n_rows").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("dois")).alias("approx_dois"),
         F.hll_sketch_estimate(F.hll_union_agg("trials")).alias("approx_trials"),
     ]
-    stored = _fullest_copies(sketches.read().where("file IS NULL"))
+    stored = stored.where("file IS NULL")
     return union_labelled(
         {grain: stored.groupBy(keys).agg(*estimates) for grain, keys in _GRAINS.items()}, "grain"
     )
