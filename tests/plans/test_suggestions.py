@@ -140,7 +140,20 @@ def test_copies_of_a_title_are_chained_and_each_meets_a_similar_title(spark, tin
         "date '2020-01-01' AS date_registration",
     )
     chain, star = {(n, n + 1) for n in range(49)}, {(n, 50) for n in range(50)}
-    assert_rows(similar_records(trials, 0.7).drop("score"), chain | star)
+    similar = similar_records(trials, 0.7)
+    assert_rows(similar.representative_pairs().drop("score"), chain | {(0, 50)})
+    assert_rows(similar.all_pairs().drop("score"), {*combinations(range(50), 2), *star})
+
+
+def test_distinct_records_of_one_title_give_one_pair_each(spark):
+    trials = spark.range(2000).selectExpr(
+        "id AS doc",
+        "'a common title' AS text",
+        *(f"string(id) AS {name}" for name in ("target_enrollment", "phase", "countries")),
+        "date '2020-01-01' AS date_registration",
+    )
+    pairs = similar_records(trials, 0.7).representative_pairs()
+    assert_rows(pairs.drop("score"), [(doc, doc + 1) for doc in range(1999)])
 
 
 def test_all_records_of_equal_and_similar_titles_are_scored(table, configure):
@@ -156,4 +169,5 @@ def test_all_records_of_equal_and_similar_titles_are_scored(table, configure):
     )
     within = {*combinations(range(4), 2), *combinations(range(4, 8), 2)}
     missing = {(3, doc) for doc in range(4, 8)} | {(doc, 6) for doc in range(4)}
-    assert_rows(similar_records(trials, 0.7).drop("score"), within | missing | {(2, 5), (2, 7)})
+    pairs = similar_records(trials, 0.7).all_pairs()
+    assert_rows(pairs.drop("score"), within | missing | {(2, 5), (2, 7)})

@@ -1,12 +1,14 @@
 """Links that no identifier gives away, proposed from titles for a person to confirm."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
 from trialtide.functions.parsing import parse_number
 from trialtide.operators.joins import add_group_stats, flag_exists, lookup, tiled_join
-from trialtide.operators.ranking import OrderedGroups
+from trialtide.operators.ranking import OrderedGroups, keep_first
 from trialtide.operators.similarity import similar_forms, top_matches, with_forms
 from trialtide.operators.summaries import rate_by_group
 from trialtide.plans.database.tables import DerivedDatabase
@@ -69,15 +71,13 @@ def _record_similarity() -> Column:
     return F.round(sum(parts), 6)
 
 
-def _candidate_pairs(originals: DataFrame, min_score: float) -> DataFrame:
-    """Every two records `a` and `b` that can reach `min_score`, once, with their titles' `score`.
+def _scored_pairs(records: DataFrame, titles: DataFrame, min_score: float) -> DataFrame:
+    """Each two records `a` and `b` of a pair of titles, once, whose `score` reaches `min_score`.
 
     Where titles are too far apart to make up for unequal enrollments, a record meets only those
     whose enrollment is equal or missing.
     """
     bound = min_score - _ROUNDING_MARGIN
-    min_title_score = 1 - (1 - bound) / FIELD_WEIGHTS["title"]
-    titles = similar_forms(originals, originals, min_title_score).where("form <= match")
     best = 1 - FIELD_WEIGHTS["title"] * (1 - F.col("score"))
 
     described = F.struct("doc", *_SCORED_FIELDS)
@@ -85,25 +85,60 @@ def _candidate_pairs(originals: DataFrame, min_score: float) -> DataFrame:
     own = F.when(F.isnull("enrollment"), missing).otherwise(F.xxhash64("enrollment").cast("string"))
     meets_all = (best - FIELD_WEIGHTS["enrollment"] >= bound) | F.isnull("enrollment")
     wanted = F.when(meets_all, F.array(anyone)).otherwise(F.array(own, missing))
-    asked = tiled_join(originals.drop("words"), titles, "form").select(
+    asked = tiled_join(records, titles, "form").select(
         "form", "match", "score", described.alias("a"), F.explode(wanted).alias("block")
     )
-    offered = originals.select(
+    offered = records.select(
         F.col("form").alias("match"),
         described.alias("b"),
         F.explode(F.array(anyone, own)).alias("block"),
     )
     pairs = tiled_join(materialize(asked), offered, ["match", "block"])
-    return pairs.where("form != match OR a.doc < b.doc").select("a", "b", "score")
+    scored = pairs.where("form != match OR a.doc < b.doc").withColumn("score", _record_similarity())
+    return scored.where(F.col("score") >= min_score)
+
 
+def _in_order(one: str, other: str) -> list[str]:
+    return [f"least({one}, {other}) AS doc_a", f"greatest({one}, {other}) AS doc_b", "score"]
 
-def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
-    """Pairs `doc_a, doc_b, score` of titled trials whose descriptions agree well enough.
 
-    Records equal in their title's words and in all scored fields are copies. They are scored once,
-    and among themselves each is paired with the next. Any other two records whose titles share a
-    word are a pair if they reach `min_score`.
+class SimilarRecords(NamedTuple):
+    """Records whose descriptions agree to `min_score`, held without listing them pair by pair.
+
+    `members` gives each record's scored fields, its title's `form`, and the `original` that it
+    equals in all of those. `titles` holds the pairs of forms that are similar enough to matter.
     """
+
+    members: DataFrame
+    titles: DataFrame
+    min_score: float
+
+    def all_pairs(self) -> DataFrame:
+        """Every pair `doc_a, doc_b, score`. The records of one title give quadratically many."""
+        scored = _scored_pairs(self.members, self.titles, self.min_score)
+        return scored.selectExpr(*_in_order("a.doc", "b.doc"))
+
+    def representative_pairs(self) -> DataFrame:
+        """A title's records in a chain, and each original with its best match per similar title."""
+        titles = self.titles
+        if FIELD_WEIGHTS["title"] >= self.min_score:
+            titles = titles.where("form != match")
+        scored = _scored_pairs(self.members.where("doc = original"), titles, self.min_score)
+        views = "struct(a.doc, b.doc, match), struct(b.doc, a.doc, form AS match)"
+        seen = scored.selectExpr(f"inline(array({views})) AS (doc, other, form)", "score")
+        best = keep_first(seen, ["doc", "form"], F.desc("score"), "other")
+
+        described = self.members.withColumn("a", F.struct("doc", *_SCORED_FIELDS))
+        chain = OrderedGroups.of(described, "form", ["enrollment", "original", "doc"])
+        neighbours = chain.previous("a", "b").frame().dropna(subset="b")
+        within = neighbours.withColumn("score", F.lit(1.0)).withColumn("score", _record_similarity())
+        pairs = within.selectExpr(*_in_order("a.doc", "b.doc"))
+        pairs = pairs.union(best.selectExpr(*_in_order("doc", "other"))).distinct()
+        return materialize(pairs).where(F.col("score") >= self.min_score)
+
+
+def similar_records(trials: DataFrame, min_score: float) -> SimilarRecords:
+    """The titled trials whose titles share a word and whose descriptions reach `min_score`."""
     records = with_forms(
         trials.select(
             "doc",
@@ -114,23 +149,11 @@ def similar_records(trials: DataFrame, min_score: float) -> DataFrame:
             "date_registration",
         )
     )
-    records = materialize(
-        add_group_stats(records, ["form", *_SCORED_FIELDS], F.min("doc").alias("original"))
-    )
-    score = _record_similarity().alias("score")
-    candidates = _candidate_pairs(records.where("doc = original"), min_score)
-    scored = candidates.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), score)
-    across = scored.where(F.col("score") >= min_score)
-    for side, name in (("a", "doc"), ("b", "other")):
-        copies = records.selectExpr(f"original AS {side}", f"doc AS {name}")
-        across = tiled_join(materialize(across), copies, side)
-
-    chained = OrderedGroups.of(records, "original", ["doc"]).previous("doc", "other").frame()
-    itself = dict.fromkeys("ab", F.struct(*_SCORED_FIELDS)) | {"score": F.lit(1.0)}
-    within = chained.dropna(subset="other").withColumns(itself).select("doc", "other", score)
-    ordered = "least(doc, other) AS doc_a", "greatest(doc, other) AS doc_b", "score"
-    pairs = across.selectExpr(*ordered).union(within.selectExpr(*ordered))
-    return materialize(pairs).where(F.col("score") >= min_score)
+    min_title_score = 1 - (1 - min_score + _ROUNDING_MARGIN) / FIELD_WEIGHTS["title"]
+    titles = similar_forms(records, records, min_title_score).where("form <= match")
+    original = F.min("doc").alias("original")
+    members = add_group_stats(records.drop("words"), ["form", *_SCORED_FIELDS], original)
+    return SimilarRecords(materialize(members), titles, min_score)
 
 
 def suggest_cross_registrations(
@@ -140,16 +163,23 @@ def suggest_cross_registrations(
 
     Pairs that shared numbers connect anyway have `is_known` true; the rest are the new leads. How
     many known two-trial studies were found again is stored as a report.
+
+    Many records of one title are suggested as a chain, not as all their pairs. The stored tables
+    `title_members` and `similar_titles` give back every pair through `SimilarRecords.all_pairs`.
     """
-    database = DerivedDatabase(spark, data_dir)
+    database, store = DerivedDatabase(spark, data_dir), Store(spark, out_dir)
+
+    def find_pairs() -> DataFrame:
+        similar = similar_records(_titled_trials(database.raw), min_score)
+        store.save("title_members", similar.members)
+        store.save("similar_titles", similar.titles)
+        return similar.representative_pairs()
 
     def cluster_trials() -> DataFrame:
         trials = database.reviewed.select("id", "row_no")
         return materialize(with_cluster_primary(trials, database.numbers))
 
-    pairs, clusters = run_together(
-        spark, lambda: similar_records(_titled_trials(database.raw), min_score), cluster_trials
-    )
+    pairs, clusters = run_together(spark, find_pairs, cluster_trials)
     for side in ("a", "b"):
         ids = clusters.selectExpr("row_no", f"id AS id_{side}", f"cluster_primary AS study_{side}")
         pairs = lookup(pairs, ids, {"row_no": f"doc_{side}"})
@@ -158,5 +188,5 @@ def suggest_cross_registrations(
     twins = clusters.groupBy("cluster_primary").count().where("count = 2")
     found = flag_exists(twins, pairs.where("is_known"), {"study_a": "cluster_primary"}, "is_found")
     recall = rate_by_group(found, [], "is_found").toDF("n_known_pairs", "n_found", "recall")
-    Store(spark, out_dir).report("cross_registration_suggestions", recall)
+    store.report("cross_registration_suggestions", recall)
     return pairs.select("id_a", "id_b", "score", "is_known")
