@@ -1,8 +1,9 @@
 """A cover tree (Beygelzimer et al. 2006) of integer points, for Lloyd's assignment step.
 
 Every node has one of its points as its centre, which is also the centre of its first child. The
-children cover the node at the next lower scale, and their centres lie further apart than that scale.
-A node's points are consecutive in the tree's order, so cumulative sums give their total at once.
+children cover the node at the next lower scale, and their centres lie further apart than that
+scale. A node's points are consecutive in the tree's order, so cumulative sums give their total at
+once.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ LEAF_POINTS = 16
 # Each scale is this many times the next lower one. A small ratio keeps the children few.
 SCALE_RATIO = 1.3
 
-NODE_TYPE = np.dtype(
-    [("start", "<i4"), ("size", "<i4"), ("n_children", "<i4"), ("radius", "<f8")], align=False
-)
+NODE_TYPE = np.dtype([("start", "<i4"), ("size", "<i4"), ("n_children", "<i4"), ("radius", "<f8")])
 
 # Square roots are rounded, so a subtree is assigned only with this much relative room to spare.
 _ROUNDING = 1e-12
@@ -79,7 +78,8 @@ class CoverTree(NamedTuple):
             spread = _squares(points[rows[members]] - points[rows[np.repeat(starts, sizes)]])
             radii = np.sqrt(np.maximum.reduceat(spread, bounds_of(sizes)[:-1]))
             is_split = (sizes > leaf_points) & (radii > 0)
-            scales = SCALE_RATIO ** np.floor(np.log(np.maximum(radii, 1)) / np.log(SCALE_RATIO) - 0.5)
+            heights = np.log(np.maximum(radii, 1)) / np.log(SCALE_RATIO)
+            scales = SCALE_RATIO ** np.floor(heights - 0.5)
 
             groups = np.repeat(np.arange(len(starts)), sizes * is_split)
             members = members[np.repeat(is_split, sizes)]

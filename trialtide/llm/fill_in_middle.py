@@ -7,7 +7,7 @@ and only that block is searched for the boundary. Nothing is shuffled.
 """
 
 from dataclasses import dataclass
-from itertools import permutations, product
+from itertools import chain, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -146,18 +146,18 @@ def fill_in_middle(
     }
 
     def arranged(form: str) -> Column:
-        marked = (F.concat(F.lit(infilling.marks[name]), parts[name]) for name in _PART_ORDERS[form])
-        return F.concat(*marked)
+        marked = ((F.lit(infilling.marks[name]), parts[name]) for name in _PART_ORDERS[form])
+        return F.concat(*chain.from_iterable(marked))
 
     is_plain = (chance % 100 >= infilling.percent) | (text == "")
     is_plain |= contains_any(text, infilling.marks.values())
     is_suffix_first = order % 100 < infilling.suffix_first_percent
-    output = F.when(is_plain, text).when(is_suffix_first, arranged("spm")).otherwise(arranged("psm"))
+    moved = F.when(is_suffix_first, arranged("spm")).otherwise(arranged("psm"))
     added = F.struct(
         cuts["n_units"].alias("n_units"),
         first_match({"plain": is_plain, "spm": is_suffix_first}, "psm").alias("form"),
         *(F.when(~is_plain, cuts[name]).alias(name) for name in _CUTS[1:]),
-        output.alias("output"),
+        F.when(is_plain, text).otherwise(moved).alias("output"),
     )
     return add_fields(docs, added)
 

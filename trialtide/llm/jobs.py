@@ -144,7 +144,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each document is cut for fill-in-the-middle, with digests of the output and its inverse."""
+    """How each document is cut for infilling, with digests of the output and its inverse."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return fill_in_middle.fill_in_middle(docs).select(
         "doc_id",

@@ -10,9 +10,9 @@ Lines with one core merge, and a position is variable if they differ there, howe
 its values is. The merged lines take their place in the next pass, until a leaf stops changing. That
 uncovers a rare template whose field values a common one had made look constant.
 
-A copied document is no boilerplate. Were its lines dropped, it would vanish or leave a fragment that
-no search for duplicates can recognise. So equal texts count as one document, and so do the first
-document with a template and its near copies, which a small sketch of word shingles tells.
+A copied document is no boilerplate. Were its lines dropped, it would vanish or leave a fragment
+that no search for duplicates can recognise. So equal texts count as one document, and so do the
+first document with a template and its near copies, which a small sketch of word shingles tells.
 
 Texts are shuffled once to fetch the distinct lines of crowded leaves. All else works on hashes.
 """
@@ -301,14 +301,14 @@ def drop_recurring_lines(
     """Every row with its recurring lines removed, and `n_lines` and `n_dropped`.
 
     With `keep_first`, a template's lines stay in the document with the lowest id and in its copies.
-    Otherwise they stay there only if that document would lose over half of its bytes, so that a text
-    which others quote does not vanish. Lines end at a line feed; kept ones stay as they were.
+    Otherwise they stay there only if that document would lose over half of its bytes, so that a
+    text which others quote does not vanish. Lines end at a line feed; kept ones stay as they were.
 
     Blank lines always stay. A null text stays null and has no lines, an empty one has one line, and
     a text that loses all lines becomes empty. Rows with equal texts count as one document and get
-    the same result; null is the lowest id, and equal ids are ordered by a hash of their texts. Texts
-    and lines of any length are parsed whole. Other columns pass through, except that the two counts
-    replace columns of their names, and no rows give no rows.
+    the same result; null is the lowest id, and equal ids are ordered by a hash of their texts.
+    Texts and lines of any length are parsed whole. Other columns pass through, except that the two
+    counts replace columns of their names, and no rows give no rows.
     """
     _, templates, found = _find(docs, tree, id_column, text_column)
     release(templates)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from trialtide.functions.logic import ColumnOrName, as_column, constant, is_true
@@ -53,7 +54,7 @@ class Codebooks(NamedTuple):
     parts: list[np.ndarray]
 
     def sha256(self) -> str:
-        """The digest of all components in decimal, by part, entry and position, joined by commas."""
+        """The digest of all decimal components by part, entry and position, joined by commas."""
         components = (str(value) for entries in self.parts for value in entries.ravel().tolist())
         return hashlib.sha256(",".join(components).encode()).hexdigest()
 
@@ -90,10 +91,10 @@ def compress_vectors(
     nearest entry, ties going to the lower index, and moves each entry to the floor of its parts'
     mean. Unused entries stay. The result does not depend on how the rows are partitioned.
 
-    Code and error are null, and the row takes no part, if its vector is null, holds a null, has
-    not the commonest length, or has a component so large that a distance could overflow 64 bits.
-    Repeated rows all count. Columns outside `keep` are ignored, as are kept ones named like an added
-    one. No rows give no rows and empty codebooks.
+    Code and error are null, and the row takes no part, if its vector is null, holds a null, has not
+    the commonest length, or has a component so large that a distance could overflow 64 bits.
+    Repeated rows all count. Columns outside `keep` are ignored, as are kept ones named like an
+    added one. No rows give no rows and empty codebooks.
     """
     prepare_workers(vectors.sparkSession)
     carried = [name for name in dict.fromkeys((id_column, *keep)) if name not in ("code", "error")]
@@ -104,8 +105,7 @@ def compress_vectors(
 
     codebooks = _first_entries(usable, width, quantizing, id_column)
     row_type = rows.schema["row"].dataType
-    block_type = StructType().add("rows", ArrayType(row_type))
-    block_type.add("trees", ArrayType(StructType.fromDDL("points binary, rows binary, nodes binary")))
+    block_type = StructType().add("rows", ArrayType(row_type)).add("trees", from_arrow_type(_TREES))
     plant = partial(_plant_trees, width=width, quantizing=quantizing)
     blocks = settle(usable.mapInArrow(plant, block_type), _BLOCKS_PER_FILE)
     for _ in range(quantizing.n_iterations):
@@ -134,7 +134,9 @@ def _is_usable(width: int) -> Column:
     return is_true((F.array_size("vector") == width) & is_small)
 
 
-def _first_entries(rows: DataFrame, width: int, quantizing: Quantizing, id_column: str) -> Codebooks:
+def _first_entries(
+    rows: DataFrame, width: int, quantizing: Quantizing, id_column: str
+) -> Codebooks:
     lowest = rows.orderBy(F.col("row")[id_column].asc_nulls_last(), "vector")
     seeds = np.array([row.vector for row in lowest.take(quantizing.n_entries)], np.int64)
     return Codebooks(np.array_split(seeds.reshape(-1, width), quantizing.n_parts, axis=1))
