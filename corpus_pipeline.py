@@ -27,7 +27,8 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Remove lines of recurring templates from all but their first document, and recount `n_chars`.
 
     A document's copies and near copies lose the same lines as it does, so the next stage still
-    knows them. A document that consisted of removed lines goes. Null and empty texts stay as they are.
+    knows them. A document that consisted of removed lines goes. Null and empty texts stay as they
+    are.
     """
     stripped = line_templates.drop_recurring_lines(docs.select(DOCUMENT_COLUMNS), keep_first=True)
     kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))

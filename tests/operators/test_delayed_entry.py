@@ -1,7 +1,12 @@
 import random
 
 from tests.support import assert_rows
-from trialtide.operators.survival import daily_turnover, delayed_entry_curve, kaplan_meier, risk_table
+from trialtide.operators.survival import (
+    daily_turnover,
+    delayed_entry_curve,
+    kaplan_meier,
+    risk_table,
+)
 
 SUBJECTS = "arm int, entry bigint, time bigint, event boolean"
 STEP = ("time", "n_risk", "n_event", "n_censor", "survival")
@@ -10,7 +15,8 @@ STEP = ("time", "n_risk", "n_event", "n_censor", "survival")
 def random_subjects(entries):
     draw = random.Random(0)
     return [
-        (no % 20, draw.choice(entries), draw.randint(-2, 9), draw.random() < 0.6) for no in range(150)
+        (no % 20, draw.choice(entries), draw.randint(-2, 9), draw.random() < 0.6)
+        for no in range(150)
     ]
 
 

@@ -24,7 +24,9 @@ def test_the_index_finds_what_comparing_all_pairs_finds(table):
         nearest = min(distance(text, spelling) for spelling in known)
         found = {spelling for spelling in known if distance(text, spelling) == nearest <= 1}
         expected += [(text, spelling, nearest) for spelling in found]
-    result = nearest_spellings(*(table(zip([*own, None]), "w string") for own in (texts, known)), "w")
+    result = nearest_spellings(
+        *(table(zip([*own, None]), "w string") for own in (texts, known)), "w"
+    )
     assert_rows(result, expected)
     assert "NestedLoop" not in final_plan(result)
 

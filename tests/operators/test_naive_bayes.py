@@ -34,7 +34,8 @@ def test_a_thousand_rare_labels_can_each_be_predicted(spark):
     examples = spark.range(8000).select("id", kind.alias("kind"), tokens([], facts))
     model = fit_naive_bayes(examples, "kind")
     assert model.count() == 2 * 1002 + 1
-    assert with_likeliest_label(examples, model, "id", "guess").where("guess = kind").count() == 8000
+    guessed = with_likeliest_label(examples, model, "id", "guess")
+    assert guessed.where("guess = kind").count() == 8000
 
 
 def test_no_training_rows(table):

@@ -91,7 +91,7 @@ def test_second_review_takes_a_twentieth_of_each_registry(spark, data_dir):
     }
 
 
-def test_a_snapshot_split_over_folders_counts_whole_and_an_overlap_is_refused(spark, store, tmp_path):
+def test_a_snapshot_split_over_folders_counts_whole_unless_they_overlap(spark, store, tmp_path):
     def run(folder, numbers):
         rows = [{"row_no": no, "snapshot_date": date(2020, 5, 1)} for no in numbers]
         data_dir = write_raw(tmp_path / folder, manual_results=rows)

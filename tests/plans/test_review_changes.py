@@ -8,7 +8,9 @@ from trialtide.plans.database.refresh import NUMBER_INDEX, refresh_study_databas
 MAY, JUNE = date(2020, 5, 1), date(2020, 6, 1)
 MODELS = {
     NUMBER_INDEX: "clean_registrations",
-    **{f"deduplicate_{name}": f"deduplicate_{name}" for name in ("trials", "registrations", "results")},
+    **{
+        f"deduplicate_{name}": f"deduplicate_{name}" for name in ("trials", "registrations", "results")
+    },
 }
 
 

@@ -12,7 +12,9 @@ from trialtide.plans.linkage.rulings import RULINGS_SCHEMA, apply_duplicate_ruli
 def test_rulings_hold_through_chains_and_contradictions_are_reported(spark, table, tmp_path, store):
     (tmp_path / "rulings").mkdir()
     (tmp_path / "rulings" / "sheet.csv").write_text(f"id,other_id,ruling\n{T2},{T3},apart\n")
-    void = [("apart", T5, T5), ("apart", T5, "tri99999"), ("primary", None, None), ("keep", T5, None)]
+    void = [
+        ("apart", T5, T5), ("apart", T5, "tri99999"), ("primary", None, None), ("keep", T5, None)
+    ]
     rulings = table([("primary", T4, None), *[("primary", T1, None)] * 2, *void], RULINGS_SCHEMA)
     data_dir = write_study(tmp_path)
     assert_rows(

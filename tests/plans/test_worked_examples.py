@@ -28,7 +28,9 @@ def test_text_that_only_starts_like_a_number_gets_no_registry(spark, tmp_path):
         tmp_path,
         registry_prefixes=PREFIXES,
         ictrp_trials=records({"trialid": "NCT12345678", "cross_registrations": "NCTjunk"}),
-        manual_results=cited("NCT12345678\n", "JPRN-UMIN7", "JPRN-UMIN7", "JPRN-C12", "nct12345678"),
+        manual_results=cited(
+            "NCT12345678\n", "JPRN-UMIN7", "JPRN-UMIN7", "JPRN-C12", "nct12345678"
+        ),
     )
     assert_rows(
         validate_trial_numbers(spark, data_dir),
@@ -48,7 +50,9 @@ def test_text_that_only_starts_like_a_number_gets_no_registry(spark, tmp_path):
 def test_a_mistyped_number_is_ambiguous_only_between_trials(spark, tmp_path):
     data_dir = write_raw(
         tmp_path,
-        ictrp_trials=records({"trialid": "NCT100", "cross_registrations": "NCT101"}, {"trialid": "NCT200"}),
+        ictrp_trials=records(
+            {"trialid": "NCT100", "cross_registrations": "NCT101"}, {"trialid": "NCT200"}
+        ),
         manual_results=cited("nct100", "NCT10", "NCT10", "NCT300", "NCT010", "NCT200"),
     )
     assert_rows(

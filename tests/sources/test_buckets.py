@@ -34,7 +34,9 @@ def test_a_crowded_key_stays_split(spark, table, tmp_path, configure, no_broadca
     names = [(key, key.upper()) for key in ("hot", "k2", "k5", "childless")]
     stored = save_bucketed(store, "children", table(rows, "id string, no int"), "id")
     children = BucketedTable.open(store, stored)
-    named = save_bucketed(store, "parents", table(names, "id string, name string"), "id", unique=True)
+    named = save_bucketed(
+        store, "parents", table(names, "id string, name string"), "id", unique=True
+    )
     parents = BucketedTable.open(store, named).rows
 
     facts = store.facts(stored)

@@ -18,7 +18,9 @@ SHEET = "manual_results"
 
 
 def spoil_older_snapshots(raw_dir, sheet):
-    *older, _ = sorted(Path(raw_dir, f"{sheet}.parquet").rglob("snapshot_date=*"), key=lambda p: p.name)
+    *older, _ = sorted(
+        Path(raw_dir, f"{sheet}.parquet").rglob("snapshot_date=*"), key=lambda p: p.name
+    )
     spoiled = [file for folder in older for file in folder.glob("*.parquet")]
     assert spoiled
     for file in spoiled:

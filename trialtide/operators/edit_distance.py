@@ -39,7 +39,8 @@ def _probes(texts: DataFrame) -> DataFrame:
         F.xxhash64(_without(text, position), F.lit(_WHOLE)),
         F.xxhash64(text, position),
     )
-    return texts.select(text, _positions(text, 1, 1)).select(F.explode(entries).alias("entry"), text)
+    placed = texts.select(text, _positions(text, 1, 1))
+    return placed.select(F.explode(entries).alias("entry"), text)
 
 
 def nearest_spellings(texts: DataFrame, known: DataFrame, column: str) -> DataFrame:

@@ -37,8 +37,8 @@ def write_funnel(
 ) -> Funnel:
     """`attrition_funnel` that takes its counts while `write` stores the survivors, in one scan.
 
-    `write` must not shuffle the rows. The counting is then part of the job's last stage, where Spark
-    counts each task once however often it has to be run.
+    `write` must not shuffle the rows. The counting is then part of the job's last stage, where
+    Spark counts each task once however often it has to be run.
     """
     steps, passes_all = _steps(criteria, total)
     counted = Observation()

@@ -120,7 +120,7 @@ def cohort_lost_to_duplicates(
 
 
 def lost_studies(trials: DataFrame) -> DataFrame:
-    """Each primary that fails screening while some of its duplicates pass, with the first of those."""
+    """Each primary that fails screening while some duplicates pass, with the first of those."""
     lost = (
         trials.where("is_analysis_pop_cutoff_1 AND is_dupe")
         .groupBy("dupe_primary")

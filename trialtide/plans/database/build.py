@@ -110,7 +110,8 @@ class Build:
     def _moved_results(self, links: DataFrame) -> DataFrame:
         results = self._stages.by_id("clean_results", self.label)
         linked = results.with_parents(links.select("id", "dupe_primary"), "left")
-        return linked.withColumn("id", F.coalesce("dupe_primary", "id")).select(results.rows.columns)
+        moved = linked.withColumn("id", F.coalesce("dupe_primary", "id"))
+        return moved.select(results.buckets.columns)
 
     def _shared_numbers(self) -> DataFrame:
         """Found once for the audit and the deduplication, which may run side by side."""

@@ -34,7 +34,9 @@ _LOG_SCHEMA = (
 def trial_states(database: BuiltDatabase, protocol: Protocol) -> DataFrame:
     """Each trial's duplicate status, cohort membership, registrations and included results."""
     included = F.when(is_full_result_by(protocol.published_by), F.col("date_publication"))
-    trials = database.trials.select("id", "dupe_primary", is_true(is_in_cohort()).alias("in_cohort"))
+    trials = database.trials.select(
+        "id", "dupe_primary", is_true(is_in_cohort()).alias("in_cohort")
+    )
     trials = database.registrations_by_id.add_totals(trials, n_registrations=F.count("*"))
     totals = {"n_results": F.count(included), "first_publication": F.min(included)}
     trials = database.results_by_id.add_totals(trials, **totals)
@@ -122,7 +124,9 @@ class History:
 
     def _states(self, day: date) -> DataFrame:
         return self._store.reuse(
-            "trial_states", self.label(day), lambda: trial_states(self.database(day), self._protocol)
+            "trial_states", self.label(day), lambda: trial_states(
+                self.database(day), self._protocol
+            )
         )
 
     def log_changes(self, before: date | None, day: date) -> Version:

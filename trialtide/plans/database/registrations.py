@@ -61,7 +61,7 @@ def merge_registrations(
 def pool_registrations(
     numbers: DataFrame, links: DataFrame, registries: RegistryDirectory
 ) -> DataFrame:
-    """Move all numbers to their trials' primaries, and keep each once for every primary that has it.
+    """Move all numbers to their trials' primaries, and keep each once per primary.
 
     Unlike in `merge_registrations`, two studies that are kept apart both keep a number they share.
     """

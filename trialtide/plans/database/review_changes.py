@@ -1,7 +1,7 @@
 """Carrying a new snapshot of hand reviews into a stored database, without resolving all duplicates.
 
-Reviews change a trial's verdicts and its hand-found numbers. A stored index of which trial has which
-number tells how far such a change reaches:
+Reviews change a trial's verdicts and its hand-found numbers. A stored index of which trial has
+which number tells how far such a change reaches:
 
 1. Only the trials whose review differs get their numbers gathered again.
 2. A trial's primary depends on the winners of its numbers alone. So it is chosen again only if the
@@ -38,7 +38,7 @@ from trialtide.sources.scratch import materialize
 
 
 class Resolved(NamedTuple):
-    """A stored database: the `reviews` it was made from, its number index, and two of its tables."""
+    """A stored database: the `reviews` it was made from, its number index, and two tables."""
 
     reviews: DataFrame
     numbers: DataFrame
@@ -69,7 +69,7 @@ def _winners(numbers: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 class ReviewUpdate:
-    """The tables of `sources`, worked out from a stored database that differs only in its reviews."""
+    """The tables of `sources`, from a stored database that differs only in its reviews."""
 
     def __init__(self, stored: Resolved, sources: DerivedDatabase, protocol: Protocol) -> None:
         self._stored, self._sources, self._protocol = stored, sources, protocol
@@ -154,7 +154,8 @@ class ReviewUpdate:
     def _owners(self) -> DataFrame:
         """The `id` of the trials that had, or now have, one of the moving numbers."""
         earlier = _among(self._stored.registrations, self._moving_numbers, "trn").select("id")
-        return materialize(earlier.union(self._merged(self._moving_numbers).select("id")).distinct())
+        current = self._merged(self._moving_numbers).select("id")
+        return materialize(earlier.union(current).distinct())
 
     def _merged(self, wanted: DataFrame) -> DataFrame:
         entries = _among(self.numbers, wanted, "trn")

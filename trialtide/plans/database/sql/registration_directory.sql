@@ -7,7 +7,8 @@ SELECT
 FROM deduplicate_registrations
 JOIN integrate_trials t USING (id)
 LEFT JOIN (
-    SELECT id, count(*) AS n_results, min(date_publication) FILTER (is_pub_main) AS first_full_result
+    SELECT
+        id, count(*) AS n_results, min(date_publication) FILTER (is_pub_main) AS first_full_result
     FROM result_inclusion_flags
     GROUP BY id
 ) USING (id)

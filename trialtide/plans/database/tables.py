@@ -212,9 +212,8 @@ class BuiltDatabase(StoredDatabase):
         trials = stages.by_id("deduplicate_trials", trials_label).buckets.select(*TRIAL_COLUMNS)
         self.registrations_by_id = stages.by_id("deduplicate_registrations", trials_label)
         self.results_by_id = stages.by_id("deduplicate_results", label)
-        super().__init__(
-            eligibility_flags(trials, protocol), self.registrations_by_id.rows, self.results_by_id.rows
-        )
+        screened = eligibility_flags(trials, protocol)
+        super().__init__(screened, self.registrations_by_id.rows, self.results_by_id.rows)
 
     def results_for(self, primary_trials: DataFrame) -> DataFrame:
         """All results of the given trials and of others, still in their buckets."""

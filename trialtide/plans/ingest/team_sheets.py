@@ -1,4 +1,4 @@
-"""Putting the search teams' separate result sheets together as one snapshot of hand-found results."""
+"""Putting the search teams' separate sheets together as one snapshot of hand-found results."""
 
 import re
 from collections.abc import Iterable
@@ -60,8 +60,8 @@ def consolidate_team_sheets(
 
     Only those sheets are opened. They may have Windows or Unix line ends, even mixed, and a byte
     order mark. Rows are numbered by folder and line, and the snapshot takes the date of the newest
-    sheet. A rerun replaces the snapshot of that date. Malformed records are left out; they and those
-    with an unreadable value are quarantined, and folders without a dated sheet are reported.
+    sheet. A rerun replaces the snapshot of that date. Malformed records are left out; they and
+    those with an unreadable value are quarantined, and folders without a dated sheet are reported.
     """
     store, sheets = Store(spark, out_dir), newest_sheets(spark, landing_dir)
     paths = [path for path in sheets.values() if path]
@@ -72,7 +72,9 @@ def consolidate_team_sheets(
         "row_no", F.lit(day).cast("date").alias("snapshot_date"), *_PLACE, "status", *FINDING_FIELDS
     )
     faulty = parsed.where("status != 'ok'").select(*_PLACE, "status", "csv_text")
-    without = literal_table(spark, [(name,) for name in sheets if not sheets[name]], "folder string")
+    without = literal_table(
+        spark, [(name,) for name in sheets if not sheets[name]], "folder string"
+    )
     run_together(
         spark,
         lambda: replace_snapshots(store.root, "manual_results", rows, [day]),

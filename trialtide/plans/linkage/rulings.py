@@ -119,9 +119,9 @@ def apply_duplicate_rulings(
 ) -> DataFrame:
     """Group duplicates under hand rulings, and store the database that follows from that.
 
-    The rulings come as a table, as CSV sheets in `rulings_dir`, or both. Links of shared numbers are
-    followed over any number of hops, those of preferred trials first, except where one would unite
-    two trials that were ruled apart. Every analysis can read `out_dir` afterwards.
+    The rulings come as a table, as CSV sheets in `rulings_dir`, or both. Links of shared numbers
+    are followed over any number of hops, those of preferred trials first, except where one would
+    unite two trials that were ruled apart. Every analysis can read `out_dir` afterwards.
 
     Refused links and rulings that could not be followed are reported; with `strict` the latter stop
     the run before anything is stored. The groups of two or more are exported for the next review.

@@ -58,7 +58,9 @@ def disagreements(records: DataFrame, studies: DataFrame) -> DataFrame:
     return stated.where(is_disputed).dropna(subset="value").drop("conflicts")
 
 
-def merge_study_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_study_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store one record per study, the gaps in its preferred record filled from the others.
 
     A study is all trials that shared numbers connect. `conflicts` names the fields on which they

@@ -130,8 +130,8 @@ class SimilarRecords(NamedTuple):
 
         described = self.members.withColumn("a", F.struct("doc", *_SCORED_FIELDS))
         chain = OrderedGroups.of(described, "form", ["enrollment", "original", "doc"])
-        neighbours = chain.previous("a", "b").frame().dropna(subset="b")
-        within = neighbours.withColumn("score", F.lit(1.0)).withColumn("score", _record_similarity())
+        neighbours = chain.previous("a", "b").frame().withColumn("score", F.lit(1.0))
+        within = neighbours.dropna(subset="b").withColumn("score", _record_similarity())
         pairs = within.selectExpr(*_in_order("a.doc", "b.doc"))
         pairs = pairs.union(best.selectExpr(*_in_order("doc", "other"))).distinct()
         return materialize(pairs).where(F.col("score") >= self.min_score)

@@ -28,7 +28,7 @@ NUMBER_PATTERNS = {
 
 
 def fits_pattern(number: Column, prefix: Column, patterns: Mapping[str, str]) -> Column:
-    """Whether all of the number after its prefix matches the first pattern given for that prefix."""
+    """Whether the whole rest of the number matches the first pattern given for its prefix."""
     rest = F.substr(number, F.length(prefix) + 1)
     verdicts = (
         F.when(prefix.rlike(rf"(?s)\A(?:{prefixes})\z"), rest.rlike(rf"\A(?:{pattern})\z"))

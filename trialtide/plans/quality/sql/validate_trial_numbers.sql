@@ -1,6 +1,8 @@
 WITH numbers AS (
     SELECT trn, count(id) AS n_trials
-    FROM (SELECT trn, id FROM clean_registrations UNION SELECT trn, NULL FROM trial_number_inventory)
+    FROM (
+        SELECT trn, id FROM clean_registrations UNION SELECT trn, NULL FROM trial_number_inventory
+    )
     GROUP BY trn
 ),
 prefixed AS (

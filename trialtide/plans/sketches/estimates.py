@@ -42,7 +42,7 @@ def publication_sketches(results: DataFrame) -> DataFrame:
 
 
 def _without_copies(sketches: DataFrame) -> DataFrame:
-    """Of folders with the same rows of a snapshot, one. The others must hold separate parts of it."""
+    """One of any folders with the same rows of a snapshot. Others must hold separate parts."""
     part = ["snapshot_date", "folder"]
     parts = sketches.dropna(subset="n_rows").groupBy(part).agg(
         F.min("first_row").alias("first_row"),

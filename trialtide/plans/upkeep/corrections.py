@@ -59,6 +59,7 @@ def apply_completion_corrections(
         require_none(refused, "Some completion corrections cannot be applied")
     store.quarantine("completion_corrections", refused)
     # A trial that an earlier run corrected is looked at again, since its outcome may lapse.
-    concerned = dates.where("outcome != 'untouched'").select("trialid").union(vetted.select("trialid"))
-    table.merge(concerned.distinct(), lambda stored, _: apply_corrections(stored, vetted))
+    corrected = dates.where("outcome != 'untouched'").select("trialid")
+    concerned = corrected.union(vetted.select("trialid")).distinct()
+    table.merge(concerned, lambda stored, _: apply_corrections(stored, vetted))
     return table.read()

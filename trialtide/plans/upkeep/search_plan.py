@@ -37,16 +37,21 @@ def rescreen(trials: DataFrame, scrapes: DataFrame, cutoff: date, protocol: Prot
         "potential_other_results",
     )
     original = trials.withColumn("was_searched", is_true("is_searched_cutoff_1"))
-    current = lookup(original.drop(*in_force.columns), in_force, {"trial_id": scrape_key("trialid")})
+    current = lookup(
+        original.drop(*in_force.columns), in_force, {"trial_id": scrape_key("trialid")}
+    )
     flagged = eligibility_flags(current, replace(protocol, completed_by=cutoff - timedelta(days=1)))
     approved = F.expr("is_clinical_trial_manual AND is_covid_manual AND is_not_withdrawn_manual")
-    return flagged.withColumn("is_due", is_true("is_searched_cutoff_1") & fill_missing(approved, True))
+    return flagged.withColumn(
+        "is_due", is_true("is_searched_cutoff_1") & fill_missing(approved, True)
+    )
 
 
 def search_actions(rescreened: DataFrame, results: DataFrame) -> DataFrame:
-    """What to do about each trial that is due or was searched, given its full results of any date."""
+    """What to do about each trial that is due or was searched, given all its full results."""
     found = results.where(is_main_type()).groupBy("id").agg(
-        F.count("*").alias("n_results"), F.bool_or(F.col("pub_type") == ARTICLE).alias("has_article")
+        F.count("*").alias("n_results"),
+        F.bool_or(F.col("pub_type") == ARTICLE).alias("has_article"),
     )
     cases = ~F.col("is_due"), F.col("has_article"), F.col("n_results") > 0, F.col("was_searched")
     return rescreened.where("is_due OR was_searched").join(found, "id", "left").select(

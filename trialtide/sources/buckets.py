@@ -85,7 +85,8 @@ class BucketedTable:
         both = F.struct(*(total.alias(name) for name, total in totals.items()))
         ordinary = self.buckets.groupBy(self.key).agg(both.alias("_ordinary"))
         crowded = self._of_crowded(self.overflow).groupBy(self.key).agg(both.alias("_crowded"))
-        found = parents.join(ordinary, self.key, "left").join(F.broadcast(crowded), self.key, "left")
+        found = parents.join(ordinary, self.key, "left")
+        found = found.join(F.broadcast(crowded), self.key, "left")
         either = F.coalesce("_ordinary", "_crowded")
         return found.select(*parents.columns, *(either[name].alias(name) for name in totals))
 
@@ -125,9 +126,10 @@ def save_bucketed(
     )
 
     def write(path: str) -> dict:
-        writer = watched.drop("_salt", "_place").write.option(_AS_PATTERN, False).partitionBy(_LAYOUT)
+        writer = watched.drop("_salt", "_place").write.option(_AS_PATTERN, False)
+        writer = writer.partitionBy(_LAYOUT).bucketBy(n_buckets, key).sortBy(key)
         with _catalog_entry(spark) as entry:
-            writer.bucketBy(n_buckets, key).sortBy(key).saveAsTable(entry, "parquet", path=path)
+            writer.saveAsTable(entry, "parquet", path=path)
         files.make_folder(spark, f"{path}/{_LAYOUT}=buckets")
         if unique and counts.get["n_keys"] != counts.get["n_rows"]:
             raise DataQualityError(f"{name} has null or repeated values of {key}: {counts.get}")

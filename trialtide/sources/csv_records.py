@@ -27,8 +27,8 @@ def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False
     """Every record's `path`, first `line_no` from 1, `n_lines` and unparsed `csv_text`.
 
     A file whose header ends in CRLF was saved on Windows. Every CRLF in it counts as a line feed,
-    also inside quotes, so it gives the same records as its Unix twin. With `crlf` that holds for all
-    files, which suits those with mixed line ends. A byte order mark is no data.
+    also inside quotes, so it gives the same records as its Unix twin. With `crlf` that holds for
+    all files, which suits those with mixed line ends. A byte order mark is no data.
     """
     # Spark gives the path as a URI, in which a plus sign is no space.
     read = materialize(

@@ -33,10 +33,11 @@ class RangeTable:
 
     def __init__(self, store: Store, name: str, schema: StructType | str, keys: Names) -> None:
         self._store, self._name, self._keys = store, name, as_names(keys)
-        self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = struct.toNullable()
 
     def manifest(self, version: Version | None = None) -> list[dict]:
-        """The `path`, `low`, `high` and `n_rows` of each file, by default of the current version."""
+        """Each file's `path`, `low`, `high` and `n_rows`, by default in the current version."""
         versions = [version] if version else self._store.versions(self._name)
         return self._store.facts(versions[-1])["files"] if versions else []
 

@@ -119,7 +119,9 @@ class RawTables:
         reader = self.spark.readStream.schema(ddl(RAW_SCHEMAS[name]))
         reader = reader.options(**options, **self._listing_options(name))
         # The file source takes a single file only if it is named by a pattern.
-        return self._declared(name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}"))
+        return self._declared(
+            name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        )
 
     def _stored_types(self, name: str) -> dict[str, str]:
         """The columns in a table's files; of a partitioned sheet, those of its newest snapshot."""
