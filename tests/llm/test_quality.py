@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, prose, write_tables
 from tests.support import assert_rows, raw_rows
 from trialtide.llm import jobs
-from trialtide.llm.boosted_trees import fit_forest
+from trialtide.llm.boosted_trees import Boosting, fit_forest
 from trialtide.llm.quality import document_statistics, fit_quality_model, quality_score
 
 
@@ -27,6 +27,21 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
         assert forest.probabilities(row[None])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_histograms_find_the_split_that_trying_every_cut_finds(seed):
+    random = np.random.default_rng(seed)
+    matrix, labels = random.integers(30, size=(200, 4)).astype(float), random.random(200) < 0.4
+    expected = (labels.sum() + 1) / (len(labels) + 2)
+
+    def fit(own):
+        return (expected - own).sum() ** 2 / (len(own) * expected * (1 - expected) + 1)
+
+    sides = [column <= value for column in matrix.T for value in set(column)]
+    best = max(sides, key=lambda is_left: fit(labels[is_left]) + fit(labels[~is_left]))
+    stump = fit_forest(matrix, labels.astype(float), Boosting(n_trees=1, depth=1))
+    assert np.array_equal(matrix[:, stump.features[1]] <= stump.thresholds[1], best)
+
+
 def test_statistics_of_a_known_text():
     statistics = document_statistics(pa.array(["Go go go go\n#12345", None, ""]))
     expected = {

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -27,6 +29,19 @@ def test_anchors_are_the_runs_whose_lowest_substring_is_at_an_edge(texts, s, rea
             assert hash_of.setdefault(text[start:][: s + reach], own) == own
 
 
+@settings(max_examples=200)
+@given(st.lists(st.text("ab😀", min_size=7, max_size=60), min_size=2, max_size=2))
+def test_likeness_is_the_jaccard_similarity_of_the_anchored_runs(texts):
+    scheme = Syncmers(5, 2)
+    prints = fingerprint_texts(pa.array(texts), scheme).to_pylist()
+    one, other = (
+        Counter(text[start:][:5] for start in syncmers.read_fingerprint(packed)[2])
+        for text, packed in zip(texts, prints)
+    )
+    expected = (one & other).total() / (one | other).total()
+    assert syncmers.match_pair(*prints, scheme)["likeness"] == expected
+
+
 def test_a_moved_passage_is_located_in_both_texts():
     passage = prose(1, 100, "cc")
     one, other = prose(2, 50) + passage + prose(3, 20), prose(4, 7, "bb") + passage

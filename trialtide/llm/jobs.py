@@ -121,7 +121,10 @@ def quality_model(docs: DataFrame, data_dir: str) -> Forest:
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be good, and whether its label was `held_out` of the fit."""
+    """How likely each document is to be good, and whether its label was `held_out` of the fit.
+
+    A score of exactly `MIN_QUALITY` counts as good.
+    """
     docs = read_table(spark, data_dir, "documents")
     score = quality.quality_score("text", quality_model(docs, data_dir))
     scored = docs.select("doc_id", _in_fold(1, 3).alias("held_out"), score.alias("score"))

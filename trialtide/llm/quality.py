@@ -99,7 +99,8 @@ def quality_score(text: Column | str, model: Forest) -> Column:
     """The probability, never null, that a text is good. It needs no shuffle.
 
     A null text scores as the empty one does, a long text is measured whole, and equal texts score
-    alike. The model has a fixed size and travels with the tasks.
+    alike. The model has a fixed size and travels with the tasks. As a column it clashes with no
+    other, and no rows give no scores.
     """
     return text_function(
         lambda texts: pa.array(model.probabilities(_feature_matrix(texts))), "double"

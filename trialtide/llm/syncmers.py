@@ -41,7 +41,8 @@ def fingerprint(text: Column | str, scheme: Syncmers = Syncmers()) -> Column:
 
     Each entry is a little-endian 64-bit number, with an anchor's hash in the high half. A text too
     short to hold an anchor is its own single anchor. Null counts as empty, a long text is used
-    whole, and equal texts have equal fingerprints. A substring that ties for lowest counts.
+    whole, and equal texts have equal fingerprints. A substring that ties for lowest counts. No
+    rows give no fingerprints.
     """
     return text_function(partial(fingerprint_texts, scheme=scheme), "binary", _SLICE_BYTES)(text)
 

@@ -107,7 +107,7 @@ def judge_urls(
     The host is all between the first `://` and the next `/`, `?` or `#`. A URL that is null, empty
     or has no `://` has an empty host and path. A URL that no rule fits gets `default`. Every row
     is kept, repeated or not, and URLs may have any length. `Rule.precedence` settles ties. The new
-    columns replace any of the same names.
+    columns replace any of the same names, and no rows give no rows.
     """
     prepare_workers(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(trie)
