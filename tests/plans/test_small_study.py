@@ -220,6 +220,27 @@ EXPECTED = {
     "completion_excluded_registrations": ("id trn", [(T6, "NCT6")]),
     "registry_speed_ranking": ("*", [("NCT", 1, 1, None, 1)]),
     "latest_trial_results": ("id row_no", [(T1, 18), (T2, 19), (T3, 12), (T6, 20)]),
+    "route_combinations": (
+        "combination n_routes n_trials display_order",
+        [("Preprint + Journal Article + Registry Results", 3, 1, 1)],
+    ),
+    "early_publication_counts": (
+        "route n_published n_negative pct_negative",
+        [("any", 1, 1, 100.0), ("preprint", 1, 1, 100.0), ("article", 1, 0, 0.0)]
+        + [("summary", 1, 0, 0.0)],
+    ),
+    "delayed_entry_curves": (
+        "route time n_risk survival",
+        [(route, time, 2, 1.0) for route in ("any", "preprint") for time in (0, 106)]
+        + [("article", 0, 3, 1.0), ("article", 36, 3, 2 / 3), ("article", 106, 2, 2 / 3)]
+        + [("summary", 0, 3, 1.0), ("summary", 57, 3, 2 / 3), ("summary", 106, 2, 2 / 3)],
+    ),
+    "registration_directory": (
+        "trn id n_registrations n_results",
+        [("NCT3", T3, 2, 6), ("DRKS1", T3, 2, 6), ("ISRCTN2", T2, 1, 1), ("DRKS4", T1, 1, 1)]
+        + [("NCT5", T5, 1, 1), ("NCT6", T6, 1, 1)],
+    ),
+    "searcher_agreement": ("searcher n_pairs n_agree kappa", [("a", 1, 0, 0.0), ("b", 1, 0, 0.0)]),
     "reconcile_searches": (
         "*",
         [(T1, "DRKS1", 0, 0, 1, "unsearched"), (T2, "ISRCTN2", 1, 0, 1, "overlooked")]

@@ -4,9 +4,13 @@ from datetime import date, datetime
 
 from tests.plans.test_small_study import T1, T2, T3, T4, T5, T6, day, finding
 from tests.support import assert_rows, read_export, write_raw
+from trialtide.plans.analysis.searches import search_period
+from trialtide.plans.linkage.publications import publication_clusters
 from trialtide.plans.linkage.study_records import merge_study_records
 from trialtide.plans.quality.number_faults import match_mistyped_numbers, validate_trial_numbers
+from trialtide.plans.upkeep.reviews import snapshot_changes
 from trialtide.plans.upkeep.search_plan import plan_next_search_round
+from trialtide.plans.upkeep.status_history import registry_status_history
 from trialtide.protocol import ARTICLE, PREPRINT
 
 PREFIXES = [
@@ -128,3 +132,59 @@ def test_each_trial_gets_the_action_that_its_last_scrape_calls_for(spark, tmp_pa
     assert {row.n_trials for row in store.load("reports/search_actions").collect()} == {1}
     later = plan_next_search_round(spark, data_dir, cutoff=date(2020, 10, 2))
     assert_rows(later.where("action = 'first_search'").select("id"), [(T5,), (T6,)])
+
+
+def test_only_finished_searches_set_the_period(spark, tmp_path):
+    lines = [
+        *["StartDate,End Date,Progress,Finished"] * 3,
+        "2020-10-02 09:00:00,2020-10-03 10:00:00,100,TRUE",
+        "never,2020-11-05 23:59:59,100,true",
+        "2020-01-01 00:00:00,2021-01-01 00:00:00,99,true",
+    ]
+    form = [{"file_name": "f", "record_no": n, "csv_text": text} for n, text in enumerate(lines, 1)]
+    start, end = datetime(2020, 10, 2, 9), datetime(2020, 11, 5, 23, 59, 59)
+    assert_rows(
+        search_period(spark, write_raw(tmp_path, survey_csv_records=form)),
+        [(2, start, end, start.date(), end.date())],
+    )
+
+
+def test_entries_are_one_publication_through_a_chain_of_identifiers(spark, tmp_path):
+    manual = records({"doi": "10/A"}, {"cord_id": "c"}, {"cord_id": "7"}, snapshot_date=day(5, 1))
+    verified = [{"doi": " 10/a", "pmid": 7}, {"pmid": 7, "cord_id": "c"}]
+    data_dir = write_raw(
+        tmp_path,
+        manual_results=manual,
+        verified_results=records(*verified, snapshot_date=day(5, 1)),
+    )
+    chain = [(origin, no, "manual:0", 4) for origin in ("manual", "verified") for no in (0, 1)]
+    assert_rows(publication_clusters(spark, data_dir), [*chain, ("manual", 2, "manual:2", 1)])
+
+
+def test_a_snapshot_adds_removes_and_corrects_reviews(spark, tmp_path):
+    entries = [(5, "A", True), (5, "B", True), (6, "A", None), (6, "A", True), (6, "C", True)]
+    reviews = (
+        {"snapshot_date": day(month, 1), "trialid": trial, "covid": covid}
+        for month, trial, covid in entries
+    )
+    assert_rows(
+        snapshot_changes(spark, write_raw(tmp_path, manual_trials=records(*reviews))),
+        [
+            (day(6, 1), "A", "covid", "changed", "TRUE", None),
+            (day(6, 1), "B", "trialid", "removed", "B", None),
+            (day(6, 1), "C", "trialid", "added", None, "C"),
+        ],
+    )
+
+
+def test_a_completion_date_that_slips_and_returns_gives_three_versions(spark, tmp_path):
+    scrapes = [
+        {"scrape_no": -no, "trial_id": "A", "scraped_at": datetime(2020, 7, no)}
+        | {"relevant_comp_date": day(9, end)}
+        for no, end in enumerate([1, 1, 11, 1], 1)
+    ]
+    history = registry_status_history(spark, write_raw(tmp_path, registry_scrapes=scrapes * 2))
+    assert_rows(
+        history["version", "valid_to", "n_scrapes", "slip_days"],
+        [(1, datetime(2020, 7, 3), 2, None), (2, datetime(2020, 7, 4), 1, 10), (3, None, 1, -10)],
+    )
