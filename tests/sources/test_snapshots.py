@@ -38,8 +38,10 @@ def test_an_import_is_partitioned_and_only_its_newest_snapshot_is_opened(spark,
     assert raw.as_of(date(2020, 4, 30)).latest(SHEET).isEmpty()
     assert_rows(raw.read_files(SHEET, raw.files(SHEET)).select("snapshot_date"), [(MAY,), (JUNE,)])
 
+    label = raw.fingerprint(SHEET)
     spoil_older_snapshots(raw_dir, SHEET)
     raw = RawTables(spark, raw_dir)
+    assert raw.fingerprint(SHEET) == label
     raw.check_schemas(SHEET)
     assert raw.snapshot_days(SHEET) == sorted(raw.snapshot_digests(SHEET)) == [MAY, JUNE]
     assert_rows(raw.latest(SHEET)["snapshot_date", "trialid"], [(JUNE, str(JUNE))])

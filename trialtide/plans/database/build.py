@@ -93,8 +93,11 @@ class Build:
 
     def widen(self) -> None:
         """Store the flat sheet of all trials with a result."""
-        reporting = [self.tables[f"deduplicate_{name}"] for name in REPORTING_TABLES]
-        self._run(trials_with_results_wide=lambda: wide_sheet(*reporting))
+        trials, registrations, results = (
+            self._stages.by_id(f"deduplicate_{name}", self.label).keyed_rows
+            for name in REPORTING_TABLES
+        )
+        self._run(trials_with_results_wide=lambda: wide_sheet(trials, registrations, results))
 
     def export(self) -> None:
         """Write the CSV exports that are not finished yet."""

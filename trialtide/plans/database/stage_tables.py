@@ -1,6 +1,7 @@
 """How the stages of the database are stored. Each is counted while it is written."""
 
 from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ class StageTables:
 
     def __init__(self, store: Store) -> None:
         self._store = store
+        self._open = cache(partial(BucketedTable.open, store))
 
     def ensure(self, stage: str, label: str, plan: Callable[[], DataFrame]) -> DataFrame:
         """The stage's rows under the label, which are stored first if there are none."""
@@ -60,7 +62,7 @@ class StageTables:
 
     def by_id(self, stage: str, label: str) -> BucketedTable:
         """A bucketed stage."""
-        return BucketedTable.open(self._store, self._store.current(stage, label))
+        return self._open(self._store.current(stage, label))
 
     def finish(self, labels: Mapping[str, str], label: str) -> DataFrame:
         """Store the rows and trials of the given stages, from their counts and without a scan.

@@ -30,7 +30,7 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._tables: dict[str | tuple[str, date | None], DataFrame] = {}
+        self._tables: dict[str | tuple, DataFrame] = {}
         self._layouts: dict[str, dict[date | None, list[str]]] = {}
         self._last_day = date.max
 
@@ -98,19 +98,24 @@ class RawTables:
         digests = files.dropna().distinct().groupBy(SNAPSHOT_DATE).agg(F.hex(F.bit_xor("file")))
         return dict(digests.collect())
 
+    def _newest(self, name: str) -> list[str]:
+        """The folders of a partitioned sheet's newest snapshot; none for any other table."""
+        days = self.snapshot_days(name) if self._partitions(name) else []
+        return self._partitions(name)[days[-1]] if days else []
+
     def latest(self, name: str) -> DataFrame:
         """The rows of a hand-kept sheet's newest snapshot.
 
         A partitioned sheet's is found by its folder name. Any other sheet's dates are scanned for
         it, and the date filter then reaches the scan of the other columns.
         """
-        if not (partitions := self._partitions(name)):
+        if not self._partitions(name):
             sheet, day = self.read(name), F.col(SNAPSHOT_DATE)
             return sheet.where(day == sheet.where(day <= self._last_day).agg(F.max(day)).scalar())
-        newest = max(self.snapshot_days(name), default=None)
-        if (name, newest) not in self._tables:
-            self._tables[name, newest] = self.read_files(name, partitions[newest] if newest else [])
-        return self._tables[name, newest]
+        folders = tuple(self._newest(name))
+        if (name, folders) not in self._tables:
+            self._tables[name, folders] = self.read_files(name, folders)
+        return self._tables[name, folders]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving files."""
@@ -125,8 +130,7 @@ class RawTables:
 
     def _stored_types(self, name: str) -> dict[str, str]:
         """The columns in a table's files; of a partitioned sheet, those of its newest snapshot."""
-        if partitions := self._partitions(name):
-            folders = partitions[max(partitions, key=lambda day: day or date.min)]
+        if folders := self._newest(name):
             stored = self.spark.read.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
             return dict(stored.dtypes) | {SNAPSHOT_DATE: "date"}
         if not self.read(name).inputFiles():
@@ -147,8 +151,12 @@ class RawTables:
             raise SchemaError("; ".join(problems))
 
     def fingerprint(self, *names: str, settings: object = None) -> str:
-        """A label that changes with the settings and with any file of the tables."""
+        """A label that changes with the settings and with any file of the tables.
+
+        Of a partitioned sheet only the newest snapshot counts, so a late older one changes nothing.
+        """
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reduce(DataFrame.union, (reader.load(self._path(name)) for name in names))
+        paths = ([*map(escape_glob, self._newest(name))] or self._path(name) for name in names)
+        listing = reduce(DataFrame.union, map(reader.load, paths))
         digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
         return short_label(digest, settings)
