@@ -52,7 +52,7 @@ def test_quartiles_are_exact_when_a_group_spans_tasks(table, tiny_tasks):
 
 def test_summary_table_has_its_zero_cells(table):
     df = table([("in", 4.0, "a"), ("in", None, None)], "arm string, size double, kind string")
-    cells = summary_table(df, "arm", ["in", "out"], "size", "kind")
+    cells = summary_table(df, "arm", ["in", "out"], "size", [Category("kind")])
     assert_rows(
         cells.select("stratum", "level", "n", "pct", "median"),
         [

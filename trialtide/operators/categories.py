@@ -46,17 +46,31 @@ def lump_rare(df: DataFrame, categories: Sequence[Category]) -> DataFrame:
     return lumped
 
 
+def lump_counts(counts: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """`lump_rare` on rows of `variable`, `level` and its `count`, summing any other columns too."""
+    lumps = (
+        F.when((F.col("variable") == c.column) & (F.col("count") < c.min_count), c.other)
+        for c in categories
+    )
+    sums = (F.sum(name).alias(name) for name in counts.drop("variable", "level").columns)
+    return counts.groupBy("variable", F.coalesce(*lumps, "level").alias("level")).agg(*sums)
+
+
 def order_levels(df: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """`variable, level, level_order` for the non-null levels of the categories, numbered from 1."""
     levels = pivot_longer(df, [], [c.column for c in categories], "variable", "level")
     counts = materialize(levels.groupBy("variable", "level").count())
+    return with_level_order(counts, categories).drop("count")
+
+
+def with_level_order(counts: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """Add `level_order` to a stored table of `variable`, `level` and `count`."""
     pins = constant({c.column: c.pins() for c in categories}, "map<string, map<string, int>>")
     pin = fill_missing(F.try_element_at(F.try_element_at(pins, "variable"), "level"), 0)
     by_frequency = is_in("variable", (c.column for c in categories if c.by_frequency))
     order = [pin, F.when(by_frequency, F.col("count")).desc(), "level"]
-    return number_within(counts, "variable", order, "level_order").select(
-        "variable", "level", F.col("level_order").cast("int")
-    )
+    numbered = number_within(counts, "variable", order, "level_order")
+    return numbered.withColumn("level_order", F.col("level_order").cast("int"))
 
 
 def order_levels_by(df: DataFrame, column: str, metric: str) -> DataFrame:

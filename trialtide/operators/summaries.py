@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import ColumnOrName, Names, as_names
-from trialtide.operators.joins import add_group_stats, complete, lookup
+from trialtide.operators.categories import Category, lump_counts, with_level_order
+from trialtide.operators.joins import complete, lookup
 from trialtide.operators.ranking import OrderedGroups
-from trialtide.operators.reshape import pivot_longer
+from trialtide.operators.reshape import pivot_longer, stack
+from trialtide.session import run_together
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 
@@ -49,18 +51,29 @@ def quartile_summary(df: DataFrame, column: str, by: Names) -> DataFrame:
     return lookup(ranked, sizes, by, null_matches=True).groupBy(*by, "n").agg(*quartiles)
 
 
-def level_summary(df: DataFrame, by: str, strata: Sequence[str], variables: Names) -> DataFrame:
-    """Count `n` and column percentage `pct` of every non-null level, per stratum and overall."""
-    counts = {stratum: F.count_if(F.col(by) == stratum) for stratum in strata}
-    counts[OVERALL] = F.count("*")
+def level_summary(
+    df: DataFrame, by: str, strata: Sequence[str], categories: Sequence[Category]
+) -> DataFrame:
+    """Count `n` and column percentage `pct` of every non-null level, per stratum and overall.
+
+    The rows are scanned once. Lumping and `level_order` are worked out on their counts.
+    """
+    counted = {f"n_{no}": stratum for no, stratum in enumerate(strata)}
+    levels = pivot_longer(df, by, [category.column for category in categories], "variable", "level")
+    counts = levels.groupBy("variable", "level").agg(
+        F.count("*").alias("count"),
+        *(F.count_if(F.col(by) == stratum).alias(name) for name, stratum in counted.items()),
+    )
+    counts, counted = materialize(lump_counts(counts, categories)), counted | {"count": OVERALL}
+    totals = counts.groupBy("variable").agg(*(F.sum(name).alias(f"all_{name}") for name in counted))
     cells = (
-        pivot_longer(df, by, variables, "variable", "level")
-        .groupBy("variable", "level")
-        .agg(F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).alias("cells"))
-        .select("variable", "level", F.explode("cells").alias("stratum", "n"))
+        {
+            "stratum": stratum, "n": F.col(name), "pct": F.expr(f"try_divide({name} * 100, all_{name})")
+        }
+        for name, stratum in counted.items()
     )
-    cells = add_group_stats(cells, ["stratum", "variable"], F.sum("n").alias("_total"))
-    return cells.withColumn("pct", F.try_divide(F.col("n") * 100, "_total")).drop("_total")
+    ordered = lookup(with_level_order(counts, categories), totals, "variable")
+    return stack(ordered, cells, keep=["variable", "level", "level_order"])
 
 
 def numeric_summary(df: DataFrame, by: str, strata: Sequence[str], variables: Names) -> DataFrame:
@@ -74,8 +87,13 @@ def numeric_summary(df: DataFrame, by: str, strata: Sequence[str], variables: Na
 
 
 def summary_table(
-    df: DataFrame, by: str, strata: Sequence[str], numeric: Names, categorical: Names
+    df: DataFrame, by: str, strata: Sequence[str], numeric: Names, categories: Sequence[Category]
 ) -> DataFrame:
     """A study's "table 1" in long form, zero cells included. Numbers have the one level 'all'."""
-    numbers = numeric_summary(df, by, strata, numeric).withColumn("level", F.lit("all"))
-    return level_summary(df, by, strata, categorical).unionByName(numbers, allowMissingColumns=True)
+    levels, numbers = run_together(
+        df.sparkSession,
+        lambda: level_summary(df, by, strata, categories),
+        lambda: numeric_summary(df, by, strata, numeric),
+    )
+    numbers = numbers.selectExpr("*", "'all' AS level", "1 AS level_order")
+    return levels.unionByName(numbers, allowMissingColumns=True)

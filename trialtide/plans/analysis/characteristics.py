@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.functions.logic import fill_missing, if_else
+from trialtide.functions.logic import if_else
 from trialtide.functions.text import collapse_multivalued
 from trialtide.operators.categories import Category, lump_rare, order_levels
 from trialtide.operators.joins import lookup
@@ -11,7 +11,6 @@ from trialtide.operators.reshape import pivot_wider
 from trialtide.operators.summaries import OVERALL, summary_table
 from trialtide.plans.analysis.study import Study
 from trialtide.protocol import DEFAULT_PROTOCOL, NO_COUNTRY, Protocol
-from trialtide.session import run_together
 from trialtide.sources.scratch import materialize
 
 CROSS_REGISTERED = "Cross-registered"
@@ -48,37 +47,26 @@ def categories(protocol: Protocol) -> list[Category]:
 
 def with_categories(study: Study, trials: DataFrame, *keep: str) -> DataFrame:
     """Reduce one row per cohort trial to its id, its three categories and the kept columns."""
+    return lump_rare(_described(study, trials, *keep), categories(study.protocol))
+
+
+def _described(study: Study, trials: DataFrame, *keep: str) -> DataFrame:
     registries = study.database.registrations.groupBy("id").agg(
         F.when(F.count("*") > 1, CROSS_REGISTERED).otherwise(F.max("registry")).alias("registry")
     )
     grouped = trials.join(registries, "id", "left").select(
         "id", "phase", "registry", country_group().alias("countries"), *keep
     )
-    return lump_rare(materialize(grouped), categories(study.protocol))
+    return materialize(grouped)
 
 
 def characteristics_table(study: Study) -> DataFrame:
     """Enrollment quartiles and the counts of each category's levels, per stratum."""
     stratified = study.outcomes.withColumn("reported", if_else("has_results", *STRATA))
-    trials = with_categories(study, stratified, "reported", "target_enrollment")
+    trials = _described(study, stratified, "reported", "target_enrollment")
     shown = categories(study.protocol)
-    cells, order = run_together(
-        trials.sparkSession,
-        lambda: summary_table(
-            trials, "reported", STRATA, "target_enrollment", [category.column for category in shown]
-        ),
-        lambda: order_levels(trials, shown),
-    )
-    return cells.join(order, ["variable", "level"], "left").select(
-        "stratum",
-        "variable",
-        "level",
-        fill_missing("level_order", 1).alias("level_order"),
-        "n",
-        "pct",
-        "q1",
-        "median",
-        "q3",
+    return summary_table(trials, "reported", STRATA, "target_enrollment", shown).selectExpr(
+        "stratum", "variable", "level", "level_order", "n", "pct", "q1", "median", "q3"
     )
 
 

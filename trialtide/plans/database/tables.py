@@ -109,9 +109,14 @@ class DerivedDatabase:
     @cached_property
     def reviewed(self) -> DataFrame:
         """The trials as far as the export and the hand review describe them."""
-        export, reviews = self.raw.read("ictrp_trials"), self.raw.latest("manual_trials")
-        reviewed = reviewed_trials(export, self.ids if self._with_ids else None, reviews)
-        return with_preference(reviewed, self.registries)
+        export = self.raw.read("ictrp_trials")
+        ids, reviews, registries = run_together(
+            self.raw.spark,
+            lambda: self.ids if self._with_ids else None,
+            lambda: self.raw.latest("manual_trials"),
+            lambda: self.registries,
+        )
+        return with_preference(reviewed_trials(export, ids, reviews), registries)
 
     @cached_property
     def cleaned_trials(self) -> DataFrame:
