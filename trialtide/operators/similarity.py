@@ -30,6 +30,11 @@ def with_forms(texts: DataFrame) -> DataFrame:
     return materialize(rows).where("size(words) > 0")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle narrow rows that are costly to process. Spark would merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _profiles(rows: DataFrame) -> DataFrame:
     """Each form's weighted `words`, heaviest first, their `total`, and the sides it is on."""
     sides = [F.max(side).alias(side) for side in ("is_query", "is_candidate")]
@@ -37,7 +42,7 @@ def _profiles(rows: DataFrame) -> DataFrame:
     uses = forms.withColumn("word", F.explode("words")).drop("words")
     rarity = F.log1p(rows.select("form").distinct().count() / F.count("*"))
     weighed = add_group_stats(uses, "word", F.ceil(rarity * rarity * _WEIGHT_UNITS).alias("weight"))
-    return weighed.groupBy("form", "is_query", "is_candidate").agg(
+    return _spread(weighed, "form").groupBy("form", "is_query", "is_candidate").agg(
         F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("words"),
         F.sum("weight").cast("double").alias("total"),
     )
@@ -92,6 +97,7 @@ def similar_forms(queries: DataFrame, candidates: DataFrame, min_score: float) -
         tiled_join(asked, offered, ["word", "is_early"])
         .where(F.expr("least(rest, match_rest) / sqrt(total * match_total)") >= bound)
         .select("form", "match")
+        .transform(_spread, "form", "match")
         .distinct()
     )
     for side, key in (("one", "form"), ("other", "match")):
