@@ -1,15 +1,20 @@
 """A database that is updated review by review equals one that is built afresh."""
 
+from collections import Counter, defaultdict
 from datetime import date
 
-from tests.support import assert_rows, model_rows, write_raw
+from tests.support import assert_rows, model_rows, raw_rows, write_raw
+from trialtide.plans.database.build import INPUTS
 from trialtide.plans.database.refresh import NUMBER_INDEX, refresh_study_database
+from trialtide.sources.raw import SHEETS
 
 MAY, JUNE = date(2020, 5, 1), date(2020, 6, 1)
 MODELS = {
     NUMBER_INDEX: "clean_registrations",
     **{
-        f"deduplicate_{name}": f"deduplicate_{name}" for name in ("trials", "registrations", "results")
+        f"deduplicate_{name}": f"deduplicate_{name}" for name in (
+            "trials", "registrations", "results"
+        )
     },
 }
 
@@ -21,9 +26,28 @@ def assert_as_freshly_built(store, data_dir):
         assert_rows(stored.select(columns), [[row[own] for own in columns] for row in expected])
 
 
-def test_snapshots_that_differ_almost_everywhere(spark, awkward_dir, store):
-    refresh_study_database(spark, awkward_dir, store.root)
-    assert len(store.versions(NUMBER_INDEX)) >= 3
+def fresh_states(data_dir):
+    cohort = {row["id"] for row in model_rows(data_dir, "analysis_cohort")}
+    numbers = Counter(row["id"] for row in model_rows(data_dir, "deduplicate_registrations"))
+    published = defaultdict(list)
+    for row in model_rows(data_dir, "included_results"):
+        published[row["id"]].append(row["date_publication"])
+    for row in model_rows(data_dir, "deduplicate_trials"):
+        key, days = row["id"], published[row["id"]]
+        counts = numbers[key], len(days)
+        yield key, row["dupe_primary"], key in cohort, *counts, min(days, default=None)
+
+
+def test_snapshots_that_differ_almost_everywhere(spark, awkward_dir, store, tmp_path):
+    tables, before, log = {name: raw_rows(awkward_dir, name) for name in INPUTS}, set(), []
+    for day in sorted({row["snapshot_date"] for name in SHEETS for row in tables[name]}):
+        landed = {
+            name: [row for row in rows if row.get("snapshot_date", day) <= day]
+            for name, rows in tables.items()
+        }
+        states = set(fresh_states(write_raw(tmp_path / str(day), **landed)))
+        log, before = log + [(key, day, *state) for key, *state in states - before], states
+    assert_rows(refresh_study_database(spark, awkward_dir, store.root), log)
     assert_as_freshly_built(store, awkward_dir)
 
 

@@ -39,7 +39,9 @@ def test_the_newest_sheets_become_one_snapshot_that_a_rerun_replaces(spark, tmp_
     assert_rows(
         store.load("quarantine/team_sheets"),
         [
-            ("team a", name, 4, "malformed", records[1]), ("team a", name, 5, "bad_value", records[2])
+            ("team a", name, 4, "malformed", records[1]), (
+                "team a", name, 5, "bad_value", records[2]
+            )
         ],
     )
     assert_rows(store.load("reports/folders_without_snapshot"), [("drafts",), ("empty",)])
