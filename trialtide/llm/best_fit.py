@@ -197,9 +197,9 @@ def pack_best_fit(
     `packing.assemble_sequences` does.
 
     A null or empty text is the end id alone. A text longer than a sequence is cut into pieces that
-    each fill one, after a first piece that may be shorter. Equal lengths are served in stored
-    order. Every row is packed, even if its id is null or repeated. Other columns are ignored, and
-    no rows give no pieces.
+    each fill one, after a first piece that may be shorter. Ties between equal lengths are settled
+    by where the pieces are stored. Every row is packed, even if its id is null or repeated. Other
+    columns are ignored, and no rows give no pieces.
     """
     cut = cut_pieces(docs, vocabulary, sequence_length, id_column, text_column)
     pieces = settle(cut.withColumn("key", F.monotonically_increasing_id()))
