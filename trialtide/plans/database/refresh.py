@@ -124,9 +124,9 @@ class History:
 
     def _states(self, day: date) -> DataFrame:
         return self._store.reuse(
-            "trial_states", self.label(day), lambda: trial_states(
-                self.database(day), self._protocol
-            )
+            "trial_states",
+            self.label(day),
+            lambda: trial_states(self.database(day), self._protocol),
         )
 
     def log_changes(self, before: date | None, day: date) -> Version:

@@ -23,7 +23,7 @@ from trialtide.sources.store import Store
 _PLACE = ["folder", "file_name", "line_no"]
 
 
-def newest_sheets(spark: SparkSession, landing_dir: str) -> dict[str, str | None]:
+def _newest_sheets(spark: SparkSession, landing_dir: str) -> dict[str, str | None]:
     """For each team's folder, the path of its newest dated sheet, if it has one."""
     folders = files.subfolders(spark, landing_dir)
     sheets: dict[str, str | None] = dict.fromkeys(path.rpartition("/")[2] for path in folders)
@@ -63,7 +63,7 @@ def consolidate_team_sheets(
     sheet. A rerun replaces the snapshot of that date. Malformed records are left out; they and
     those with an unreadable value are quarantined, and folders without a dated sheet are reported.
     """
-    store, sheets = Store(spark, out_dir), newest_sheets(spark, landing_dir)
+    store, sheets = Store(spark, out_dir), _newest_sheets(spark, landing_dir)
     paths = [path for path in sheets.values() if path]
     parsed = _parse_sheets(spark, paths).withColumnRenamed("record_no", "line_no")
     day = _latest_day(paths)

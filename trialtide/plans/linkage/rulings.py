@@ -128,10 +128,13 @@ def apply_duplicate_rulings(
     """
     database, store = DerivedDatabase(spark, raw_dir, protocol), Store(spark, out_dir)
     given = literal_table(spark, [], RULINGS_SCHEMA)
-    for source in (rulings, rulings_dir and scan_csv(spark, escape_glob(rulings_dir))):
-        if source is not None:
-            given = given.union(source.select(given.columns))
-    given, links = materialize(given.distinct()), ordered_links(database.numbers)
+    if rulings is not None:
+        given = given.union(rulings.select(given.columns))
+    if rulings_dir:
+        given = given.union(scan_csv(spark, escape_glob(rulings_dir)).select(given.columns))
+    given, links = run_together(
+        spark, partial(materialize, given.distinct()), lambda: ordered_links(database.numbers)
+    )
     groups = materialize(ruled_groups(database.reviewed, links, given))
     overruled = overruled_rulings(given, groups)
     if strict:
