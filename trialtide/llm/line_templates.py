@@ -12,9 +12,10 @@ uncovers a rare template whose field values a common one had made look constant.
 
 A copied document is no boilerplate. Were its lines dropped, it would vanish or leave a fragment
 that no search for duplicates can recognise. So equal texts count as one document, and so do the
-first document with a template and its near copies, which a small sketch of word shingles tells.
+first document with a template and its near copies.
 
-Texts are shuffled once to fetch the distinct lines of crowded leaves. All else works on hashes.
+Texts are fetched only for the distinct lines of crowded leaves and for possible near copies. All
+else works on hashes.
 """
 
 from dataclasses import dataclass
@@ -39,8 +40,9 @@ _UNEVEN_SPACES = ("  ", "\t", "\x0b", "\f", "\r")
 # Stands where merged lines differ, and agrees with nothing. No token holds white space.
 _MERGED = "\t"
 _SHAPE = ["leaf", "shape"]
-_SHINGLE_WORDS = 5
-_SKETCH_SIZE = 64
+# A text is compared with another by looking up this many evenly spaced runs of its bytes.
+_N_PROBES = 64
+_PROBE_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ class TemplateTree:
     line that is repeated word for word needs only `min_documents_verbatim`. It is long if it has
     `long_tokens` tokens or, as in scripts without spaces, `long_chars` code points.
 
-    Two documents are near copies from an estimated Jaccard similarity of `copy_similarity` on,
-    unless their sizes are further apart than that ratio.
+    Two documents are near copies if the estimated Jaccard similarity of their runs of about five
+    words reaches `copy_similarity`. That is asked only where the lines that one stands to lose to
+    the other are at least `copy_share` of its bytes, which bounds the comparisons per document.
     """
 
     leading_tokens: int = 2
@@ -63,6 +66,7 @@ class TemplateTree:
     long_tokens: int = 5
     long_chars: int = 30
     copy_similarity: float = 0.6
+    copy_share: float = 0.02
 
 
 def _mask_fields(text: Column) -> Column:
@@ -201,29 +205,32 @@ def _templates_of_lines(texts: DataFrame, lines: DataFrame, tree: TemplateTree)
     return templates
 
 
-def _sketches(texts: DataFrame) -> DataFrame:
-    """The lowest hashes of each distinct text's word shingles. A shorter text is one shingle."""
-    words = F.transform(F.regexp_extract_all("text", F.lit(r"\S+"), 0), lambda word: F.hash(word))
-    hashed = texts.select("version", F.explode(F.array(words)).alias("words"))
-    n_shingles = F.greatest(F.array_size("words") - _SHINGLE_WORDS + 1, F.lit(1))
-    shifted = (F.slice("words", shift + 1, n_shingles) for shift in range(_SHINGLE_WORDS))
-    shingles = F.transform(F.arrays_zip(*shifted), lambda shingle: F.hash(shingle))
-    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_SIZE)
-    return hashed.select("version", sketch.alias("sketch")).distinct()
+def _are_similar(one: Column, other: Column, jaccard: float) -> Column:
+    """Whether a text, given as bytes, is this similar to another, by the share of probes found."""
+    last_start = F.greatest(F.length(one) - _PROBE_BYTES, F.lit(0))
+
+    def is_found(probe_no: Column) -> Column:
+        start = (probe_no / (_N_PROBES - 1) * last_start).cast("int")
+        return other.contains(F.substring(one, start + 1, _PROBE_BYTES).cast("string"))
+
+    found = F.filter(F.sequence(F.lit(0), F.lit(_N_PROBES - 1)), is_found)
+    common = F.array_size(found) / _N_PROBES * F.length(one)
+    return common * (1 + jaccard) >= jaccard * (F.length(one) + F.octet_length(other))
 
 
 def _near_copies(texts: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataFrame:
     """The pairs of a `version` and a `first_version` among the uses that are near copies."""
-    sizes = "size", "first_size"
+    pair, sizes = ["version", "first_version"], ["size", "first_size"]
     close = uses.where(F.least(*sizes) >= tree.copy_similarity * F.greatest(*sizes))
-    pairs = close.where("version != first_version").select("version", "first_version").distinct()
-    sketches = settle(_sketches(texts))
-    compared = lookup(pairs, sketches.toDF("first_version", "first_sketch"), "first_version")
-    lowest = F.slice(F.sort_array(F.array_union("sketch", "first_sketch")), 1, _SKETCH_SIZE)
-    common = F.array_intersect(lowest, F.array_intersect("sketch", "first_sketch"))
-    is_copy = F.array_size(common) >= tree.copy_similarity * F.array_size(lowest)
-    copies = settle(lookup(compared, sketches, "version").where(is_copy).select(pairs.columns))
-    release(sketches)
+    shares = close.groupBy(pair).agg((F.sum("line_bytes") / F.max("size")).alias("share"))
+    pairs = settle(shares.where(f"version != first_version AND share >= {tree.copy_share}"))
+    wanted = pairs.select(F.explode(F.array(pair)).alias("version")).distinct()
+    contents = settle(lookup(texts.drop("id"), wanted, "version", "semi").distinct())
+    compared = lookup(pairs, contents.withColumn("text", F.col("text").cast("binary")), "version")
+    compared = lookup(compared, contents.toDF("first_version", "first_text"), "first_version")
+    is_copy = _are_similar(F.col("text"), F.col("first_text"), tree.copy_similarity)
+    copies = settle(compared.where(is_copy).select(pair))
+    release(pairs, contents)
     return copies
 
 
