@@ -79,6 +79,8 @@ def test_pieces_take_the_smallest_gap_that_fits_and_rivals_the_next(table, tiny_
 def test_sequences_are_opened_only_for_what_no_gap_can_hold():
     pieces, gaps = np.bincount([4] * 7 + [1] * 3, minlength=11), np.bincount([9, 3], minlength=11)
     assert plan_step(pieces, gaps).n_opened == 3
+    small = np.bincount([10] * 8 + [1] * 90, minlength=81)
+    assert plan_step(small, np.zeros_like(small)).n_opened == 3
 
 
 @pytest.mark.parametrize(("low", "high"), [(1, 129), (20, 58), (7, 8)])

@@ -29,6 +29,9 @@ from trialtide.llm.runtime import prepare_workers, settle
 from trialtide.llm.text_arrays import binary_array, bounds_of, byte_view, places_within
 from trialtide.llm.tokenization import ID_TYPE, Vocabulary
 
+# Pieces count as small once a sequence holds this many of the largest.
+_SMALL_PIECES = 8
+
 
 class Step(NamedTuple):
     """What one step does, decided from how many pieces and gaps there are of each size.
@@ -49,15 +52,20 @@ def plan_step(pieces: np.ndarray, gaps: np.ndarray) -> Step:
     """Plan a step from two counts per size, from 0 up to the capacity.
 
     A gap holds `gap // size` pieces of at least that size. Whatever that leaves over for any size
-    needs new sequences under every possible packing, so opening that many wastes none.
+    needs new sequences under every possible packing, so opening that many wastes none. The same
+    holds for their volume, but opening for that spreads the largest pieces thinly. It is done only
+    once all are small, when it saves steps and hardly affects the fit.
     """
     capacity, every_size = len(gaps) - 1, np.arange(len(gaps))
     sizes = np.flatnonzero(pieces)
     at_least = np.cumsum(pieces[::-1])[::-1][sizes]
     room = np.array([gaps @ (every_size // size) for size in sizes])
     n_opened = max(0, int(np.max(-((room - at_least) // (capacity // sizes)))))
-
     smallest, largest = int(sizes[0]), int(sizes[-1])
+    if largest * _SMALL_PIECES <= capacity:
+        excess = np.cumsum(((pieces - gaps) * every_size)[::-1]).max()
+        n_opened = max(n_opened, ceil(excess / capacity))
+
     gaps = np.where(every_size >= smallest, gaps, 0)
     gaps[capacity] += n_opened
     for max_offers in range(1, capacity // largest + 1):
