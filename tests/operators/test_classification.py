@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from trialtide.operators.classification import TokenClassifier, quality_by_class, tokens
@@ -37,3 +38,9 @@ def test_the_fit_converges_and_refuses_a_third_label(table, examples):
     assert TokenClassifier.fit(examples, "kind").fit_summary().first().converged
     with pytest.raises(ValueError, match="more than two"):
         TokenClassifier.fit(examples.union(table([("nut", [])], examples.schema)), "kind")
+
+
+def test_a_fresh_classifier_works_in_a_session_that_observed_metrics(examples, store):
+    store.save("examples", examples, counts={"n_rows": F.count("*")})
+    guessed = TokenClassifier.fit(examples, "kind").with_prediction(examples, "guess")
+    assert guessed.where("guess = kind").count() == 21

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import constant
 from trialtide.operators.reshape import stack
+from trialtide.sources.scratch import scratch_path
 from trialtide.sources.small import literal_table
 
 _N_FEATURES = 1 << 14
@@ -53,6 +54,7 @@ class TokenClassifier:
     spark: SparkSession
     classes: list[str]
     model: LogisticRegressionModel | None
+    n_iterations: int = 0
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
@@ -75,12 +77,16 @@ class TokenClassifier:
             standardization=False,
         )
         training = _with_features(examples.select("tokens", class_no.alias("label")))
-        return cls(examples.sparkSession, classes, regression.fit(training))
+        fitted, path = regression.fit(training), scratch_path(examples.sparkSession)
+        # A fresh model's summary holds the session, which Spark cannot send to tasks once it has
+        # observed any metrics. A model that was stored and read back has no summary.
+        fitted.save(path)
+        model = LogisticRegressionModel.load(path)
+        return cls(examples.sparkSession, classes, model, fitted.summary.totalIterations)
 
     def fit_summary(self) -> DataFrame:
         """One row on a fresh fit: its classes, its iterations and whether it converged."""
-        n_iterations = self.model.summary.totalIterations if self.model else 0
-        row = len(self.classes), n_iterations, n_iterations < _MAX_ITERATIONS
+        row = len(self.classes), self.n_iterations, self.n_iterations < _MAX_ITERATIONS
         return literal_table(
             self.spark, [row], "n_classes int, n_iterations int, converged boolean"
         )
