@@ -225,19 +225,18 @@ def _near_copies(texts: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataF
     shares = close.groupBy(pair).agg((F.sum("line_bytes") / F.max("size")).alias("share"))
     pairs = settle(shares.where(f"version != first_version AND share >= {tree.copy_share}"))
     wanted = pairs.select(F.explode(F.array(pair)).alias("version")).distinct()
-    contents = settle(lookup(texts.drop("id"), wanted, "version", "semi").distinct())
+    fetched = settle(lookup(texts.drop("id"), wanted, "version", "semi"))
+    contents = fetched.distinct()
     compared = lookup(pairs, contents.withColumn("text", F.col("text").cast("binary")), "version")
     compared = lookup(compared, contents.toDF("first_version", "first_text"), "first_version")
     is_copy = _are_similar(F.col("text"), F.col("first_text"), tree.copy_similarity)
     copies = settle(compared.where(is_copy).select(pair))
-    release(pairs, contents)
+    release(pairs, fetched)
     return copies
 
 
-def _recurring_uses(
-    texts: DataFrame, lines: DataFrame, templates: DataFrame, tree: TemplateTree
-) -> DataFrame:
-    """A row for each line and recurring `key`: the hash of the line itself, or of its template."""
+def _shared_uses(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row for each line and `key` that enough texts share: its own hash, or its template's."""
     keyed = lookup(lines, templates.select("line", F.xxhash64("template").alias("general")), "line")
     keys = [
         {"key": F.col("line"), "needed": F.col("needed")},
@@ -251,15 +250,18 @@ def _recurring_uses(
         first["size"].alias("first_size"),
         (F.count_distinct("version") >= F.min("needed")).alias("is_shared"),
     )
-    uses = settle(lookup(uses, shared.where("is_shared"), "key", "inner").drop("id").distinct())
+    return settle(lookup(uses, shared.where("is_shared"), "key", "inner").drop("id").distinct())
+
 
+def _recurring_uses(texts: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The uses whose key still recurs when its first document and that one's copies count once."""
     copies = _near_copies(texts, uses, tree)
     marked = flag_exists(uses, copies, copies.columns, "is_copy")
     marked = marked.withColumn("is_first", F.expr("is_copy OR version = first_version"))
     n_documents = F.expr("1 + count(DISTINCT if(is_first, NULL, version)) AS n_documents")
     counted = add_group_stats(marked, "key", n_documents).where("n_documents >= needed")
     found = settle(counted["version", "line_no", "line_bytes", "key", "n_documents", "is_first"])
-    release(uses, copies)
+    release(copies)
     return found
 
 
@@ -271,8 +273,10 @@ def _find(
     texts = texts.toDF("id", "version", "text").dropna(subset="text")
     lines = settle(_routed_lines(texts, tree))
     templates = _templates_of_lines(texts, lines, tree)
-    found = _recurring_uses(texts, lines, templates, tree)
+    uses = _shared_uses(lines, templates, tree)
     release(lines)
+    found = _recurring_uses(texts, uses, tree)
+    release(uses)
     return texts, templates, found
 
 
