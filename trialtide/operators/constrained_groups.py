@@ -10,12 +10,15 @@ end's earliest, or if no node that this one must avoid has an earlier link, for
 have joined the other end by then. A hub thus takes all its unopposed neighbours in one pass.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.operators.graph import components_of_edges
-from trialtide.operators.joins import lookup, remap_keys
+from trialtide.operators.graph import follow_to_roots
+from trialtide.operators.joins import add_group_stats, lookup, remap_keys
 from trialtide.operators.reshape import stack
+from trialtide.session import run_together
 from trialtide.sources.scratch import materialize, release
 
 
@@ -24,31 +27,38 @@ def constrained_groups(links: DataFrame, apart: DataFrame, node: str) -> DataFra
 
     Both tables hold pairs of nodes, `one` and `other`, and each link has its own `turn`. Pairs with
     a null, or of a node with itself, mean nothing. Passes go on until every link is decided. They
-    are logarithmically many, plus one for each refusal that hinges on an earlier refusal.
+    are few unless forbidden pairs form a long chain, in which each decision waits for the last.
     """
     pairs = links.select("one", "other", "turn").dropna()
-    edges = _simplify(pairs.unionByName(apart.select("one", "other"), allowMissingColumns=True))
+    pairs = pairs.unionByName(apart.select("one", "other"), allowMissingColumns=True)
+    edges = materialize(_simplify(pairs))
     groups = edges.selectExpr(f"one AS {node}", "other AS root").limit(0)
     while not edges.dropna(subset="turn").isEmpty():
-        certain = materialize(_certain_links(edges))
-        merges = materialize(components_of_edges(certain, "one").toDF("one", "into"))
-        moved = remap_keys(groups, merges.toDF("root", "into"), "root", "into")
-        contracted = remap_keys(edges, merges, "one", "into")
-        contracted = remap_keys(contracted, merges.toDF("other", "into"), "other", "into")
-        done = groups, edges, certain, merges
-        groups, edges = materialize(moved.union(merges)), _simplify(contracted)
+        merges = follow_to_roots(_certain_links(edges), "node", "other").select("node", "root")
+        moved, contracted = remap_keys(groups, merges.toDF("root", "into"), "root", "into"), edges
+        for end in ("one", "other"):
+            contracted = remap_keys(contracted, merges.toDF(end, "into"), end, "into")
+        done = groups, edges
+        groups, edges = run_together(
+            links.sparkSession,
+            partial(materialize, moved.union(merges)),
+            partial(materialize, _simplify(contracted)),
+        )
         release(*done)
-    return groups
+    lowest = add_group_stats(groups, "root", F.least(F.min(node), "root").alias("lowest"))
+    # The lowest node changes places with the one that the links happened to point to.
+    return lowest.selectExpr(f"if({node} = lowest, root, {node}) AS {node}", "lowest AS root")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    """One stored row per pair of nodes: its earliest `turn`, or null if the pair is forbidden."""
+    """One row per pair of nodes: its earliest `turn`, or null if the pair is forbidden."""
     ends = F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")
     turn = F.when(F.count("turn") == F.count("*"), F.min("turn"))
-    return materialize(edges.where("one != other").groupBy(*ends).agg(turn.alias("turn")))
+    return edges.where("one != other").groupBy(*ends).agg(turn.alias("turn"))
 
 
 def _certain_links(edges: DataFrame) -> DataFrame:
+    """Pointers from a `node` along its earliest link to the `other` end. They form a forest."""
     one, other = F.col("one"), F.col("other")
     directions = [{"node": one, "other": other}, {"node": other, "other": one}]
     ends = stack(edges, directions, keep="turn")
@@ -59,6 +69,5 @@ def _certain_links(edges: DataFrame) -> DataFrame:
         F.min_by("other_start", "turn").alias("other_start"),
         F.min(F.when(F.isnull("turn"), F.col("other_start"))).alias("rival_start"),
     )
-    is_certain = "other_start = turn OR rival_start IS NULL OR rival_start > turn"
-    certain = earliest.dropna(subset="turn").where(is_certain)
-    return certain.selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
+    is_certain = "if(other_start = turn, node > other, rival_start IS NULL OR rival_start > turn)"
+    return earliest.dropna(subset="turn").where(is_certain).select("node", "other")
