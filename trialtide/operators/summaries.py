@@ -68,7 +68,9 @@ def level_summary(
     totals = counts.groupBy("variable").agg(*(F.sum(name).alias(f"all_{name}") for name in counted))
     cells = (
         {
-            "stratum": stratum, "n": F.col(name), "pct": F.expr(f"try_divide({name} * 100, all_{name})")
+            "stratum": stratum,
+            "n": F.col(name),
+            "pct": F.expr(f"try_divide({name} * 100, all_{name})"),
         }
         for name, stratum in counted.items()
     )
