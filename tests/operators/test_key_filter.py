@@ -1,0 +1,24 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows
+from trialtide.operators.joins import lookup
+from trialtide.operators.key_filter import FILTER_BYTES_SETTING, flag_possible, sparse_lookup
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sparse_lookup_equals_the_plain_one(table, how):
+    rows = table([(1, "a"), (1, "a"), (2, "b"), (-3, "c"), (None, "d")], "k int, v string")
+    entries = [(1, "one"), (-3, None), (2**40, "far"), (None, "none")]
+    for known in (entries, []):
+        names = table(known, "k long, name string")
+        assert_rows(sparse_lookup(rows, names, "k", how), lookup(rows, names, "k", how).collect())
+
+
+@pytest.mark.parametrize("n_keys, most_passed", [(4096, 0.05), (100_000, 1.0)])
+def test_no_key_is_missed_however_full_the_filter(spark, configure, n_keys, most_passed):
+    configure({FILTER_BYTES_SETTING: "4096"})
+    flagged = flag_possible(spark.range(2 * n_keys), spark.range(n_keys), "id", "passed")
+    shares = flagged.groupBy(F.col("id") < n_keys).agg(F.avg(F.col("passed").cast("int")))
+    passed = dict(shares.collect())
+    assert passed[True] == 1 and 0 < passed[False] <= most_passed

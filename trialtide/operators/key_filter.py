@@ -1,0 +1,78 @@
+"""Joins of wide rows to a table that few of them match, without shuffling the others.
+
+The table's keys are entered in a blocked Bloom filter (Putze et al. 2007): a key's hash picks one
+block and three bits in it. Only rows that find all their bits set go on to the exact join.
+
+The filter has `spark.trialtide.keyFilterBytes` bytes however large the table is, so broadcasting it
+is safe. At a byte per key it lets 3% of the other rows through. A fuller one lets more through,
+and in the end all, which costs what the plain join does and changes no result.
+"""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trialtide.functions.logic import ColumnOrName, as_column, is_true
+from trialtide.operators.joins import lookup
+
+FILTER_BYTES_SETTING = "spark.trialtide.keyFilterBytes"
+DEFAULT_FILTER_BYTES = 8 << 20
+
+# Spark's bitmap aggregate makes blocks of 2 ** 15 bits.
+_PLACE_BITS = 15
+_BLOCK_BYTES = (1 << _PLACE_BITS) // 8
+_N_PROBES = 3
+
+
+def _probes(key: Column, n_blocks: int) -> tuple[Column, list[Column]]:
+    """A key's block and the places of its bits there, each from other bits of its hash."""
+    *parts, rest = (
+        F.shiftrightunsigned(F.xxhash64(key), no * _PLACE_BITS) for no in range(_N_PROBES + 1)
+    )
+    return rest % n_blocks, [F.pmod(part, F.lit(1 << _PLACE_BITS)) for part in parts]
+
+
+def _is_set(bitmap: Column, place: Column) -> Column:
+    byte = F.substring(bitmap, F.shiftright(place, 3).cast("int") + 1, 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+
+
+def flag_possible(rows: DataFrame, keys: DataFrame, key: ColumnOrName, name: str) -> DataFrame:
+    """Add a flag, never null, that is true for every row whose `key` is one of the `keys`.
+
+    `keys` has one column, and few rows per value. The flag is false for most other rows.
+    """
+    conf, (field,) = rows.sparkSession.conf, keys.schema
+    n_bytes = int(conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
+    n_blocks = max(1, n_bytes // _BLOCK_BYTES)
+    block, places = _probes(F.col("_key"), n_blocks)
+    # Keys are dealt out first, since a partial aggregate would send a whole filter from each task.
+    dealt = keys.toDF("_key").dropna().withColumn("_block", block).repartition("_block")
+    bits = dealt.select("_block", F.explode(F.array(places)).alias("_place"))
+    blocks = bits.groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bitmap"))
+
+    block, places = _probes(as_column(key).try_cast(field.dataType), n_blocks)
+    is_possible = reduce(and_, (_is_set(F.col("_bitmap"), place) for place in places))
+    probed = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
+    return probed.withColumn(name, is_true(is_possible)).drop(*blocks.columns)
+
+
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: str = "left",
+    row_key: ColumnOrName | None = None,
+) -> DataFrame:
+    """The rows of `lookup` on the table's column `on`, which `row_key` or its namesake must equal.
+
+    The table is read twice, and so are the rows for a left or anti join: both should be stored.
+    """
+    key = on if row_key is None else row_key
+    flagged = flag_possible(rows, table.select(on), key, "_is_possible")
+    joined = lookup(flagged.where("_is_possible"), table, {on: key}, how)
+    if how in ("left", "anti"):
+        joined = joined.unionByName(flagged.where("NOT _is_possible"), allowMissingColumns=True)
+    return joined.drop("_is_possible")
