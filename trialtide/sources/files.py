@@ -6,10 +6,14 @@ They go through Hadoop's client, so a path means the same here as it does to `sp
 import re
 from contextlib import closing
 from urllib.parse import quote
+from uuid import uuid4
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
+# File systems on which a file appears only once it is whole, and a rename is a copy.
+_OBJECT_STORES = ("s3", "gcs")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +27,21 @@ def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(full, safe=":/@"))
 
 
+def write_once(file_system: FileSystem, path: str, content: bytes) -> None:
+    """In a task: create a file that is never seen half written, or leave an earlier attempt's.
+
+    All attempts at the task must give the same content for the path.
+    """
+    if file_system.get_file_info(path).type == FileType.File:
+        return
+    is_direct = file_system.type_name in _OBJECT_STORES
+    draft = path if is_direct else f"{path.rpartition('/')[0]}/.{uuid4().hex}.draft"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if not is_direct:
+        file_system.move(draft, path)
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself when it is used as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -86,10 +105,16 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder. Fails if it exists."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    make_new_folder(spark, path)
+    file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)

@@ -1,16 +1,21 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from trialtide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_READ_BYTES = 1 << 20
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -37,15 +42,15 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage. The copy lasts until it is released.
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns and tells the planner its
-    true size.
+    true size. With `partition_by`, which comes last, a filter on that column also prunes files.
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     table = spark.read.schema(df.schema).parquet(files.escape_glob(path))
     _WRITTEN[table] = path
     return table
@@ -56,3 +61,21 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if path := _WRITTEN.pop(table, None):
             files.remove(table.sparkSession, path)
+
+
+class TaskReader:
+    """Lets any task stream a whole table from `materialize`, which may be too large to broadcast.
+
+    The table must have no partitions, and PyArrow must be able to reach the shared folder.
+    """
+
+    def __init__(self, table: DataFrame, batch_rows: int) -> None:
+        self._file_system, self._folder = files.for_tasks(table.sparkSession, _WRITTEN[table])
+        self._batch_rows = batch_rows
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        for entry in self._file_system.get_file_info(FileSelector(self._folder)):
+            if entry.extension == "parquet":
+                with self._file_system.open_input_file(entry.path) as source:
+                    file = pq.ParquetFile(source, buffer_size=_READ_BYTES, pre_buffer=False)
+                    yield from file.iter_batches(self._batch_rows, use_threads=False)
