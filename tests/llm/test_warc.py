@@ -2,14 +2,16 @@ import base64
 import gzip
 import hashlib
 import random
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, raw_rows
 from trialtide.llm import jobs, warc, warc_format
+from trialtide.sources import files
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 HTTP = "Content-Type: application/http; msgtype=response"
@@ -148,11 +150,11 @@ def test_odd_pages_round_trip_through_small_segments_and_files(spark, table, tmp
         (None, "http://d/", tricky, None),
     ]
     pages = table(rows, "page_id long, url string, html string, digest string")
-    layout = warc.Layout(segment_bytes=90, chunk_bytes=7, records_per_file=200)
+    layout = warc.Layout(segment_bytes=90, chunk_bytes=7, file_bytes=60_000)
     warc.write_warc(pages, str(tmp_path / "out"), min_revisit_bytes=1, layout=layout)
 
     archives = list((tmp_path / "out").glob("*.warc.gz"))
-    assert len(archives) > 3
+    assert len(archives) > 3 and max(path.stat().st_size for path in archives) < 61_000
     assert all(gzip.decompress(path.read_bytes())[:8] in (b"WARC/1.1", b"") for path in archives)
     captures = warc.resolve_revisits(warc.read_warc(spark, str(tmp_path / "out")))
     assert_rows(
@@ -191,5 +193,39 @@ def test_job_reports_full_payloads_for_responses_and_revisits(spark, tmp_path):
     )
 
 
+def test_a_task_that_runs_again_completes_the_same_files(spark, table, tmp_path, monkeypatch):
+    rows = [(no, f"http://a/{no}", prose(no % 30, 100)) for no in range(40)]
+    options = {"layout": warc.Layout(file_bytes=2000), "captured_at": datetime(2020, 1, 1)}
+
+    def archive(name, order):
+        pages = table(order, "page_id long, url string, html string").coalesce(1)
+        warc.write_warc(pages, str(tmp_path / name), **options)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*.warc.gz")}
+
+    whole = archive("whole", rows)
+    with pytest.raises(FileExistsError):
+        archive("whole", rows)
+
+    # What a lost attempt leaves behind: some finished files, and a made-up unfinished one.
+    (tmp_path / "resumed").mkdir()
+    (tmp_path / "resumed" / ".lost.draft").write_bytes(b"half a file")
+    for name in sorted(whole)[:3]:
+        (tmp_path / "resumed" / name).write_bytes(whole[name])
+    monkeypatch.setattr(files, "make_new_folder", files.make_folder)
+    assert len(whole) > 3 and archive("resumed", rows[::-1]) == whole
+    assert warc.read_warc(spark, str(tmp_path / "resumed")).count() == len(rows)
+
+
+def test_job_equals_hashing_every_page(spark, sample_dir):
+    expected, firsts = [], {}
+    for page in sorted(raw_rows(sample_dir, "pages"), key=lambda page: page["page_id"]):
+        key, payload = page["page_id"], (page["html"] or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        first = firsts.setdefault(payload, key)
+        kind = ("response", None) if first == key else ("revisit", first)
+        expected.append((key, len(payload), digest, *kind, None))
+    assert_rows(jobs.archive_pages(spark, sample_dir).drop("n_segments"), expected)
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert jobs.archive_pages(spark, write_tables(tmp_path)).collect() == []

@@ -13,6 +13,8 @@ from urllib.parse import quote, unquote
 from uuid import UUID
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,7 +38,7 @@ _HTTP_HEAD = (
 )
 
 _DESCRIPTION = ["file", "record_id", "record_type", "source_id", "url", "refers_to"]
-_MEMBERS = pa.schema({"member": pa.binary()})
+_FILES = pa.schema({"file": pa.string()})
 _CAPTURES = pa.schema(
     dict.fromkeys(_DESCRIPTION, pa.string())
     | {"n_segments": pa.int64(), "payload": pa.binary(), "payload_bytes": pa.int64()}
@@ -50,11 +52,14 @@ _SEGMENTS = pa.schema(
 
 @dataclass(frozen=True)
 class Layout:
-    """How payloads are cut into chunks, records into segments, and the archive into files."""
+    """How payloads are cut into chunks, records into segments, and the archive into files.
+
+    A file ends with the record that takes it to `file_bytes`. A task holds one file in memory.
+    """
 
     segment_bytes: int = 16_384
     chunk_bytes: int = 4_096
-    records_per_file: int = 4_096
+    file_bytes: int = 64 << 20
 
 
 def write_warc(
@@ -76,9 +81,14 @@ def write_warc(
     in a URL are percent-encoded. A row without an id is always stored in full. A repeated row is
     written again under the same record id. A long payload is cut into segments, other columns are
     ignored, and no rows give an archive without records.
+
+    Tasks write the files themselves, through PyArrow. They take their rows in a fixed order, so a
+    task that is run again makes the same files and only adds those that are missing. The archive is
+    complete once the folder holds `_SUCCESS`.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
+    files.make_new_folder(spark, folder)
     rows = pages.select(
         F.col(id_column).alias("id"),
         F.col(url_column).alias("url"),
@@ -91,24 +101,31 @@ def write_warc(
         {name: F.col(name).cast("string") for name in ("id", "original")}
     )
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    pack = partial(_gzip_members, layout=layout, date=date)
-    members = _map_rows(records, lambda rows: chain.from_iterable(map(pack, rows)), _MEMBERS)
-
-    # Spark's text writer passes bytes through and commits files safely when tasks are retried. Its
-    # line separator supplies the zero byte that ends every gzip member of less than 16 MiB.
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", layout.records_per_file).text(folder, "none", lineSep="\0")
-    for path in files.glob(spark, folder, "part-*.txt"):
-        files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
+    write = partial(_write_files, *files.for_tasks(spark, folder), layout, date)
+    _map_rows(records.sortWithinPartitions("id", "digest", "url"), write, _FILES).count()
+    files.touch(spark, f"{folder}/_SUCCESS")
     release(keys, revisits)
 
 
+def _write_files(
+    file_system: FileSystem, folder: str, layout: Layout, date: str, rows: Iterator[dict]
+) -> Iterator[dict]:
+    members = chain.from_iterable(_gzip_members(row, layout, date) for row in rows)
+    for file_no, first in enumerate(members):
+        content = bytearray(first)
+        while len(content) < layout.file_bytes and (member := next(members, None)):
+            content += member
+        path = f"{folder}/part-{TaskContext.get().partitionId():06d}-{file_no:04d}.warc.gz"
+        files.write_once(file_system, path, content)
+        yield {"file": path}
+
+
 def _record_id(source_id: str | None, digest: bytes) -> str:
     name = hashlib.sha256(repr(source_id).encode() + digest).digest()
     return f"<{UUID(bytes=name[:16], version=4).urn}>"
 
 
-def _gzip_members(row: dict, layout: Layout, date: str) -> Iterator[dict]:
+def _gzip_members(row: dict, layout: Layout, date: str) -> Iterator[bytes]:
     url = _UNSAFE_IN_FIELD.sub(lambda found: quote(found[0]), row["url"] or "about:blank")
     fields = {
         "WARC-Type": "response",
@@ -128,10 +145,7 @@ def _gzip_members(row: dict, layout: Layout, date: str) -> Iterator[dict]:
         fields["WARC-Refers-To"] = _record_id(row["original"], row["digest"])
     for record in warc_format.format_segments(fields, block, layout.segment_bytes):
         packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_CONTAINER)
-        member = packer.compress(record) + packer.flush()
-        if member[-1]:
-            raise ValueError("A segment with its header fields must stay below 16 MiB.")
-        yield {"member": member[:-1]}
+        yield packer.compress(record) + packer.flush()
 
 
 def read_warc(
