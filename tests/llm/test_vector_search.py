@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import sql_rows, write_tables
 from tests.support import assert_rows
-from trialtide.llm import ball_tree, job_sql, jobs
+from trialtide.llm import ball_tree, job_sql, jobs, vector_search
 from trialtide.llm.vector_search import top_inner_products
 
 VECTORS = "vec_id long, embedding array<long>"
@@ -17,7 +17,7 @@ def unbounded(queries):
 def test_tree_search_equals_brute_force(spread):
     points = np.random.default_rng(spread).integers(-spread, spread + 1, (300, 4))
     products = points[:20] @ points.T
-    found = ball_tree.search(points, points[:20], unbounded(points[:20]), k=7, leaf_size=5)
+    found = ball_tree.BallTree(points, 5).search(points[:20], unbounded(points[:20]), k=7)
     assert found.rows.tolist() == np.argsort(-products, axis=1, kind="stable")[:, :7].tolist()
     assert found.scores.tolist() == np.take_along_axis(products, found.rows, axis=1).tolist()
 
@@ -28,8 +28,9 @@ def test_bounds_and_shared_scores_save_work():
         0, 9, (2000, 8)
     )
     queries = points[::100]
-    alone = ball_tree.search(points, queries, unbounded(queries), k=5, leaf_size=16)
-    informed = ball_tree.search(points, queries, alone.scores[:, -1], k=5, leaf_size=16)
+    tree = ball_tree.BallTree(points, leaf_size=16)
+    alone = tree.search(queries, unbounded(queries), k=5)
+    informed = tree.search(queries, alone.scores[:, -1], k=5)
     assert informed.rows.tolist() == alone.rows.tolist()
     assert informed.n_scored < alone.n_scored < len(points) * len(queries) / 2
 
@@ -49,6 +50,34 @@ def test_shards_and_blocks_give_the_brute_force_result(table):
     assert_rows(top_inner_products(vectors, vectors, k=4, shard_rows=20, block_rows=40), expected)
 
 
+def test_a_shard_of_short_vectors_is_skipped_at_its_root():
+    points = np.random.default_rng(0).integers(-9, 10, (500, 32))
+    queries = points[:10]
+    out_of_reach = np.linalg.norm(queries, axis=1) * np.linalg.norm(points, axis=1).max() + 2
+    assert ball_tree.BallTree(points).search(queries, out_of_reach.astype(int), 3).n_scored == 0
+
+
+def test_each_vector_enters_one_tree_whatever_the_number_of_blocks(spark, table, monkeypatch):
+    n_entered = spark.sparkContext.accumulator(0)
+
+    class CountingSearch(vector_search._ShardSearch):
+        def _shards(self, batches):
+            for shard in super()._shards(batches):
+                n_entered.add(len(shard))
+                yield shard
+
+    monkeypatch.setattr(vector_search, "_ShardSearch", CountingSearch)
+    points = np.random.default_rng(2).integers(-50, 51, (240, 5))
+    vectors = table(enumerate(points.tolist()), VECTORS)
+    found = top_inner_products(vectors, vectors, 3, skip_own_id=False, shard_rows=20, block_rows=50)
+    order = np.argsort(-points @ points.T, axis=1, kind="stable")[:, :3].tolist()
+    assert_rows(
+        found.drop("score"),
+        [(key, rank, other) for key, own in enumerate(order) for rank, other in enumerate(own, 1)],
+    )
+    assert n_entered.value == len(points)
+
+
 def test_job_skips_unusable_vectors_and_stops_huge_scores(spark, tmp_path):
     vectors = [
         [1.0, -0.0001], [0.5, 1.0], [np.nan, 1.0], [np.inf, 1.0], [None, 1.0], None, [1e30, 0]

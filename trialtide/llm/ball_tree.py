@@ -16,11 +16,12 @@ _ROUNDING_MARGIN = 1e-9
 
 
 class Ball(NamedTuple):
-    """A node: some rows of the shard, all within `radius` of `centre`."""
+    """A node: some rows of the shard, within `radius` of `centre` and `reach` of the origin."""
 
     rows: np.ndarray
     centre: np.ndarray
     radius: float
+    reach: float
     children: tuple[Ball, ...]
 
     @classmethod
@@ -36,7 +37,13 @@ class Ball(NamedTuple):
             halves = np.array_split(rows[np.argsort(own @ (one - other), kind="stable")], 2)
             children = tuple(cls.around(points, half, leaf_size) for half in halves)
         radius = distances.max() + _ROUNDING_MARGIN * (distances.max() + np.linalg.norm(centre))
-        return cls(rows, centre, radius, children)
+        reach = np.linalg.norm(own, axis=1).max() * (1 + _ROUNDING_MARGIN)
+        return cls(rows, centre, radius, reach, children)
+
+    def bounds(self, directions: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """For each query, a score that none of the rows exceeds."""
+        by_ball = directions @ self.centre + norms * self.radius
+        return np.maximum(np.minimum(by_ball, norms * self.reach), NO_SCORE)
 
 
 class Neighbours(NamedTuple):
@@ -47,42 +54,47 @@ class Neighbours(NamedTuple):
     n_scored: int
 
 
-def search(
-    points: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, leaf_size: int = 128
-) -> Neighbours:
-    """Each query's `k` highest integer inner products that reach its floor, ties to the lower row.
-
-    All queries walk the tree together. The node with the highest upper bound is opened next, and
-    only for the queries whose current k-th score it could still equal.
-    """
-    rows = np.zeros((len(queries), k), np.int64)
-    scores = np.full((len(queries), k), NO_SCORE)
-    needed = floors.copy()
-    directions = queries.astype(np.float64)
-    norms = np.linalg.norm(directions, axis=1)
-    frontier, arrival, n_scored = [], count(), 0
-
-    def visit_later(ball: Ball, active: np.ndarray) -> None:
-        bounds = directions[active] @ ball.centre + norms[active] * ball.radius
-        bounds = np.maximum(bounds, NO_SCORE)
-        heapq.heappush(frontier, (-bounds.max(), next(arrival), ball, active, bounds))
-
-    visit_later(Ball.around(points, np.arange(len(points)), leaf_size), np.arange(len(queries)))
-    while frontier:
-        _, _, ball, active, bounds = heapq.heappop(frontier)
-        active = active[bounds >= needed[active]]
-        if not len(active):
-            continue
-        for child in ball.children:
-            visit_later(child, active)
-        if not ball.children:
-            largest = norms[active].max() * (np.linalg.norm(ball.centre) + ball.radius)
-            products = _inner_products(queries[active], points[ball.rows], largest)
-            n_scored += products.size
-            asker, place = np.nonzero(products >= needed[active, None])
-            _admit(rows, scores, active[asker], ball.rows[place], products[asker, place])
-            np.maximum(needed, scores[:, -1], out=needed)
-    return Neighbours(rows, scores, n_scored)
+class BallTree:
+    """A shard's integer points, arranged once for any number of searches."""
+
+    def __init__(self, points: np.ndarray, leaf_size: int = 128) -> None:
+        self.width = points.shape[1]
+        self._points = points
+        self._root = Ball.around(points, np.arange(len(points)), leaf_size)
+
+    def search(self, queries: np.ndarray, floors: np.ndarray, k: int) -> Neighbours:
+        """Each query's `k` highest inner products that reach its floor, ties to the lower row.
+
+        All queries walk the tree together. The node with the highest upper bound is opened next,
+        and only for the queries whose current k-th score it could still equal.
+        """
+        rows = np.zeros((len(queries), k), np.int64)
+        scores = np.full((len(queries), k), NO_SCORE)
+        needed = floors.copy()
+        directions = queries.astype(np.float64)
+        norms = np.linalg.norm(directions, axis=1)
+        frontier, arrival, n_scored = [], count(), 0
+
+        def visit_later(ball: Ball, active: np.ndarray) -> None:
+            bounds = ball.bounds(directions[active], norms[active])
+            heapq.heappush(frontier, (-bounds.max(), next(arrival), ball, active, bounds))
+
+        visit_later(self._root, np.arange(len(queries)))
+        while frontier:
+            _, _, ball, active, bounds = heapq.heappop(frontier)
+            active = active[bounds >= needed[active]]
+            if not len(active):
+                continue
+            for child in ball.children:
+                visit_later(child, active)
+            if not ball.children:
+                largest = norms[active].max() * ball.reach
+                products = _inner_products(queries[active], self._points[ball.rows], largest)
+                n_scored += products.size
+                asker, place = np.nonzero(products >= needed[active, None])
+                _admit(rows, scores, active[asker], ball.rows[place], products[asker, place])
+                np.maximum(needed, scores[:, -1], out=needed)
+        return Neighbours(rows, scores, n_scored)
 
 
 def _inner_products(queries: np.ndarray, points: np.ndarray, largest: float) -> np.ndarray:

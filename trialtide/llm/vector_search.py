@@ -1,22 +1,33 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Queries are dealt into blocks and vectors into shards, and a task searches one shard for one block,
-so neither side is broadcast. Each block first searches one shard. The k-th scores found there go
-with its queries to all other shards, where they prune from the first node on.
+Vectors are shuffled once, into shards of falling norm. A task builds a shard's tree once and
+streams the queries past it, block by block, from the shared folder. Neither side is broadcast or
+copied, and a task holds one shard and one block.
+
+Shards are searched in waves, each eight times the last. Every query takes its current k-th score
+into the next wave, where it prunes from the root on: a shard of vectors too short to reach it costs
+one bound. Only what beats that score is returned, so the candidates of a query grow with the number
+of waves and not with the number of shards.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
-from trialtide.llm import ball_tree
+from trialtide.llm.ball_tree import NO_SCORE, BallTree
 from trialtide.llm.runtime import prepare_workers, settle
 from trialtide.llm.text_arrays import places_within
 from trialtide.operators.ranking import top_per_group
+from trialtide.sources.scratch import TaskReader, materialize, release
+from trialtide.sources.small import literal_table
+
+_WAVE_GROWTH = 8
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
@@ -49,61 +60,95 @@ def top_inner_products(
     stops at that range's end. With fewer than `k` candidates a query gets them all, so an empty
     side gives no rows. Other columns are ignored.
     """
-    prepare_workers(vectors.sparkSession)
-    queries, vectors = (settle(_usable(df, id_column, vector_column)) for df in (queries, vectors))
-    n_blocks = max(1, ceil(queries.count() / block_rows))
-    n_shards = max(1, ceil(vectors.count() / shard_rows))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
-    queries = queries.withColumn("floor", F.lit(ball_tree.NO_SCORE))
+    spark = vectors.sparkSession
+    prepare_workers(spark)
+    stored = [settle(_usable(df, id_column, vector_column)) for df in (queries, vectors)]
+    queries, vectors = map(_one_per_id, stored)
+    width = queries.agg(F.max(F.size("vector"))).first()[0] or 0
+    shards, n_waves = _shards_by_norm(vectors, shard_rows)
     schema = f"query_id {queries.dtypes[0][1]}, vec_id {vectors.dtypes[0][1]}, score long"
-
-    def search_where(pairing: Column, asking: DataFrame) -> DataFrame:
-        sides = (
-            df.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))))
-            for df, name, n in ((asking, "shard", n_shards), (vectors, "block", n_blocks))
-        )
-        blocks, shards = (side.where(pairing).groupBy("block", "shard") for side in sides)
-        found = blocks.cogroup(shards).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k + skip_own_id), schema
-        )
-        return found.where("query_id != vec_id") if skip_own_id else found
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
-
-    is_first_shard = F.col("block") % n_shards == F.col("shard")
-    first = settle(best(search_where(is_first_shard, queries)))
-    kth = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
-    floor = fill_missing("score", ball_tree.NO_SCORE)
-    informed = queries.join(kth, "id", "left").withColumn("floor", floor)
-    found = first.drop("rank").union(search_where(~is_first_shard, informed))
-    return best(found).select("query_id", "rank", "vec_id", "score")
+    best = literal_table(spark, [], f"{schema}, rank int")
+    for wave in range(n_waves):
+        asking = settle(_with_floors(queries, best.where(F.col("rank") == k)))
+        search = _ShardSearch(TaskReader(asking, block_rows), width, k + skip_own_id, shard_rows)
+        found = shards.where(F.col("wave") == wave).drop("wave").mapInArrow(search.run, schema)
+        found = found.where("query_id != vec_id") if skip_own_id else found
+        earlier, candidates = best, best.drop("rank").union(found)
+        best = settle(top_per_group(candidates, "query_id", [F.desc("score"), "vec_id"], k))
+        release(asking, earlier)
+    release(shards, *stored)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = df.select(id_column, F.col(vector_column).cast("array<long>")).toDF("id", "vector")
-    rows = rows.dropna().where(F.forall("vector", F.isnotnull))
+    return rows.dropna().where(F.forall("vector", F.isnotnull))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The smallest vector of each id. Unless an id repeats, only the ids are shuffled for that."""
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return rows
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    askers = rows = scores = np.empty(0, np.int64)
-    shard = shard.sort_by("id")
-    if len(block) and len(shard):
-        sides = [table["vector"].combine_chunks() for table in (shard, block)]
-        width = min(side.value_lengths().to_numpy().max() for side in sides)
-        points, queries = (_matrix(side, width) for side in sides)
-        found = ball_tree.search(points, queries, block["floor"].to_numpy(), k)
-        askers, places = np.nonzero(found.scores != ball_tree.NO_SCORE)
-        rows, scores = found.rows[askers, places], found.scores[askers, places]
-    return pa.table(
-        {"query_id": block["id"].take(askers), "vec_id": shard["id"].take(rows), "score": scores}
-    )
+def _shards_by_norm(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, int]:
+    """Store a file per shard, longest vectors first, in a folder per `wave`; count the waves."""
+    n_shards = max(1, ceil(vectors.count() / shard_rows))
+    starts = [0]
+    while (start := starts[-1] * _WAVE_GROWTH + 1) < n_shards:
+        starts.append(start)
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    measured = vectors.withColumn("norm", squared_norm)
+    dealt = measured.repartitionByRange(n_shards, F.desc("norm"), "id")
+    numbered = dealt.withColumn("shard", F.spark_partition_id())
+    wave = F.size(F.filter(F.lit(starts), lambda first: first <= F.col("shard"))) - 1
+    return materialize(numbered.select("id", "vector", wave.alias("wave")), "wave"), len(starts)
+
+
+def _with_floors(queries: DataFrame, kth: DataFrame) -> DataFrame:
+    """Give each query the `floor` and `floor_id` of its k-th best vector, if it has one yet."""
+    floors = kth.selectExpr("query_id AS id", "score AS floor", "vec_id AS floor_id")
+    return queries.join(floors, "id", "left").withColumn("floor", fill_missing("floor", NO_SCORE))
+
+
+class _ShardSearch:
+    """What a task does with its vectors. Components beyond `width` would meet only zeros."""
+
+    def __init__(self, queries: TaskReader, width: int, k: int, shard_rows: int) -> None:
+        self._queries, self._width, self._k, self._shard_rows = queries, width, k, shard_rows
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in self._shards(batches):
+            vectors = shard["vector"].combine_chunks()
+            width = min(self._width, vectors.value_lengths().to_numpy().max())
+            tree, ids = BallTree(_matrix(vectors, width)), shard["id"].combine_chunks()
+            for block in self._queries:
+                yield self._candidates(tree, ids, block)
+
+    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Spark may hand a task several files, so a tree is closed once it has a shard's rows."""
+        pending = []
+        for batch in filter(len, batches):
+            pending.append(batch)
+            if sum(map(len, pending)) >= self._shard_rows:
+                yield pa.Table.from_batches(pending).sort_by("id")
+                pending = []
+        if pending:
+            yield pa.Table.from_batches(pending).sort_by("id")
+
+    def _candidates(self, tree: BallTree, ids: pa.Array, block: pa.RecordBatch) -> pa.RecordBatch:
+        floors = block["floor"].to_numpy()
+        found = tree.search(_matrix(block["vector"], tree.width), floors, self._k)
+        askers, places = np.nonzero(found.scores != NO_SCORE)
+        matches, scores = ids.take(found.rows[askers, places]), found.scores[askers, places]
+        wins_tie = pc.less(matches, block["floor_id"].take(askers))
+        columns = {"query_id": block["id"].take(askers), "vec_id": matches, "score": scores}
+        return pa.record_batch(columns).filter(pc.or_kleene(scores > floors[askers], wins_tie))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """One row per vector. Components beyond `width` meet only zeros on the other side."""
+    """One row per vector, cut off or filled up with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), width), np.int64)
     components = vectors.flatten().to_numpy()
