@@ -1,0 +1,31 @@
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
+
+from trialtide.llm.frequency_exchange import Exchange
+from trialtide.llm.runtime import prepare_workers
+from trialtide.llm.text_arrays import scramble
+
+
+@pytest.mark.parametrize("fan_out, n_hops", [(64, 1), (7, 2), (4, 3)])
+def test_every_chunk_learns_its_exact_totals(spark, fan_out, n_hops):
+    prepare_workers(spark)
+    draw, exchange = np.random.default_rng(0), Exchange(19, 41, fan_out)
+    chunks = [scramble(draw.zipf(1.3, 20 * no).astype(np.uint64)) for no in range(19)]
+    questions = pa.concat_tables(exchange.ask(*chunk) for chunk in enumerate(chunks))
+    answers = exchange.answer(spark.createDataFrame(questions.combine_chunks())).toArrow()
+
+    assert exchange.n_hops == n_hops and len(answers) == len(questions) <= len(chunks) * fan_out
+    expected = Counter(np.concatenate(chunks).tolist())
+    for no, hashes in enumerate(chunks):
+        totals = exchange.totals(hashes, answers.filter(pc.field("asker") == no))
+        assert totals.tolist() == [expected[value] for value in hashes.tolist()]
+
+
+@pytest.mark.parametrize("n_chunks", [1, 5000, 17_000_000])
+def test_a_chunk_sends_a_bounded_number_of_messages_at_any_size(n_chunks):
+    hashes = scramble(np.arange(100_000, dtype=np.uint64))
+    assert len(Exchange(n_chunks, 2 * n_chunks, 1024).ask(0, hashes)) <= 1024

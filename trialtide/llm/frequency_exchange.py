@@ -1,0 +1,128 @@
+"""Counting 64-bit hashes over all chunks of a corpus, and telling each chunk its own totals.
+
+A chunk sends its counts, packed by hash range, to be summed. Each range answers with the totals in
+the order they were asked. A hash that is in every document thus costs one entry per chunk.
+
+Chunks and ranges both grow with the corpus, so a message from each to each would be quadratic.
+Messages therefore travel through a butterfly network. A sender cuts its counts into at most
+`fan_out` parts. A relay adds up one part of `fan_out` senders and cuts it again, until a part is a
+single range. Every hop has about as many relays as there are ranges, and none holds more than about
+a chunk's counts. The answers take the same way back.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trialtide.llm.text_arrays import binary_array, bounds_of, byte_view
+
+QUESTIONS = "asker long, part long, keys binary, counts binary"
+
+_ANSWERS = "asker long, part long, totals binary"
+_KEY_TYPE = np.dtype("<u8")
+_TAG_TYPE = np.dtype("<u4")
+_COUNT_TYPE = np.dtype("<f4")
+_HALF = np.uint64(32)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """The network between chunks, numbered from 0, and ranges. Its depth changes no total.
+
+    Within its range a hash is counted under its low 32 bits, its tag.
+    """
+
+    n_chunks: int
+    n_ranges: int
+    max_fan_out: int
+
+    def __post_init__(self) -> None:
+        if self.max_fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
+
+    @cached_property
+    def n_hops(self) -> int:
+        """How many messages it takes to get from a chunk to a range."""
+        return next(hops for hops in count(1) if self._reaches_all(self.max_fan_out, hops))
+
+    @cached_property
+    def fan_out(self) -> int:
+        """The fewest messages per sender that those hops allow."""
+        return next(width for width in count(1) if self._reaches_all(width, self.n_hops))
+
+    def ask(self, chunk_no: int, hashes: np.ndarray) -> pa.Table:
+        """In a task: a chunk's `QUESTIONS` about its hashes, each of which counts once."""
+        return self._questions(1, chunk_no, *np.unique(self._keys(hashes), return_counts=True))
+
+    def answer(self, questions: DataFrame, hop: int = 1) -> DataFrame:
+        """One answer for each question of all chunks, to be grouped by `asker`."""
+        if hop == self.n_hops:
+            return questions.groupBy("part").applyInArrow(_sum_range, _ANSWERS)
+        routed = questions.withColumn("relay", F.expr(f"asker DIV {self.fan_out}"))
+        relays = routed.groupBy("relay", "part")
+        passed_on = relays.applyInArrow(lambda asked: self._pass_on(hop + 1, asked), QUESTIONS)
+        answers = self.answer(passed_on, hop + 1)
+        returned = answers.withColumn("whole", F.expr(f"part DIV {self.fan_out}"))
+        return relays.cogroup(returned.groupBy("asker", "whole")).applyInArrow(_pass_back, _ANSWERS)
+
+    def totals(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """In a task: for each of the hashes that a chunk asked about, its count in all chunks."""
+        return _totals_of(self._keys(hashes), answers)
+
+    def _reaches_all(self, fan_out: int, n_hops: int) -> bool:
+        return fan_out**n_hops >= max(self.n_chunks, self.n_ranges)
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        """A hash's range in the high half, and its tag in the low half."""
+        ranges = ((hashes >> _HALF) * np.uint64(self.n_ranges)) >> _HALF
+        return (ranges << _HALF) | hashes.astype(_TAG_TYPE)
+
+    def _questions(self, hop: int, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Cut sorted keys into the hop's parts. A single range needs only the tags."""
+        ranges_per_part = self.fan_out ** (self.n_hops - hop)
+        ranges = (keys >> _HALF).astype(np.int64)
+        parts, sizes = np.unique(ranges // ranges_per_part, return_counts=True)
+        sent = keys.astype(_TAG_TYPE if hop == self.n_hops else _KEY_TYPE)
+        return pa.table(
+            {
+                "asker": np.full(len(parts), asker),
+                "part": parts,
+                "keys": binary_array(sent, bounds_of(sizes)),
+                "counts": binary_array(counts.astype(_COUNT_TYPE), bounds_of(sizes)),
+            }
+        )
+
+    def _pass_on(self, hop: int, asked: pa.Table) -> pa.Table:
+        keys, places = np.unique(_unpack(asked, "keys", _KEY_TYPE), return_inverse=True)
+        counts = np.bincount(places, _unpack(asked, "counts", _COUNT_TYPE))
+        return self._questions(hop, asked["relay"][0].as_py(), keys, counts)
+
+
+def _unpack(messages: pa.Table, column: str, kind: np.dtype) -> np.ndarray:
+    return byte_view(messages[column].combine_chunks())[0].view(kind)
+
+
+def _totals_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Answers in the order of their parts give the totals of the distinct keys, lowest first."""
+    totals = _unpack(answers.sort_by("part"), "totals", _COUNT_TYPE)
+    return totals[np.unique(keys, return_inverse=True)[1]]
+
+
+def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    bounds = byte_view(asked["counts"].combine_chunks())[1] // _COUNT_TYPE.itemsize
+    return asked.select(["asker", "part"]).append_column("totals", binary_array(totals, bounds))
+
+
+def _sum_range(asked: pa.Table) -> pa.Table:
+    places = pa.array(_unpack(asked, "keys", _TAG_TYPE)).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(places, _unpack(asked, "counts", _COUNT_TYPE)).astype(_COUNT_TYPE)
+    return _answers(asked, totals[places])
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answers(asked, _totals_of(_unpack(asked, "keys", _KEY_TYPE), answers))

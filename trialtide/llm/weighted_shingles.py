@@ -1,9 +1,8 @@
 """TF-IDF weighted word shingles, and their signatures by improved consistent weighted sampling.
 
 Document frequencies are counted over the whole corpus without a row per shingle and document.
-Documents are dealt into chunks. A chunk counts its own shingles and sends the counts, packed by
-hash range, to be summed; each range answers with the totals in the order they were asked. A shingle
-that is in every document thus costs one entry per chunk, and no table of shingles is broadcast.
+Documents are dealt into chunks. A chunk counts its own shingles and learns their totals through
+`frequency_exchange`, so no table of shingles is broadcast.
 """
 
 from dataclasses import dataclass
@@ -20,15 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.llm import text_arrays
+from trialtide.llm.frequency_exchange import QUESTIONS, Exchange
 from trialtide.llm.runtime import prepare_workers, slices
-from trialtide.llm.text_arrays import Counts, binary_array, bounds_of, byte_view, scramble
+from trialtide.llm.text_arrays import Counts, bounds_of, scramble
 
 SHINGLE_TYPE = np.dtype("<u8")
 WEIGHT_TYPE = np.dtype("<f4")
 
-_TAG_TYPE = np.dtype("<u4")
-_COUNT_TYPE = np.dtype("<f4")
-_HALF = np.uint64(32)
 _POOL_SIZE = 1 << 18
 _SHINGLES_AT_ONCE = 512
 _SET = pa.schema(
@@ -49,6 +46,7 @@ class Sketching:
     """Shingles, threshold and banding, and the amount of text that one task holds at a time.
 
     Two documents share one of 24 bands of 6 samples with probability 0.9993 at similarity 0.8.
+    While frequencies are counted, no chunk or relay sends or gets more than `fan_out` messages.
     """
 
     shingle_words: int = 5
@@ -57,6 +55,7 @@ class Sketching:
     band_samples: int = 6
     seed: int = 0
     chunk_bytes: int = 6 << 20
+    fan_out: int = 1024
 
 
 def inverse_document_frequency(frequency: np.ndarray, n_documents: int) -> np.ndarray:
@@ -128,15 +127,10 @@ def weighted_sets(texts: DataFrame, sketching: Sketching) -> DataFrame:
     n_chunks = max(n_ranges // 2, spark.sparkContext.defaultParallelism)
     chunk_no = F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks))
     chunks = texts.withColumn("chunk", chunk_no).groupBy("chunk")
-    asked = chunks.applyInArrow(
-        lambda chunk: _count_chunk(chunk, sketching, n_ranges),
-        "asker long, range long, tags binary, counts binary",
-    )
-    answers = asked.groupBy("range").applyInArrow(
-        _sum_range, "asker long, range long, frequencies binary"
-    )
-    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(
-        lambda chunk, totals: _weigh_chunk(chunk, totals, sketching, n_ranges, n_documents),
+    exchange = Exchange(n_chunks, n_ranges, sketching.fan_out)
+    asked = chunks.applyInArrow(lambda chunk: _count_chunk(chunk, sketching, exchange), QUESTIONS)
+    return chunks.cogroup(exchange.answer(asked).groupBy("asker")).applyInArrow(
+        lambda chunk, answers: _weigh_chunk(chunk, answers, sketching, exchange, n_documents),
         f"id {texts.schema['id'].dataType.simpleString()}, digest binary, weight double, "
         "size long, rarity double, shingles binary, weights binary, bands array<long>",
     )
@@ -153,42 +147,15 @@ def _shingle_counts(chunk: pa.Table, sketching: Sketching) -> Counts:
     return Counts(values, counts, bounds_of(sizes))
 
 
-def _counter_keys(shingles: np.ndarray, n_ranges: int) -> np.ndarray:
-    """A shingle's hash range in the high half, and its tag within the range in the low half."""
-    ranges = ((shingles >> _HALF) * np.uint64(n_ranges)) >> _HALF
-    return (ranges << _HALF) | shingles.astype(_TAG_TYPE)
-
-
-def _count_chunk(chunk: pa.Table, sketching: Sketching, n_ranges: int) -> pa.Table:
-    keys = _counter_keys(_shingle_counts(chunk, sketching).values, n_ranges)
-    keys, counts = np.unique(keys, return_counts=True)
-    ranges, sizes = np.unique((keys >> _HALF).astype(np.int64), return_counts=True)
-    return pa.table(
-        {
-            "asker": np.full(len(ranges), chunk["chunk"][0].as_py()),
-            "range": ranges,
-            "tags": binary_array(keys.astype(_TAG_TYPE), bounds_of(sizes)),
-            "counts": binary_array(counts.astype(_COUNT_TYPE), bounds_of(sizes)),
-        }
-    )
-
-
-def _sum_range(asked: pa.Table) -> pa.Table:
-    tags, bounds = byte_view(asked["tags"].combine_chunks())
-    counts = byte_view(asked["counts"].combine_chunks())[0].view(_COUNT_TYPE)
-    places = pa.array(tags.view(_TAG_TYPE)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(places, counts).astype(_COUNT_TYPE)[places]
-    frequencies = binary_array(totals, bounds // _TAG_TYPE.itemsize)
-    return asked.select(["asker", "range"]).append_column("frequencies", frequencies)
+def _count_chunk(chunk: pa.Table, sketching: Sketching, exchange: Exchange) -> pa.Table:
+    return exchange.ask(chunk["chunk"][0].as_py(), _shingle_counts(chunk, sketching).values)
 
 
 def _weigh_chunk(
-    chunk: pa.Table, answers: pa.Table, sketching: Sketching, n_ranges: int, n_documents: int
+    chunk: pa.Table, answers: pa.Table, sketching: Sketching, exchange: Exchange, n_documents: int
 ) -> pa.Table:
     shingles, counts, bounds = _shingle_counts(chunk, sketching)
-    totals = byte_view(answers.sort_by("range")["frequencies"].combine_chunks())[0]
-    places = np.unique(_counter_keys(shingles, n_ranges), return_inverse=True)[1]
-    frequencies = totals.view(_COUNT_TYPE)[places]
+    frequencies = exchange.totals(shingles, answers)
     weights = (counts * inverse_document_frequency(frequencies, n_documents)).astype(WEIGHT_TYPE)
     is_shared = frequencies > 1
     whole = text_arrays.reduce_within(np.add, weights, bounds).tolist()
