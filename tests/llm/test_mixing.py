@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, with_row_limit, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, raw_rows
 from trialtide.llm import cube_method, jobs, mixing
 from trialtide.llm.mixing import Mix, mix_documents, plan_mix
 
@@ -87,3 +89,34 @@ def test_sample_sources_come_near_their_targets(spark, sample_dir):
     _, targets, taken, sizes = zip(*sources.collect())
     assert sum(targets) == pytest.approx(1.5 * sum(sizes))
     assert taken == pytest.approx(targets, rel=0.02)
+
+
+def exact_targets(sizes: Counter) -> dict:
+    """Share by weight, cut off at twice the size, and share what was cut off again."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    targets, left = dict.fromkeys(sizes, Fraction(0)), Fraction(3, 2) * sum(sizes.values())
+    while left:
+        takers = {name: weights[name] for name in sizes if targets[name] < 2 * sizes[name]}
+        share, left = left / sum(takers.values()), 0
+        for name, weight in takers.items():
+            offered = targets[name] + share * weight
+            targets[name] = min(offered, 2 * sizes[name])
+            left += offered - targets[name]
+    return targets
+
+
+def test_job_agrees_with_exact_arithmetic(spark, sample_dir):
+    docs = [
+        (row["doc_id"], row["source"], len((row["text"] or "").encode().split()))
+        for row in raw_rows(sample_dir, "documents")
+    ]
+    sizes = Counter()
+    for _, source, size in docs:
+        sizes[source] += size
+    targets, mixed = exact_targets(sizes), jobs.mix_sources(spark, sample_dir)
+    assert_rows(
+        mixed.select("doc_id", "size", "source_size", "target"),
+        [(key, size, sizes[source], float(targets[source])) for key, source, size in docs],
+    )
+    for row in mixed.where("size > 0").collect():
+        assert abs(row.copies - Fraction(targets[row.source], sizes[row.source])) < 1
