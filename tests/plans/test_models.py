@@ -127,7 +127,8 @@ def test_bootstrap_band_is_repeatable_and_near_the_normal_one(spark, sample_dir,
     assert reporting.bootstrap_incidence_band(spark, sample_build, seed=1).collect() != band
 
 
-def test_posting_curve_is_the_maximum_likelihood_one(spark, data_dir):
+@pytest.mark.parametrize("options, most_gain", [({"tolerance": 1e-6}, 1.00001), ({}, 1.00051)])
+def test_posting_curve_is_the_maximum_likelihood_one(spark, data_dir, options, most_gain):
     scrapes = defaultdict(list)
     for row in sorted(raw_rows(data_dir, "registry_scrapes"), key=lambda row: row["scrape_no"]):
         if None not in (row["trial_id"], row["scraped_at"]) and row["tabular_results"] in (0, 1):
@@ -144,14 +145,14 @@ def test_posting_curve_is_the_maximum_likelihood_one(spark, data_dir):
     days = np.unique(bounds)
     innermost = [(a, b) for a, b in zip(days, days[1:]) if a in after and b in by]
 
-    rows = registry_posting_curve(spark, data_dir).collect()
+    rows = registry_posting_curve(spark, data_dir, **options).collect()
     assert [row[:2] for row in rows] == [
         tuple(None if np.isinf(day) else day for day in interval) for interval in innermost
     ]
     mass = np.array([row.mass for row in rows])
     covers = np.array([(after <= a) & (b <= by) for a, b in innermost])
     assert mass.min() >= 0 and mass.sum() == pytest.approx(1)
-    assert (covers @ (1 / (mass @ covers))).max() <= 1.00001 * len(bounds)
+    assert (covers @ (1 / (mass @ covers))).max() <= most_gain * len(bounds)
     assert [row.incidence for row in rows] == pytest.approx(mass.cumsum())
 
 

@@ -14,7 +14,6 @@ from trialtide.operators.reshape import stack
 from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 
-_TOLERANCE = 1e-6
 _STEP_SIZES = (1 / 2, 1, 1 / 8)
 _CARRIED_SHARES = (0, 0.4, 0.8)
 
@@ -30,12 +29,13 @@ class _Slopes(NamedTuple):
 _Evaluate = Callable[..., list[_Slopes]]
 
 
-def turnbull(subjects: DataFrame) -> DataFrame:
+def turnbull(subjects: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The maximum-likelihood `mass`, and its running sum `incidence`, per innermost interval.
 
     A subject's event lies in (`after_day`, `by_day`], null meaning unbounded. Spark counts the
     subjects per distinct interval. Each step of the fit is then one aggregate over those counts,
-    which brings back a row per calendar day.
+    which brings back a row per calendar day. The fit ends once its log-likelihood per subject is
+    provably within `tolerance` of the maximum.
     """
     bounds = subjects.select(
         fill_missing(F.col("after_day").cast("double"), -inf).alias("after"),
@@ -54,7 +54,7 @@ def turnbull(subjects: DataFrame) -> DataFrame:
     if innermost:
         # The point of the distribution function that a day reads: the intervals closed by then.
         points = np.searchsorted([end for _, end in innermost], days, side="right")
-        distribution = _maximize(_sums(patterns, days, points), len(innermost), n)
+        distribution = _maximize(_sums(patterns, days, points), len(innermost), n, tolerance)
 
     rows = (
         (*(None if isinf(day) else int(day) for day in interval), mass, incidence)
@@ -90,7 +90,7 @@ def _sums(patterns: DataFrame, days: list[float], points: np.ndarray) -> _Evalua
 
 
 @np.errstate(divide="ignore", invalid="ignore")
-def _maximize(evaluate: _Evaluate, n_intervals: int, n: int) -> np.ndarray:
+def _maximize(evaluate: _Evaluate, n_intervals: int, n: int, tolerance: float) -> np.ndarray:
     """Take the best of a self-consistency step and several convex minorant steps, until done.
 
     The steps are those of Wellner and Zhan (1997). Some carry on part of the move before them,
@@ -99,7 +99,7 @@ def _maximize(evaluate: _Evaluate, n_intervals: int, n: int) -> np.ndarray:
     distribution = before = np.linspace(0, 1, n_intervals + 1)
     (here,) = evaluate(distribution)
     # At the maximum, no interval would gain from more mass.
-    while (gain := -np.cumsum(here.gradient)[:-1] / n).max() > 1 + _TOLERANCE:
+    while (gain := -np.cumsum(here.gradient)[:-1] / n).max() > 1 + tolerance:
         newton, last_move = here.gradient / here.curvature, distribution - before
         proposals = [
             _nearest_distribution(distribution + size * newton + carry * last_move, here.curvature)

@@ -32,6 +32,12 @@ def posting_intervals(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def registry_posting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of days from completion until a registry shows results."""
-    return turnbull(posting_intervals(RawTables(spark, data_dir).read("registry_scrapes")))
+def registry_posting_curve(
+    spark: SparkSession, data_dir: str, tolerance: float = 5e-4
+) -> DataFrame:
+    """Estimate the distribution of days from completion until a registry shows results.
+
+    A lower `tolerance` brings the fit closer to the maximum likelihood, in more aggregates.
+    """
+    scrapes = RawTables(spark, data_dir).read("registry_scrapes")
+    return turnbull(posting_intervals(scrapes), tolerance)
