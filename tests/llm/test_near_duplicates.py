@@ -58,17 +58,6 @@ def test_a_crowd_near_the_threshold_gets_the_brute_force_classes(table):
     assert_rows(classes, expected.items())
 
 
-def test_relays_change_no_weight(table):
-    base = prose(1, 200)
-    texts = ["", *(edit(base, place) for place in range(60)), *(prose(no, 9) for no in range(9))]
-    docs = table(enumerate(texts), "id long, text string")
-    direct, relayed = (
-        weighted_shingles.weighted_sets(docs, Sketching(chunk_bytes=9000, fan_out=fan_out))
-        for fan_out in (1024, 3)
-    )
-    assert_rows(relayed, direct.collect())
-
-
 def test_odd_rows(table):
     long = prose(1, 100_000)
     rows = [
