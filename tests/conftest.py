@@ -1,6 +1,8 @@
 """One Spark session and a few data sets for all tests."""
 
+import json
 import os
+from collections import Counter
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -101,6 +103,42 @@ def tiny_tasks(configure):
     )
 
 
+@pytest.fixture
+def traffic(spark, configure, tmp_path_factory):
+    """A context that counts what its jobs shuffle and write when no table counts as small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+
+    @contextmanager
+    def counting():
+        folder, totals = tmp_path_factory.mktemp("events"), Counter()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for line in (folder / "log").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                totals.update(
+                    shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                    shuffled_rows=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    written_bytes=task["Output Metrics"]["Bytes Written"],
+                    written_rows=task["Output Metrics"]["Records Written"],
+                )
+        assert totals, "The event log holds no task."
+
+    return counting
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_rows
+from trialtide.operators import similarity
 from trialtide.operators.joins import TILE_ROWS_SETTING
 from trialtide.operators.similarity import top_matches
 
@@ -40,3 +41,17 @@ def test_top_matches_equal_the_full_cosine_of_every_pair(table, configure, min_s
     )
     assert any(score == 1.0 for _, _, score, _ in expected)
     assert_rows(top_matches(*sides, k=3, min_score=min_score), expected)
+
+
+def test_common_and_rare_words_are_weighed_alike(table, configure, monkeypatch):
+    monkeypatch.setattr(similarity, "_COMMON_WORDS", 10)
+    test_top_matches_equal_the_full_cosine_of_every_pair(table, configure, 0.5)
+
+
+def test_pairs_that_fall_short_are_neither_shuffled_nor_stored(table, traffic):
+    draw, vocabulary = random.Random(0), [f"w{n}" for n in range(80)]
+    texts = [" ".join(draw.sample(vocabulary, 12)) for _ in range(1000)]
+    sides = (table(enumerate(side), TEXTS) for side in (texts[:500], texts[499:]))
+    with traffic() as moved:
+        assert_rows(top_matches(*sides, k=3, min_score=0.8), [(499, 0, 1.0, 1)])
+    assert moved["shuffled_rows"] + moved["written_rows"] < 40 * len(texts)
