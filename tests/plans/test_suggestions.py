@@ -1,5 +1,6 @@
 """Links proposed from text, measured against the links that identifiers give."""
 
+import random
 from collections import defaultdict
 from datetime import date
 from itertools import combinations
@@ -171,3 +172,16 @@ def test_all_records_of_equal_and_similar_titles_are_scored(table, configure):
     missing = {(3, doc) for doc in range(4, 8)} | {(doc, 6) for doc in range(4)}
     pairs = similar_records(trials, 0.7).all_pairs()
     assert_rows(pairs.drop("score"), within | missing | {(2, 5), (2, 7)})
+
+
+def test_titles_of_common_words_cost_a_bounded_number_of_rows_each(table, traffic):
+    draw, vocabulary = random.Random(0), [f"w{n}" for n in range(80)]
+    titles = [" ".join(draw.sample(vocabulary, 12)) for _ in range(1000)]
+    trials = table(enumerate([*titles, titles[0]]), "doc long, text string").selectExpr(
+        "*",
+        *(f"'1' AS {name}" for name in ("target_enrollment", "phase", "countries")),
+        "date '2020-01-01' AS date_registration",
+    )
+    with traffic() as moved:
+        assert_rows(similar_records(trials, 0.9).representative_pairs(), [(0, 1000, 1.0)])
+    assert moved["shuffled_rows"] + moved["written_rows"] < 100 * len(titles)
