@@ -75,3 +75,14 @@ def test_a_hot_group_is_split_when_joined_to_its_own_aggregate(spark, configure,
     df = spark.range(0, 30_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
     counted = joins.add_group_stats(df, "k", F.count("*").alias("n"))
     assert "skew=true" in final_plan(counted.groupBy("k").agg(F.max(F.col("id") + F.col("n"))))
+
+
+def test_sifting_keeps_every_match_and_splits_the_rows_in_two(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 8)
+    rows = spark.range(2000).selectExpr("nullif(id, 1) AS k")
+    wanted = rows.where("k % 20 = 0")
+    possible, others = (
+        [row.k for row in joins.sift(rows, wanted, "k", how).collect()] for how in ("semi", "anti")
+    )
+    assert set(range(0, 2000, 20)) < set(possible) and len(possible) < 500
+    assert_rows(rows, zip(possible + others))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from trialtide.functions import csv_text
 from trialtide.sources.csv_files import scan_csv
-from trialtide.sources.csv_records import scan_records
+from trialtide.sources.csv_records import find_records, scan_records
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
 
@@ -73,3 +73,15 @@ def test_a_header_with_a_line_break_does_not_hide_windows_line_ends(spark, tmp_p
     (tmp_path / "sheet.csv").write_bytes(b'"two\nlines",b\r\n1,2\r\n')
     found = scan_records(spark, str(tmp_path)).select("csv_text")
     assert_rows(found, [('"two\nlines",b',), ("1,2",)])
+
+
+def test_records_of_one_line_are_stored_once_and_never_shuffled(spark, tmp_path, traffic):
+    draw, path = random.Random(0), tmp_path / "sheet.csv"
+    lines = ["no,text", '0,"two', 'lines"', *(f"1,{draw.randbytes(999).hex()}" for _ in range(500))]
+    path.write_text("\n".join(lines))
+    expected = [(no, 1, line) for no, line in enumerate(lines, 1) if no not in (2, 3)]
+    with traffic() as moved:
+        records = find_records(spark, str(path)).drop("path")
+        assert_rows(records, [*expected, (2, 2, '0,"two\nlines"')])
+    assert moved["shuffled_bytes"] < 0.1 * path.stat().st_size
+    assert moved["written_bytes"] < 1.5 * path.stat().st_size

@@ -11,7 +11,7 @@ from trialtide.functions.parsing import parse_date, parse_digits, parsers_for
 from trialtide.operators.columns import clean_names, infer_types
 from trialtide.operators.joins import complete
 from trialtide.operators.ranking import with_position
-from trialtide.operators.reshape import stack, summary_rows, union_labelled
+from trialtide.operators.reshape import pivot_longer, summary_rows, union_labelled
 from trialtide.plans.ingest.search_form import HEADER_RECORDS, LABEL_RECORD, SearchForm
 from trialtide.session import run_together
 from trialtide.sources import files
@@ -123,6 +123,16 @@ def _import_table(store: Store, landing_dir: str, table: str, crlf: bool) -> Dat
     return _profile(RawTables(spark, store.root).read(table), faults.read())
 
 
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """`n_distinct` of each column that has a value. Columns of one type share a pass."""
+    counts = {}
+    for kind in dict.fromkeys(kind for _, kind in rows.dtypes):
+        names = [name for name, own in rows.dtypes if own == kind]
+        values = pivot_longer(rows, [], names, "column_name", "value").distinct()
+        counts[kind] = values.groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    return union_labelled(counts, "kind").drop("kind")
+
+
 def _profile(rows: DataFrame, faults: DataFrame) -> DataFrame:
     stored = (
         {
@@ -141,11 +151,9 @@ def _profile(rows: DataFrame, faults: DataFrame) -> DataFrame:
         }
         for name in rows.columns
     )
-    cells = ({"column_name": name, "value": F.col(name).cast("string")} for name in rows.columns)
-    values = stack(rows, cells).distinct().groupBy("column_name")
     names = literal_table(rows.sparkSession, zip(rows.columns), "column_name string")
     return (
-        complete(values.agg(F.count("value").alias("n_distinct")), names, "n_distinct")
+        complete(_distinct_counts(rows), names, "n_distinct")
         .join(summary_rows(rows, stored), "column_name")
         .join(summary_rows(faults, rejected), "column_name")
         .select(

@@ -15,7 +15,7 @@ from trialtide.sources import files
 from trialtide.sources.csv_files import snapshot_pattern
 from trialtide.sources.csv_records import find_records, path_part
 from trialtide.sources.schemas import FINDING_FIELDS, RAW_SCHEMAS, ddl
-from trialtide.sources.scratch import materialize, release
+from trialtide.sources.scratch import materialize
 from trialtide.sources.small import literal_table
 from trialtide.sources.snapshots import replace_snapshots
 from trialtide.sources.store import Store
@@ -48,9 +48,7 @@ def _parse_sheets(spark: SparkSession, paths: list[str]) -> DataFrame:
         return parse_findings(literal_table(spark, [], ddl(RAW_SCHEMAS["result_csv_records"])))
     found = find_records(spark, [*map(files.escape_glob, paths)], crlf=True)
     names = {"folder": path_part(-2), "file_name": path_part(-1), "record_no": F.col("line_no")}
-    parsed = materialize(parse_findings(found.withColumns(names)))
-    release(found)
-    return parsed
+    return materialize(parse_findings(found.withColumns(names)))
 
 
 def consolidate_team_sheets(

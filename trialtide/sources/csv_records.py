@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialtide.functions.csv_text import closes_quote, opens_quote, stays_quoted
+from trialtide.operators.joins import sift
 from trialtide.operators.ranking import OrderedGroups, number_within
 from trialtide.sources.scratch import materialize, release
 
@@ -42,15 +43,16 @@ def find_records(spark: SparkSession, paths: str | list[str], crlf: bool = False
     lines = _number_lines(read, crlf)
     spans = _long_records(lines)
     covered = materialize(spans.withColumn("line_no", F.explode(F.sequence("first", "line_no"))))
+    possible = materialize(sift(lines, covered, _LINE).join(covered, _LINE, "left"))
     joined = (
-        lines.join(covered, _LINE)
+        possible.dropna(subset="first")
         .groupBy("path", "first")
         .agg(F.count("*"), F.expr(r"listagg(csv_text, '\n') WITHIN GROUP (ORDER BY line_no)"))
     )
-    single = lines.join(covered, _LINE, "anti").selectExpr(*_LINE, "1L AS n_lines", "csv_text")
-    records = materialize(single.union(joined))
-    release(read, covered)
-    return records
+    alone = *_LINE, "1L AS n_lines", "csv_text"
+    checked = materialize(possible.where("first IS NULL").selectExpr(*alone).union(joined))
+    release(possible)
+    return sift(lines, covered, _LINE, "anti").selectExpr(*alone).union(checked)
 
 
 def _number_lines(read: DataFrame, crlf: bool) -> DataFrame:
@@ -78,7 +80,7 @@ def _number_lines(read: DataFrame, crlf: bool) -> DataFrame:
         (is_windows | F.lit(crlf)).alias("crlf"),
     )
     bare = F.when(F.col("crlf") & has_return, F.left(text, F.length(text) - 1)).otherwise(text)
-    placed = read.join(materialize(shifts), ["path", "block"])
+    placed = read.join(F.broadcast(materialize(shifts)), ["path", "block"])
     return placed.select("path", F.expr("arrival + shift AS line_no"), bare.alias("csv_text"))
 
 
