@@ -1,9 +1,10 @@
 """A database that is updated review by review equals one that is built afresh."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
-from tests.support import assert_rows, model_rows, raw_rows, write_raw
+from tests.support import add_file, assert_rows, model_rows, raw_rows, write_raw
 from trialtide.plans.database.build import INPUTS
 from trialtide.plans.database.refresh import NUMBER_INDEX, refresh_study_database
 from trialtide.sources.raw import SHEETS
@@ -99,3 +100,23 @@ def test_only_the_touched_groups_are_resolved_again(spark, tmp_path, store):
         log.where(log.round_date == JUNE)["id", "dupe_primary", "n_registrations"],
         [(ids[trial], ids.get(primary), n) for trial, primary, n in changes],
     )
+
+
+def test_a_new_review_leaves_the_trials_in_their_buckets(spark, tmp_path, store, traffic):
+    # The trials and their long titles are made up for the test.
+    draw = random.Random(0)
+    trials = [
+        {"row_no": no, "trialid": f"NCT{no}", "public_title": draw.randbytes(5000).hex()}
+        for no in range(200)
+    ]
+    review = {"row_no": 1, "snapshot_date": MAY, "trialid": "NCT7"}
+    data_dir = write_raw(
+        tmp_path, ictrp_trials=trials, manual_trials=[review], manual_results=[review]
+    )
+    refresh_study_database(spark, data_dir, store.root)
+    later = review | {"row_no": 2, "snapshot_date": JUNE, "cross_reg_1": "NCT3"}
+    add_file(tmp_path, "manual_trials", [later])
+    with traffic() as moved:
+        refresh_study_database(spark, data_dir, store.root)
+    assert moved["shuffled_bytes"] < sum(len(trial["public_title"]) for trial in trials) / 2
+    assert_as_freshly_built(store, data_dir)

@@ -1,8 +1,7 @@
 """Keeping the stored database current as snapshots land, with a log of what each one changed."""
 
 from datetime import date
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +82,16 @@ class History:
         label = self._trials_label(day)
         return all(self._store.has(name, label) for name in (NUMBER_INDEX, *_TRIAL_STAGES))
 
-    def _resolve(self, sources: DerivedDatabase, day: date) -> None:
-        """Store the day's trials, registrations and number index."""
+    def _sources(self, day: date) -> DerivedDatabase:
+        sources = DerivedDatabase(self._store.spark, self._raw.folder, self._protocol)
+        sources.raw = self._raw.as_of(day)
+        return sources
+
+    def resolve(self, day: date) -> None:
+        """Store the day's trials, registrations and number index, unless they are stored."""
+        if self._is_resolved(day):
+            return
+        sources = self._sources(day)
         earlier = (other for other in reversed(self.days) if other < day)
         if base := next(filter(self._is_resolved, earlier), None):
             label = self._trials_label(base)
@@ -94,27 +101,27 @@ class History:
                 *(self._stages.rows(stage, label) for stage in _TRIAL_STAGES),
             )
             database = ReviewUpdate(stored, sources, self._protocol)
-            self._store.report(f"review_changes/{day}", database.reach())
         else:
             database, sources.ids = sources, self._ids
-        label, trials, ensure = self._trials_label(day), database.trials, self._stages.ensure
+        label, ensure = self._trials_label(day), self._stages.ensure
+        database.numbers = self._store.reuse(NUMBER_INDEX, label, lambda: database.numbers)
+        if base:
+            self._store.report(f"review_changes/{day}", database.reach())
+        trials = database.trials
         run_together(
             self._store.spark,
-            lambda: self._store.reuse(NUMBER_INDEX, label, lambda: database.numbers),
             lambda: ensure(_TRIAL_STAGES[0], label, lambda: trials),
             lambda: ensure(_TRIAL_STAGES[1], label, lambda: database.numbered_registrations),
         )
 
     def database(self, day: date) -> BuiltDatabase:
         """The database of that day. Whichever of its tables are not stored yet are made."""
-        sources = DerivedDatabase(self._store.spark, self._raw.folder, self._protocol)
-        sources.raw = self._raw.as_of(day)
-        if not self._is_resolved(day):
-            self._resolve(sources, day)
+        self.resolve(day)
         if not self._store.has("deduplicate_results", self.label(day)):
             trials = self._stages.rows("deduplicate_trials", self._trials_label(day))
             owners = trials.withColumn("id", F.coalesce("dupe_primary", "id"))
-            self._stages.save("deduplicate_results", self.label(day), sources.results_of(owners))
+            results = self._sources(day).results_of(owners)
+            self._stages.save("deduplicate_results", self.label(day), results)
         return BuiltDatabase(self._store, self._protocol, self.label(day))
 
     def publish(self, day: date) -> None:
@@ -152,8 +159,13 @@ def refresh_study_database(
     """
     store = Store(spark, out_dir)
     history = History(data_dir, store, protocol)
-    if not history.days:
+    days, log = history.days, []
+    if not days:
         return literal_table(spark, [], _LOG_SCHEMA)
-    log = [history.log_changes(before, day) for before, day in pairwise([None, *history.days])]
-    history.publish(history.days[-1])
+    history.resolve(days[0])
+    # The next day's trials do not wait for this day's results and log.
+    for before, day, after in zip([None, *days], days, [*days[1:], days[-1]]):
+        steps = partial(history.log_changes, before, day), partial(history.resolve, after)
+        log.append(run_together(spark, *steps)[0])
+    history.publish(days[-1])
     return store.read(*log, schema=_LOG_SCHEMA)

@@ -3,7 +3,7 @@
 Reviews change a trial's verdicts and its hand-found numbers. A stored index of which trial has
 which number tells how far such a change reaches:
 
-1. Only the trials whose review differs get their numbers gathered again.
+1. Only the trials whose hand-found numbers differ get their numbers gathered again.
 2. A trial's primary depends on the winners of its numbers alone. So it is chosen again only if the
    trial's numbers changed or one of them has a new winner. Citing a much-shared number touches none
    of its other holders unless the newcomer wins it.
@@ -15,10 +15,10 @@ Stored tables are only scanned against these sets of keys, and the scrapes are n
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.operators.joins import full_join_all, lookup, update_rows
+from trialtide.operators.joins import full_join_all, lookup, sift, update_rows
 from trialtide.operators.reshape import union_labelled
 from trialtide.plans.database.duplicates import flag_duplicates, precedence, primary_links
 from trialtide.plans.database.registrations import (
@@ -34,6 +34,7 @@ from trialtide.plans.database.trials import (
     with_preference,
 )
 from trialtide.protocol import Protocol
+from trialtide.sources.schemas import CROSS_REGISTRATION_SLOTS
 from trialtide.sources.scratch import materialize
 
 
@@ -46,17 +47,32 @@ class Resolved(NamedTuple):
     registrations: DataFrame
 
 
+def _cited(review: str) -> Column:
+    names = (f"cross_reg_{kind}{no}" for no in CROSS_REGISTRATION_SLOTS for kind in ("", "source_"))
+    return F.array(*(F.col(review)[name] for name in names))
+
+
 def changed_reviews(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The new review of each trialid whose review differs, all null for one that was dropped."""
+    """The new review of each trialid whose review differs, all null for one that was dropped.
+
+    It `has_other_numbers` if the difference extends to its hand-found numbers or their sources.
+    """
     old, new = (
         review_verdicts(sheet).selectExpr("trialid", f"struct(* EXCEPT (trialid)) AS {name}")
         for sheet, name in ((before, "old"), (after, "new"))
     )
-    return full_join_all([old, new], "trialid").where("NOT old <=> new").select("trialid", "new.*")
+    changed = full_join_all([old, new], "trialid").where("NOT old <=> new")
+    has_other_numbers = ~_cited("old").eqNullSafe(_cited("new"))
+    return changed.select("trialid", "new.*", has_other_numbers.alias("has_other_numbers"))
+
+
+def _among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return lookup(sift(rows, others, key), others.select(key).distinct(), key, "semi")
 
 
-def _among(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
-    return lookup(rows, others.select(key).distinct(), key, how)
+def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    cleared = lookup(sift(rows, others, key), others.select(key).distinct(), key, "anti")
+    return sift(rows, others, key, "anti").union(cleared)
 
 
 def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -78,7 +94,7 @@ class ReviewUpdate:
     @cached_property
     def numbers(self) -> DataFrame:
         """The new index: the registrations before duplicates are resolved."""
-        kept = _among(self._stored.numbers, self._reviews, "trialid", "anti")
+        kept = _without(self._stored.numbers, self._citing, "trialid")
         return kept.unionByName(self._gathered)
 
     @cached_property
@@ -86,8 +102,8 @@ class ReviewUpdate:
         """All trials, duplicates flagged."""
         stored = self._stored.trials.drop("is_dupe", "dupe_primary")
         verdicts = self._reviews.withColumnsRenamed({"scd": "scd_manual", "rcd": "rcd_manual"})
-        shown = [name for name in verdicts.columns if name in stored.columns]
-        reviewed = update_rows(stored, verdicts.select(shown), "trialid")
+        shown = [name for name in verdicts.drop("trialid").columns if name in stored.columns]
+        reviewed = update_rows(stored, verdicts.select(shown), "id", unique=True)
         return flag_duplicates(eligibility_flags(reviewed, self._protocol), self._links)
 
     @cached_property
@@ -95,8 +111,8 @@ class ReviewUpdate:
         """Every number once, under its primary trial, in order of preference."""
         stored = self._stored.registrations
         theirs = _among(stored, self._owners, "id").select("trn").union(self._moving_numbers)
-        renumbered = number_by_preference(materialize(self._merged(theirs)))
-        return _among(stored, self._owners, "id", "anti").unionByName(renumbered)
+        renumbered = number_by_preference(materialize(self._merged(materialize(theirs))))
+        return _without(stored, self._owners, "id").unionByName(renumbered)
 
     def reach(self) -> DataFrame:
         """How many trials each `step` of the update had to look at."""
@@ -110,44 +126,55 @@ class ReviewUpdate:
 
     @cached_property
     def _reviews(self) -> DataFrame:
+        """The changed reviews, each with the `id` of its trial if there is one."""
         newest = self._sources.raw.latest("manual_trials")
-        return materialize(changed_reviews(self._stored.reviews, newest))
+        changed = materialize(changed_reviews(self._stored.reviews, newest))
+        ids = sift(self._stored.trials.select("trialid", "id"), changed, "trialid")
+        return materialize(changed.join(ids, "trialid", "left"))
+
+    @cached_property
+    def _citing(self) -> DataFrame:
+        return self._reviews.where("has_other_numbers")
 
     @cached_property
     def _gathered(self) -> DataFrame:
-        """The numbers of the trials whose review changed."""
-        export = _among(self._sources.raw.read("ictrp_trials"), self._reviews, "trialid")
-        ids = _among(self._stored.trials.select("trialid", "id"), self._reviews, "trialid")
-        trials = first_records(export).join(self._reviews, "trialid").join(ids, "trialid")
+        """The numbers of the trials whose hand-found numbers changed."""
+        export = sift(self._sources.raw.read("ictrp_trials"), self._citing, "trialid")
+        trials = first_records(export).join(self._citing, "trialid")
         return materialize(tidy_registrations(with_preference(trials, self._sources.registries)))
 
     @cached_property
     def _edits(self) -> DataFrame:
         """The `id` and `trn` of the index rows that came, went or changed."""
-        earlier = _among(self._stored.numbers, self._reviews, "trialid")
+        earlier = _among(self._stored.numbers, self._citing, "trialid")
         return materialize(_differing(earlier, self._gathered).select("id", "trn"))
 
     @cached_property
     def _unsettled(self) -> DataFrame:
         """The `id` of the trials whose primary may have changed."""
         old, new = (_winners(index, self._edits) for index in (self._stored.numbers, self.numbers))
-        holders = _among(self.numbers, _differing(old, new), "trn")
+        holders = _among(self.numbers, materialize(_differing(old, new)), "trn")
         return materialize(holders.select("id").union(self._edits.select("id")).distinct())
 
+    @cached_property
+    def _unsettled_numbers(self) -> DataFrame:
+        return materialize(_among(self.numbers, self._unsettled, "id"))
+
     @cached_property
     def _chosen_links(self) -> DataFrame:
-        own = _among(self.numbers, self._unsettled, "id")
+        own = self._unsettled_numbers
         return materialize(primary_links(lookup(own, _winners(self.numbers, own), "trn")))
 
     @cached_property
     def _links(self) -> DataFrame:
-        return _among(self._stored_links, self._unsettled, "id", "anti").union(self._chosen_links)
+        return lookup(self._stored_links, self._unsettled, "id", "anti").union(self._chosen_links)
 
     @cached_property
     def _moving_numbers(self) -> DataFrame:
         """Each `trn` whose first entry, or the primary of that entry's trial, may have changed."""
-        relinked = _differing(_among(self._stored_links, self._unsettled, "id"), self._chosen_links)
-        carried = _among(self.numbers, relinked, "id").select("trn")
+        earlier = lookup(self._stored_links, self._unsettled, "id", "semi")
+        relinked = _differing(earlier, self._chosen_links)
+        carried = lookup(self._unsettled_numbers, relinked, "id", "semi").select("trn")
         return materialize(carried.union(self._edits.select("trn")).distinct())
 
     @cached_property
