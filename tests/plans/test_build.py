@@ -1,5 +1,6 @@
 """The database build and the report: what they store, and how they stop and resume."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -17,6 +18,7 @@ from tests.support import (
     write_raw,
 )
 from trialtide.operators.checks import DataQualityError
+from trialtide.operators.ranking import MAX_GROUP_ROWS_SETTING
 from trialtide.plans.analysis.rates import reporting_rate
 from trialtide.plans.analysis.report import CSV_TABLES, study_report_numbers
 from trialtide.plans.database.build import CSV_EXPORTS, Build, build_study_database
@@ -111,3 +113,25 @@ def test_a_strict_build_stops_before_any_write(spark, awkward_dir, store):
     with pytest.raises(DataQualityError):
         build_study_database(spark, awkward_dir, store.root, strict=True)
     assert not Path(store.root).exists()
+
+
+def test_a_build_shuffles_whole_trials_only_twice(spark, store, tmp_path, configure, traffic):
+    configure({MAX_GROUP_ROWS_SETTING: "20"})
+    # The trials and their long titles are made up for the test.
+    draw = random.Random(0)
+    trials = [
+        {"row_no": no, "trialid": f"NCT{no}", "public_title": draw.randbytes(5000).hex()}
+        for no in range(200)
+    ]
+    trials[1]["cross_registrations"] = "; ".join(f"DRKS{no}" for no in range(11))
+    results = [
+        {"row_no": no, "snapshot_date": date(2020, 5, 1), "trialid": f"NCT{min(no, 3)}", "doi": "x"}
+        for no in range(60)
+    ]
+    data_dir = write_raw(tmp_path, ictrp_trials=trials, manual_results=results)
+    with traffic() as moved:
+        build_study_database(spark, data_dir, store.root)
+    assert moved["shuffled_bytes"] < 2.6 * sum(len(trial["public_title"]) for trial in trials)
+    expected = model_rows(data_dir, "trials_with_results_wide")
+    stored = store.load("trials_with_results_wide").select(*expected[0])
+    assert_rows(stored, [tuple(row.values()) for row in expected])

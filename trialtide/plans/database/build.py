@@ -1,7 +1,7 @@
 """Building the whole database in one run that can be stopped and started again."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ class Build:
     def clean(self) -> None:
         """Store the cleaned trials, then their registrations and results."""
         registries = self.sources.registries
-        (cleaned,) = self._run(clean_trials=lambda: self.sources.cleaned_trials)
+        (cleaned,) = self._run(clean_trials=lambda: self.sources.clean_trials(whole=True))
         self._run(
             clean_registrations=lambda: registries.classify(tidy_registrations(cleaned), "trn"),
             clean_results=lambda: self.sources.results_of(cleaned),
@@ -94,10 +94,12 @@ class Build:
     def widen(self) -> None:
         """Store the flat sheet of all trials with a result."""
         trials, registrations, results = (
-            self._stages.by_id(f"deduplicate_{name}", self.label).keyed_rows
-            for name in REPORTING_TABLES
+            self._stages.by_id(f"deduplicate_{name}", self.label) for name in REPORTING_TABLES
         )
-        self._run(trials_with_results_wide=lambda: wide_sheet(trials, registrations, results))
+        # Crowded trials are laid out apart, so that all other results can stay in their buckets.
+        sheet = partial(wide_sheet, trials.keyed_rows, registrations.keyed_rows)
+        parts = results.keyed_parts
+        self._run(trials_with_results_wide=lambda: reduce(DataFrame.union, map(sheet, parts)))
 
     def export(self) -> None:
         """Write the CSV exports that are not finished yet."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.operators.columns import relocate_by_suffix
-from trialtide.operators.joins import full_join_all, lookup
+from trialtide.operators.joins import sift
 from trialtide.operators.ranking import number_within
 from trialtide.operators.reshape import pivot_wider
 
@@ -43,13 +43,14 @@ def wide_sheet(
     """
     linked = results.dropna(subset="id").withColumnRenamed("comments", "comments_results")
     numbered = number_within(linked, "id", ["row_no"], "n_result")
-    their_registrations = lookup(registrations, linked.select("id").distinct(), "id", "semi")
-    cells = full_join_all(
-        [
-            _into_slots(their_registrations, "n_trn", ["trn", "registry"], slots),
-            relocate_by_suffix(_into_slots(numbered, "n_result", _RESULT_FIELDS, slots)),
-        ],
-        _SHEET_KEY,
+    n_results = linked.groupBy("id").agg(F.count("*").alias("_n_results"))
+    their_registrations = sift(registrations, linked, "id")
+    n_numbers = registrations.groupBy("id").agg(F.max("n_trn").alias("_n_numbers"))
+    # With the sheet's rows laid out first, the finished wide rows need no further shuffle.
+    last_row = f"(greatest(_n_results, _n_numbers) - 1) div {slots} + 1"
+    sheet = trials.join(n_results, "id").join(n_numbers, "id", "left").select(
+        "id", F.expr(f"explode(sequence(1L, {last_row})) AS sheet_row"), *trials.drop("id").columns
     )
-    columns = dict.fromkeys([*_SHEET_KEY, *trials.columns, *cells.columns])
-    return lookup(cells, trials, "id", "inner").select(*columns)
+    numbers = _into_slots(their_registrations, "n_trn", ["trn", "registry"], slots)
+    findings = relocate_by_suffix(_into_slots(numbered, "n_result", _RESULT_FIELDS, slots))
+    return sheet.join(numbers, _SHEET_KEY, "left").join(findings, _SHEET_KEY, "left")
