@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pytest
 
@@ -206,3 +207,13 @@ def test_a_repeated_row_counts_each_dropped_line_once(table):
     rows = [(key, f"{prose(key, 20)}\nBack to top\nLog in") for key in (1, 2, *[3] * 40)]
     result = drop_recurring_lines(table(rows, DOCUMENTS), TREE)
     assert_rows(result.select("doc_id", "n_dropped"), [(key, 2) for key, _ in rows])
+
+
+def test_texts_that_are_not_compared_are_shuffled_only_once(table, traffic):
+    draw = random.Random(0)
+    bodies = ["".join(draw.choices(ascii_lowercase, k=4000)) for _ in range(300)]
+    texts = [body + f"\nPage {no} of the same list" * (no < 6) for no, body in enumerate(bodies)]
+    with traffic() as moved:
+        stripped = drop_recurring_lines(table(enumerate(texts), DOCUMENTS))
+        assert_rows(stripped.select("doc_id", "text"), enumerate(bodies))
+    assert moved["shuffled_bytes"] < 1.5 * sum(map(len, texts))

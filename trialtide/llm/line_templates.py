@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.logic import fill_missing
 from trialtide.llm.runtime import settle
-from trialtide.operators.joins import add_group_stats, flag_exists, lookup
-from trialtide.operators.reshape import stack
+from trialtide.operators.joins import add_group_stats, flag_exists, lookup, sift
 from trialtide.sources.scratch import release
 
 WILDCARD = "<*>"
@@ -99,19 +98,24 @@ def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _crowded_lines(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each distinct `line`, `masked`, of the leaves in which a template could recur."""
+def _crowded_places(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One place for each distinct line of the leaves in which a template could recur."""
     is_crowded = (F.count("*") >= tree.min_documents) & (F.min("line") != F.max("line"))
     leaves = lines.groupBy("leaf").agg(is_crowded.alias("is_crowded")).where("is_crowded")
-    wanted = (
+    return (
         lookup(lines, leaves, "leaf", "semi")
         .groupBy("line", "leaf")
         .agg(F.min("version").alias("version"), F.min_by("line_no", "version").alias("line_no"))
-        .groupBy("version")
-        .agg(F.collect_list(F.struct("line", "leaf", "line_no")).alias("wanted"))
     )
+
+
+def _crowded_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each distinct `line`, `masked`, of the `_crowded_places`."""
     text = F.trim(_single_spaced(F.col("text")))
-    fetched = _with_line_texts(texts.drop("id"), wanted, "wanted").withColumn("text", text)
+    place = ["version", "line_no"]
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    held = sift(texts, wanted, "version").select("version", numbered)
+    fetched = lookup(sift(held, wanted, place), wanted, place, "inner").withColumn("text", text)
     masked = fetched.select("line", "leaf", _mask_fields(F.col("text")).alias("masked"))
     return masked.withColumn("shape", F.xxhash64("masked")).distinct()
 
@@ -195,13 +199,14 @@ def _templates_of_lines(texts: DataFrame, lines: DataFrame, tree: TemplateTree)
 
     A line of nothing but fields, such as a row of numbers, stands only for itself.
     """
-    crowded = settle(_crowded_lines(texts, lines, tree))
+    wanted = settle(_crowded_places(lines, tree))
+    crowded = settle(_crowded_lines(texts, wanted))
     merged = _templates(crowded.select(*_SHAPE, "masked").distinct(), tree)
     template = F.coalesce("template", "masked")
     is_general = template.contains(WILDCARD) & (F.trim(F.replace(template, F.lit(WILDCARD))) != "")
     general = lookup(crowded, merged, _SHAPE).where(is_general)
     templates = settle(general.select("line", template.alias("template")))
-    release(crowded, merged)
+    release(wanted, crowded, merged)
     return templates
 
 
@@ -224,26 +229,23 @@ def _near_copies(texts: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataF
     close = uses.where(F.least(*sizes) >= tree.copy_similarity * F.greatest(*sizes))
     shares = close.groupBy(pair).agg((F.sum("line_bytes") / F.max("size")).alias("share"))
     pairs = settle(shares.where(f"version != first_version AND share >= {tree.copy_share}"))
-    wanted = pairs.select(F.explode(F.array(pair)).alias("version")).distinct()
-    fetched = settle(lookup(texts.drop("id"), wanted, "version", "semi"))
-    contents = fetched.distinct()
+    wanted = pairs.select(F.explode(F.array(pair)).alias("version"))
+    contents = settle(sift(texts.drop("id"), wanted, "version").distinct())
     compared = lookup(pairs, contents.withColumn("text", F.col("text").cast("binary")), "version")
     compared = lookup(compared, contents.toDF("first_version", "first_text"), "first_version")
     is_copy = _are_similar(F.col("text"), F.col("first_text"), tree.copy_similarity)
     copies = settle(compared.where(is_copy).select(pair))
-    release(pairs, fetched)
+    release(pairs, contents)
     return copies
 
 
 def _shared_uses(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
     """A row for each line and `key` that enough texts share: its own hash, or its template's."""
-    keyed = lookup(lines, templates.select("line", F.xxhash64("template").alias("general")), "line")
-    keys = [
-        {"key": F.col("line"), "needed": F.col("needed")},
-        {"key": F.col("general"), "needed": tree.min_documents},
-    ]
-    uses = stack(keyed, keys, keep=["id", "version", "size", "line_no", "line_bytes"])
-    uses = uses.dropna(subset="key")
+    place = ["id", "version", "size", "line_no", "line_bytes"]
+    keys = templates.select("line", F.xxhash64("template").alias("key"))
+    general = lookup(sift(lines, keys, "line"), keys, "line", "inner")
+    verbatim = lines.selectExpr(*place, "line AS key", "needed")
+    uses = verbatim.union(general.select(*place, "key", F.lit(tree.min_documents)))
     first = F.min(F.struct("id", "version", "size"))
     shared = uses.groupBy("key").agg(
         first["version"].alias("first_version"),
