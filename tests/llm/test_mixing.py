@@ -120,3 +120,12 @@ def test_job_agrees_with_exact_arithmetic(spark, sample_dir):
     )
     for row in mixed.where("size > 0").collect():
         assert abs(row.copies - Fraction(targets[row.source], sizes[row.source])) < 1
+
+
+def test_mixing_shuffles_each_text_once(table, traffic):
+    draw = random.Random(0)
+    rows = [(no, draw.randbytes(2000).hex(), "web") for no in range(300)]
+    with traffic() as moved:
+        mixed = mix_documents(table(rows, SOURCED), table([("web", 1)], WEIGHTS), Mix(total=2.0))
+        assert_rows(mixed, rows * 2)
+    assert moved["shuffled_bytes"] < 1.5 * sum(len(text) for _, text, _ in rows)

@@ -149,11 +149,11 @@ def mix_documents(
     Rows that are equal in id, source and text are all represented by one of them.
     """
     plan = plan_mix(docs, weights, mix, id_column, text_column, source_column)
-    identity = F.struct("doc_id", "key").alias("identity")
-    taken = plan.where("copies > 0").select(identity, "copies")
+    # Two plain columns that are never null let the window and the join share one shuffle.
+    identity = ["key", "id_hash"]
+    taken = plan.where("copies > 0").selectExpr("key", "xxhash64(doc_id) AS id_hash", "copies")
     key = F.xxhash64(id_column, source_column, text_column)
-    rows = docs.select(id_column, key, F.struct("*")).toDF("doc_id", "key", "row")
-    rows = keep_first(rows.select(identity, "key", "row"), "identity", "key")
+    rows = docs.select(key, F.xxhash64(id_column), F.struct("*")).toDF(*identity, "row")
     copy = F.explode(F.sequence(F.lit(1), "copies"))
-    copies = taken.join(rows, "identity").withColumn("copy", copy)
+    copies = taken.join(keep_first(rows, identity, "key"), identity).withColumn("copy", copy)
     return copies.sortWithinPartitions(F.xxhash64("key", "copy")).select("row.*")
